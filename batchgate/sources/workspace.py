@@ -1,0 +1,70 @@
+"""Intermediate data that must outlive an executor, kept under ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="batchgate-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a folder under the shared root that nothing else uses."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str, keep_on_error: bool = False) -> Iterator[str]:
+    """A new folder that is removed again when the block ends.
+
+    ``keep_on_error`` is for a block in which the folder may hold the only copy of some rows.
+    """
+    folder = new_folder(spark, purpose)
+    keep = keep_on_error
+    try:
+        yield folder
+        keep = False
+    finally:
+        if not keep:
+            filesystem, path = _resolve(spark, folder)
+            filesystem.delete(path, True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on the path's own filesystem."""
+    filesystem, resolved = _resolve(spark, path)
+    return filesystem.exists(resolved)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it is missing."""
+    filesystem, path = _resolve(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    return [status.getPath().getName() for status in filesystem.listStatus(path)]
+
+
+def _resolve(spark: SparkSession, path: str):
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved

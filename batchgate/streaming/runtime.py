@@ -1,0 +1,86 @@
+"""Starting streams, and storing their output exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
+
+from batchgate.sources.tables import empty_table
+from batchgate.sources.workspace import exists, list_names
+
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def start(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    interval: str | None = None,
+    output_mode: str = "append",
+    large_state: bool = False,
+) -> StreamingQuery:
+    """Pass each micro-batch to ``handle``, every ``interval`` or else until the input is done.
+
+    ``large_state`` keeps the state in RocksDB rather than on the heap, unless the session has
+    already chosen a state store.
+    """
+    conf = stream.sparkSession.conf
+    unset = {key: value for key, value in _ON_DISK.items() if conf.get(key, None) is None}
+    defaults = unset if large_state and _PROVIDER in unset else {}
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    for key, value in defaults.items():
+        conf.set(key, value)
+    try:
+        return writer.option("checkpointLocation", checkpoint).start()
+    finally:
+        for key in defaults:
+            conf.unset(key)
+
+
+@dataclass(frozen=True)
+class EpochTable:
+    """A Parquet table with one ``epoch=N`` folder per micro-batch.
+
+    After a failure Spark repeats a micro-batch with the same number and rows. It then replaces
+    its own folder, so no row is lost or doubled.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def write(self, rows: DataFrame, epoch: int) -> None:
+        """Store the rows of one micro-batch."""
+        rows.write.parquet(self._folder(epoch), mode="overwrite")
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The rows of all micro-batches, with ``epoch``. With a schema the table may be missing."""
+        if schema is None:
+            return self.spark.read.parquet(self.path)
+        schema = StructType([*schema, StructField("epoch", LongType())])
+        if not exists(self.spark, self.path):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def read_last(self, before: int | None = None) -> DataFrame | None:
+        """The rows of the last micro-batch that was written completely, if there is one."""
+        names = list_names(self.spark, self.path)
+        epochs = [int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch=")]
+        for epoch in sorted(epochs, reverse=True):
+            folder = self._folder(epoch)
+            # An epoch is only started once those before it are complete.
+            if epoch < before if before is not None else exists(self.spark, f"{folder}/_SUCCESS"):
+                return self.spark.read.parquet(folder)
+        return None
+
+    def _folder(self, epoch: int) -> str:
+        return f"{self.path}/epoch={epoch}"
