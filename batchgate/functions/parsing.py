@@ -36,9 +36,24 @@ def parse_decimal(text: str, precision: int, scale: int) -> str:
     )
 
 
+def is_integral(text: str) -> str:
+    """Whether the untrimmed text is a whole number, of any length."""
+    return f"({_may_be_number(text)} AND {full_match(text, INTEGRAL)})"
+
+
+def is_fractional(text: str) -> str:
+    """Whether the untrimmed text is a number with digits after a point."""
+    return f"({_may_be_number(text)} AND contains({text}, '.') AND {full_match(text, FRACTIONAL)})"
+
+
 def parse_double(text: str) -> str:
     """Untrimmed integral or fractional text as a double."""
-    return f"if({full_match(text, PLAIN_NUMBER)}, try_cast({text} AS double), NULL)"
+    return f"if({_may_be_number(text)} AND {full_match(text, PLAIN_NUMBER)}, try_cast({text} AS double), NULL)"
+
+
+def _may_be_number(text: str) -> str:
+    """Signs, the point and digits sort from '+' to before ':', which rules out most text at once."""
+    return f"{text} >= '+' AND {text} < ':'"
 
 
 def parse_date(text: str) -> str:

@@ -9,7 +9,7 @@ from batchgate.jobs.dataset import Dataset, fail_if_blocked
 from batchgate.jobs.deliveries import Deliveries
 from batchgate.jobs.incremental import run_incremental
 from batchgate.operators.csv_lines import audit_headers, read_by_header
-from batchgate.operators.lookup import Lookup
+from batchgate.operators.lookup import IdSet
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import INCREMENTAL_PLAN
 from batchgate.sources.csv_files import read_lines
@@ -38,11 +38,11 @@ def admit_files(lines: DataFrame, plan: QualityPlan, dataset: Dataset) -> DataFr
     """
     audit = materialize(audit_headers(lines, plan.contract))
     dataset.report("headers", audit)
-    complete = Lookup(audit.where("status != 'missing'").select("file_id"), ["file_id"])
-    rows = read_by_header(complete.matching(lines), plan.contract)
+    complete = audit.where("status != 'missing'").select("file_id")
+    rows = read_by_header(IdSet(complete).matching(lines), plan.contract)
     deliveries = Deliveries(
         rows.selectExpr(f"file_id AS {BATCH}", *quoted(plan.contract.names)),
-        ids=complete.table.selectExpr(f"file_id AS {BATCH}"),
+        ids=complete.selectExpr(f"file_id AS {BATCH}"),
         refused=audit.where("status = 'missing'").selectExpr(
             f"file_id AS {BATCH}", "n_rows", "'missing_column' AS stopped_by"
         ),

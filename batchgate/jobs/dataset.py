@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.functions.sql import literal
 from batchgate.operators.series import Series
-from batchgate.operators.statistics import union_all
 from batchgate.sources.history import MetricHistory
 from batchgate.sources.register import DeliveryRegister
 from batchgate.sources.state_store import BATCH, StateStore
-from batchgate.sources.tables import append_table, empty_table, read_table, write_report
+from batchgate.sources.tables import append_table, conform, read_table, write_report
 from batchgate.sources.workspace import materialize
 
 logger = logging.getLogger("batchgate")
@@ -36,8 +35,8 @@ RESULT_FIELDS = {
 _RESULT = ", ".join(f"{name}: {data_type}" for name, data_type in RESULT_FIELDS.items())
 RUN_SCHEMA = (
     f"{BATCH} bigint, outcome string, n_rows bigint, n_invalid bigint, invalid_sample array<string>, "
-    f"n_failed int, results array<struct<{_RESULT}>>, live_batch_id bigint, total_rows bigint, "
-    "job_name string, finished_at timestamp"
+    f"n_failed int, results array<struct<{_RESULT}>>, live_batch_id bigint, baseline_rows bigint, "
+    "total_rows bigint, job_name string, finished_at timestamp"
 )
 HISTORY_SCHEMA = (
     f"{BATCH} bigint, field_name string, metric_name string, detail string, "
@@ -96,9 +95,8 @@ class Dataset:
 
         They go into one file, so that all or none are recorded. Resubmissions leave no trace.
         """
-        layout = empty_table(self.spark, RUN_SCHEMA)
         stamped = runs.selectExpr("*", f"{literal(job_name)} AS job_name", "current_timestamp() AS finished_at")
-        complete = materialize(union_all([layout, stamped]).select(layout.columns))
+        complete = materialize(conform(stamped, RUN_SCHEMA))
         news = complete.where(f"outcome != {literal(ALREADY_PUBLISHED)}")
         if not news.isEmpty():
             append_table(news.coalesce(1), f"{self.metrics_path}/runs")

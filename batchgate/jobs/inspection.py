@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchgate.concurrency import together
 from batchgate.functions.sql import literal, over
-from batchgate.jobs.concurrency import together
 from batchgate.jobs.dataset import ALREADY_PUBLISHED, RESULT_FIELDS, Dataset
 from batchgate.jobs.deliveries import Deliveries
 from batchgate.operators import profiling
 from batchgate.operators.checks import Verification
 from batchgate.operators.cleaning import clean
-from batchgate.operators.lookup import Lookup
+from batchgate.operators.lookup import IdSet, Lookup
 from batchgate.operators.metrics import wanted_by
 from batchgate.operators.state import State, mergeable
 from batchgate.operators.statistics import (
@@ -26,15 +26,15 @@ from batchgate.operators.statistics import (
     frequency_statistics,
     split_wanted,
     summarize,
-    union_all,
 )
 from batchgate.operators.suggestions import suggest
 from batchgate.plans.plan import QualityPlan
 from batchgate.sources.state_store import BATCH
-from batchgate.sources.tables import empty_table, overwrite_table
+from batchgate.sources.tables import empty_table, overwrite_table, union_all
 from batchgate.sources.workspace import materialize, scratch_folder
 
 SAMPLE_SIZE = 10
+IS_CHECKED = "stopped_by IS NULL"
 _PROFILE_MEASURES = (*profiling.BASIC_MEASURES, "n_distinct")
 
 
@@ -43,25 +43,22 @@ class Inspection:
     """A run's deliveries after the row gate. All tables are stored and cheap to reuse.
 
     arrivals: one row per delivery, with ``stopped_by`` set if it is not checked further.
-    checked: the ids of the other deliveries.
     valid_rows: typed and cleaned rows, also of deliveries that were stopped.
-    counts, statistics: value counts and statistics of the checked deliveries.
+    statistics: those of the checked deliveries; ``None`` if all were stopped.
+    counts: their value counts, if anything needs them.
     """
 
     plan: QualityPlan
     arrivals: DataFrame
-    checked: Lookup
     valid_rows: DataFrame
-    counts: DataFrame | None
-    statistics: DataFrame
+    statistics: DataFrame | None = None
+    counts: DataFrame | None = None
 
     @property
     def verification(self) -> Verification:
         """The plan's checks and metrics on each checked delivery, empty ones included."""
-        plan = self.plan
-        return Verification(self.statistics, plan.checks, plan.reported_metrics, [BATCH]).expecting(
-            self.checked.table
-        )
+        verification = Verification(self.statistics, self.plan.checks, self.plan.reported_metrics, [BATCH])
+        return verification.expecting(self.arrivals.where(IS_CHECKED))
 
     @property
     def state(self) -> State:
@@ -77,7 +74,9 @@ class Inspection:
             return
         types = profiling.field_types(self.valid_rows, fields=self.plan.contract.names)
         profiles = profiling.profile_from(self.statistics, types, _PROFILE_MEASURES, [BATCH])
-        histograms = profiling.histograms(self.counts.where(_names_one_of(map(Operand.of, types))), [BATCH])
+        keys = [BATCH, "field_name"]
+        few_values = Lookup(profiles.where(f"n_distinct <= {profiling.MAX_HISTOGRAM_VALUES}").select(keys), keys)
+        histograms = profiling.histograms(few_values.matching(self.counts), [BATCH])
         profiles = materialize(profiling.with_histograms(profiles, histograms, [BATCH]))
         dataset.report("profiles", profiles)
         dataset.report("suggestions", suggest(profiles, by=[BATCH]))
@@ -85,9 +84,8 @@ class Inspection:
     def outcomes(self, results: DataFrame | None) -> DataFrame:
         """One row per delivery with its ``outcome``, given the results of all its gates."""
         layout = empty_table(self.arrivals.sparkSession, ", ".join(map(" ".join, RESULT_FIELDS.items())))
-        results = union_all([layout.selectExpr(f"0L AS {BATCH}", "*"), *filter(None, [results])])
         failed = "status = 'Failure'"
-        judged = results.groupBy(BATCH).agg(
+        judged = union_all([layout.selectExpr(f"0L AS {BATCH}", "*"), results]).groupBy(BATCH).agg(
             F.expr(f"int(count_if({failed})) AS n_failed"),
             F.expr(f"min(if({failed} AND check_level = 'Error', gate, NULL)) AS _gate"),
             F.expr(f"array_sort(collect_list(struct({', '.join(RESULT_FIELDS)}))) AS results"),
@@ -111,12 +109,11 @@ def inspect(deliveries: Deliveries, plan: QualityPlan, published: DataFrame | No
     spark = deliveries.rows.sparkSession
     with scratch_folder(spark, "inspection") as folder:
         staged = overwrite_table(clean(plan.contract.judge(deliveries.rows), plan.cleaners), f"{folder}/rows")
-        arrivals = _row_gate(staged, deliveries.ids, published)
-        arrivals = materialize(union_all(filter(None, [arrivals, deliveries.refused])))
-        checked = Lookup(arrivals.where("stopped_by IS NULL").select(BATCH), [BATCH])
-        valid_rows = staged.where("raw_row IS NULL").drop("reasons", "raw_row")
-        counts, statistics = _measure(checked.matching(valid_rows), plan, f"{folder}/counts")
-        yield Inspection(plan, arrivals, checked, valid_rows, counts, statistics)
+        arrivals = materialize(union_all([_row_gate(staged, deliveries.ids, published), deliveries.refused]))
+        checked = IdSet(arrivals.where(IS_CHECKED).select(BATCH))
+        valid_rows = plan.contract.passed(staged)
+        measured = () if checked.is_empty else _measure(checked.matching(valid_rows), plan, f"{folder}/counts")
+        yield Inspection(plan, arrivals, valid_rows, *measured)
 
 
 def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | None) -> DataFrame:
@@ -130,13 +127,12 @@ def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | N
         .where(f"_rank <= {SAMPLE_SIZE}")
         .selectExpr(BATCH, "to_json(struct(raw_row.*, reasons)) AS _example")
     )
-    parts = [sizes, samples, *([ids.select(BATCH)] if ids else [])]
-    arrivals = union_all(parts).groupBy(BATCH).agg(
+    arrivals = union_all([sizes, samples, ids]).groupBy(BATCH).agg(
         F.expr("coalesce(max(n_rows), 0) AS n_rows"),
         F.expr("coalesce(max(n_invalid), 0) AS n_invalid"),
         F.expr("array_sort(collect_list(_example)) AS invalid_sample"),
     )
-    before = published or arrivals.limit(0)
+    before = sizes.limit(0) if published is None else published
     stopped_by = f"""CASE WHEN _before = n_rows THEN {literal(ALREADY_PUBLISHED)}
         WHEN _before IS NOT NULL THEN 'changed_after_publishing'
         WHEN n_invalid > 0 THEN 'invalid_rows' END"""
@@ -144,8 +140,8 @@ def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | N
     return known.selectExpr("*", f"{stopped_by} AS stopped_by").drop("_before")
 
 
-def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[DataFrame | None, DataFrame]:
-    """Value counts and statistics for checks, metrics, state and profile alike, in two scans."""
+def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[DataFrame, DataFrame | None]:
+    """Statistics and value counts for checks, metrics, state and profile alike, in two scans."""
     wanted = mergeable(wanted_by([*plan.delivery_metrics, *plan.state_metrics]))
     if plan.profile:
         types = profiling.field_types(rows, fields=plan.contract.names)
@@ -158,9 +154,9 @@ def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[Data
         lambda: overwrite_table(count_values(rows, counted, [BATCH]), counts_path) if counted else None,
     )
     if counts is None:
-        return None, summary
-    return counts, materialize(combine([summary, frequency_statistics(counts, [BATCH])], [BATCH]))
+        return summary, None
+    return materialize(combine([summary, frequency_statistics(counts, [BATCH])], [BATCH])), counts
 
 
-def _names_one_of(operands) -> str:
+def _names_one_of(operands: Iterable[Operand]) -> str:
     return f"field_name IN ({', '.join(literal(operand.name) for operand in operands)})"

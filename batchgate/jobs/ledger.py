@@ -11,7 +11,7 @@ from batchgate.functions.parsing import us_date_to_iso
 from batchgate.functions.sql import quoted
 from batchgate.operators.checks import Check, verify
 from batchgate.operators.cleaning import clean
-from batchgate.operators.lookup import Lookup
+from batchgate.operators.lookup import IdSet
 from batchgate.operators.state import capture
 from batchgate.operators.statistics import Wanted
 from batchgate.operators.upsert import upsert
@@ -30,9 +30,8 @@ def upsert_sales(feed: DataFrame, table_path: str, initial: DataFrame) -> DataFr
     is_stored = exists(spark, table_path)
     stored = (spark.read.parquet(table_path) if is_stored else initial).select(*sales.FIELDS)
     valid = clean(sales.INCREMENTAL_CONTRACT.valid_rows(feed.select(BATCH, *sales.FIELDS)), sales.CLEANERS)
-    with scratch_folder(spark, "upsert") as folder:
-        merged = upsert(stored, overwrite_table(valid, folder), "invoice_no", BATCH)
-        return (rewrite_table if is_stored else overwrite_table)(merged, table_path)
+    merged = upsert(stored, valid, "invoice_no", BATCH)
+    return rewrite_table(merged, table_path) if is_stored else overwrite_table(merged, table_path)
 
 
 def backfill_legacy(feed: DataFrame, output_path: str) -> DataFrame:
@@ -61,7 +60,7 @@ def publish_passing(batches: DataFrame, checks: Sequence[Check], output_path: st
     verification = verify(batches, checks, by=[BATCH]).materialized()
     write_report(verification.results(), report_path)
     status = materialize(verification.status())
-    passing = Lookup(status.where("suite_status != 'Error'").select(BATCH), [BATCH])
+    passing = IdSet(status.where("suite_status != 'Error'").select(BATCH))
     written = overwrite_table(passing.matching(batches), output_path)
     sizes = written.groupBy(BATCH).agg(F.expr("count(1) AS published_rows"))
     return status.join(sizes, BATCH, "left").fillna(0, ["published_rows"])
@@ -74,9 +73,9 @@ def repair_repeated_rows(batches: DataFrame, fields: Sequence[str], wanted: Want
     """
     # Equal rows have equal hashes, so only batches with a repeated hash need a closer look.
     hashes = batches.groupBy(BATCH, F.expr(f"xxhash64({', '.join(quoted(fields))})")).count()
-    suspects = Lookup(hashes.where("`count` > 1").select(BATCH).distinct(), [BATCH])
+    suspects = IdSet(hashes.where("`count` > 1").select(BATCH).distinct())
     with scratch_folder(batches.sparkSession, "repair") as folder:
         rows = overwrite_table(suspects.matching(batches).groupBy(BATCH, *quoted(fields)).count(), folder)
-        repaired = Lookup(rows.where("`count` > 1").select(BATCH).distinct(), [BATCH])
-        store.save(capture(repaired.matching(rows), wanted, [BATCH]))
-    return repaired.n_rows
+        repaired = rows.where("`count` > 1").select(BATCH).distinct()
+        store.save(capture(IdSet(repaired).matching(rows), wanted, [BATCH]))
+        return repaired.count()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchgate.concurrency import together
 from batchgate.functions.sql import SO_FAR, literal, over
-from batchgate.jobs.concurrency import together
 from batchgate.jobs.dataset import PUBLISHED, Dataset, fail_if_blocked
 from batchgate.jobs.deliveries import Deliveries, read_deliveries
 from batchgate.jobs.inspection import inspect
@@ -43,7 +43,7 @@ def run_snapshot(deliveries: Deliveries, plan: QualityPlan, dataset: Dataset, jo
     """
     with inspect(deliveries, plan) as inspection:
         results = None
-        if inspection.checked.n_rows:
+        if inspection.statistics is not None:
             verification = inspection.verification
             results = materialize(verification.results().selectExpr("*", "'batch' AS gate"))
             together(

@@ -13,7 +13,8 @@ from batchgate.functions.sql import labels_where, literal, over, quote, quoted,
 from batchgate.operators import metrics
 from batchgate.operators.lookup import Lookup
 from batchgate.operators.metrics import Metric
-from batchgate.operators.statistics import field_statistics, union_all
+from batchgate.operators.statistics import field_statistics
+from batchgate.sources.tables import union_all
 from batchgate.sources.workspace import materialize
 
 ERROR = "Error"

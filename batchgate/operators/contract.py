@@ -100,7 +100,10 @@ class RowContract:
         return raw.selectExpr(*(f"{parsed.get(c, quote(c))} AS {quote(c)}" for c in raw.columns))
 
     def judge(self, raw: DataFrame) -> DataFrame:
-        """All rows, typed, with ``reasons`` and ``raw_row`` filled on the invalid ones."""
+        """All rows, typed, with ``reasons`` and ``raw_row`` filled on the invalid ones.
+
+        Store or cache this when both :meth:`passed` and :meth:`rejected` rows are wanted.
+        """
         raw_row = struct_of({name: quote(name) for name in self.names})
         return self._with_parsed(raw).selectExpr(
             *self._typed_columns(raw),
@@ -108,6 +111,15 @@ class RowContract:
             f"if({self._invalid}, {raw_row}, NULL) AS raw_row",
         )
 
+    def passed(self, judged: DataFrame) -> DataFrame:
+        """:meth:`valid_rows` from the result of :meth:`judge`."""
+        return judged.where("raw_row IS NULL").drop("reasons", "raw_row")
+
+    def rejected(self, judged: DataFrame) -> DataFrame:
+        """:meth:`invalid_rows` from the result of :meth:`judge`."""
+        columns = (f"raw_row.{quote(c)}" if c in self.names else quote(c) for c in judged.columns if c != "raw_row")
+        return judged.where("raw_row IS NOT NULL").selectExpr(*columns)
+
     def valid_rows(self, raw: DataFrame) -> DataFrame:
         """The rows that meet the contract, in their declared types."""
         valid = self._with_parsed(raw).where(f"NOT {self._invalid}")

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.sql import BEFORE, SO_FAR, over, quote
 from batchgate.operators.state import MERGED_BY, MOMENTS, State
-from batchgate.operators.statistics import union_all
+from batchgate.sources.tables import union_all
 
 _VALUE = ("field_name", "field_value")
 
 
 def running_statistics(state: State, order: str) -> DataFrame:
     """Both parts of a state, merged up to and including each batch."""
-    parts = [running_scalars(state.scalars, order)] if state.scalars else []
-    if state.frequencies:
+    parts = [running_scalars(state.scalars, order)]
+    if state.frequencies is not None:
         parts.append(running_frequencies(state.frequencies, order))
     return union_all(parts)
 

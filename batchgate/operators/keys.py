@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from batchgate.functions.sql import literal, quote, quoted, rows_of, struct_of
 from batchgate.operators.lookup import Lookup
 from batchgate.operators.profiling import profile
-from batchgate.operators.statistics import Operand, count_distinct_values, derive, summarize, union_all
-from batchgate.sources.tables import empty_table
+from batchgate.operators.statistics import Operand, count_distinct_values, derive, summarize
+from batchgate.sources.tables import empty_table, union_all
 
 # A sketch rules a candidate out only if it misses by this factor, over ten times its standard
 # error. Exact counts decide about all others.
@@ -42,15 +42,20 @@ def key_columns(tables: Mapping[str, DataFrame], min_share: float) -> DataFrame:
 def near_keys(df: DataFrame, fields: Sequence[str], min_share: float, max_fields: int) -> DataFrame:
     """The smallest sets of fields that tell at least ``min_share`` of the distinct rows apart.
 
-    Null is a value. Sets are tried by size and supersets of a near key are skipped. Each size
-    takes one scan with a sketch per set, and one to count the promising sets exactly.
+    Null is a value. Sets are tried by size, skipping supersets of a near key and sets whose parts
+    have too few values to combine. Each size takes one scan with a sketch per set, and one to
+    count the promising sets exactly.
     """
     n_rows = df.select(*quoted(fields)).distinct().count()
     found: dict[tuple[str, ...], int] = {}
+    at_most: dict[tuple[str, ...], float] = {(): 1}
     for size in range(1, max_fields + 1 if n_rows else 0):
         sets = [s for s in combinations(fields, size) if not any(set(k) <= set(s) for k in found)]
-        estimates = _estimate_combinations(df, fields, sets)
-        likely = [s for s in sets if estimates[s] >= min_share * _SKETCH_MARGIN * n_rows]
+        for s in sets:
+            at_most[s] = min(at_most[s[:i] + s[i + 1 :]] * at_most.get((s[i],), n_rows) for i in range(size))
+        estimates = _estimate_combinations(df, fields, [s for s in sets if at_most[s] / n_rows >= min_share])
+        at_most |= {s: estimate / _SKETCH_MARGIN for s, estimate in estimates.items()}
+        likely = [s for s in sets if at_most[s] / n_rows >= min_share]
         found |= {s: n for s, n in _count_combinations(df, likely).items() if n / n_rows >= min_share}
 
     if not found:

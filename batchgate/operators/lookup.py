@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from batchgate.functions.sql import quote, quoted
+from batchgate.functions.sql import literal, quote, quoted
 from batchgate.operators.skew import HotKeys
 from batchgate.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_LISTED_IDS = 1000
 
 
 class Lookup:
@@ -66,6 +67,31 @@ class Lookup:
         return joined.drop(*keys, "_salt", "_key_salt")
 
 
+class IdSet:
+    """The values of a table's only column, which are whole numbers, as a filter on other tables.
+
+    Up to ``MAX_LISTED_IDS`` of them become an ``IN`` list, which lets a scan skip the files and
+    row groups of all other ids. More are joined as a :class:`Lookup`.
+    """
+
+    def __init__(self, ids: DataFrame):
+        (self.column,) = ids.columns
+        first = [row[0] for row in ids.take(MAX_LISTED_IDS + 1)]
+        self.is_empty = not first
+        self._lookup = Lookup(ids, ids.columns) if len(first) > MAX_LISTED_IDS else None
+        self._listed = f"{quote(self.column)} IN ({', '.join(map(literal, first))})" if first else "FALSE"
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is in the set."""
+        return rows.where(self._listed) if self._lookup is None else self._lookup.matching(rows)
+
+    def not_matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is not in the set, or is null."""
+        if self._lookup is None:
+            return rows.where(f"{quote(self.column)} IS NULL OR NOT {self._listed}")
+        return self._lookup.not_matching(rows)
+
+
 def _bytes_of(field: StructField) -> str:
     column = quote(field.name)
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):

@@ -10,10 +10,15 @@ from pyspark.sql.types import DecimalType
 
 from batchgate.functions.sql import quote, quoted
 from batchgate.operators.lookup import Lookup
-from batchgate.operators.statistics import union_all
-from batchgate.sources.workspace import materialize
+from batchgate.sources.tables import overwrite_table, union_all
+from batchgate.sources.workspace import materialize, scratch_folder
 
 _EXACT = "decimal(38,0)"
+_SUMS = {
+    "n_kept": "sum(_n)",
+    "_sum": f"sum(cast(_x AS {_EXACT}) * _n)",
+    "_squares": f"sum(cast(_x AS {_EXACT}) * _x * _n)",
+}
 
 
 def clipped_ranges(
@@ -22,82 +27,84 @@ def clipped_ranges(
     """Per group, what is left of a decimal field after repeatedly dropping distant values.
 
     A pass drops the values strictly more than ``deviations`` standard deviations from the mean
-    of those that remain. What remains is always a range, so a pass only has to narrow each
-    group's range over the counted values, and settled groups take no part in later passes.
+    of those that remain. What remains is always a range, so a pass narrows each group's range
+    and subtracts the values that fall out of it from the group's sums. The sums are exact, in
+    whole units such as cents, so a value on a bound is told from one beyond it.
     """
     data_type = df.schema[field].dataType
     if not isinstance(data_type, DecimalType) or data_type.precision > 18:
         raise TypeError(f"{field} must be a decimal of at most 18 digits")
     keys, unit = quoted(by), 10**data_type.scale
-    # In whole units, such as cents, a value exactly on a bound can be told from one beyond it.
     values = df.selectExpr(*keys, f"bigint({quote(field)} * {unit}) AS _x").where("_x IS NOT NULL")
-    counts = materialize(values.groupBy(*keys, "_x").agg(F.expr("count(1) AS _n")))
-
-    settled = []
-    remaining = counts.selectExpr("*", "bigint(NULL) AS n_values", "0L AS _origin")
-    for n_passes in range(max_passes + 1):
-        groups = Lookup(_describe(remaining, keys, deviations), by)
-        drops = "(_least < _low OR _greatest > _high)" if n_passes < max_passes else "FALSE"
-        settled.append(groups.table.where(f"NOT {drops}").selectExpr("*", f"{n_passes} AS n_passes"))
-        if groups.table.where(drops).isEmpty():
-            break
-        narrowed = groups.attach(counts, "inner").where(f"{drops} AND _x BETWEEN _low AND _high")
-        remaining = narrowed.selectExpr(*keys, "_x", "_n", "n_values", "bigint(_mean) AS _origin")
-
-    in_units = f"cast(cast({{}} AS decimal(19,0)) / {unit} AS {data_type.simpleString()})".format
-    return union_all(settled).selectExpr(
-        *keys,
-        "n_values",
-        "n_kept",
-        "n_passes",
-        f"{in_units('_least')} AS lower_bound",
-        f"{in_units('_greatest')} AS upper_bound",
-        f"_mean / {unit} AS mean",
-        f"_stddev / {unit} AS stddev",
-    )
+
+    with scratch_folder(df.sparkSession, "clipping") as folder:
+        counts = overwrite_table(values.groupBy(*keys, "_x").agg(F.expr("count(1) AS _n")), folder)
+        sums = counts.groupBy(*keys).agg(
+            *(F.expr(f"{total} AS {name}") for name, total in _SUMS.items()),
+            *map(F.expr, ["sum(_n) AS n_values", "0 AS n_passes", "min(_x) AS _low", "max(_x) AS _high"]),
+        )
+        groups = Lookup(_with_next_range(sums, deviations), by)
+        for done in range(max_passes):
+            unsettled = f"n_passes = {done} AND (_next_low > _low OR _next_high < _high)"
+            if groups.table.where(unsettled).isEmpty():
+                break
+            groups = Lookup(_with_next_range(_after_pass(groups, counts, unsettled), deviations), by)
+
+        kept = groups.attach(counts, "inner").where("_x BETWEEN _low AND _high")
+        in_units = f"cast(cast({{}} AS decimal(19,0)) / {unit} AS {data_type.simpleString()})".format
+        return materialize(
+            kept.groupBy(*keys, "n_values", "n_kept", "n_passes").agg(
+                F.expr(f"{in_units('min(_x)')} AS lower_bound"),
+                F.expr(f"{in_units('max(_x)')} AS upper_bound"),
+                F.expr(f"max(_mean) / {unit} AS mean"),
+                F.expr(f"max(_stddev) / {unit} AS stddev"),
+            )
+        )
 
 
-def _describe(remaining: DataFrame, keys: Sequence[str], deviations: int) -> DataFrame:
-    """Each group's moments, and the range from ``_low`` to ``_high`` that the next pass keeps."""
-    offset = f"cast(_x - _origin AS {_EXACT})"
-    sums = remaining.groupBy(*keys).agg(
-        F.expr("coalesce(max(n_values), sum(_n)) AS n_values"),
-        F.expr("sum(_n) AS n_kept"),
-        F.expr("min(_x) AS _least"),
-        F.expr("max(_x) AS _greatest"),
-        F.expr("max(_origin) AS _origin"),
-        F.expr(f"sum({offset} * _n) AS _sum"),
-        F.expr(f"try_sum(try_multiply({offset} * {offset}, _n)) AS _squares"),
-        F.expr("sum(pow(_x - _origin, 2) * _n) AS _rough_squares"),
+def _after_pass(groups: Lookup, counts: DataFrame, unsettled: str) -> DataFrame:
+    """The groups' sums without the values outside their next range."""
+    keys = quoted(groups.on)
+    falls_out = f"{unsettled} AND _x BETWEEN _low AND _high AND _x NOT BETWEEN _next_low AND _next_high"
+    dropped = groups.attach(counts, "inner").where(falls_out).groupBy(*keys).agg(
+        *(F.expr(f"-{total} AS {name}") for name, total in _SUMS.items()), F.expr("1 AS n_passes")
     )
-    # _spread is n squared times the variance. It is exact unless it needs over 38 digits.
-    spread = sums.selectExpr(
-        "*", "try_subtract(try_multiply(_squares, n_kept), try_multiply(_sum, _sum)) AS _spread"
+    narrowed = (f"if({unsettled}, _next{edge}, {edge}) AS {edge}" for edge in ("_low", "_high"))
+    before = groups.table.selectExpr(*keys, *_SUMS, "n_values", "n_passes", *narrowed)
+    return union_all([before, dropped]).groupBy(*keys).agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in _SUMS),
+        *(F.expr(f"max({name}) AS {name}") for name in ("n_values", "_low", "_high")),
+        F.expr("int(sum(n_passes)) AS n_passes"),
+    )
+
+
+def _with_next_range(sums: DataFrame, deviations: int) -> DataFrame:
+    """Sums with their mean and deviation, and the range that the next pass would keep."""
+    # Around a whole number near the mean, the sums are small enough to convert and to multiply.
+    centred = (
+        sums.selectExpr("*", f"cast(_sum DIV n_kept AS {_EXACT}) AS _centre")
+        .selectExpr("*", "_sum - _centre * n_kept AS _rest")
+        .selectExpr("*", "_squares - _centre * (_sum + _rest) AS _spread")
     )
-    rough = "greatest(_rough_squares * n_kept - pow(_sum, 2), 0D)"
-    moments = spread.selectExpr(
+    moments = centred.selectExpr(
         "*",
-        "_origin + double(_sum) / n_kept AS _mean",
-        f"sqrt(coalesce(double(_spread), {rough})) / n_kept AS _stddev",
+        "double(_centre) + double(_rest) / n_kept AS _mean",
+        "sqrt(greatest(double(_spread) / n_kept - pow(double(_rest) / n_kept, 2), 0D)) AS _stddev",
+        f"try_subtract(try_multiply(_spread, {deviations**2} * n_kept), {deviations**2} * _rest * _rest) AS _limit",
     )
 
-    def edge(sign: int) -> str:
-        """The outermost whole value that is kept on one side of the mean."""
+    def outermost(sign: int) -> str:
+        """The last whole value that is kept on one side. Doubles decide only beyond 38 digits."""
         bound = f"(_mean + {sign * deviations} * _stddev)"
         nearest = f"bigint(rint({bound}))"
-        distance = f"({sign} * (cast({nearest} - _origin AS {_EXACT}) * n_kept - _sum))"
-        within = f"try_multiply({distance}, {distance}) <= try_multiply(_spread, {deviations**2})"
-        kept = f"coalesce({distance} <= 0 OR {within}, {sign} * ({nearest} - {bound}) <= 0)"
-        return f"if({kept}, {nearest}, {nearest} - {sign})"
+        distance = f"({sign} * (({nearest} - _centre) * n_kept - _rest))"
+        exactly = f"{distance} <= 0 OR try_multiply({distance}, {distance}) <= _limit"
+        return f"if(coalesce({exactly}, {sign} * ({nearest} - {bound}) <= 0), {nearest}, {nearest} - ({sign}))"
 
     return moments.selectExpr(
-        *keys,
-        "n_values",
-        "n_kept",
-        "_least",
-        "_greatest",
+        *quoted(sums.columns),
         "_mean",
         "_stddev",
-        f"greatest(_least, {edge(-1)}) AS _low",
-        f"least(_greatest, {edge(1)}) AS _high",
+        f"greatest(_low, {outermost(-1)}) AS _next_low",
+        f"least(_high, {outermost(1)}) AS _next_high",
     )

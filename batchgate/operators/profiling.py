@@ -18,10 +18,9 @@ from batchgate.operators.statistics import (
     TEXT_STATISTICS,
     Operand,
     combine,
-    count_cells,
+    count_values,
     field_statistics,
     needs,
-    to_cells,
 )
 from batchgate.sources.workspace import materialize
 
@@ -134,12 +133,14 @@ def find_histograms(
 
     ``estimates`` is a profile of the same rows with ``approx_distinct``.
     """
-    keys = [*by, "field_name"]
-    shortlist = Lookup(estimates.where(may_have_histogram(max_values)).select(*quoted(keys)), keys)
-    names = [row[0] for row in shortlist.table.select("field_name").distinct().collect()]
-    fields = [name for name, t in field_types(df, by, names).items() if isinstance(t, AtomicType)]
-    cells = to_cells(df, fields, by) if fields else to_cells(df, [Operand("", "''")], by).limit(0)
-    return histograms(count_cells(shortlist.matching(cells) if by else cells, by), by, max_values)
+    shortlist = estimates.where(may_have_histogram(max_values)).groupBy(*quoted(by))
+    shortlist = Lookup(shortlist.agg(F.expr("collect_set(field_name) AS _fields")), by)
+    names = [row[0] for row in shortlist.table.selectExpr("explode(_fields)").distinct().collect()]
+    fields = [name for name, t in field_types(df, by, sorted(names)).items() if isinstance(t, AtomicType)]
+    if not by:
+        return histograms(count_values(df, fields), by, max_values)
+    listed = {name: f"array_contains(_fields, {literal(name)})" for name in fields}
+    return histograms(count_values(shortlist.attach(df, "inner"), fields, by, listed), by, max_values)
 
 
 def with_histograms(profiles: DataFrame, found: DataFrame, by: Sequence[str] = ()) -> DataFrame:

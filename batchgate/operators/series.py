@@ -47,7 +47,7 @@ class Series:
         Hot series are cut into spans, and each span is handed the last point of those before
         it. ``sized_by`` is a table with the same keys that is cheaper to count than ``points``.
         """
-        hot = HotKeys.of(sized_by or points, self.keys)
+        hot = HotKeys.of(points if sized_by is None else sized_by, self.keys)
         usable = f"({eligible}) AND metric_value IS NOT NULL"
         rows = points.selectExpr(
             "*",

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.sql import over, quote, quoted
@@ -17,8 +17,8 @@ from batchgate.operators.statistics import (
     frequency_statistics,
     split_wanted,
     summarize,
-    union_all,
 )
+from batchgate.sources.tables import union_all
 
 # The aggregate that merges each statistic. The mean and m2 need more than one; see _pool.
 MERGED_BY = {
@@ -40,25 +40,27 @@ _MERGE_SALTS = 1024
 class State:
     """Scalar statistics per group and field, and exact value counts for some fields.
 
-    Either part is ``None`` if no metric needs it.
+    ``frequencies`` is ``None`` if no metric needs value counts.
     """
 
-    scalars: DataFrame | None
-    frequencies: DataFrame | None
+    scalars: DataFrame
+    frequencies: DataFrame | None = None
+
+    def select(self, choose: Callable[[DataFrame], DataFrame]) -> State:
+        """The state with the same choice of rows made in both of its tables."""
+        return State(choose(self.scalars), None if self.frequencies is None else choose(self.frequencies))
 
     def merge(self, by: Sequence[str] = ()) -> State:
         """One state per group. The order and grouping of merges do not affect the result."""
-        return State(
-            self.scalars and merge_scalars(self.scalars, by),
-            self.frequencies and merge_frequencies(self.frequencies, by),
-        )
+        counts = None if self.frequencies is None else merge_frequencies(self.frequencies, by)
+        return State(merge_scalars(self.scalars, by), counts)
 
     def statistics(self, by: Sequence[str] = ()) -> DataFrame:
         """The statistics of a state that has one summary per group."""
-        counted = self.frequencies and frequency_statistics(self.frequencies, by)
-        # Value counts need not include the nulls, so only scalars know the number of rows.
-        counted = counted and (counted.drop("n_rows") if self.scalars else counted)
-        return union_all(part for part in (self.scalars, counted) if part)
+        if self.frequencies is None:
+            return self.scalars
+        # Saved value counts need not include the nulls, so only scalars know the number of rows.
+        return union_all([self.scalars, frequency_statistics(self.frequencies, by).drop("n_rows")])
 
     def verify(
         self, checks: Sequence[Check], extra_metrics: Sequence[Metric] = (), by: Sequence[str] = ()
@@ -116,7 +118,7 @@ def merge_scalars(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ).drop("_residual")
 
 
-def _plain_merges(states: DataFrame) -> list:
+def _plain_merges(states: DataFrame) -> list[Column]:
     return [F.expr(f"{how}({name}) AS {name}") for name, how in MERGED_BY.items() if name in states.columns]
 
 

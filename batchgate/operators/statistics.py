@@ -10,29 +10,30 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from functools import reduce
+from string import Template
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, NumericType, StringType, StructType
 
-from batchgate.functions.parsing import FRACTIONAL, INTEGRAL
+from batchgate.functions.parsing import is_fractional, is_integral
 from batchgate.functions.sql import array_of, literal, quote, quoted, rows_of, struct_of
-from batchgate.functions.text import full_match
+from batchgate.sources.tables import union_all
 
 # Sketch sizes: about 0.3% rank error for quantiles and 0.8% standard error for distinct counts.
 QUANTILE_SKETCH_K = 1024
 DISTINCT_SKETCH_LG_K = 14
 
 # The type and aggregate of each scalar statistic. $value is the operand, $number its value as a
-# double and $mean the mean of that. Equal values are special-cased so that their spread is 0.
+# double and $mean the mean of that. $hash is its hash, because the sketch would skip empty text
+# and takes few types. Equal values are special-cased so that their spread is exactly 0.
 SCALAR_STATISTICS = {
     "n_rows": ("bigint", "count(1)"),
     "n_present": ("bigint", "count($value)"),
     "n_boolean": ("bigint", "count_if($value IN ('true', 'false'))"),
-    "n_integral": ("bigint", f"count_if({full_match('$value', INTEGRAL)})"),
-    "n_fractional": ("bigint", f"count_if({full_match('$value', FRACTIONAL)})"),
+    "n_integral": ("bigint", f"count_if({is_integral('$value')})"),
+    "n_fractional": ("bigint", f"count_if({is_fractional('$value')})"),
     "n_numbers": ("bigint", "count($number)"),
     "n_negative": ("bigint", "count_if($number < 0)"),
     "min_value": ("double", "min($number)"),
@@ -40,11 +41,7 @@ SCALAR_STATISTICS = {
     "mean_value": ("double", "if(min($number) = max($number), min($number), $mean)"),
     "m2": ("double", "if(min($number) = max($number), 0, var_pop($number) * count($number))"),
     "quantile_sketch": ("binary", f"kll_sketch_agg_double($number, {QUANTILE_SKETCH_K})"),
-    # Values are hashed first, because the sketch skips empty text and takes few types.
-    "distinct_sketch": (
-        "binary",
-        f"hll_sketch_agg(if($value IS NULL, NULL, xxhash64($value)), {DISTINCT_SKETCH_LG_K})",
-    ),
+    "distinct_sketch": ("binary", f"hll_sketch_agg($hash, {DISTINCT_SKETCH_LG_K})"),
 }
 FREQUENCY_STATISTICS = frozenset({"n_distinct", "n_once", "n_seen_before"})
 TEXT_STATISTICS = frozenset({"n_boolean", "n_integral", "n_fractional"})
@@ -126,13 +123,15 @@ def scalar_aggregate(df: DataFrame, wanted: Wanted) -> tuple[DataFrame, str]:
         *(f"{operand.number or operand.sql} AS _number{i}" for i, operand in enumerate(wanted)),
     )
     types = {field.name: field.dataType for field in operands.schema}
-    doubles, rows = [], []
+    inputs, rows = [], []
     for i, (operand, statistics) in enumerate(wanted.items()):
         number_type = types[f"_number{i}"]
         if NUMBER_STATISTICS.intersection(statistics):
             if not isinstance(number_type, NumericType):
                 raise TypeError(f"{operand.name} is {number_type.simpleString()}, not a number")
-            doubles.append(f"double(_number{i}) AS _double{i}")
+            inputs.append(f"double(_number{i}) AS _double{i}")
+        if "distinct_sketch" in statistics:
+            inputs.append(f"if(_value{i} IS NULL, NULL, xxhash64(_value{i})) AS _hash{i}")
         row = {"field_name": literal(operand.name)}
         for name in names:
             data_type, sql = SCALAR_STATISTICS[name]
@@ -140,14 +139,14 @@ def scalar_aggregate(df: DataFrame, wanted: Wanted) -> tuple[DataFrame, str]:
                 _bind(sql, i, number_type) if name in statistics else f"cast(NULL AS {data_type})"
             )
         rows.append(row)
-    return operands.selectExpr("*", *doubles), array_of(map(struct_of, rows))
+    return operands.selectExpr("*", *inputs), array_of(map(struct_of, rows))
 
 
 def _bind(sql: str, i: int, number_type: DataType) -> str:
     # Money is summed exactly, so that a mean that lies on a bound is not rounded across it.
     exact = isinstance(number_type, DecimalType) and number_type.precision <= 18
     mean = f"double(try_divide(sum(_number{i}), count(_number{i})))" if exact else "avg($number)"
-    return sql.replace("$mean", mean).replace("$number", f"_double{i}").replace("$value", f"_value{i}")
+    return Template(sql.replace("$mean", mean)).substitute(value=f"_value{i}", number=f"_double{i}", hash=f"_hash{i}")
 
 
 def summarize(df: DataFrame, wanted: Wanted, by: Sequence[str] = ()) -> DataFrame:
@@ -156,15 +155,27 @@ def summarize(df: DataFrame, wanted: Wanted, by: Sequence[str] = ()) -> DataFram
     return operands.groupBy(*quoted(by)).agg(F.expr(f"inline({aggregate})"))
 
 
-def to_cells(df: DataFrame, fields: Iterable[str | Operand], by: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and field, with the value as text in ``field_value``."""
+def count_values(
+    df: DataFrame,
+    fields: Iterable[str | Operand],
+    by: Sequence[str] = (),
+    only_where: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Exact counts, ``n_rows``, of each ``field_value`` as text.
+
+    Nulls have a row of their own, so every group and field appears. ``only_where`` gives some
+    fields a SQL condition on the rows in which they are counted.
+    """
     operands = [Operand.of(field) for field in fields]
-    values = df.selectExpr(*(operand.sql for operand in operands)).schema
-    cells = rows_of(
-        {"field_name": literal(operand.name), "field_value": _as_text(operand.sql, value.dataType)}
-        for operand, value in zip(operands, values)
-    )
-    return df.selectExpr(*quoted(by), cells)
+    if not operands:
+        return count_values(df.limit(0), [Operand("", "''")], by)
+    cells = []
+    for operand, value in zip(operands, df.selectExpr(*(operand.sql for operand in operands)).schema):
+        cell = struct_of({"field_name": literal(operand.name), "field_value": _as_text(operand.sql, value.dataType)})
+        cells.append(f"if({only_where[operand.name]}, {cell}, NULL)" if operand.name in (only_where or {}) else cell)
+    values = df.selectExpr(*quoted(by), f"inline({array_of(cells)})")
+    counted = values.where("field_name IS NOT NULL").groupBy(*quoted(by), "field_name", "field_value")
+    return counted.agg(F.expr("count(1) AS n_rows"))
 
 
 def _as_text(sql: str, data_type: DataType) -> str:
@@ -175,16 +186,6 @@ def _as_text(sql: str, data_type: DataType) -> str:
     return f"string({sql})"
 
 
-def count_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n_rows`` per group, field and value of :func:`to_cells`."""
-    return cells.groupBy(*quoted(by), "field_name", "field_value").agg(F.expr("count(1) AS n_rows"))
-
-
-def count_values(df: DataFrame, fields: Iterable[str | Operand], by: Sequence[str] = ()) -> DataFrame:
-    """Exact value counts. Nulls have a row of their own, so every group and field appears."""
-    return count_cells(to_cells(df, fields, by), by)
-
-
 def frequency_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``n_present``, ``n_distinct`` and ``n_once`` from value counts.
 
@@ -263,11 +264,6 @@ def field_statistics(df: DataFrame, wanted: Wanted, by: Sequence[str] = ()) -> D
     return combine(parts, by)
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all tables by column name, with null where a table lacks a column."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
 def combine(parts: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Tables with different statistics of the same rows, as one row per group and field."""
     if len(parts) == 1:

@@ -23,8 +23,8 @@ from batchgate.operators.profiling import (
     profile_needs,
     with_histograms,
 )
-from batchgate.operators.statistics import combine, count_values, frequency_statistics, summarize, union_all
-from batchgate.sources.tables import empty_table
+from batchgate.operators.statistics import combine, count_values, frequency_statistics, summarize
+from batchgate.sources.tables import empty_table, union_all
 from batchgate.sources.workspace import materialize
 
 _TYPE_PATTERNS = {"Boolean": "true|false", "Integral": INTEGRAL, "Fractional": PLAIN_NUMBER}

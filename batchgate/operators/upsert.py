@@ -31,7 +31,7 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, version: str) -> Dat
     kept = contested.not_matching(stored).selectExpr("'kept' AS origin", *columns)
     fresh = contested.not_matching(changes).selectExpr("'inserted' AS origin", *columns)
     winners = (
-        contested.attach(changes, "inner")
+        contested.attach(contested.matching(changes), "inner")
         .where(f"{quote(version)} = _latest")
         .selectExpr("if(_is_stored, 'updated', 'inserted') AS origin", *columns)
         .distinct()

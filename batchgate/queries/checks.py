@@ -10,9 +10,8 @@ from batchgate.operators.checks import Check, failing_rows, verify
 from batchgate.operators.cleaning import clean
 from batchgate.operators.keys import repeated_keys
 from batchgate.operators.rules import checks_from_rules
-from batchgate.operators.statistics import union_all
 from batchgate.plans.sales import EMPTY_HINT, FIELDS, INCREMENTAL_PLAN, SNAPSHOT_PLAN
-from batchgate.sources.tables import load_table, write_report
+from batchgate.sources.tables import load_table, union_all, write_report
 from batchgate.sources.workspace import new_folder
 
 BY_BATCH = ["batch_id"]

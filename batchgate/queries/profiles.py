@@ -8,9 +8,8 @@ from batchgate.functions.sql import literal
 from batchgate.operators import profiling
 from batchgate.operators.cleaning import clean
 from batchgate.operators.profiling import NUMERIC_MEASURES, profile
-from batchgate.operators.statistics import union_all
 from batchgate.plans.sales import CLEANERS, FIELDS, INCREMENTAL_CONTRACT
-from batchgate.sources.tables import load_table, write_report
+from batchgate.sources.tables import load_table, union_all, write_report
 from batchgate.sources.workspace import new_folder
 
 BY_BATCH = ["batch_id"]

@@ -13,7 +13,7 @@ from batchgate.operators import metrics, state
 from batchgate.operators.checks import Check
 from batchgate.operators.cumulative import running_frequencies, running_scalars, running_statistics
 from batchgate.operators.state import State, capture
-from batchgate.operators.statistics import Operand, Wanted, count_values, derive
+from batchgate.operators.statistics import Operand, Wanted, count_values, derive, frequency_statistics
 from batchgate.plans.sales import CATEGORIES, FIELDS, MEASURES, NUMBER_FIELDS
 from batchgate.sources.state_store import StateStore
 from batchgate.sources.tables import load_table, overwrite_table, write_report
@@ -81,7 +81,7 @@ def state_merge_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact whole-dataset distinct counts and uniqueness, from stored value counts."""
     counts = state.merge_frequencies(load_table(spark, data_dir, "frequency_states").distinct(), BY_DATASET)
     measures = ["n_present", "n_distinct", "n_once", "n_shared", "uniqueness"]
-    return derive(State(None, counts).statistics(BY_DATASET), measures, ["dataset_id", "field_name"])
+    return derive(frequency_statistics(counts, BY_DATASET), measures, ["dataset_id", "field_name"])
 
 
 def state_rolling_window(spark: SparkSession, data_dir: str) -> DataFrame:

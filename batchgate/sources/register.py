@@ -37,7 +37,8 @@ class DeliveryRegister:
             "source", f"if({literal(use_folders)}, {named}, NULL) AS _named"
         )
         next_free = f"greatest({last}L, max(_named) {over([])}) + row_number() {over(['_named'], ['source'])}"
-        append_table(new.selectExpr("source", f"coalesce(_named, {next_free}) AS batch_id"), self.path)
+        if not new.isEmpty():
+            append_table(new.selectExpr("source", f"coalesce(_named, {next_free}) AS batch_id"), self.path)
         return Lookup(self._known().join(sources, "source", "left_semi"), ["source"])
 
     def _known(self) -> DataFrame:

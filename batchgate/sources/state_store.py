@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchgate.concurrency import together
 from batchgate.operators.state import MERGED_BY, MOMENTS, State
-from batchgate.operators.statistics import SCALAR_STATISTICS, union_all
-from batchgate.sources.tables import empty_table, overwrite_partitions, read_table
+from batchgate.operators.statistics import SCALAR_STATISTICS
+from batchgate.sources.tables import conform, overwrite_partitions, read_table
 
 BATCH = "batch_id"
 
@@ -26,8 +27,11 @@ class StateStore:
 
     def save(self, state: State) -> None:
         """Store the state of each batch in ``state``, replacing any that it had."""
-        self._save(state.scalars, "scalars", SCALARS_SCHEMA)
-        self._save(state.frequencies, "frequencies", FREQUENCIES_SCHEMA)
+        together(
+            self.spark,
+            lambda: self._save(state.scalars, "scalars", SCALARS_SCHEMA),
+            lambda: self._save(state.frequencies, "frequencies", FREQUENCIES_SCHEMA),
+        )
 
     def load(self) -> State:
         """The states of all batches, with null for statistics that were not captured."""
@@ -38,6 +42,4 @@ class StateStore:
 
     def _save(self, part: DataFrame | None, name: str, schema: str) -> None:
         if part is not None:
-            layout = empty_table(self.spark, schema)
-            rows = union_all([layout, part]).select(layout.columns)
-            overwrite_partitions(rows, f"{self.path}/{name}", BATCH)
+            overwrite_partitions(conform(part, schema), f"{self.path}/{name}", BATCH)

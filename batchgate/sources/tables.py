@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +24,18 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def union_all(tables: Iterable[DataFrame | None]) -> DataFrame:
+    """The rows of all given tables by column name, with null where a table lacks a column."""
+    given = (table for table in tables if table is not None)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), given)
+
+
+def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
+    """``df`` with exactly the schema's columns, null where it lacks one."""
+    layout = empty_table(df.sparkSession, schema)
+    return union_all([layout, df]).select(*map(quote, layout.columns))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored table; one that was never written is empty.
 

@@ -34,7 +34,7 @@ class LiveAnomalies:
 
         def handle(arrived: DataFrame, epoch: int) -> None:
             table = self._table(arrived.sparkSession)
-            if kept := table.read_last(before=epoch):
+            if (kept := table.read_last(before=epoch)) is not None:
                 arrived = arrived.unionByName(kept.select(*columns))
             table.write(self._last_two(arrived), epoch)
 

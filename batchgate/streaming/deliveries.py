@@ -10,13 +10,13 @@ from batchgate.functions.sql import quote, quoted
 from batchgate.jobs.dataset import IS_BLOCKED, Dataset, report_blocked
 from batchgate.jobs.deliveries import Deliveries
 from batchgate.jobs.incremental import read_published, run_incremental
-from batchgate.operators.lookup import Lookup
+from batchgate.operators.lookup import IdSet
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import INCREMENTAL_PLAN
 from batchgate.sources.csv_files import FILE_IDENTITY, csv_options, text_schema
 from batchgate.sources.state_store import BATCH
 from batchgate.sources.tables import overwrite_partitions, read_table
-from batchgate.streaming.runtime import start
+from batchgate.streaming.runtime import cached, start
 
 
 def start_delivery_stream(
@@ -45,11 +45,12 @@ def start_delivery_stream(
 
     def handle(arrived: DataFrame, epoch: int) -> None:
         dataset = Dataset(arrived.sparkSession, output_path, metrics_path)
-        rows = dataset.register.number(arrived).attach(arrived).select(BATCH, *quoted(contract.names))
-        runs = run_incremental(Deliveries(rows), plan, dataset, "stream")
-        if report_blocked(runs):
-            blocked = Lookup(runs.where(IS_BLOCKED).select(BATCH), [BATCH])
-            overwrite_partitions(blocked.matching(rows), _quarantine_path(dataset), BATCH)
+        with cached(arrived):
+            rows = dataset.register.number(arrived).attach(arrived).select(BATCH, *quoted(contract.names))
+            runs = run_incremental(Deliveries(rows), plan, dataset, "stream")
+            if report_blocked(runs):
+                blocked = IdSet(runs.where(IS_BLOCKED).select(BATCH))
+                overwrite_partitions(blocked.matching(rows), _quarantine_path(dataset), BATCH)
 
     return start(stream, handle, f"{metrics_path}/bookmark", interval)
 

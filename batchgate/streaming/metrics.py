@@ -89,7 +89,10 @@ class LiveMetrics:
         by = quoted(self.by)
         levels = keyed.groupingSets([by, *([*by, key] for key in keys)], *by, *keys)
         field = " ".join(f"WHEN grouping({key}) = 0 THEN {literal(o.name)}" for o, key in zip(counted, keys))
-        totals = levels.agg(F.expr(f"CASE {field} END AS counted_field"), F.expr(f"{aggregate} AS _totals"))
+        is_logged = f"CASE {field} END IS NULL OR count(1) > 1"
+        totals = levels.agg(
+            F.expr(f"CASE {field} END AS counted_field"), F.expr(f"if({is_logged}, {aggregate}, NULL) AS _totals")
+        )
         value = f"coalesce({', '.join(f'string({key})' for key in keys)})"
         rows = totals.selectExpr(*by, "counted_field", f"{value} AS field_value", "inline(_totals)")
         return rows.where("counted_field IS NULL OR (counted_field = field_name AND n_present > 1)")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.functions.sql import over, quote
+from batchgate.operators.lookup import Lookup
 from batchgate.sources.state_store import BATCH
-from batchgate.streaming.runtime import EpochTable, start
+from batchgate.streaming.runtime import EpochTable, cached, start
 
 
 @dataclass(frozen=True)
@@ -28,32 +29,35 @@ class RepeatAlerts:
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of rows with ``batch_id``."""
         key = quote(self.key)
-        keyed = rows.where(f"{key} IS NOT NULL").selectExpr(key, BATCH, f"{BATCH} AS _batch")
-        # Each micro-batch emits its own counts per batch, and the all-time total of those keys.
-        counts = keyed.groupingSets([[key], [key, BATCH]], key, BATCH).agg(
-            F.expr("count(1) AS n_rows"), F.expr("min(_batch) AS _first"), F.expr("max(_batch) AS _last")
+        keyed = rows.where(f"{key} IS NOT NULL").select(key, BATCH)
+        totals = keyed.groupBy(key).agg(
+            F.expr("count(1) AS n_total"),
+            F.expr(f"min({BATCH}) AS first_batch_id"),
+            F.expr(f"max({BATCH}) AS last_batch_id"),
         )
+        # A micro-batch holds its own rows, and the new totals of those keys that span batches.
+        both = keyed.unionByName(totals.where("first_batch_id < last_batch_id"), allowMissingColumns=True)
 
-        def handle(changed: DataFrame, epoch: int) -> None:
-            EpochTable(changed.sparkSession, f"{self.path}/alerts").write(self._alerts(changed), epoch)
+        def handle(arrived: DataFrame, epoch: int) -> None:
+            with cached(arrived):
+                self._table(arrived.sparkSession).write(self._alerts(arrived), epoch)
 
-        changes = counts.where(f"{BATCH} IS NOT NULL OR _first < _last")
-        return start(changes, handle, f"{self.path}/checkpoint", interval, "update", large_state=True)
+        return start(both, handle, f"{self.path}/checkpoint", interval, "update", large_state=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All alerts so far."""
-        return EpochTable(spark, f"{self.path}/alerts").read().drop("epoch")
+        return self._table(spark).read().drop("epoch")
 
-    def _alerts(self, changed: DataFrame) -> DataFrame:
-        """A key's window holds its total, which sorts first, and one row per new batch."""
-        all_rows = over([self.key], [BATCH], "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    def _alerts(self, arrived: DataFrame) -> DataFrame:
+        key = quote(self.key)
+        repeated = Lookup(arrived.where("n_total IS NOT NULL").select(key, "n_total", "first_batch_id"), [self.key])
+        rows = repeated.matching(arrived.where("n_total IS NULL"))
+        counts = repeated.attach(rows.groupBy(key, BATCH).agg(F.expr("count(1) AS n_rows")))
         from_here = over([self.key], [BATCH], "ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING")
-        total = f"max(if({BATCH} IS NULL, {{}}, NULL)) {all_rows}".format
-        alerts = changed.selectExpr(
-            quote(self.key),
-            BATCH,
-            f"{total('_first')} AS first_batch_id",
-            "n_rows",
-            f"{total('n_rows')} - sum(n_rows) {from_here} AS n_earlier",
+        alerts = counts.selectExpr(
+            key, BATCH, "first_batch_id", "n_rows", f"n_total - sum(n_rows) {from_here} AS n_earlier"
         )
         return alerts.where(f"{BATCH} > first_batch_id")
+
+    def _table(self, spark: SparkSession) -> EpochTable:
+        return EpochTable(spark, f"{self.path}/alerts")

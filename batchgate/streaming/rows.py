@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.functions.sql import quoted
-from batchgate.jobs.concurrency import together
 from batchgate.operators.cleaning import clean
 from batchgate.plans.plan import QualityPlan
-from batchgate.streaming.runtime import EpochTable, start
+from batchgate.streaming.runtime import EpochTable, cached, start
 
 
 @dataclass(frozen=True)
@@ -27,13 +26,10 @@ class RowRouter:
         contract = self.plan.contract
 
         def handle(rows: DataFrame, epoch: int) -> None:
-            spark = rows.sparkSession
-            valid = clean(contract.valid_rows(rows), self.plan.cleaners)
-            together(
-                spark,
-                lambda: self.output(spark).write(valid, epoch),
-                lambda: self.quarantine(spark).write(contract.invalid_rows(rows), epoch),
-            )
+            with cached(contract.judge(rows)) as judged:
+                valid = clean(contract.passed(judged), self.plan.cleaners)
+                self.output(rows.sparkSession).write(valid, epoch)
+                self.quarantine(rows.sparkSession).write(contract.rejected(judged), epoch)
 
         return start(raw, handle, f"{self.path}/checkpoint", interval)
 

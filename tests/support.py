@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def local_session(checkpoint_dir: Path | str, **settings: str) -> SparkSession:
@@ -31,12 +35,19 @@ def data_dir(scale: str) -> str:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
-    for table in Path(folder).glob("*.parquet"):
-        files = f"{table}/*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
+def table(spark: SparkSession, schema: str, values: Iterable[Sequence | Mapping]) -> DataFrame:
+    """A table of tuples or mappings, handed over through Arrow so that no Python worker starts."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, Mapping) else dict(zip(layout.names, row)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, layout), schema)
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
     return sorted((tuple(row) for row in (df.select(*columns) if columns else df).collect()), key=_order)
@@ -56,6 +67,15 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows([tuple(row) for row in df.collect()], expected.fetchall())
 
 
+def assert_is_median(estimate: float, values: Sequence[float], most: float = 0.51) -> None:
+    assert sum(value < estimate for value in values) <= most * len(values)
+    assert sum(value > estimate for value in values) <= most * len(values)
+
+
+def assert_is_about(estimate: int, exact: int) -> None:
+    assert abs(estimate - exact) <= max(0.05 * exact, 1) and (estimate == 0) == (exact == 0)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -71,5 +91,9 @@ def _same(a, b) -> bool:
 
 def _order(row: tuple) -> tuple:
     """By the exact values first, so that rounding in a double does not change the order."""
-    exact = [(value is not None, value if isinstance(value, int) else 0, str(value)) for value in row if not isinstance(value, float)]
-    return [entry for entry in exact if entry[0]], [value is None for value in row], [repr(v) for v in row]
+    exact = [
+        (0, value, "") if isinstance(value, int) else (1, 0, str(value))
+        for value in row
+        if value is not None and not isinstance(value, float)
+    ]
+    return exact, [value is None for value in row], [repr(value) for value in row]
