@@ -6,6 +6,7 @@ shape first also spares the JVM an exception for every bad value.
 
 from __future__ import annotations
 
+from batchgate.functions.sql import literal
 from batchgate.functions.text import full_match
 
 # Shapes of numbers and dates. Possessive quantifiers keep long runs of digits linear.
@@ -67,6 +68,25 @@ def us_date_to_iso(text: str) -> str:
     return f"if({full_match(text, US_DATE)}, {reordered}, {text})"
 
 
+def plain_decimal(text: str) -> str:
+    """Text such as ``$12.50``, ``1,204.80`` or ``0,75`` rewritten so that it parses.
+
+    ``1,204`` has two readings and is left alone.
+    """
+    amount = f"regexp_replace({text}, {literal(r'\A\$')}, '')"
+    grouped = full_match(amount, r"-?[0-9]{1,3}(?:,[0-9]{3})+\.[0-9]+")
+    decimal_comma = full_match(amount, "-?[0-9]+,[0-9]{1,2}")
+    return (
+        f"CASE WHEN {grouped} THEN replace({amount}, ',', '') "
+        f"WHEN {decimal_comma} THEN replace({amount}, ',', '.') ELSE {amount} END"
+    )
+
+
+def plain_integer(text: str) -> str:
+    """Text such as ``12.0``, as spreadsheets write it, rewritten so that it parses."""
+    return f"regexp_replace({text}, {literal(r'\.0+\z')}, '')"
+
+
 def finite(number: str) -> str:
     """The number, or null if it is NaN or infinite."""
     return f"if(abs({number}) < double('inf'), {number}, NULL)"

@@ -12,9 +12,9 @@ from batchgate.operators.csv_lines import audit_headers, read_by_header
 from batchgate.operators.lookup import IdSet
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import INCREMENTAL_PLAN
+from batchgate.runtime.workspace import materialize
 from batchgate.sources.csv_files import read_lines
 from batchgate.sources.state_store import BATCH
-from batchgate.sources.workspace import materialize
 
 
 def admission_job(

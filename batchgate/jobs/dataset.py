@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.functions.sql import literal
 from batchgate.operators.series import Series
+from batchgate.runtime.frames import conform
+from batchgate.runtime.workspace import materialize
 from batchgate.sources.history import MetricHistory
 from batchgate.sources.register import DeliveryRegister
 from batchgate.sources.state_store import BATCH, StateStore
-from batchgate.sources.tables import append_table, conform, read_table, write_report
-from batchgate.sources.workspace import materialize
+from batchgate.sources.tables import append_table, read_table, write_report
 
 logger = logging.getLogger("batchgate")
 

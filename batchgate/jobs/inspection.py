@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.concurrency import together
 from batchgate.functions.sql import literal, over
 from batchgate.jobs.dataset import ALREADY_PUBLISHED, RESULT_FIELDS, Dataset
 from batchgate.jobs.deliveries import Deliveries
@@ -19,19 +18,13 @@ from batchgate.operators.cleaning import clean
 from batchgate.operators.lookup import IdSet, Lookup
 from batchgate.operators.metrics import wanted_by
 from batchgate.operators.state import State, mergeable
-from batchgate.operators.statistics import (
-    Operand,
-    combine,
-    count_values,
-    frequency_statistics,
-    split_wanted,
-    summarize,
-)
+from batchgate.operators.statistics import Operand, combine, count_values, frequency_statistics, split_wanted, summarize
 from batchgate.operators.suggestions import suggest
 from batchgate.plans.plan import QualityPlan
+from batchgate.runtime.concurrency import together
+from batchgate.runtime.frames import empty_table, union_all
+from batchgate.runtime.workspace import materialize, scratch_folder, stage
 from batchgate.sources.state_store import BATCH
-from batchgate.sources.tables import empty_table, overwrite_table, union_all
-from batchgate.sources.workspace import materialize, scratch_folder
 
 SAMPLE_SIZE = 10
 IS_CHECKED = "stopped_by IS NULL"
@@ -108,7 +101,7 @@ def inspect(deliveries: Deliveries, plan: QualityPlan, published: DataFrame | No
     """
     spark = deliveries.rows.sparkSession
     with scratch_folder(spark, "inspection") as folder:
-        staged = overwrite_table(clean(plan.contract.judge(deliveries.rows), plan.cleaners), f"{folder}/rows")
+        staged = stage(clean(plan.contract.judge(deliveries.rows), plan.cleaners), f"{folder}/rows")
         arrivals = materialize(union_all([_row_gate(staged, deliveries.ids, published), deliveries.refused]))
         checked = IdSet(arrivals.where(IS_CHECKED).select(BATCH))
         valid_rows = plan.contract.passed(staged)
@@ -151,7 +144,7 @@ def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[Data
     summary, counts = together(
         rows.sparkSession,
         lambda: materialize(summarize(rows, scalars, [BATCH])),
-        lambda: overwrite_table(count_values(rows, counted, [BATCH]), counts_path) if counted else None,
+        lambda: stage(count_values(rows, counted, [BATCH]), counts_path) if counted else None,
     )
     if counts is None:
         return summary, None

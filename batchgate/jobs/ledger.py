@@ -1,24 +1,24 @@
-"""Jobs on stored sales: merging in corrections, converting old years, and repairing states."""
+"""Jobs on stored sales: merging in corrections, converting old years, and repairing rows and states."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.functions.parsing import us_date_to_iso
 from batchgate.functions.sql import quoted
 from batchgate.operators.checks import Check, verify
 from batchgate.operators.cleaning import clean
+from batchgate.operators.contract import RowContract
 from batchgate.operators.lookup import IdSet
 from batchgate.operators.state import capture
 from batchgate.operators.statistics import Wanted
 from batchgate.operators.upsert import upsert
 from batchgate.plans import sales
+from batchgate.runtime.workspace import exists, materialize, scratch_folder, stage
 from batchgate.sources.state_store import BATCH, StateStore
 from batchgate.sources.tables import overwrite_table, rewrite_table, write_report
-from batchgate.sources.workspace import exists, materialize, scratch_folder
 
 
 def upsert_sales(feed: DataFrame, table_path: str, initial: DataFrame) -> DataFrame:
@@ -40,16 +40,23 @@ def backfill_legacy(feed: DataFrame, output_path: str) -> DataFrame:
     ``volume_sold`` becomes a number, null where it does not parse or no longer fits. No row is
     dropped, and ``converted`` tells which came from an old-format year.
     """
-    volume = next(field for field in sales.SALES.fields if field.name == "volume_sold")
-    litres = f"try_cast(volume_sold * {sales.LITRES_PER_GALLON}BD AS {volume.data_type})"
-    marked = clean(feed, {volume.name: volume.parsed}).withColumn(
-        "converted", F.expr(f"folder_year <= {sales.LAST_LEGACY_YEAR}")
+    converted = clean(sales.SALES.parse(feed, ["volume_sold"]), sales.LEGACY_CONVERSIONS)
+    return overwrite_table(converted.selectExpr("*", f"{sales.IS_LEGACY} AS converted"), output_path)
+
+
+def repair_rejects(feed: DataFrame, contract: RowContract, repairs: Mapping[str, str], output_path: str) -> DataFrame:
+    """Try safe repairs on a raw feed's invalid rows, and store them with what is still wrong.
+
+    Returns, for each delivery with invalid rows, how many were repaired. One that is
+    ``recoverable`` would pass the row gate if it were sent again with the repairs.
+    """
+    rejects = contract.invalid_rows(feed).withColumnRenamed("reasons", "original_reasons")
+    stored = overwrite_table(contract.judge(clean(rejects, repairs)), output_path)
+    return stored.groupBy(BATCH).agg(
+        F.expr("count(1) AS n_invalid"),
+        F.expr("count_if(reasons IS NULL) AS n_repaired"),
+        F.expr("every(reasons IS NULL) AS recoverable"),
     )
-    conversions = {
-        "sale_date": f"if(converted, {us_date_to_iso('sale_date')}, sale_date)",
-        "volume_sold": f"if(converted, {litres}, volume_sold)",
-    }
-    return overwrite_table(clean(marked, conversions), output_path)
 
 
 def publish_passing(batches: DataFrame, checks: Sequence[Check], output_path: str, report_path: str) -> DataFrame:
@@ -75,7 +82,7 @@ def repair_repeated_rows(batches: DataFrame, fields: Sequence[str], wanted: Want
     hashes = batches.groupBy(BATCH, F.expr(f"xxhash64({', '.join(quoted(fields))})")).count()
     suspects = IdSet(hashes.where("`count` > 1").select(BATCH).distinct())
     with scratch_folder(batches.sparkSession, "repair") as folder:
-        rows = overwrite_table(suspects.matching(batches).groupBy(BATCH, *quoted(fields)).count(), folder)
+        rows = stage(suspects.matching(batches).groupBy(BATCH, *quoted(fields)).count(), folder)
         repaired = rows.where("`count` > 1").select(BATCH).distinct()
         store.save(capture(IdSet(repaired).matching(rows), wanted, [BATCH]))
         return repaired.count()

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.concurrency import together
 from batchgate.functions.sql import SO_FAR, literal, over
 from batchgate.jobs.dataset import PUBLISHED, Dataset, fail_if_blocked
 from batchgate.jobs.deliveries import Deliveries, read_deliveries
 from batchgate.jobs.inspection import inspect
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import SNAPSHOT_PLAN
+from batchgate.runtime.concurrency import together
+from batchgate.runtime.workspace import materialize
 from batchgate.sources.state_store import BATCH
 from batchgate.sources.tables import overwrite_table, read_table
-from batchgate.sources.workspace import materialize
 
 
 def snapshot_job(

@@ -14,6 +14,7 @@ from batchgate.operators.checks import WARNING
 from batchgate.operators.lookup import Lookup
 from batchgate.operators.metrics import METRIC_KEY, Metric
 from batchgate.operators.series import Series
+from batchgate.runtime.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -103,6 +104,22 @@ def check_anomalies(history: DataFrame, checks: Sequence[AnomalyCheck], batch: s
     )
 
 
+def long_gaps(points: DataFrame, series: Series, factor: int) -> DataFrame:
+    """The points that came more than ``factor`` times their series' mean gap after the one before."""
+    points, time = materialize(points), quote(series.time)
+    rhythm = points.groupBy(*quoted(series.keys)).agg(
+        F.expr(f"bigint(max({time}) - min({time})) AS _seconds"), F.expr("count(1) - 1 AS _n_gaps")
+    )
+    gaps = Lookup(rhythm, series.keys).attach(series.with_previous(points))
+    gap = f"bigint({time} - previous_time)"
+    return gaps.where(f"double({gap}) * _n_gaps > {factor} * _seconds").selectExpr(
+        *quoted(series.point_key),
+        "previous_time",
+        f"{gap} / 3600 AS gap_hours",
+        "_seconds / _n_gaps / 3600 AS mean_gap_hours",
+    )
+
+
 def outside_normal_range(
     points: DataFrame, series: Series, recent_days: int, min_points: int, deviations: float
 ) -> DataFrame:

@@ -14,8 +14,8 @@ from batchgate.operators import metrics
 from batchgate.operators.lookup import Lookup
 from batchgate.operators.metrics import Metric
 from batchgate.operators.statistics import field_statistics
-from batchgate.sources.tables import union_all
-from batchgate.sources.workspace import materialize
+from batchgate.runtime.frames import union_all
+from batchgate.runtime.workspace import materialize
 
 ERROR = "Error"
 WARNING = "Warning"

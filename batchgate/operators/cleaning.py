@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.parsing import ISO_DATE, parse_date
-from batchgate.functions.sql import quote, quoted
+from batchgate.functions.sql import literal, quote, quoted, rows_of
 from batchgate.functions.text import full_match, normal_form
 from batchgate.operators.statistics import count_values
 
@@ -43,6 +43,33 @@ def spelling_variants(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     return forms.where("n_spellings > 1")
 
 
+def conflicting_values(df: DataFrame, dependencies: Mapping[str, str]) -> DataFrame:
+    """The keys with more than one value of a field that they should determine, such as a zip code.
+
+    ``dependencies`` maps each key field to that field. Values are compared in their normal form,
+    and rows that lack either part are left out. ``n_conflicting`` rows differ from the usual value.
+    """
+    pairs = rows_of(
+        {
+            "key_field": literal(key),
+            "key_value": f"string({quote(key)})",
+            "field_name": literal(field),
+            "_raw": f"string({quote(field)})",
+        }
+        for key, field in dependencies.items()
+    )
+    group = ["key_field", "key_value", "field_name"]
+    spellings = df.selectExpr(pairs).dropna().groupBy(*group, "_raw").count()
+    values = spellings.groupBy(*group, F.expr(f"{normal_form('_raw')} AS _value")).agg(F.expr("sum(`count`) AS _n"))
+    keys = values.groupBy(*group).agg(
+        F.expr("sum(_n) AS n_rows"),
+        F.expr("count(1) AS n_values"),
+        F.expr("min(struct(-_n, _value))._value AS usual_value"),
+        F.expr("sum(_n) - max(_n) AS n_conflicting"),
+    )
+    return keys.where("n_values > 1")
+
+
 def date_verdicts(df: DataFrame, field: str, receipts: DataFrame, batch: str, late_days: int) -> DataFrame:
     """Rows per batch whose date is missing, misshapen, impossible, in the future, late or ok.
 

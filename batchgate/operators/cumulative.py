@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.sql import BEFORE, SO_FAR, over, quote
 from batchgate.operators.state import MERGED_BY, MOMENTS, State
-from batchgate.sources.tables import union_all
+from batchgate.runtime.frames import union_all
 
 _VALUE = ("field_name", "field_value")
 

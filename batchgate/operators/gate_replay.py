@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from batchgate.functions.sql import quote
-from batchgate.sources.workspace import materialize
+from batchgate.runtime.workspace import materialize
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

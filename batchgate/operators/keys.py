@@ -12,7 +12,7 @@ from batchgate.functions.sql import literal, quote, quoted, rows_of, struct_of
 from batchgate.operators.lookup import Lookup
 from batchgate.operators.profiling import profile
 from batchgate.operators.statistics import Operand, count_distinct_values, derive, summarize
-from batchgate.sources.tables import empty_table, union_all
+from batchgate.runtime.frames import empty_table, union_all
 
 # A sketch rules a candidate out only if it misses by this factor, over ten times its standard
 # error. Exact counts decide about all others.

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from batchgate.functions.sql import literal, quote, quoted
 from batchgate.operators.skew import HotKeys
-from batchgate.sources.workspace import materialize
+from batchgate.runtime.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_LISTED_IDS = 1000

@@ -8,28 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from batchgate.functions.sql import quote, quoted
+from batchgate.functions.sql import literal, quote, quoted
 from batchgate.operators.lookup import Lookup
-from batchgate.sources.tables import overwrite_table, union_all
-from batchgate.sources.workspace import materialize, scratch_folder
+from batchgate.runtime.frames import union_all
+from batchgate.runtime.workspace import materialize, scratch_folder, stage
 
 _EXACT = "decimal(38,0)"
-_SUMS = {
-    "n_kept": "sum(_n)",
-    "_sum": f"sum(cast(_x AS {_EXACT}) * _n)",
-    "_squares": f"sum(cast(_x AS {_EXACT}) * _x * _n)",
-}
+# What a value _x that occurs _n times adds to its group's sums.
+_TERMS = {"n_kept": "_n", "_sum": f"cast(_x AS {_EXACT}) * _n", "_squares": f"cast(_x AS {_EXACT}) * _x * _n"}
+# Bounds are widened by their rounding error, so that a value exactly on one is kept.
+_ROUNDING = 4e-15
 
 
 def clipped_ranges(
-    df: DataFrame, field: str, by: Sequence[str], deviations: int = 3, max_passes: int = 10
+    df: DataFrame, field: str, by: Sequence[str], deviations: float = 3, max_passes: int = 10
 ) -> DataFrame:
     """Per group, what is left of a decimal field after repeatedly dropping distant values.
 
     A pass drops the values strictly more than ``deviations`` standard deviations from the mean
     of those that remain. What remains is always a range, so a pass narrows each group's range
     and subtracts the values that fall out of it from the group's sums. The sums are exact, in
-    whole units such as cents, so a value on a bound is told from one beyond it.
+    whole units such as cents, so nothing of a dropped outlier lingers in them.
     """
     data_type = df.schema[field].dataType
     if not isinstance(data_type, DecimalType) or data_type.precision > 18:
@@ -38,17 +37,17 @@ def clipped_ranges(
     values = df.selectExpr(*keys, f"bigint({quote(field)} * {unit}) AS _x").where("_x IS NOT NULL")
 
     with scratch_folder(df.sparkSession, "clipping") as folder:
-        counts = overwrite_table(values.groupBy(*keys, "_x").agg(F.expr("count(1) AS _n")), folder)
+        counts = stage(values.groupBy(*keys, "_x").agg(F.expr("count(1) AS _n")), folder)
         sums = counts.groupBy(*keys).agg(
-            *(F.expr(f"{total} AS {name}") for name, total in _SUMS.items()),
-            *map(F.expr, ["sum(_n) AS n_values", "0 AS n_passes", "min(_x) AS _low", "max(_x) AS _high"]),
+            *(F.expr(f"sum({term}) AS {name}") for name, term in _TERMS.items()),
+            *map(F.expr, ["sum(_n) AS n_values", "min(_x) AS _low", "max(_x) AS _high"]),
+            *map(F.expr, ["TRUE AS _changed", "0 AS n_passes"]),
         )
         groups = Lookup(_with_next_range(sums, deviations), by)
-        for done in range(max_passes):
-            unsettled = f"n_passes = {done} AND (_next_low > _low OR _next_high < _high)"
-            if groups.table.where(unsettled).isEmpty():
+        for _ in range(max_passes):
+            if groups.table.where("_unsettled").isEmpty():
                 break
-            groups = Lookup(_with_next_range(_after_pass(groups, counts, unsettled), deviations), by)
+            groups = Lookup(_with_next_range(_after_pass(groups, counts), deviations), by)
 
         kept = groups.attach(counts, "inner").where("_x BETWEEN _low AND _high")
         in_units = f"cast(cast({{}} AS decimal(19,0)) / {unit} AS {data_type.simpleString()})".format
@@ -62,49 +61,38 @@ def clipped_ranges(
         )
 
 
-def _after_pass(groups: Lookup, counts: DataFrame, unsettled: str) -> DataFrame:
+def _after_pass(groups: Lookup, counts: DataFrame) -> DataFrame:
     """The groups' sums without the values outside their next range."""
     keys = quoted(groups.on)
-    falls_out = f"{unsettled} AND _x BETWEEN _low AND _high AND _x NOT BETWEEN _next_low AND _next_high"
-    dropped = groups.attach(counts, "inner").where(falls_out).groupBy(*keys).agg(
-        *(F.expr(f"-{total} AS {name}") for name, total in _SUMS.items()), F.expr("1 AS n_passes")
+    falls_out = "_unsettled AND _x BETWEEN _low AND _high AND _x NOT BETWEEN _next_low AND _next_high"
+    dropped = groups.attach(counts, "inner").where(falls_out).selectExpr(
+        *keys, *(f"-({term}) AS {name}" for name, term in _TERMS.items()), "TRUE AS _changed"
+    )
+    before = groups.table.selectExpr(
+        *keys, *_TERMS, "n_values", "n_passes", "_next_low AS _low", "_next_high AS _high", "FALSE AS _changed"
     )
-    narrowed = (f"if({unsettled}, _next{edge}, {edge}) AS {edge}" for edge in ("_low", "_high"))
-    before = groups.table.selectExpr(*keys, *_SUMS, "n_values", "n_passes", *narrowed)
     return union_all([before, dropped]).groupBy(*keys).agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in _SUMS),
-        *(F.expr(f"max({name}) AS {name}") for name in ("n_values", "_low", "_high")),
-        F.expr("int(sum(n_passes)) AS n_passes"),
+        *(F.expr(f"sum({name}) AS {name}") for name in _TERMS),
+        *(F.expr(f"max({name}) AS {name}") for name in ("n_values", "_low", "_high", "_changed")),
+        F.expr("max(n_passes) + int(max(_changed)) AS n_passes"),
     )
 
 
-def _with_next_range(sums: DataFrame, deviations: int) -> DataFrame:
+def _with_next_range(sums: DataFrame, deviations: float) -> DataFrame:
     """Sums with their mean and deviation, and the range that the next pass would keep."""
-    # Around a whole number near the mean, the sums are small enough to convert and to multiply.
-    centred = (
-        sums.selectExpr("*", f"cast(_sum DIV n_kept AS {_EXACT}) AS _centre")
-        .selectExpr("*", "_sum - _centre * n_kept AS _rest")
-        .selectExpr("*", "_squares - _centre * (_sum + _rest) AS _spread")
-    )
-    moments = centred.selectExpr(
+    # Restated around a whole number near the mean, the sums lose nothing on becoming doubles.
+    centre = "(_sum DIV n_kept)"
+    rest = f"(_sum - {centre} * cast(n_kept AS {_EXACT}))"
+    moments = sums.selectExpr(
         "*",
-        "double(_centre) + double(_rest) / n_kept AS _mean",
-        "sqrt(greatest(double(_spread) / n_kept - pow(double(_rest) / n_kept, 2), 0D)) AS _stddev",
-        f"try_subtract(try_multiply(_spread, {deviations**2} * n_kept), {deviations**2} * _rest * _rest) AS _limit",
+        f"{centre} + double({rest}) / n_kept AS _mean",
+        f"sqrt(double(_squares - {centre} * (_sum + {rest})) / n_kept - pow(double({rest}) / n_kept, 2)) AS _stddev",
     )
-
-    def outermost(sign: int) -> str:
-        """The last whole value that is kept on one side. Doubles decide only beyond 38 digits."""
-        bound = f"(_mean + {sign * deviations} * _stddev)"
-        nearest = f"bigint(rint({bound}))"
-        distance = f"({sign} * (({nearest} - _centre) * n_kept - _rest))"
-        exactly = f"{distance} <= 0 OR try_multiply({distance}, {distance}) <= _limit"
-        return f"if(coalesce({exactly}, {sign} * ({nearest} - {bound}) <= 0), {nearest}, {nearest} - ({sign}))"
-
+    reach = f"({literal(float(deviations))} * _stddev + {_ROUNDING} * (abs(_mean) + _stddev))"
+    low, high = f"greatest(_low, ceil(_mean - {reach}))", f"least(_high, floor(_mean + {reach}))"
     return moments.selectExpr(
-        *quoted(sums.columns),
-        "_mean",
-        "_stddev",
-        f"greatest(_low, {outermost(-1)}) AS _next_low",
-        f"least(_high, {outermost(1)}) AS _next_high",
+        "*",
+        f"{low} AS _next_low",
+        f"{high} AS _next_high",
+        f"_changed AND ({low} > _low OR {high} < _high) AS _unsettled",
     )

@@ -22,7 +22,7 @@ from batchgate.operators.statistics import (
     field_statistics,
     needs,
 )
-from batchgate.sources.workspace import materialize
+from batchgate.runtime.workspace import materialize
 
 MAX_HISTOGRAM_VALUES = 100
 

@@ -12,20 +12,20 @@ from batchgate.functions.parsing import finite
 from batchgate.functions.sql import BEFORE, over, quote, quoted
 from batchgate.operators.lookup import Lookup
 from batchgate.operators.skew import HotKeys
-from batchgate.sources.workspace import materialize
+from batchgate.runtime.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Series:
     """Which columns of a history table tell series apart and put their points in order.
 
-    Points have a ``metric_value`` and saves a ``saved_at``. ``span`` is SQL for a stretch of
-    ``time``; a series too long for one task is processed one span at a time.
+    Points have a ``metric_value`` and saves a ``saved_at``. ``span`` is SQL that numbers
+    stretches of ``time``, by default minutes; a series too long for one task is cut into them.
     """
 
     keys: tuple[str, ...]
     time: str = "batch_time"
-    span: str = "date(batch_time)"
+    span: str = "1440L * unix_date(date(batch_time)) + 60 * hour(batch_time) + minute(batch_time)"
 
     @property
     def point_key(self) -> list[str]:

@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, DecimalType, NumericType, StringType, St
 
 from batchgate.functions.parsing import is_fractional, is_integral
 from batchgate.functions.sql import array_of, literal, quote, quoted, rows_of, struct_of
-from batchgate.sources.tables import union_all
+from batchgate.runtime.frames import union_all
 
 # Sketch sizes: about 0.3% rank error for quantiles and 0.8% standard error for distinct counts.
 QUANTILE_SKETCH_K = 1024

@@ -24,8 +24,8 @@ from batchgate.operators.profiling import (
     with_histograms,
 )
 from batchgate.operators.statistics import combine, count_values, frequency_statistics, summarize
-from batchgate.sources.tables import empty_table, union_all
-from batchgate.sources.workspace import materialize
+from batchgate.runtime.frames import empty_table, union_all
+from batchgate.runtime.workspace import materialize
 
 _TYPE_PATTERNS = {"Boolean": "true|false", "Integral": INTEGRAL, "Fractional": PLAIN_NUMBER}
 _VALUES = "array_compact(histogram.field_value)"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from batchgate.functions.parsing import plain_decimal, plain_integer, us_date_to_iso
 from batchgate.functions.text import first_match
 from batchgate.operators import metrics
 from batchgate.operators.anomalies import DOUBLING, AnomalyCheck
@@ -49,6 +50,20 @@ INCREMENTAL_CONTRACT = SALES.allowing_null("bottles_sold")
 # its pattern then catches.
 CLEANERS = {"zip_code": first_match("zip_code", PATTERNS["zip_code"])}
 
+# For rows with ``folder_year`` and a typed volume. A volume that no longer fits becomes null.
+IS_LEGACY = f"folder_year <= {LAST_LEGACY_YEAR}"
+LEGACY_CONVERSIONS = {
+    "sale_date": f"if({IS_LEGACY}, {us_date_to_iso('sale_date')}, sale_date)",
+    "volume_sold": f"if({IS_LEGACY}, try_cast(volume_sold * {LITRES_PER_GALLON}BD AS decimal(12,2)), volume_sold)",
+}
+
+# For raw text: the notations that senders use by mistake and that have only one reading.
+REPAIRS = {
+    field.name: (plain_integer if field.data_type == "int" else plain_decimal)(field.name)
+    for field in SALES.fields
+    if not field.is_text
+}
+
 
 def _checks(contract: RowContract) -> tuple[Check, ...]:
     """Sixteen constraints. The size is only recorded; completeness fails on an empty delivery."""
@@ -95,3 +110,6 @@ STRICT_INCREMENTAL_PLAN = replace(
         .has(metrics.seen_before("invoice_no"), "value = 0", "Invoice numbers were published before"),
     ),
 )
+
+# Converts old-format deliveries before checking them, so that they can join the same dataset.
+BACKFILL_PLAN = replace(INCREMENTAL_PLAN, cleaners=CLEANERS | LEGACY_CONVERSIONS, profile=False)

@@ -11,8 +11,9 @@ from batchgate.operators.cleaning import clean
 from batchgate.operators.keys import repeated_keys
 from batchgate.operators.rules import checks_from_rules
 from batchgate.plans.sales import EMPTY_HINT, FIELDS, INCREMENTAL_PLAN, SNAPSHOT_PLAN
-from batchgate.sources.tables import load_table, union_all, write_report
-from batchgate.sources.workspace import new_folder
+from batchgate.runtime.frames import union_all
+from batchgate.runtime.workspace import new_folder
+from batchgate.sources.tables import load_table, write_report
 
 BY_BATCH = ["batch_id"]
 

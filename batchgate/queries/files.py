@@ -10,8 +10,8 @@ from batchgate.jobs.admission import admit_files
 from batchgate.jobs.dataset import Dataset
 from batchgate.operators import csv_lines
 from batchgate.plans.sales import INCREMENTAL_PLAN, SALES
+from batchgate.runtime.workspace import new_folder
 from batchgate.sources.tables import load_table, overwrite_table
-from batchgate.sources.workspace import new_folder
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

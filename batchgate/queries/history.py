@@ -11,9 +11,9 @@ from batchgate.operators.anomalies import DOUBLING, DOUBLING_OR_HALVING
 from batchgate.operators.gate_replay import replay_gate
 from batchgate.operators.series import Series
 from batchgate.plans.sales import SALES
+from batchgate.runtime.workspace import new_folder
 from batchgate.sources.history import MetricHistory, metrics_by_batch
 from batchgate.sources.tables import load_table
-from batchgate.sources.workspace import new_folder
 
 METRIC_SERIES = Series(("dataset_id", "field_name", "metric_name"))
 SIZE_SERIES = Series(("dataset_id",))
@@ -83,6 +83,12 @@ def anomaly_gate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_gate(sizes, "dataset_id", "batch_time", "batch_size").withColumnRenamed("baseline", "baseline_size")
 
 
+def anomaly_missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of a dataset that last over twice its mean gap. No check fails for a missing batch."""
+    runs = load_table(spark, data_dir, "metric_history").select(*SIZE_SERIES.point_key).distinct()
+    return anomalies.long_gaps(runs.selectExpr("*", "1D AS metric_value"), SIZE_SERIES, factor=2)
+
+
 def learned_metric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last two weeks of each series, flagged beyond three deviations of its accepted past."""
     points = METRIC_SERIES.points(load_table(spark, data_dir, "metric_history")).drop("saved_at")

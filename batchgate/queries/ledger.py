@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.functions.sql import literal
-from batchgate.jobs.ledger import backfill_legacy, upsert_sales
+from batchgate.jobs.dataset import Dataset
+from batchgate.jobs.deliveries import Deliveries
+from batchgate.jobs.incremental import read_output, run_incremental
+from batchgate.jobs.ledger import backfill_legacy, repair_rejects, upsert_sales
 from batchgate.operators.imputation import predict_count
-from batchgate.plans.sales import LITRES_PER_GALLON
+from batchgate.plans.sales import BACKFILL_PLAN, INCREMENTAL_CONTRACT, LITRES_PER_GALLON, REPAIRS
+from batchgate.runtime.workspace import new_folder
 from batchgate.sources.tables import load_table
-from batchgate.sources.workspace import new_folder
 
 
 def legacy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +22,24 @@ def legacy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("batch_id", "invoice_no", "sale_date", "volume_sold AS volume_liters", "converted")
 
 
+def legacy_admission_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the incremental job with old formats converted first, so that old years can pass too.
+
+    Returns each delivery's outcome, and the litres that were published from it.
+    """
+    folder = new_folder(spark, "backfill")
+    dataset = Dataset(spark, f"{folder}/output", f"{folder}/metrics")
+    runs = run_incremental(Deliveries(load_table(spark, data_dir, "sales_feed")), BACKFILL_PLAN, dataset, "backfill")
+    litres = read_output(dataset).groupBy("batch_id").agg(F.expr("sum(volume_sold) AS published_liters"))
+    return runs.join(litres, "batch_id", "left").select("batch_id", "n_rows", "outcome", "published_liters")
+
+
+def reject_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each delivery's invalid rows only use another notation, and can be repaired."""
+    feed = load_table(spark, data_dir, "sales_feed")
+    return repair_rejects(feed, INCREMENTAL_CONTRACT, REPAIRS, new_folder(spark, "repaired-rejects"))
+
+
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with the feed merged in by invoice number, so that corrections replace old lines."""
     feed, ledger = (load_table(spark, data_dir, name) for name in ("sales_feed", "sales_ledger"))

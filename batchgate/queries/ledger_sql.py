@@ -1,16 +1,44 @@
 """The exact ledger queries in DuckDB SQL."""
 
-from batchgate.queries.shared_sql import NINE, TYPED_AND_CLEAN, invalid, parsed
+from batchgate.queries.shared_sql import NINE, TYPED_AND_CLEAN, count_if, invalid, judged, parsed
 
-LEGACY_BACKFILL = rf"""
-SELECT batch_id, invoice_no,
+_HARMONISED = rf"""
+SELECT * REPLACE (
     CASE WHEN converted THEN regexp_replace(sale_date, '^([0-9]{{2}})/([0-9]{{2}})/([0-9]{{4}})$', '\3-\1-\2')
-        ELSE sale_date END AS sale_date,
-    CASE WHEN converted THEN TRY_CAST(round(volume::DECIMAL(24, 2) * 3.785411784, 2) AS DECIMAL(12, 2))
-        ELSE volume END AS volume_liters,
-    converted
+        ELSE sale_date END AS sale_date
+), CASE WHEN converted THEN TRY_CAST(round(volume::DECIMAL(24, 2) * 3.785411784, 2) AS DECIMAL(12, 2))
+    ELSE volume END AS volume_liters
 FROM (SELECT *, folder_year <= 2020 AS converted, {parsed("volume_sold")} AS volume FROM sales_feed)"""
 
+LEGACY_BACKFILL = f"SELECT batch_id, invoice_no, sale_date, volume_liters, converted FROM ({_HARMONISED})"
+
+LEGACY_ADMISSION_OUTCOMES = f"""
+SELECT batch_id, n_rows,
+    CASE WHEN outcome = 'published' AND NOT all_fit THEN 'failed_checks' ELSE outcome END AS outcome,
+    CASE WHEN outcome = 'published' AND all_fit THEN litres END AS published_liters
+FROM ({judged(_HARMONISED, "bottles_sold")}) JOIN (
+    SELECT batch_id, sum(volume_liters)::DECIMAL(22, 2) AS litres, count(volume_liters) = count(*) AS all_fit
+    FROM ({_HARMONISED}) GROUP BY batch_id
+) USING (batch_id)"""
+
+
+def _plain_decimal(field):
+    amount = rf"regexp_replace({field}, '^\$', '')"
+    return rf"""CASE WHEN regexp_full_match({amount}, '-?\d{{1,3}}(,\d{{3}})+\.\d+') THEN replace({amount}, ',', '')
+        ELSE regexp_replace({amount}, '^(-?\d+),(\d\d?)$', '\1.\2') END AS {field}"""
+
+
+REPAIRED_REJECTS = rf"""
+SELECT batch_id, count(*) AS n_invalid, {count_if(f"NOT {invalid('bottles_sold')}")} AS n_repaired,
+    n_repaired = n_invalid AS recoverable
+FROM (
+    SELECT * REPLACE (
+        regexp_replace(item_number, '\.0+$', '') AS item_number,
+        regexp_replace(bottles_sold, '\.0+$', '') AS bottles_sold,
+        {_plain_decimal("sale_amount")}, {_plain_decimal("volume_sold")}
+    ) FROM sales_feed WHERE {invalid("bottles_sold")}
+) GROUP BY batch_id"""
+
 UPSERTED_LEDGER = f"""
 WITH latest AS (
     SELECT DISTINCT {NINE} FROM (

@@ -8,10 +8,11 @@ from batchgate.operators import metrics
 from batchgate.operators.checks import verify
 from batchgate.operators.profiling import profile
 from batchgate.plans.sales import CATEGORIES, FIELDS, INCREMENTAL_PLAN, MEASURES, PATTERNS, SALES
+from batchgate.runtime.workspace import new_folder
 from batchgate.sources.tables import load_table, write_report
-from batchgate.sources.workspace import new_folder
 
 BY_BATCH = ["batch_id"]
+QUANTILE_RANKS = (0.05, 0.25, 0.5, 0.75, 0.95)
 
 # Bottles hold from 50 ml to 1.75 litres.
 SALES_PREDICATES = {
@@ -52,6 +53,13 @@ def metric_approx_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return medians.drop("data_type").withColumnRenamed("n_present", "n_values")
 
 
+def metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and tails of each measure in each load, all from one sketch per measure."""
+    wanted = [metrics.approx_quantile(field, rank) for field in MEASURES for rank in QUANTILE_RANKS]
+    measured = metrics.measure(load_table(spark, data_dir, "sales_ledger"), wanted, BY_BATCH)
+    return measured.selectExpr("batch_id", "field_name", "double(detail) AS rank", "metric_value AS approx_value")
+
+
 def categorical_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of distinct stores and vendors in each delivery."""
     feed = load_table(spark, data_dir, "sales_feed")

@@ -9,8 +9,9 @@ from batchgate.operators import profiling
 from batchgate.operators.cleaning import clean
 from batchgate.operators.profiling import NUMERIC_MEASURES, profile
 from batchgate.plans.sales import CLEANERS, FIELDS, INCREMENTAL_CONTRACT
-from batchgate.sources.tables import load_table, union_all, write_report
-from batchgate.sources.workspace import new_folder
+from batchgate.runtime.frames import union_all
+from batchgate.runtime.workspace import new_folder
+from batchgate.sources.tables import load_table, write_report
 
 BY_BATCH = ["batch_id"]
 PROFILED_TABLES = ("orders", "lineitem", "customer", "part", "events")
@@ -21,9 +22,8 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = clean(INCREMENTAL_CONTRACT.valid_rows(load_table(spark, data_dir, "sales_feed")), CLEANERS)
     profiles = profiling.full_profile(rows, fields=FIELDS, read_numbers=False)
     report = write_report(profiles, f"{new_folder(spark, 'reports')}/profiles.json")
-    return report.select(
-        "field_name", "n_rows", "completeness", "minimum", "maximum", "mean", "stddev", "approx_distinct", "approx_median"
-    )
+    exact = ["n_rows", "completeness", "minimum", "maximum", "mean", "stddev"]
+    return report.select("field_name", *exact, "approx_distinct", "approx_median")
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ from batchgate.operators.cumulative import running_frequencies, running_scalars,
 from batchgate.operators.state import State, capture
 from batchgate.operators.statistics import Operand, Wanted, count_values, derive, frequency_statistics
 from batchgate.plans.sales import CATEGORIES, FIELDS, MEASURES, NUMBER_FIELDS
+from batchgate.runtime.workspace import materialize, new_folder
 from batchgate.sources.state_store import StateStore
 from batchgate.sources.tables import load_table, overwrite_table, write_report
-from batchgate.sources.workspace import materialize, new_folder
 
 BY_BATCH = ["batch_id"]
 BY_DATASET = ["dataset_id"]
@@ -77,6 +77,14 @@ def state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(merged, measures, ["dataset_id", "field_name", "n_batches"])
 
 
+def state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one state per dataset, field and month in place of one per batch, to keep merges cheap."""
+    states = state.from_saved_scalars(load_table(spark, data_dir, "scalar_states"))
+    monthly = state.merge_scalars(states.withColumn("month", F.expr("trunc(batch_time, 'MM')")), [*BY_DATASET, "month"])
+    stored = overwrite_table(monthly, new_folder(spark, "monthly-states"))
+    return stored.select("dataset_id", "field_name", "month", "n_batches", *NUMBER_STATE)
+
+
 def state_merge_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact whole-dataset distinct counts and uniqueness, from stored value counts."""
     counts = state.merge_frequencies(load_table(spark, data_dir, "frequency_states").distinct(), BY_DATASET)
@@ -135,7 +143,8 @@ def cumulative_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 def _from_stored_sketches(batches: DataFrame, fields: Sequence[str], sketch: str, measure: str) -> DataFrame:
     stored = _stored_states(batches, _of_each(fields, "n_present", sketch)).load().scalars
     running = running_scalars(stored.select("batch_id", "field_name", "n_present", sketch), "batch_id")
-    return derive(running, ["n_present", measure], ["batch_id", "field_name"]).withColumnRenamed("n_present", "n_values")
+    estimates = derive(running, ["n_present", measure], ["batch_id", "field_name"])
+    return estimates.withColumnRenamed("n_present", "n_values")
 
 
 def cumulative_median(spark: SparkSession, data_dir: str) -> DataFrame:

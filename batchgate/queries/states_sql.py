@@ -21,22 +21,32 @@ _WITHOUT_NAN = ", ".join(
 )
 _STATES = f"SELECT * REPLACE ({_WITHOUT_NAN}) FROM (SELECT DISTINCT * FROM scalar_states)"
 
-# Means are taken relative to the least one, which keeps them exact when they are huge.
+
+def _merged(group):
+    """Means are taken relative to the least one, which keeps them exact when they are huge."""
+    return f"""
+    WITH weighted AS (
+        SELECT *, date_trunc('month', batch_time)::DATE AS month,
+            CASE WHEN n_present > 0 AND mean_value IS NOT NULL AND m2 IS NOT NULL THEN n_present END AS w
+        FROM ({_STATES})
+    ),
+    based AS (SELECT *, min(mean_value) FILTER (w > 0) OVER (PARTITION BY {group}) AS base FROM weighted),
+    centred AS (
+        SELECT *, sum(w * (mean_value - base)) OVER g / sum(w) OVER g AS shift FROM based
+        WINDOW g AS (PARTITION BY {group})
+    )
+    SELECT {group}, count(*) AS n_batches, sum(n_rows)::BIGINT AS n_rows, sum(n_present)::BIGINT AS n_present,
+        sum(n_negative)::BIGINT AS n_negative, min(min_value) AS min_value, max(max_value) AS max_value,
+        max(base + shift) AS mean_value, sum(m2 + w * pow(mean_value - base - shift, 2)) AS m2, sum(w) AS weight
+    FROM centred GROUP BY {group}"""
+
+
 MERGED_STATES = f"""
-WITH weighted AS (
-    SELECT *, CASE WHEN n_present > 0 AND mean_value IS NOT NULL AND m2 IS NOT NULL THEN n_present END AS w
-    FROM ({_STATES})
-),
-based AS (SELECT *, min(mean_value) FILTER (w > 0) OVER (PARTITION BY dataset_id, field_name) AS base FROM weighted),
-centred AS (
-    SELECT *, sum(w * (mean_value - base)) OVER g / sum(w) OVER g AS shift FROM based
-    WINDOW g AS (PARTITION BY dataset_id, field_name)
-)
-SELECT dataset_id, field_name, count(*) AS n_batches, sum(n_rows)::BIGINT AS n_rows,
-    sum(n_present)::BIGINT AS n_present, {ratio("sum(n_present)", "sum(n_rows)")} AS completeness,
-    min(min_value) AS minimum, max(max_value) AS maximum, max(base + shift) AS mean,
-    sqrt(sum(m2 + w * pow(mean_value - base - shift, 2)) / sum(w)) AS stddev
-FROM centred GROUP BY dataset_id, field_name"""
+SELECT dataset_id, field_name, n_batches, n_rows, n_present, {ratio("n_present", "n_rows")} AS completeness,
+    min_value AS minimum, max_value AS maximum, mean_value AS mean, sqrt(m2 / weight) AS stddev
+FROM ({_merged("dataset_id, field_name")})"""
+
+MONTHLY_STATES = f"SELECT * EXCLUDE (weight) FROM ({_merged('dataset_id, field_name, month')})"
 
 MERGED_FREQUENCIES = f"""
 SELECT dataset_id, field_name, sum(n)::BIGINT AS n_present, count(*) AS n_distinct, {count_if("n = 1")} AS n_once,

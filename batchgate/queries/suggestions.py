@@ -12,8 +12,8 @@ from batchgate.operators.outliers import clipped_ranges
 from batchgate.operators.profiling import full_profile, profile
 from batchgate.operators.suggestions import COMPLETE, COMPLETENESS_BOUND, NON_NEGATIVE, VALUE_SET, suggest
 from batchgate.plans.sales import FIELDS
+from batchgate.runtime.workspace import materialize, new_folder
 from batchgate.sources.tables import load_table, write_report
-from batchgate.sources.workspace import materialize, new_folder
 
 CATEGORY_TABLES = ("sales_ledger", "orders", "lineitem", "customer", "part", "events")
 KEY_TABLES = ("sales_ledger", "orders", "lineitem", "customer", "events", "documents")

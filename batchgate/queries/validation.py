@@ -1,4 +1,4 @@
-"""Row contracts and cleaning, applied to the raw sales feed."""
+"""Row contracts and cleaning, applied to sales."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from batchgate.operators import cleaning
 from batchgate.plans.sales import CATEGORIES, CLEANERS, FIELDS, INCREMENTAL_CONTRACT, SNAPSHOT_CONTRACT
+from batchgate.runtime.workspace import new_folder
 from batchgate.sources.tables import load_table, overwrite_table
-from batchgate.sources.workspace import new_folder
 
 
 def contract_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +63,9 @@ def date_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores and vendors spelled in several ways, which inflate their distinct counts."""
     return cleaning.spelling_variants(load_table(spark, data_dir, "sales_feed"), CATEGORIES)
+
+
+def conflicting_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores with several zip codes and products with several vendors, which no row check sees."""
+    dependencies = {"store_name": "zip_code", "item_number": "vendor_name"}
+    return cleaning.conflicting_values(load_table(spark, data_dir, "sales_ledger"), dependencies)

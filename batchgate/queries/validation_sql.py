@@ -63,3 +63,14 @@ FROM (
     SELECT field_name, v, count(*) AS n FROM ({cells("sales_feed", ["store_name", "vendor_name"])})
     WHERE v IS NOT NULL GROUP BY ALL
 ) GROUP BY 1, 2 HAVING count(*) > 1"""
+
+CONFLICTING_VALUES = union(
+    f"""SELECT '{key}' AS key_field, key_value, '{field}' AS field_name, sum(n)::BIGINT AS n_rows,
+        count(*) AS n_values, first(v ORDER BY n DESC, v) AS usual_value, n_rows - max(n) AS n_conflicting
+    FROM (
+        SELECT {key}::VARCHAR AS key_value, regexp_replace(trim(lower({field}), ' '), ' +', ' ', 'g') AS v,
+            count(*) AS n
+        FROM sales_ledger WHERE {key} IS NOT NULL AND {field} IS NOT NULL GROUP BY ALL
+    ) GROUP BY key_value HAVING count(*) > 1"""
+    for key, field in [("store_name", "zip_code"), ("item_number", "vendor_name")]
+)

@@ -51,6 +51,12 @@ def scratch_folder(spark: SparkSession, purpose: str, keep_on_error: bool = Fals
             filesystem.delete(path, True)
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new path and read it back. Unlike a checkpoint, this is read by column."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on the path's own filesystem."""
     filesystem, resolved = _resolve(spark, path)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.functions.sql import literal, over
 from batchgate.operators.lookup import Lookup
+from batchgate.runtime.workspace import materialize
 from batchgate.sources.tables import append_table, read_table
-from batchgate.sources.workspace import materialize
 
 _SCHEMA = "source string, batch_id bigint"
 _NUMBERED_FOLDER = "/batch_id=(-?[0-9]+)/"

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.concurrency import together
 from batchgate.operators.state import MERGED_BY, MOMENTS, State
 from batchgate.operators.statistics import SCALAR_STATISTICS
-from batchgate.sources.tables import conform, overwrite_partitions, read_table
+from batchgate.runtime.concurrency import together
+from batchgate.runtime.frames import conform
+from batchgate.sources.tables import overwrite_partitions, read_table
 
 BATCH = "batch_id"
 

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from batchgate.functions.sql import quote
-from batchgate.sources.workspace import exists, scratch_folder
+from batchgate.runtime.frames import empty_table
+from batchgate.runtime.workspace import exists, scratch_folder, stage
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,25 +14,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows, which the optimizer removes from unions and joins."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [f"cast(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}" for f in fields]
-    return spark.range(0).selectExpr(*nulls).limit(0)
-
-
-def union_all(tables: Iterable[DataFrame | None]) -> DataFrame:
-    """The rows of all given tables by column name, with null where a table lacks a column."""
-    given = (table for table in tables if table is not None)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), given)
-
-
-def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
-    """``df`` with exactly the schema's columns, null where it lacks one."""
-    layout = empty_table(df.sparkSession, schema)
-    return union_all([layout, df]).select(*map(quote, layout.columns))
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored table; one that was never written is empty.
 
@@ -70,7 +48,7 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
 def rewrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace an unpartitioned table with rows that are derived from that same table."""
     with scratch_folder(df.sparkSession, "rewrite", keep_on_error=True) as staging:
-        return overwrite_table(overwrite_table(df, staging), path)
+        return overwrite_table(stage(df, staging), path)
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:

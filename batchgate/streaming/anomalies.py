@@ -12,7 +12,7 @@ from batchgate.functions.parsing import finite
 from batchgate.functions.sql import quote, quoted
 from batchgate.operators.anomalies import DOUBLING_OR_HALVING, RateOfChange
 from batchgate.operators.series import Series
-from batchgate.streaming.runtime import EpochTable, start
+from batchgate.streaming.micro_batches import EpochTable, start
 
 
 @dataclass(frozen=True)

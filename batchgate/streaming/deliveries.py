@@ -16,7 +16,7 @@ from batchgate.plans.sales import INCREMENTAL_PLAN
 from batchgate.sources.csv_files import FILE_IDENTITY, csv_options, text_schema
 from batchgate.sources.state_store import BATCH
 from batchgate.sources.tables import overwrite_partitions, read_table
-from batchgate.streaming.runtime import cached, start
+from batchgate.streaming.micro_batches import cached, start
 
 
 def start_delivery_stream(

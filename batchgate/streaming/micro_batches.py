@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from batchgate.sources.tables import empty_table
-from batchgate.sources.workspace import exists, list_names
+from batchgate.runtime.frames import empty_table
+from batchgate.runtime.workspace import exists, list_names
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = {

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from batchgate.functions.sql import over, quote
 from batchgate.operators.lookup import Lookup
 from batchgate.sources.state_store import BATCH
-from batchgate.streaming.runtime import EpochTable, cached, start
+from batchgate.streaming.micro_batches import EpochTable, cached, start
 
 
 @dataclass(frozen=True)

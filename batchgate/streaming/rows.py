@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from batchgate.functions.sql import quoted
 from batchgate.operators.cleaning import clean
 from batchgate.plans.plan import QualityPlan
-from batchgate.streaming.runtime import EpochTable, cached, start
+from batchgate.streaming.micro_batches import EpochTable, cached, start
 
 
 @dataclass(frozen=True)

@@ -39,8 +39,10 @@ def sale(number: int, **changes) -> dict:
 def _feed() -> list[dict]:
     numbers = ["", " ", "+6", "007", " 12 ", "\t12", "1.", ".5", "1.005", "-0.005", "1e2", "1E-400", "١٢", "NaN", "1d"]
     numbers += ["2147483647", "2147483648", "-2147483648", "9999999999.994", "9999999999.995", "1,5", "12\n"]
+    numbers += ["$3", "1,204.80", "1,204", "7.0"]
     dates = ["0000-01-01", "0001-01-01", "1582-10-10", "2022-02-29", "2020-02-29", "2022-05-04\n", "13/45/2020", None]
-    texts = ["", " ", 'a "b", c', "back\\slash\\", "two\nlines", "${x}", "it's", "É  é", " é é", "true", "x" * 5000]
+    texts = ["", " ", 'a "b", c', "back\\slash\\", "${x}", "it's", "É  é", " é é", "true", "x" * 5000]
+    texts += ["two\nlines", "two\r\nlines", "return\r", "\ufeffmarked", "#comment", "\t", '"']
     batches = {
         -5: [sale(1, bottles_sold=n, sale_amount=n, volume_sold=n, item_number=n) for n in numbers],
         0: [sale(i, sale_date=date, volume_sold="9999999999") for i, date in enumerate(dates)],
@@ -136,9 +138,10 @@ def _scalar_states() -> list[dict]:
 
 
 def _frequency_states() -> list[dict]:
+    names = ["dataset_id", "batch_time", "field_name", "field_value", "n_rows"]
     return [
-        {"dataset_id": dataset, "batch_time": datetime(2022, 1, day), "field_name": field, "field_value": v, "n_rows": n}
-        for dataset, day, field, v, n in [
+        dict(zip(names, [dataset, datetime(2022, 1, day), *count]))
+        for dataset, day, *count in [
             *((1, 1, "invoice_no", "a", 1), (1, 1, "invoice_no", "b", 1), (1, 1, "invoice_no", "b", 1)),
             *((1, 2, "invoice_no", "b", 1), (1, 2, "invoice_no", "", 1), (5, 1, "invoice_no", "a", 0)),
             (6, 1, "store_name", "a", 2**33),
@@ -166,7 +169,7 @@ def _rules() -> list[dict]:
 def _added_rows() -> dict[str, list[dict]]:
     return {
         "sales_feed": _feed(),
-        "feed_batches": [{"batch_id": 0, "folder_year": 2019, "file_name": "f", "received_at": datetime(2020, 4, 29, 23)}],
+        "feed_batches": [{"batch_id": 0, "folder_year": 2019, "file_name": "f", "received_at": datetime(2020, 4, 29)}],
         "csv_lines": _lines(),
         "sales_ledger": _ledger(),
         "metric_history": _history(),

@@ -67,9 +67,10 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows([tuple(row) for row in df.collect()], expected.fetchall())
 
 
-def assert_is_median(estimate: float, values: Sequence[float], most: float = 0.51) -> None:
-    assert sum(value < estimate for value in values) <= most * len(values)
-    assert sum(value > estimate for value in values) <= most * len(values)
+def assert_is_quantile(estimate: float, values: Sequence[float], rank: float = 0.5) -> None:
+    """The estimate's rank among the values is off by at most one percent."""
+    assert sum(value < estimate for value in values) <= (rank + 0.01) * len(values)
+    assert sum(value > estimate for value in values) <= (1.01 - rank) * len(values)
 
 
 def assert_is_about(estimate: int, exact: int) -> None:

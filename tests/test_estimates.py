@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from batchgate.queries import history, ledger, metrics, profiles, shared_sql, states, validation
-from tests.support import assert_is_about, assert_is_median, data_dir, duckdb_over
+from tests.support import assert_is_about, assert_is_quantile, data_dir, duckdb_over
 
 
 @pytest.fixture(params=["odd rows", "enough rows to fill the sketches"])
@@ -32,7 +32,16 @@ def test_median_per_store(spark, tables):
     assert len(result) == len(exact)
     for store, field, n_values, median in result:
         assert n_values == len(exact[store, field]) and (median is None) == (n_values == 0)
-        assert_is_median(median, exact[store, field])
+        assert_is_quantile(median, exact[store, field])
+
+
+def test_quantiles_per_load(spark, tables):
+    exact = values_by(tables, shared_sql.cells("sales_ledger", shared_sql.MEASURES, data_type="DOUBLE"))
+    result = metrics.metric_quantiles(spark, tables).collect()
+    assert len(result) == len(exact) * len(metrics.QUANTILE_RANKS)
+    for batch, field, rank, estimate in result:
+        assert (estimate is None) == (not exact[batch, field])
+        assert_is_quantile(estimate, exact[batch, field], rank)
 
 
 def test_cumulative_median(spark, tables):
@@ -42,7 +51,7 @@ def test_cumulative_median(spark, tables):
     for batch, field, n_values, median in result:
         so_far[field] += exact[batch, field]
         assert n_values == len(so_far[field]) and (median is None) == (n_values == 0)
-        assert_is_median(median, so_far[field])
+        assert_is_quantile(median, so_far[field])
 
 
 def test_distinct_estimates_per_delivery_and_so_far(spark, tables):
@@ -64,7 +73,7 @@ def assert_describes(row, values):
     numbers = [float(value) for value in values]
     exact = min(numbers), max(numbers), statistics.fmean(numbers), statistics.pstdev(numbers)
     assert (row.minimum, row.maximum, row.mean, row.stddev) == pytest.approx(exact, rel=1e-9)
-    assert_is_median(row.approx_median, numbers)
+    assert_is_quantile(row.approx_median, numbers)
 
 
 def test_numeric_profile_of_text_columns(spark, odd_tables):

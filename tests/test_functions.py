@@ -58,6 +58,7 @@ def test_split_line_undoes_a_csv_writer(spark):
 
 
 def test_literals_and_names_survive_any_text(spark):
-    values = ["it's", "back\\slash\\", "${spark.master}", "\\${x}", "a\nb", "\\u0041", "%_", "", 2**40, 0.1, -1e-300, True]
+    values = ["it's", "back\\slash\\", "${spark.master}", "\\${x}", "a\nb", "\\u0041", "%_", ""]
+    values += [2**40, 0.1, -1e-300, True]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
     assert spark.range(1).toDF("a.b `c` (d)").selectExpr(quote("a.b `c` (d)")).first()[0] == 0

@@ -56,7 +56,8 @@ def test_near_keys_are_minimal_and_treat_null_as_a_value(spark):
         "nullif(id % 10, 0) AS a", "id DIV 10 % 10 AS b", "id DIV 100 AS c", "least(id, 899) AS d", "id DIV 10 AS e"
     )
     found = near_keys(grid.union(grid), grid.columns, min_share=0.9, max_fields=3)
-    assert rows(found, "field_names", "n_distinct", "is_key") == [("a,b,c", 1000, True), ("a,e", 1000, True), ("d", 900, False)]
+    expected = [("a,b,c", 1000, True), ("a,e", 1000, True), ("d", 900, False)]
+    assert rows(found, "field_names", "n_distinct", "is_key") == expected
 
 
 def test_clipping_keeps_a_value_exactly_on_the_bound(spark):

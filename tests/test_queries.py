@@ -32,6 +32,7 @@ EXPECTED = {
     validation.zip_clean: validation_sql.ZIP_CLEAN,
     validation.date_plausibility: validation_sql.DATE_PLAUSIBILITY,
     validation.spelling_variants: validation_sql.SPELLING_VARIANTS,
+    validation.conflicting_values: validation_sql.CONFLICTING_VALUES,
     files.csv_read_by_header: files_sql.CSV_READ_BY_HEADER,
     files.csv_header_audit: files_sql.CSV_HEADER_AUDIT,
     files.csv_malformed_lines: files_sql.CSV_MALFORMED_LINES,
@@ -67,6 +68,7 @@ EXPECTED = {
     history.anomaly_relative_rate: history_sql.ANOMALY_RELATIVE_RATE,
     history.anomaly_size_check: history_sql.ANOMALY_SIZE_CHECK,
     history.anomaly_gate_replay: history_sql.ANOMALY_GATE_REPLAY,
+    history.anomaly_missed_runs: history_sql.MISSED_RUNS,
     history.anomaly_store_sizes: history_sql.ANOMALY_STORE_SIZES,
     history.anomaly_unit_change: history_sql.ANOMALY_UNIT_CHANGE,
     history.histogram_drift: history_sql.HISTOGRAM_DRIFT,
@@ -74,12 +76,15 @@ EXPECTED = {
     states.state_compute: states_sql.BATCH_STATES,
     states.state_replace_batch: states_sql.METRICS_AFTER_REPAIR,
     states.state_merge: states_sql.MERGED_STATES,
+    states.state_compaction: states_sql.MONTHLY_STATES,
     states.state_merge_frequencies: states_sql.MERGED_FREQUENCIES,
     states.state_rolling_window: states_sql.ROLLING_STATES,
     states.verify_cumulative: states_sql.DATASET_CHECK_RESULTS,
     states.cumulative_metrics_report: states_sql.CUMULATIVE_METRICS,
     states.cumulative_uniqueness: states_sql.CUMULATIVE_UNIQUENESS,
     ledger.legacy_backfill: ledger_sql.LEGACY_BACKFILL,
+    ledger.legacy_admission_job: ledger_sql.LEGACY_ADMISSION_OUTCOMES,
+    ledger.reject_repair: ledger_sql.REPAIRED_REJECTS,
     ledger.ledger_upsert: ledger_sql.UPSERTED_LEDGER,
 }
 

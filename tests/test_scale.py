@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from batchgate.operators.lookup import IdSet, Lookup
-from batchgate.sources import workspace
+from batchgate.runtime import workspace
 from tests.support import physical_plan, rows, table
 
 

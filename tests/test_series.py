@@ -30,7 +30,7 @@ def test_rate_verdicts(spark):
 
 def test_a_hot_series_is_carried_across_spans_without_an_eligible_point(spark, at_scale):
     generator = random.Random(3)
-    points = [(1, at(7 * i), float(i), generator.random() < 0.1, START) for i in range(200)]
+    points = [(1, at(i / 200), float(i), generator.random() < 0.1, START) for i in range(200)]
     points += [(2, at(30 * i), float(i), True, START) for i in range(3)]
     expected, last = [], {}
     for dataset, time, value, accepted, _ in points:

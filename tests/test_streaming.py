@@ -17,7 +17,10 @@ from tests.deliveries import deliver, sales
 from tests.odd_tables import sale
 from tests.support import rows, table
 
-TYPED = "batch_id bigint, store_name string, invoice_no string, sale_date string, sale_amount decimal(12,2), bottles_sold int"
+TYPED = (
+    "batch_id bigint, store_name string, invoice_no string, sale_date string, "
+    "sale_amount decimal(12,2), bottles_sold int"
+)
 
 
 def forget_last_commit(checkpoint: Path) -> None:
