@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 from batchgate.jobs.admission import admission_job
 from batchgate.jobs.convert import convert_job
-from batchgate.jobs.dataset import DeliveryBlocked, logger
-from batchgate.jobs.incremental import incremental_job
+from batchgate.jobs.dataset import Dataset, DeliveryBlocked, logger
+from batchgate.jobs.incremental import IncompleteState, incremental_job, rebuild_state
 from batchgate.jobs.snapshot import snapshot_job
 from batchgate.operators.contract import MissingColumns
 from batchgate.plans.sales import INCREMENTAL_PLAN, STRICT_INCREMENTAL_PLAN
@@ -41,18 +41,21 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--batch-id", type=int, help="the delivery's number; by default the next free one")
         if name in ("incremental", "admit", "stream"):
             command.add_argument("--strict", action="store_true", help="refuse invoice numbers published before")
+            command.add_argument("--rebuild-state", action="store_true", help="first summarise the output anew")
         if name == "stream":
             command.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """The exit status is 1 if a delivery was blocked or lacks a column, and 0 otherwise."""
+    """The exit status is 1 if a delivery was blocked or could not be judged, and 0 otherwise."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = SparkSession.builder.appName(f"batchgate {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     paths = args.input, args.output, args.metrics
     plan = STRICT_INCREMENTAL_PLAN if getattr(args, "strict", False) else INCREMENTAL_PLAN
+    if getattr(args, "rebuild_state", False):
+        rebuild_state(Dataset(spark, args.output, args.metrics), plan)
     try:
         match args.job:
             case "convert":
@@ -65,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> int:
                 admission_job(spark, *paths, plan)
             case "stream":
                 start_delivery_stream(spark, *paths, plan, args.every).awaitTermination()
-    except (DeliveryBlocked, MissingColumns) as refusal:
+    except (DeliveryBlocked, MissingColumns, IncompleteState) as refusal:
         logger.error("%s", refusal)
         return 1
     return 0

@@ -22,23 +22,11 @@ PUBLISHED = "published"
 ALREADY_PUBLISHED = "already_published"
 IS_BLOCKED = f"outcome NOT IN ({literal(PUBLISHED)}, {literal(ALREADY_PUBLISHED)})"
 
-RESULT_FIELDS = {
-    "gate": "string",
-    "check_name": "string",
-    "check_level": "string",
-    "rule_kind": "string",
-    "field_name": "string",
-    "metric_value": "double",
-    "baseline_value": "double",
-    "status": "string",
-    "message": "string",
-}
-_RESULT = ", ".join(f"{name}: {data_type}" for name, data_type in RESULT_FIELDS.items())
-RUN_SCHEMA = (
-    f"{BATCH} bigint, outcome string, n_rows bigint, n_invalid bigint, invalid_sample array<string>, "
-    f"n_failed int, results array<struct<{_RESULT}>>, live_batch_id bigint, baseline_rows bigint, "
-    "total_rows bigint, job_name string, finished_at timestamp"
-)
+RESULT_SCHEMA = """gate string, check_name string, check_level string, rule_kind string, field_name string,
+    metric_value double, baseline_value double, status string, message string"""
+RUN_SCHEMA = f"""{BATCH} bigint, outcome string, n_rows bigint, n_invalid bigint, invalid_sample array<string>,
+    n_failed int, results array<struct<{RESULT_SCHEMA}>>, live_batch_id bigint, baseline_rows bigint,
+    total_rows bigint, job_name string, finished_at timestamp"""
 HISTORY_SCHEMA = (
     f"{BATCH} bigint, field_name string, metric_name string, detail string, "
     "metric_value double, accepted boolean, saved_at timestamp"
@@ -60,6 +48,10 @@ class Dataset:
 
     The run log is written last and decides what counts as published. Whatever a run wrote
     before it stopped is ignored by later runs and replaced when the delivery is run again.
+
+    A delivery's ``outcome`` is ``published``, or the reason why not: ``missing_column``,
+    ``invalid_rows``, ``failed_checks``, ``failed_cumulative``, ``no_rows``, ``already_published``,
+    or ``changed_after_publishing`` if a published id came again with another number of rows.
     """
 
     spark: SparkSession
@@ -104,19 +96,19 @@ class Dataset:
         return complete
 
 
-def report_blocked(runs: DataFrame) -> list[int]:
-    """Log why each blocked delivery of a run was stopped, and return their ids."""
-    blocked = []
+def report_blocked(runs: DataFrame) -> int:
+    """Log why each blocked delivery of a run was stopped, and return how many there were."""
+    n_blocked = 0
     for run in runs.where(IS_BLOCKED).toLocalIterator():
         reasons = [f"{run.n_invalid} invalid rows", *run.invalid_sample] if run.n_invalid else []
         reasons += [f"{r.check_name}: {r.message}" for r in run.results or () if r.status == "Failure"]
         logger.error("Delivery %s of %s rows: %s", run.batch_id, run.n_rows, "\n  ".join([run.outcome, *reasons]))
-        blocked.append(run.batch_id)
-    return sorted(blocked)
+        n_blocked += 1
+    return n_blocked
 
 
 def fail_if_blocked(runs: DataFrame) -> DataFrame:
     """A run's log if nothing was blocked; otherwise raise :class:`DeliveryBlocked`."""
-    if blocked := report_blocked(runs):
-        raise DeliveryBlocked(f"Blocked deliveries: {', '.join(map(str, blocked))}", runs)
+    if n_blocked := report_blocked(runs):
+        raise DeliveryBlocked(f"Blocked {n_blocked} of {runs.count()} deliveries", runs)
     return runs

@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.sql import literal, over
-from batchgate.jobs.dataset import ALREADY_PUBLISHED, RESULT_FIELDS, Dataset
+from batchgate.jobs.dataset import ALREADY_PUBLISHED, RESULT_SCHEMA, Dataset
 from batchgate.jobs.deliveries import Deliveries
 from batchgate.operators import profiling
 from batchgate.operators.checks import Verification
 from batchgate.operators.cleaning import clean
+from batchgate.operators.frequencies import count_values, frequency_statistics
 from batchgate.operators.lookup import IdSet, Lookup
 from batchgate.operators.metrics import wanted_by
 from batchgate.operators.state import State, mergeable
-from batchgate.operators.statistics import Operand, combine, count_values, frequency_statistics, split_wanted, summarize
+from batchgate.operators.statistics import Operand, split_wanted
 from batchgate.operators.suggestions import suggest
+from batchgate.operators.summaries import combine, summarize
 from batchgate.plans.plan import QualityPlan
 from batchgate.runtime.concurrency import together
 from batchgate.runtime.frames import empty_table, union_all
@@ -50,13 +52,13 @@ class Inspection:
     @property
     def verification(self) -> Verification:
         """The plan's checks and metrics on each checked delivery, empty ones included."""
-        verification = Verification(self.statistics, self.plan.checks, self.plan.reported_metrics, [BATCH])
+        verification = Verification(self.statistics, self.plan.checks, self.plan.delivery_metrics, [BATCH])
         return verification.expecting(self.arrivals.where(IS_CHECKED))
 
     @property
     def state(self) -> State:
         """The state that the plan keeps, for each checked delivery."""
-        kept, counted = split_wanted(mergeable(wanted_by(self.plan.state_metrics)))
+        kept, counted = split_wanted(self.plan.state_needs)
         columns = sorted(set().union(*kept.values()))
         scalars = self.statistics.where(_names_one_of(kept)).select(BATCH, "field_name", *columns)
         return State(scalars, self.counts.where(_names_one_of(counted)) if counted else None)
@@ -76,12 +78,12 @@ class Inspection:
 
     def outcomes(self, results: DataFrame | None) -> DataFrame:
         """One row per delivery with its ``outcome``, given the results of all its gates."""
-        layout = empty_table(self.arrivals.sparkSession, ", ".join(map(" ".join, RESULT_FIELDS.items())))
+        no_results = empty_table(self.arrivals.sparkSession, f"{BATCH} bigint, {RESULT_SCHEMA}")
         failed = "status = 'Failure'"
-        judged = union_all([layout.selectExpr(f"0L AS {BATCH}", "*"), results]).groupBy(BATCH).agg(
+        judged = union_all([no_results, results]).groupBy(BATCH).agg(
             F.expr(f"int(count_if({failed})) AS n_failed"),
             F.expr(f"min(if({failed} AND check_level = 'Error', gate, NULL)) AS _gate"),
-            F.expr(f"array_sort(collect_list(struct({', '.join(RESULT_FIELDS)}))) AS results"),
+            F.expr(f"array_sort(collect_list(struct({', '.join(no_results.columns[1:])}))) AS results"),
         )
         outcome = """CASE WHEN stopped_by IS NOT NULL THEN stopped_by
             WHEN _gate = 'cumulative' THEN 'failed_cumulative'
@@ -105,15 +107,13 @@ def inspect(deliveries: Deliveries, plan: QualityPlan, published: DataFrame | No
         arrivals = materialize(union_all([_row_gate(staged, deliveries.ids, published), deliveries.refused]))
         checked = IdSet(arrivals.where(IS_CHECKED).select(BATCH))
         valid_rows = plan.contract.passed(staged)
-        measured = () if checked.is_empty else _measure(checked.matching(valid_rows), plan, f"{folder}/counts")
+        measured = _measure(checked.matching(valid_rows), plan, f"{folder}/counts") if checked else ()
         yield Inspection(plan, arrivals, valid_rows, *measured)
 
 
 def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | None) -> DataFrame:
     """Per delivery: its rows, its invalid rows with a sample of them, and what stops it."""
-    sizes = staged.groupBy(BATCH).agg(
-        F.expr("count(1) AS n_rows"), F.expr("count(raw_row) AS n_invalid")
-    )
+    sizes = staged.groupBy(BATCH).agg(F.expr("count(1) AS n_rows"), F.expr("count(raw_row) AS n_invalid"))
     samples = (
         staged.where("raw_row IS NOT NULL")
         .selectExpr(BATCH, "reasons", "raw_row", f"row_number() {over([BATCH], ['raw_row'])} AS _rank")
@@ -135,7 +135,7 @@ def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | N
 
 def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[DataFrame, DataFrame | None]:
     """Statistics and value counts for checks, metrics, state and profile alike, in two scans."""
-    wanted = mergeable(wanted_by([*plan.delivery_metrics, *plan.state_metrics]))
+    wanted = mergeable(wanted_by([*plan.delivery_metrics, *plan.dataset_metrics]))
     if plan.profile:
         types = profiling.field_types(rows, fields=plan.contract.names)
         for operand, names in profiling.profile_needs(types, _PROFILE_MEASURES, read_numbers=True).items():

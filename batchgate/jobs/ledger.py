@@ -84,5 +84,5 @@ def repair_repeated_rows(batches: DataFrame, fields: Sequence[str], wanted: Want
     with scratch_folder(batches.sparkSession, "repair") as folder:
         rows = stage(suspects.matching(batches).groupBy(BATCH, *quoted(fields)).count(), folder)
         repaired = rows.where("`count` > 1").select(BATCH).distinct()
-        store.save(capture(IdSet(repaired).matching(rows), wanted, [BATCH]))
+        store.save(capture(IdSet(repaired).matching(rows), wanted, [BATCH]), wanted)
         return repaired.count()

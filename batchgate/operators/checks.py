@@ -13,7 +13,7 @@ from batchgate.functions.sql import labels_where, literal, over, quote, quoted,
 from batchgate.operators import metrics
 from batchgate.operators.lookup import Lookup
 from batchgate.operators.metrics import Metric
-from batchgate.operators.statistics import field_statistics
+from batchgate.operators.summaries import field_statistics
 from batchgate.runtime.frames import union_all
 from batchgate.runtime.workspace import materialize
 
@@ -177,7 +177,7 @@ class Verification:
 
     def metrics(self) -> DataFrame:
         """One row per group and metric that has a value, whether or not a check uses it."""
-        wanted = [metrics.size(), *metrics_of(self.checks), *self.extra_metrics]
+        wanted = [*metrics_of(self.checks), *self.extra_metrics]
         return metrics.metric_rows(self.statistics, wanted, self.by).where("metric_value IS NOT NULL")
 
     def status(self) -> DataFrame:
@@ -198,8 +198,9 @@ def verify(
     by: Sequence[str] = (),
 ) -> Verification:
     """Check rows. All constraints and metrics together cost at most two scans."""
-    wanted = metrics.wanted_by([metrics.size(), *metrics_of(checks), *extra_metrics])
-    return Verification(field_statistics(df, wanted, by), checks, extra_metrics, by)
+    reported = [metrics.size(), *extra_metrics]
+    wanted = metrics.wanted_by([*metrics_of(checks), *reported])
+    return Verification(field_statistics(df, wanted, by), checks, reported, by)
 
 
 def failing_rows(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:

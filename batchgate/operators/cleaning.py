@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from batchgate.functions.parsing import ISO_DATE, parse_date
 from batchgate.functions.sql import literal, quote, quoted, rows_of
 from batchgate.functions.text import full_match, normal_form
-from batchgate.operators.statistics import count_values
+from batchgate.operators.frequencies import count_values
 
 
 def clean(df: DataFrame, cleaners: Mapping[str, str]) -> DataFrame:

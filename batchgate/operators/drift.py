@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.sql import array_of, over, quote, struct_of
 from batchgate.operators.anomalies import DOUBLING_OR_HALVING, RateOfChange
+from batchgate.operators.frequencies import count_values
 from batchgate.operators.lookup import Lookup
-from batchgate.operators.statistics import count_values
 
 
 def value_changes(df: DataFrame, fields: Sequence[str], batch: str) -> DataFrame:

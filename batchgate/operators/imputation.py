@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,52 +26,49 @@ def predict_count(
     """``rows`` with ``predicted``: a whole number that is never null, and 1 as a last resort.
 
     The model is each key's usual ``quantity`` and ``cross_check`` per unit, such as litres and
-    price per bottle; a key that was never seen takes the usual values over all keys. The count
-    follows from the quantity. If the cross-check shows that it was measured in another unit,
-    now or in training, the matching one of ``unit_factors`` corrects it.
+    price per bottle. The count follows from the quantity. If the cross-check shows that it was
+    measured in another unit, now or in training, the matching one of ``unit_factors`` corrects
+    it. A key that was never seen takes the size that is usual for the row's quantity, or else
+    the sizes that are usual overall.
     """
-    predictors = {"_quantity": quantity, "_check": cross_check}
-    ratios = _ratio_votes(training, count, key, predictors)
-    overall = _usual_ratios(ratios, [], predictors).first()
-    modelled = Lookup(_usual_ratios(ratios, [key], predictors), [key]).attach(rows)
+    of_key = _usual_sizes(training, count, [key], {"_size": quantity, "_check_size": cross_check})
+    of_quantity = _usual_sizes(training, count, [quantity], {"_likely_size": quantity})
+    overall = _usual_sizes(training, count, [], {"size": quantity, "check_size": cross_check}).first()
+    modelled = Lookup(of_quantity, [quantity]).attach(Lookup(of_key, [key]).attach(rows))
+
+    amount, check = f"double({quote(quantity)})", f"double({quote(cross_check)})"
     estimated = modelled.selectExpr(
         *quoted(rows.columns),
-        *(
-            f"try_divide(double({quote(column)}), coalesce({name}, {literal(overall[name])})) AS {name}"
-            for name, column in predictors.items()
-        ),
-        "_check IS NOT NULL AS _is_known",
+        f"{amount} / coalesce(_size, _likely_size, {literal(overall.size)}) AS _estimate",
+        f"{check} / _check_size AS _second_opinion",
+        f"{check} / {literal(overall.check_size)} AS _guess",
     )
-
-    factors = [1.0, *unit_factors, *(1 / factor for factor in unit_factors)]
-    agreeing = (
-        f"if(_is_known AND try_divide(_quantity * {literal(f)}, _check) "
-        f"BETWEEN {1 / _AGREEMENT} AND {_AGREEMENT}, _quantity * {literal(f)}, NULL)"
-        for f in factors
+    factors = [literal(f) for f in (1.0, *unit_factors, *(1 / factor for factor in unit_factors))]
+    confirmed = (
+        f"if(try_divide(_estimate * {factor}, _second_opinion) BETWEEN {1 / _AGREEMENT} AND {_AGREEMENT}, "
+        f"_estimate * {factor}, NULL)"
+        for factor in factors
     )
-    best = f"coalesce({', '.join(agreeing)}, _quantity, _check)"
+    best = f"coalesce({', '.join(confirmed)}, _estimate, _second_opinion, _guess)"
     return estimated.selectExpr(*quoted(rows.columns), f"coalesce(try_cast(rint({best}) AS int), 1) AS predicted")
 
 
-def _ratio_votes(training: DataFrame, count: str, key: str, predictors: dict[str, str]) -> DataFrame:
-    """How many rows of each key show each per-unit value, to two decimal places."""
+def _usual_sizes(training: DataFrame, count: str, by: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
+    """Per group, the most common value per unit of each named column, which is never 0.
+
+    Rows vote to two decimal places, so outliers and discounts are outvoted. The winning rows
+    are then pooled, which recovers the digits that rounding took from the small ones.
+    """
     pairs = rows_of(
-        {"predictor": literal(name), "amount": f"double({quote(column)})", "units": f"double({quote(count)})"}
-        for name, column in predictors.items()
+        {"_name": literal(name), "_amount": f"double({quote(column)})", "_units": f"double({quote(count)})"}
+        for name, column in amounts.items()
     )
-    usable = training.selectExpr(quote(key), pairs).where("amount * units > 0")
-    return usable.groupBy(quote(key), "predictor", F.expr("rint(100 * amount / units) AS step")).agg(
-        F.expr("count(1) AS votes"), F.expr("sum(abs(amount)) AS amount"), F.expr("sum(abs(units)) AS units")
-    )
-
-
-def _usual_ratios(votes: DataFrame, by: Sequence[str], predictors: dict[str, str]) -> DataFrame:
-    """The most common per-unit value of each predictor. Outliers and discounts are outvoted."""
-    totals = votes.groupBy(*quoted(by), "predictor", "step").agg(
-        F.expr("sum(votes) AS votes"), F.expr("sum(amount) / sum(units) AS ratio")
+    usable = training.selectExpr(*quoted(by), pairs).where("_amount * _units > 0")
+    votes = usable.groupBy(*quoted(by), "_name", F.expr("rint(100 * _amount / _units) AS _step")).agg(
+        F.expr("count(1) AS _votes"), F.expr("sum(abs(_amount)) / sum(abs(_units)) AS _pooled")
     )
     winners = (
-        F.expr(f"max(if(predictor = {literal(name)}, struct(votes, step, ratio), NULL)).ratio AS {name}")
-        for name in predictors
+        F.expr(f"max(if(_name = {literal(name)}, struct(_votes, _step, _pooled), NULL))._pooled AS {name}")
+        for name in amounts
     )
-    return totals.groupBy(*quoted(by)).agg(*winners)
+    return votes.groupBy(*quoted(by)).agg(*winners)

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.sql import literal, quote, quoted, rows_of, struct_of
+from batchgate.operators.frequencies import count_distinct_values
 from batchgate.operators.lookup import Lookup
 from batchgate.operators.profiling import profile
-from batchgate.operators.statistics import Operand, count_distinct_values, derive, summarize
+from batchgate.operators.statistics import Operand, derive
+from batchgate.operators.summaries import summarize
 from batchgate.runtime.frames import empty_table, union_all
 
 # A sketch rules a candidate out only if it misses by this factor, over ten times its standard

@@ -68,7 +68,7 @@ class Lookup:
 
 
 class IdSet:
-    """The values of a table's only column, which are whole numbers, as a filter on other tables.
+    """The values of a table's only column, distinct whole numbers, as a filter on other tables.
 
     Up to ``MAX_LISTED_IDS`` of them become an ``IN`` list, which lets a scan skip the files and
     row groups of all other ids. More are joined as a :class:`Lookup`.
@@ -77,10 +77,13 @@ class IdSet:
     def __init__(self, ids: DataFrame):
         (self.column,) = ids.columns
         first = [row[0] for row in ids.take(MAX_LISTED_IDS + 1)]
-        self.is_empty = not first
+        self._n_listed = len(first)
         self._lookup = Lookup(ids, ids.columns) if len(first) > MAX_LISTED_IDS else None
         self._listed = f"{quote(self.column)} IN ({', '.join(map(literal, first))})" if first else "FALSE"
 
+    def __len__(self) -> int:
+        return self._n_listed if self._lookup is None else self._lookup.n_rows
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is in the set."""
         return rows.where(self._listed) if self._lookup is None else self._lookup.matching(rows)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.sql import literal, quote, quoted, rows_of, struct_of
 from batchgate.functions.text import full_match
-from batchgate.operators.statistics import FORMULAS, Operand, field_statistics, quantile, statistics_in
+from batchgate.operators.statistics import FORMULAS, Operand, quantile, statistics_in
+from batchgate.operators.summaries import field_statistics
 
 WHOLE_TABLE = "*"
 METRIC_KEY = ("field_name", "metric_name", "detail")

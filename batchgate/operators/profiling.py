@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType, DataType, NumericType, StringType
 
 from batchgate.functions.parsing import finite, parse_double
 from batchgate.functions.sql import literal, over, quote, quoted
+from batchgate.operators.frequencies import count_values
 from batchgate.operators.lookup import Lookup
 from batchgate.operators.statistics import (
     FORMULAS,
@@ -17,11 +18,9 @@ from batchgate.operators.statistics import (
     SCALAR_STATISTICS,
     TEXT_STATISTICS,
     Operand,
-    combine,
-    count_values,
-    field_statistics,
     needs,
 )
+from batchgate.operators.summaries import combine, field_statistics
 from batchgate.runtime.workspace import materialize
 
 MAX_HISTOGRAM_VALUES = 100
@@ -133,16 +132,22 @@ def find_histograms(
 
     ``estimates`` is a profile of the same rows with ``approx_distinct``.
     """
-    shortlist = estimates.where(may_have_histogram(max_values)).groupBy(*quoted(by))
-    shortlist = Lookup(shortlist.agg(F.expr("collect_set(field_name) AS _fields")), by)
-    names = [row[0] for row in shortlist.table.selectExpr("explode(_fields)").distinct().collect()]
-    fields = [name for name, t in field_types(df, by, sorted(names)).items() if isinstance(t, AtomicType)]
+    candidates = estimates.where(may_have_histogram(max_values))
     if not by:
-        return histograms(count_values(df, fields), by, max_values)
+        return histograms(count_values(df, _plain_fields(df, candidates)), by, max_values)
+
+    shortlist = Lookup(candidates.groupBy(*quoted(by)).agg(F.expr("collect_set(field_name) AS _fields")), by)
+    fields = _plain_fields(df, shortlist.table.selectExpr("explode(_fields) AS field_name"))
     listed = {name: f"array_contains(_fields, {literal(name)})" for name in fields}
     return histograms(count_values(shortlist.attach(df, "inner"), fields, by, listed), by, max_values)
 
 
+def _plain_fields(df: DataFrame, named: DataFrame) -> list[str]:
+    """The columns of ``df`` that occur as a ``field_name``, other than arrays, maps and structs."""
+    names = {row[0] for row in named.select("field_name").distinct().collect()}
+    return [field.name for field in df.schema if field.name in names and isinstance(field.dataType, AtomicType)]
+
+
 def with_histograms(profiles: DataFrame, found: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Profiles with ``histogram``: an array in order of value, or null if there is none."""
     entries = "array_sort(collect_list(struct(field_value, n_rows, ratio))) AS histogram"

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.sql import over, quote, quoted
 from batchgate.operators.checks import Check, Verification
+from batchgate.operators.frequencies import count_values, frequency_statistics
 from batchgate.operators.metrics import Metric
-from batchgate.operators.statistics import Wanted, count_values, frequency_statistics, split_wanted, summarize
+from batchgate.operators.statistics import Wanted, split_wanted
+from batchgate.operators.summaries import summarize
 from batchgate.runtime.frames import union_all
 
 # The aggregate that merges each statistic. The mean and m2 need more than one; see _pool.

@@ -1,4 +1,4 @@
-"""Per-field statistics, from which every metric, profile and state is derived.
+"""The per-field statistics from which every metric, profile and state is derived.
 
 There are two kinds. *Scalar* statistics of any number of fields share one scan and shuffle one
 row per group and task. *Frequency* statistics need each value's count; all fields share one
@@ -10,16 +10,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from string import Template
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, NumericType, StringType, StructType
 
 from batchgate.functions.parsing import is_fractional, is_integral
-from batchgate.functions.sql import array_of, literal, quote, quoted, rows_of, struct_of
-from batchgate.runtime.frames import union_all
+from batchgate.functions.sql import literal, quote, quoted
 
 # Sketch sizes: about 0.3% rank error for quantiles and 0.8% standard error for distinct counts.
 QUANTILE_SKETCH_K = 1024
@@ -47,9 +43,6 @@ FREQUENCY_STATISTICS = frozenset({"n_distinct", "n_once", "n_seen_before"})
 TEXT_STATISTICS = frozenset({"n_boolean", "n_integral", "n_fractional"})
 NUMBER_STATISTICS = frozenset(n for n, (_, sql) in SCALAR_STATISTICS.items() if "$number" in sql)
 
-# Longer text is counted by its SHA-256 digest where the values themselves are not wanted.
-_LONGEST_KEY_BYTES = 64
-
 
 class Operand(NamedTuple):
     """What to summarise: an expression, and the ``field_name`` to file its statistics under.
@@ -67,6 +60,7 @@ class Operand(NamedTuple):
         return field if isinstance(field, Operand) else cls(field, quote(field))
 
 
+# The names of the statistics that are wanted of each operand.
 Wanted = Mapping[Operand, Collection[str]]
 
 
@@ -114,161 +108,8 @@ def derive(statistics: DataFrame, measures: Iterable[str], keep: Sequence[str])
     return statistics.selectExpr(*quoted(keep), *formulas)
 
 
-def scalar_aggregate(df: DataFrame, wanted: Wanted) -> tuple[DataFrame, str]:
-    """``df`` with its operands evaluated, and an aggregate with one struct of statistics for each."""
-    names = [name for name in SCALAR_STATISTICS if any(name in s for s in wanted.values())]
-    operands = df.selectExpr(
-        "*",
-        *(f"{operand.sql} AS _value{i}" for i, operand in enumerate(wanted)),
-        *(f"{operand.number or operand.sql} AS _number{i}" for i, operand in enumerate(wanted)),
-    )
-    types = {field.name: field.dataType for field in operands.schema}
-    inputs, rows = [], []
-    for i, (operand, statistics) in enumerate(wanted.items()):
-        number_type = types[f"_number{i}"]
-        if NUMBER_STATISTICS.intersection(statistics):
-            if not isinstance(number_type, NumericType):
-                raise TypeError(f"{operand.name} is {number_type.simpleString()}, not a number")
-            inputs.append(f"double(_number{i}) AS _double{i}")
-        if "distinct_sketch" in statistics:
-            inputs.append(f"if(_value{i} IS NULL, NULL, xxhash64(_value{i})) AS _hash{i}")
-        row = {"field_name": literal(operand.name)}
-        for name in names:
-            data_type, sql = SCALAR_STATISTICS[name]
-            row[name] = (
-                _bind(sql, i, number_type) if name in statistics else f"cast(NULL AS {data_type})"
-            )
-        rows.append(row)
-    return operands.selectExpr("*", *inputs), array_of(map(struct_of, rows))
-
-
-def _bind(sql: str, i: int, number_type: DataType) -> str:
-    # Money is summed exactly, so that a mean that lies on a bound is not rounded across it.
-    exact = isinstance(number_type, DecimalType) and number_type.precision <= 18
-    mean = f"double(try_divide(sum(_number{i}), count(_number{i})))" if exact else "avg($number)"
-    return Template(sql.replace("$mean", mean)).substitute(value=f"_value{i}", number=f"_double{i}", hash=f"_hash{i}")
-
-
-def summarize(df: DataFrame, wanted: Wanted, by: Sequence[str] = ()) -> DataFrame:
-    """The wanted scalar statistics of every operand, in one scan."""
-    operands, aggregate = scalar_aggregate(df, wanted)
-    return operands.groupBy(*quoted(by)).agg(F.expr(f"inline({aggregate})"))
-
-
-def count_values(
-    df: DataFrame,
-    fields: Iterable[str | Operand],
-    by: Sequence[str] = (),
-    only_where: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Exact counts, ``n_rows``, of each ``field_value`` as text.
-
-    Nulls have a row of their own, so every group and field appears. ``only_where`` gives some
-    fields a SQL condition on the rows in which they are counted.
-    """
-    operands = [Operand.of(field) for field in fields]
-    if not operands:
-        return count_values(df.limit(0), [Operand("", "''")], by)
-    cells = []
-    for operand, value in zip(operands, df.selectExpr(*(operand.sql for operand in operands)).schema):
-        cell = struct_of({"field_name": literal(operand.name), "field_value": _as_text(operand.sql, value.dataType)})
-        cells.append(f"if({only_where[operand.name]}, {cell}, NULL)" if operand.name in (only_where or {}) else cell)
-    values = df.selectExpr(*quoted(by), f"inline({array_of(cells)})")
-    counted = values.where("field_name IS NOT NULL").groupBy(*quoted(by), "field_name", "field_value")
-    return counted.agg(F.expr("count(1) AS n_rows"))
-
-
-def _as_text(sql: str, data_type: DataType) -> str:
-    if isinstance(data_type, StructType):
-        return f"to_json({sql})"
-    if data_type.typeName() in ("float", "double"):
-        return f"string(if({sql} = 0, abs({sql}), {sql}))"
-    return f"string({sql})"
-
-
-def frequency_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n_rows``, ``n_present``, ``n_distinct`` and ``n_once`` from value counts.
-
-    Merged counts also give ``n_shared``, the number of values found in more than one batch.
-    """
-    return _tally(counts.selectExpr("*", "field_value IS NOT NULL AS _present"), by)
-
-
-def _tally(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    tallies = [
-        "sum(n_rows) AS n_rows",
-        "sum(if(_present, n_rows, 0)) AS n_present",
-        "count_if(_present) AS n_distinct",
-        "count_if(_present AND n_rows = 1) AS n_once",
-    ]
-    if "n_batches" in counts.columns:
-        tallies.append("count_if(_present AND n_batches > 1) AS n_shared")
-    return counts.groupBy(*quoted(by), "field_name").agg(*map(F.expr, tallies))
-
-
-def count_distinct_values(
-    df: DataFrame, fields: Iterable[str | Operand], by: Sequence[str] = ()
-) -> DataFrame:
-    """The result of :func:`frequency_statistics` when the counts themselves are not needed.
-
-    Values keep their types, one grouping column per type, and long text travels as a digest.
-    """
-    operands = [Operand.of(field) for field in fields]
-    values = df.selectExpr(*quoted(by), *(f"{o.sql} AS _value{i}" for i, o in enumerate(operands)))
-    types = [field.dataType for field in values.schema.fields[len(by) :]]
-    slots = sorted({types.index(data_type) for data_type in types})
-    cells = rows_of(
-        {"_field": str(i), "_present": f"_value{i} IS NOT NULL"}
-        | {
-            f"_slot{slot}": _as_key(f"_value{i}", data_type)
-            if types[slot] == data_type
-            else f"if(FALSE, _value{slot}, NULL)"
-            for slot in slots
-        }
-        for i, data_type in enumerate(types)
-    )
-    keyed = values.selectExpr(*quoted(by), cells)
-    counts = keyed.groupBy(*quoted(keyed.columns)).agg(F.expr("count(1) AS n_rows"))
-    names = array_of(literal(operand.name) for operand in operands)
-    counts = counts.selectExpr(*quoted(by), f"{names}[_field] AS field_name", "_present", "n_rows")
-    if not by:
-        nothing = [f"explode({names}) AS field_name", "FALSE AS _present", "0L AS n_rows"]
-        counts = counts.unionByName(df.sparkSession.range(0, 1, 1, 1).selectExpr(*nothing))
-    return _tally(counts, by)
-
-
-def _as_key(value: str, data_type: DataType) -> str:
-    if not isinstance(data_type, StringType):
-        return value
-    # A marked digest is one byte longer than any text that is kept, so the two cannot clash.
-    digest = f"concat('#', sha2({value}, 256))"
-    return f"if(octet_length({value}) > {_LONGEST_KEY_BYTES}, {digest}, {value})"
-
-
 def split_wanted(wanted: Wanted) -> tuple[dict[Operand, set[str]], list[Operand]]:
     """The scalar statistics of each operand, and the operands whose values must be counted."""
     scalars = {operand: set(names) - FREQUENCY_STATISTICS for operand, names in wanted.items()}
     counted = [operand for operand in wanted if FREQUENCY_STATISTICS.intersection(wanted[operand])]
     return scalars, counted
-
-
-def field_statistics(df: DataFrame, wanted: Wanted, by: Sequence[str] = ()) -> DataFrame:
-    """Any statistics of any operands, in one scan for each kind that is wanted."""
-    scalars, counted = split_wanted(wanted)
-    for operand in counted:
-        scalars[operand] -= {"n_rows", "n_present"}
-    scalars = {operand: names for operand, names in scalars.items() if names}
-    parts = [summarize(df, scalars, by)] if scalars else []
-    if counted:
-        parts.append(count_distinct_values(df, counted, by))
-    return combine(parts, by)
-
-
-def combine(parts: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """Tables with different statistics of the same rows, as one row per group and field."""
-    if len(parts) == 1:
-        return parts[0]
-    rows = union_all(parts)
-    keys = [*by, "field_name"]
-    values = [F.expr(f"any_value({c}, TRUE) AS {c}") for c in rows.columns if c not in keys]
-    return rows.groupBy(*quoted(keys)).agg(*values)

@@ -13,6 +13,7 @@ from batchgate.functions.sql import array_of, literal, quote, quoted, struct_of
 from batchgate.functions.text import full_match
 from batchgate.operators import metrics
 from batchgate.operators.checks import WARNING, Check, Constraint
+from batchgate.operators.frequencies import count_values, frequency_statistics
 from batchgate.operators.metrics import Metric
 from batchgate.operators.profiling import (
     field_types,
@@ -23,7 +24,7 @@ from batchgate.operators.profiling import (
     profile_needs,
     with_histograms,
 )
-from batchgate.operators.statistics import combine, count_values, frequency_statistics, summarize
+from batchgate.operators.summaries import combine, summarize
 from batchgate.runtime.frames import empty_table, union_all
 from batchgate.runtime.workspace import materialize
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from batchgate.operators import metrics
 from batchgate.operators.anomalies import AnomalyCheck
 from batchgate.operators.checks import Check, metrics_of
 from batchgate.operators.contract import RowContract
-from batchgate.operators.metrics import Metric
+from batchgate.operators.metrics import Metric, size, wanted_by
+from batchgate.operators.state import mergeable
+from batchgate.operators.statistics import Wanted
 
 
 @dataclass(frozen=True)
@@ -35,17 +36,18 @@ class QualityPlan:
     cumulative_checks: tuple[Check, ...] = ()
     cumulative_metrics: tuple[Metric, ...] = ()
 
-    @property
-    def reported_metrics(self) -> list[Metric]:
-        """The metrics of a delivery that no ordinary check asks for."""
-        return [*self.metrics, *(check.metric for check in self.anomaly_checks)]
-
     @property
     def delivery_metrics(self) -> list[Metric]:
         """All metrics that are computed on a delivery alone."""
-        return [metrics.size(), *metrics_of(self.checks), *self.reported_metrics]
+        watched = (check.metric for check in self.anomaly_checks)
+        return [size(), *metrics_of(self.checks), *self.metrics, *watched]
+
+    @property
+    def dataset_metrics(self) -> list[Metric]:
+        """All metrics that are computed on the whole dataset, from state."""
+        return [size(), *metrics_of(self.cumulative_checks), *self.cumulative_metrics]
 
     @property
-    def state_metrics(self) -> list[Metric]:
-        """The metrics for which state is kept between runs."""
-        return [metrics.size(), *metrics_of(self.cumulative_checks), *self.cumulative_metrics]
+    def state_needs(self) -> Wanted:
+        """What must be kept of each delivery for those metrics."""
+        return mergeable(wanted_by(self.dataset_metrics))

@@ -12,8 +12,9 @@ from batchgate.jobs.ledger import repair_repeated_rows
 from batchgate.operators import metrics, state
 from batchgate.operators.checks import Check
 from batchgate.operators.cumulative import running_frequencies, running_scalars, running_statistics
+from batchgate.operators.frequencies import count_values, frequency_statistics
 from batchgate.operators.state import State, capture
-from batchgate.operators.statistics import Operand, Wanted, count_values, derive, frequency_statistics
+from batchgate.operators.statistics import Operand, Wanted, derive
 from batchgate.plans.sales import CATEGORIES, FIELDS, MEASURES, NUMBER_FIELDS
 from batchgate.runtime.workspace import materialize, new_folder
 from batchgate.sources.state_store import StateStore
@@ -48,7 +49,7 @@ def _of_each(fields: Sequence[str], *statistics: str) -> Wanted:
 
 def _stored_states(batches: DataFrame, wanted: Wanted) -> StateStore:
     store = StateStore(batches.sparkSession, new_folder(batches.sparkSession, "states"))
-    store.save(capture(batches, wanted, BY_BATCH))
+    store.save(capture(batches, wanted, BY_BATCH), wanted)
     return store
 
 

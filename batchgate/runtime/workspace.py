@@ -41,10 +41,13 @@ def scratch_folder(spark: SparkSession, purpose: str, keep_on_error: bool = Fals
     ``keep_on_error`` is for a block in which the folder may hold the only copy of some rows.
     """
     folder = new_folder(spark, purpose)
-    keep = keep_on_error
+    keep = False
     try:
         yield folder
-        keep = False
+    except BaseException as error:
+        if keep := keep_on_error:
+            error.add_note(f"Intermediate rows were kept in {folder}")
+        raise
     finally:
         if not keep:
             filesystem, path = _resolve(spark, folder)

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.operators.state import MERGED_BY, MOMENTS, State
-from batchgate.operators.statistics import SCALAR_STATISTICS
+from batchgate.functions.sql import array_of, literal
+from batchgate.operators.state import MERGED_BY, MOMENTS, State, mergeable
+from batchgate.operators.statistics import FREQUENCY_STATISTICS, SCALAR_STATISTICS, Wanted
 from batchgate.runtime.concurrency import together
 from batchgate.runtime.frames import conform
 from batchgate.sources.tables import overwrite_partitions, read_table
@@ -15,7 +16,7 @@ from batchgate.sources.tables import overwrite_partitions, read_table
 BATCH = "batch_id"
 
 _STORED = [f"{n} {t}" for n, (t, _) in SCALAR_STATISTICS.items() if n in MERGED_BY or n in MOMENTS]
-SCALARS_SCHEMA = f"field_name string, {', '.join(_STORED)}, {BATCH} bigint"
+SCALARS_SCHEMA = f"field_name string, {', '.join(_STORED)}, captured array<string>, {BATCH} bigint"
 FREQUENCIES_SCHEMA = f"field_name string, field_value string, n_rows bigint, {BATCH} bigint"
 
 
@@ -26,11 +27,15 @@ class StateStore:
     spark: SparkSession
     path: str
 
-    def save(self, state: State) -> None:
-        """Store the state of each batch in ``state``, replacing any that it had."""
+    def save(self, state: State, wanted: Wanted) -> None:
+        """Store the state of each batch in ``state``, replacing any that it had.
+
+        ``wanted`` is what the state was captured for. It is recorded for :func:`count_covered`.
+        """
+        scalars = state.scalars.selectExpr("*", f"{_needs_by_field(wanted)}[field_name] AS captured")
         together(
             self.spark,
-            lambda: self._save(state.scalars, "scalars", SCALARS_SCHEMA),
+            lambda: self._save(scalars, "scalars", SCALARS_SCHEMA),
             lambda: self._save(state.frequencies, "frequencies", FREQUENCIES_SCHEMA),
         )
 
@@ -44,3 +49,17 @@ class StateStore:
     def _save(self, part: DataFrame | None, name: str, schema: str) -> None:
         if part is not None:
             overwrite_partitions(conform(part, schema), f"{self.path}/{name}", BATCH)
+
+
+def count_covered(scalars: DataFrame, wanted: Wanted) -> int:
+    """How many batches' stored states hold all that is wanted."""
+    covers = f"size(array_except(try_element_at({_needs_by_field(wanted)}, field_name), captured)) = 0"
+    return scalars.where(covers).groupBy(BATCH).count().where(f"`count` = {len(wanted)}").count()
+
+
+def _needs_by_field(wanted: Wanted) -> str:
+    entries = []
+    for operand, names in mergeable(wanted).items():
+        needs = {"value_counts" if name in FREQUENCY_STATISTICS else name for name in names}
+        entries += [literal(operand.name), array_of(map(literal, sorted(needs)))]
+    return f"map({', '.join(entries)})"

@@ -13,7 +13,8 @@ from batchgate.functions.sql import literal, quoted
 from batchgate.operators.checks import Check, Verification, metrics_of
 from batchgate.operators.metrics import Metric, metric_columns, size, wanted_by
 from batchgate.operators.series import latest_by
-from batchgate.operators.statistics import Operand, combine, scalar_aggregate, split_wanted
+from batchgate.operators.statistics import Operand, split_wanted
+from batchgate.operators.summaries import combine, scalar_aggregate
 from batchgate.streaming.micro_batches import EpochTable, start
 
 _VALUE_KEY = ("counted_field", "field_value")

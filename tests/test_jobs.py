@@ -152,6 +152,17 @@ def test_a_run_that_stops_before_its_commit_is_repaired_by_the_next(dataset, tmp
     assert rows(changed, "outcome") == [("changed_after_publishing",)] and read_published(dataset).count() == 3
 
 
+def test_a_stricter_plan_needs_the_state_of_earlier_deliveries(dataset, tmp_path, caplog):
+    increment(dataset, deliver(tmp_path / "first.csv", sales(0, 3)))
+    again = ["incremental", deliver(tmp_path / "again.csv", sales(2, 3)), dataset.output_path, dataset.metrics_path]
+    assert main([*again, "--strict"]) == 1 and "must be rebuilt" in caplog.messages[-1]
+    assert main([*again, "--strict", "--rebuild-state"]) == 1
+    logged = rows(run_summary(dataset.runs()), "outcome", "n_conflicts")
+    assert logged == [("failed_cumulative", 1), ("published", None)]
+    reported = {m["metric_name"]: m["metric_value"] for m in read_report(dataset.metrics_path, "cumulative_metrics")}
+    assert (reported["Size"], reported["Uniqueness"]) == (6, 4 / 6)
+
+
 def test_admission_reads_each_file_under_its_own_header(spark, dataset, tmp_path):
     backwards = [dict(reversed(record.items())) | {"route": "7"} for record in sales(0, 2)]
     deliver(tmp_path / "in" / "a.csv", backwards, [*reversed(SALES.headers), "Route"])

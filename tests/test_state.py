@@ -4,8 +4,8 @@ import pytest
 
 from batchgate import Check, metrics
 from batchgate.operators.cumulative import compact_frequencies, running_frequencies, running_statistics
+from batchgate.operators.frequencies import count_values
 from batchgate.operators.state import capture
-from batchgate.operators.statistics import count_values
 from batchgate.sources.state_store import StateStore
 from tests.support import assert_same_rows, rows, table
 
@@ -81,7 +81,7 @@ def test_store_replaces_only_the_batches_it_is_given(spark, tmp_path):
     (tmp_path / "states" / "scalars").mkdir(parents=True)
     assert store.load().scalars.isEmpty()
 
-    store.save(capture(table(spark, SCHEMA, [(1, "a", 1.0), (2, "b", 2.0), (2, "c", 4.0)]), WANTED, ["batch_id"]))
-    store.save(capture(table(spark, SCHEMA, [(2, None, 5.0)]), WANTED, ["batch_id"]))
+    for values in ([(1, "a", 1.0), (2, "b", 2.0), (2, "c", 4.0)], [(2, None, 5.0)]):
+        store.save(capture(table(spark, SCHEMA, values), WANTED, ["batch_id"]), WANTED)
     merged = metrics.metric_columns(store.load().merge().statistics(), METRICS)
     assert rows(merged, "size", "mean", "distinct", "median") == [(2, 3.0, 1, 1.0)]
