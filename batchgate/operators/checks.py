@@ -117,7 +117,7 @@ def evaluate(statistics: DataFrame, checks: Sequence[Check], by: Sequence[str] =
             "field_name": text_literal(constraint.metric and constraint.metric.field),
             "label": text_literal(constraint.label),
             "constraint": literal(constraint.description),
-            "value": constraint.metric.sql if constraint.metric else "double(NULL)",
+            "value": f"double({constraint.metric.sql if constraint.metric else 'NULL'})",
             "_assertion": str(assertions.index(constraint.assertion)),
             "_hint": text_literal(constraint.hint),
         }

@@ -14,15 +14,17 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from batchgate.functions.sql import quote
+from batchgate.functions.sql import quote, quoted
 from batchgate.runtime.workspace import materialize
 
 # Executors then need no copy of this package.
@@ -67,61 +69,69 @@ def replay_gate(points: DataFrame, key: str, time: str, value: str, ratio: float
     ranges = points.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range bounds come from a sample, so the ranges are fixed before they are read twice.
     ranges = materialize(ranges.selectExpr("*", "spark_partition_id() AS _range"))
+    columns = ["_range", key, value]
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if summary := _summarize(_triples(batches), ratio):
-            yield pa.RecordBatch.from_pydict({"summary": [cloudpickle.dumps(summary)]})
-
-    narrow = ranges.select("_range", quote(key), quote(value))
-    summaries = narrow.mapInArrow(summarize, "summary binary").collect()
-    entering = _chain(cloudpickle.loads(row.summary) for row in summaries)
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        started, current, baseline = False, None, None
-        for batch in batches:
-            baselines, decisions = [], []
-            for number, series, size in _triples([batch.select(["_range", key, value])]):
-                if not started or series != current:
-                    baseline = None if started else entering[number]
-                    started, current = True, series
-                baselines.append(baseline)
-                decisions.append(admits(baseline, size, ratio))
-                baseline = size if decisions[-1] else baseline
-            batch = batch.append_column("baseline", pa.array(baselines, pa.float64()))
-            yield batch.append_column("admitted", pa.array(decisions, pa.bool_()))
-
-    added = [StructField("baseline", DoubleType()), StructField("admitted", BooleanType())]
-    return ranges.mapInArrow(replay, StructType(ranges.schema.fields + added)).drop("_range")
-
-
-def _triples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+    key_type = points.schema[key].dataType.simpleString()
+    summary_schema = StructType.fromDDL(
+        f"number int, first {key_type}, last {key_type}, outcomes array<array<double>>, fresh_exit double"
+    )
+    summarize = partial(_summarize, columns=columns, ratio=ratio, schema=to_arrow_schema(summary_schema))
+    entering = _chain(ranges.select(*quoted(columns)).mapInArrow(summarize, summary_schema).collect())
 
+    decided = StructType([*ranges.schema, *StructType.fromDDL("baseline double, admitted boolean")])
+    return ranges.mapInArrow(partial(_replay, columns=columns, ratio=ratio, entering=entering), decided).drop("_range")
 
-def _summarize(points: Iterator[tuple], ratio: float) -> tuple | None:
-    """A range's number, first and last series, outcomes of the first, and exit of the last."""
-    summary, outcomes, fresh_exit = None, [], None
-    for number, series, size in points:
-        if summary is None:
-            summary = [number, series, series]
-        if series == summary[1]:
-            outcomes = advance(outcomes, size, ratio)
-        elif series != summary[2]:
-            summary[2], fresh_exit = series, None
-        if admits(fresh_exit, size, ratio):
-            fresh_exit = size
-    return summary and (*summary, [tuple(outcome) for outcome in outcomes], fresh_exit)
 
+def _points(batch: pa.RecordBatch, columns: list[str]) -> Iterator[tuple]:
+    return zip(*(batch.column(name).to_pylist() for name in columns))
 
-def _chain(summaries: Iterable[tuple]) -> dict[int, float | None]:
+
+def _summarize(
+    batches: Iterator[pa.RecordBatch], columns: list[str], ratio: float, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """One row for a range: its first series' outcomes, and its last series' exit from no baseline."""
+    summary = None
+    for number, series, size in (point for batch in batches for point in _points(batch, columns)):
+        if summary is None:
+            summary = {"number": number, "first": series, "last": series, "outcomes": [], "fresh_exit": None}
+        if series == summary["first"]:
+            summary["outcomes"] = advance(summary["outcomes"], size, ratio)
+        elif series != summary["last"]:
+            summary.update(last=series, fresh_exit=None)
+        if admits(summary["fresh_exit"], size, ratio):
+            summary["fresh_exit"] = size
+    if summary is not None:
+        yield pa.RecordBatch.from_pylist([summary], schema)
+
+
+def _chain(summaries: list[Row]) -> dict[int, float | None]:
     """The baseline that enters each range, for the series that the range starts with."""
     entering, open_series, baseline = {}, None, None
-    for number, first, last, outcomes, fresh_exit in sorted(summaries, key=lambda s: s[0]):
-        entering[number] = baseline = baseline if first == open_series else None
+    for number, first, last, outcomes, fresh_exit in sorted(summaries, key=lambda summary: summary.number):
+        baseline = baseline if first == open_series else None
+        entering[number] = baseline
         if baseline is None or first != last:
             baseline = fresh_exit
         else:
             baseline = next((end for low, high, end in outcomes if low <= baseline <= high), baseline)
         open_series = last
     return entering
+
+
+def _replay(
+    batches: Iterator[pa.RecordBatch], columns: list[str], ratio: float, entering: dict[int, float | None]
+) -> Iterator[pa.RecordBatch]:
+    """A range's points with their baselines and decisions."""
+    is_first, current, baseline = True, None, None
+    for batch in batches:
+        baselines, decisions = [], []
+        for number, series, size in _points(batch, columns):
+            if is_first or series != current:
+                baseline = entering[number] if is_first else None
+                is_first, current = False, series
+            baselines.append(baseline)
+            decisions.append(admits(baseline, size, ratio))
+            if decisions[-1]:
+                baseline = size
+        with_baselines = batch.append_column("baseline", pa.array(baselines, pa.float64()))
+        yield with_baselines.append_column("admitted", pa.array(decisions, pa.bool_()))

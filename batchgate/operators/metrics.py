@@ -26,8 +26,8 @@ METRIC_KEY = ("field_name", "metric_name", "detail")
 class Metric:
     """A named formula over the statistics of one operand.
 
-    ``detail`` tells apart metrics with the same name and field. ``row_test`` is set if the
-    metric is the share of rows that pass that test.
+    ``default`` is its value where there are no rows. ``detail`` tells apart metrics with the same
+    name and field. ``row_test`` is set if the metric is the share of rows that pass that test.
     """
 
     name: str
@@ -47,7 +47,7 @@ class Metric:
     def sql(self) -> str:
         """The aggregate that computes the metric from a group's rows of statistics."""
         own_row = f"field_name = {literal(self.operand.name)}"
-        return f"double(coalesce(max(if({own_row}, {self.formula}, NULL)), {literal(self.default)}))"
+        return f"coalesce(max(if({own_row}, {self.formula}, NULL)), {literal(self.default)})"
 
 
 def size(counted_in: str | None = None) -> Metric:
@@ -72,6 +72,11 @@ def maximum(field: str) -> Metric:
     return Metric("Maximum", field, Operand.of(field), FORMULAS["maximum"])
 
 
+def highest_id(field: str) -> Metric:
+    """The greatest value of a whole-number field, exact also where a double would not be."""
+    return Metric("HighestId", field, Operand.of(field), "max_id")
+
+
 def mean(field: str) -> Metric:
     """The mean of the non-null values."""
     return Metric("Mean", field, Operand.of(field), FORMULAS["mean"])
@@ -166,7 +171,7 @@ def metric_rows(statistics: DataFrame, metrics: Iterable[Metric], by: Sequence[s
             "field_name": literal(metric.field),
             "metric_name": literal(metric.name),
             "detail": literal(metric.detail),
-            "metric_value": metric.sql,
+            "metric_value": f"double({metric.sql})",
         }
         for metric in {metric.key: metric for metric in metrics}.values()
     )
@@ -177,10 +182,7 @@ def metric_columns(
     statistics: DataFrame, metrics: Mapping[str, Metric], by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and one named column per metric. Counts come out as ``bigint``."""
-    columns = [
-        F.expr(f"{metric.sql if metric.default is None else f'bigint({metric.sql})'} AS {quote(name)}")
-        for name, metric in metrics.items()
-    ]
+    columns = (F.expr(f"{metric.sql} AS {quote(name)}") for name, metric in metrics.items())
     return statistics.groupBy(*quoted(by)).agg(*columns)
 
 

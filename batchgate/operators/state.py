@@ -25,6 +25,7 @@ MERGED_BY = {
     "n_negative": "sum",
     "min_value": "min",
     "max_value": "max",
+    "max_id": "max",
     "quantile_sketch": "kll_merge_agg_double",
     "distinct_sketch": "hll_union_agg",
 }

@@ -34,6 +34,7 @@ SCALAR_STATISTICS = {
     "n_negative": ("bigint", "count_if($number < 0)"),
     "min_value": ("double", "min($number)"),
     "max_value": ("double", "max($number)"),
+    "max_id": ("bigint", "bigint(max($value))"),
     "mean_value": ("double", "if(min($number) = max($number), min($number), $mean)"),
     "m2": ("double", "if(min($number) = max($number), 0, var_pop($number) * count($number))"),
     "quantile_sketch": ("binary", f"kll_sketch_agg_double($number, {QUANTILE_SKETCH_K})"),

@@ -12,6 +12,7 @@ from batchgate.functions.parsing import finite
 from batchgate.functions.sql import quote, quoted
 from batchgate.operators.anomalies import DOUBLING_OR_HALVING, RateOfChange
 from batchgate.operators.series import Series
+from batchgate.runtime.frames import union_all
 from batchgate.streaming.micro_batches import EpochTable, start
 
 
@@ -34,20 +35,15 @@ class LiveAnomalies:
 
         def handle(arrived: DataFrame, epoch: int) -> None:
             table = self._table(arrived.sparkSession)
-            if (kept := table.read_last(before=epoch)) is not None:
-                arrived = arrived.unionByName(kept.select(*columns))
-            table.write(self._last_two(arrived), epoch)
+            known = union_all([arrived, table.read_before(epoch)]).select(*columns)
+            table.write(self._last_two(known), epoch)
 
         return start(saves.select(*columns), handle, f"{self.path}/checkpoint", interval)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per series: its last point, ``previous_value`` and ``verdict``."""
-        points = self._table(spark).read_last()
-        if points is None:
-            raise FileNotFoundError(f"No status has been written under {self.path} yet")
-        return points.where("_recency = 1").drop("_recency", "saved_at").withColumn(
-            "metric_value", F.expr(finite("metric_value"))
-        )
+        latest = self._table(spark).read_last().where("_recency = 1").drop("_recency", "saved_at")
+        return latest.withColumn("metric_value", F.expr(finite("metric_value")))
 
     def _last_two(self, saves: DataFrame) -> DataFrame:
         keys = ", ".join(quoted(self.series.keys))

@@ -8,9 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
-from batchgate.runtime.frames import empty_table
 from batchgate.runtime.workspace import exists, list_names
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -72,25 +70,25 @@ class EpochTable:
         """Store the rows of one micro-batch."""
         rows.write.parquet(self._folder(epoch), mode="overwrite")
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The rows of all micro-batches, with ``epoch``. With a schema the table may be missing."""
-        if schema is None:
-            return self.spark.read.parquet(self.path)
-        schema = StructType([*schema, StructField("epoch", LongType())])
-        if not exists(self.spark, self.path):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def read_last(self, before: int | None = None) -> DataFrame | None:
-        """The rows of the last micro-batch that was written completely, if there is one."""
+    def read(self) -> DataFrame:
+        """The rows of all micro-batches, with ``epoch``."""
+        return self.spark.read.parquet(self.path)
+
+    def read_before(self, epoch: int) -> DataFrame | None:
+        """The rows of the micro-batch before ``epoch``, which was complete when that one started."""
+        earlier = [number for number in self._epochs() if number < epoch]
+        return self.spark.read.parquet(self._folder(max(earlier))) if earlier else None
+
+    def read_last(self) -> DataFrame:
+        """The rows of the last micro-batch that has been written completely."""
+        for epoch in sorted(self._epochs(), reverse=True):
+            if exists(self.spark, f"{self._folder(epoch)}/_SUCCESS"):
+                return self.spark.read.parquet(self._folder(epoch))
+        raise FileNotFoundError(f"Nothing has been written to {self.path} yet")
+
+    def _epochs(self) -> list[int]:
         names = list_names(self.spark, self.path)
-        epochs = [int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch=")]
-        for epoch in sorted(epochs, reverse=True):
-            folder = self._folder(epoch)
-            # An epoch is only started once those before it are complete.
-            if epoch < before if before is not None else exists(self.spark, f"{folder}/_SUCCESS"):
-                return self.spark.read.parquet(folder)
-        return None
+        return [int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch=")]
 
     def _folder(self, epoch: int) -> str:
         return f"{self.path}/epoch={epoch}"

@@ -12,7 +12,7 @@ from batchgate.streaming.metrics import LiveMetrics
 
 STORE_METRICS = {
     "n_rows": metrics.size(),
-    "last_batch_id": metrics.maximum("batch_id"),
+    "last_batch_id": metrics.highest_id("batch_id"),
     "bottles_completeness": metrics.completeness("bottles_sold"),
     "sale_non_negative": metrics.non_negative("sale_amount"),
     "sale_min": metrics.minimum("sale_amount"),
@@ -38,8 +38,7 @@ def start_store_metrics(sales: DataFrame, path: str, interval: str | None = None
 
 def read_store_metrics(spark: SparkSession, path: str) -> DataFrame:
     """The current metrics of every store."""
-    current = LiveMetrics(["store_name"], STORE_METRICS, path).current(spark)
-    return current.withColumn("last_batch_id", current["last_batch_id"].cast("bigint"))
+    return LiveMetrics(["store_name"], STORE_METRICS, path).current(spark)
 
 
 def start_daily_checks(sales: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:

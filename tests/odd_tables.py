@@ -93,6 +93,7 @@ def _ledger() -> list[dict]:
         *(typed(-1, i, amount, store_name="On the bound") for i, amount in enumerate(on_the_bound)),
         *(typed(-2, i, amount, store_name="Ever further", zip_code="true") for i, amount in enumerate(ever_further)),
         *(typed(-3, 5, "0.10", store_name="${it's}\\", sale_date="0001-01-01", zip_code="-0.5") for _ in range(30)),
+        typed(-(2**60) - 1, 1, "1.00", store_name="Far back"),
         typed(-4, 0, None, **dict.fromkeys(set(sale(0)) - {"sale_amount"})),
         typed(-5, 300, "-1.00", bottles_sold=-2147483648, volume_sold=Decimal("-0.10"), sale_date="2019-02-30"),
     ]

@@ -1,3 +1,5 @@
+"""Metrics and checks, on made-up rows."""
+
 import pytest
 from pyspark.errors import AnalysisException
 

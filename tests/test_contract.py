@@ -1,3 +1,5 @@
+"""Row contracts, on made-up rows."""
+
 from decimal import Decimal
 
 import pytest

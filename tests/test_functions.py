@@ -1,3 +1,5 @@
+"""Scalar expressions, on made-up and deliberately malformed text."""
+
 import csv
 import io
 import random

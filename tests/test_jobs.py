@@ -1,3 +1,5 @@
+"""The jobs end to end, on made-up deliveries of which some are deliberately corrupt."""
+
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path

@@ -1,3 +1,5 @@
+"""Profiles and suggestions, on made-up rows."""
+
 import pytest
 
 from batchgate import full_profile, suggest_constraints, verify

@@ -1,3 +1,5 @@
+"""Series, replays and models against plain Python, on made-up points."""
+
 import random
 from datetime import datetime, timedelta
 

@@ -1,3 +1,5 @@
+"""Merged states against the made-up rows that they summarise."""
+
 import random
 
 import pytest
