@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from batchgate.jobs.admission import admission_job
 from batchgate.jobs.convert import convert_job
 from batchgate.jobs.dataset import Dataset, DeliveryBlocked, logger
-from batchgate.jobs.incremental import IncompleteState, incremental_job, rebuild_state
+from batchgate.jobs.decision import IncompleteState
+from batchgate.jobs.incremental import incremental_job, rebuild_state
 from batchgate.jobs.snapshot import snapshot_job
 from batchgate.operators.contract import MissingColumns
 from batchgate.plans.sales import INCREMENTAL_PLAN, STRICT_INCREMENTAL_PLAN

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from batchgate.functions.sql import literal
 
-
-def anchored(pattern: str) -> str:
-    """A pattern that matches only a whole text; unlike ``$``, it admits no final line break."""
-    return rf"\A(?:{pattern})\z"
+# What goes around a pattern so that it matches only a whole text. $ would admit a final line break.
+_START, _END = r"\A(?:", r")\z"
 
 
 def full_match(text: str, pattern: str) -> str:
     """Whether the whole text matches; null for null."""
-    return f"regexp_like({text}, {literal(anchored(pattern))})"
+    return f"regexp_like({text}, {literal(_START + pattern + _END)})"
+
+
+def is_valid_pattern(pattern: str) -> str:
+    """Whether a column's text is a pattern that :func:`full_match` can use."""
+    forms = pattern, f"concat({literal(_START)}, {pattern}, {literal(_END)})"
+    compiles = (f"try_reflect('java.util.regex.Pattern', 'matches', {form}, '') IS NOT NULL" for form in forms)
+    return f"({pattern} IS NOT NULL AND {' AND '.join(compiles)})"
 
 
 def first_match(text: str, pattern: str) -> str:

@@ -100,9 +100,9 @@ def report_blocked(runs: DataFrame) -> int:
     """Log why each blocked delivery of a run was stopped, and return how many there were."""
     n_blocked = 0
     for run in runs.where(IS_BLOCKED).toLocalIterator():
-        reasons = [f"{run.n_invalid} invalid rows", *run.invalid_sample] if run.n_invalid else []
+        reasons = [f"{run.n_invalid} invalid rows of {run.n_rows}", *run.invalid_sample] if run.n_invalid else []
         reasons += [f"{r.check_name}: {r.message}" for r in run.results or () if r.status == "Failure"]
-        logger.error("Delivery %s of %s rows: %s", run.batch_id, run.n_rows, "\n  ".join([run.outcome, *reasons]))
+        logger.error("Delivery %s is blocked: %s", run.batch_id, "\n  ".join([run.outcome, *reasons]))
         n_blocked += 1
     return n_blocked
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -58,10 +58,7 @@ class Inspection:
     @property
     def state(self) -> State:
         """The state that the plan keeps, for each checked delivery."""
-        kept, counted = split_wanted(self.plan.state_needs)
-        columns = sorted(set().union(*kept.values()))
-        scalars = self.statistics.where(_names_one_of(kept)).select(BATCH, "field_name", *columns)
-        return State(scalars, self.counts.where(_names_one_of(counted)) if counted else None)
+        return State(self.statistics, self.counts).only(self.plan.state_needs)
 
     def report_profiles(self, dataset: Dataset) -> None:
         """Write column profiles and the constraints that they suggest, if the plan asks for it."""
@@ -149,7 +146,3 @@ def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[Data
     if counts is None:
         return summary, None
     return materialize(combine([summary, frequency_statistics(counts, [BATCH])], [BATCH])), counts
-
-
-def _names_one_of(operands: Iterable[Operand]) -> str:
-    return f"field_name IN ({', '.join(literal(operand.name) for operand in operands)})"

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.parsing import parse_decimal, parse_integer
 from batchgate.functions.sql import labels_where, literal, over, quote, quoted, rows_of, struct_of
+from batchgate.runtime.frames import union_all
+from batchgate.runtime.workspace import materialize
 
 _DECIMAL_TYPE = re.compile(r"decimal\((\d+), ?(\d+)\)")
 
@@ -153,8 +155,17 @@ class RowContract:
         return grouped.agg(F.expr(counts)).where("n_rejected > 0")
 
     def sample_invalid(self, raw: DataFrame, by: Sequence[str] = (), size: int = 10) -> DataFrame:
-        """Up to ``size`` invalid rows of each group, with its full count in ``n_invalid``."""
-        return sample_rows(self.invalid_rows(raw), by, self.names, size)
+        """Up to ``size`` invalid rows of each group, as ``sample_no`` 1, 2, ..., with ``n_invalid``.
+
+        Spark applies a rank limit in every task before the shuffle, so a group with a billion
+        invalid rows sends no more than a small one.
+        """
+        invalid = materialize(self.invalid_rows(raw))
+        ranked = invalid.selectExpr("*", f"row_number() {over(by, self.names)} AS sample_no")
+        totals = invalid.groupBy(*quoted(by)).agg(F.expr("count(1) AS _total"))
+        both = union_all([ranked.where(f"sample_no <= {size}"), totals])
+        counted = both.selectExpr("*", f"max(_total) {over(by)} AS n_invalid")
+        return counted.where("sample_no IS NOT NULL").drop("_total")
 
     @property
     def _rules(self) -> list[tuple[str, str, str]]:
@@ -188,19 +199,6 @@ class RowContract:
         return [f"{parsed.get(c, quote(c))} AS {quote(c)}" for c in raw.columns]
 
 
-def sample_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
-    """The first ``size`` rows of each group as ``sample_no`` 1, 2, ..., with ``n_invalid``.
-
-    Spark applies a rank limit in every task before the shuffle, so a group with a billion
-    rows costs no more to sample than a small one.
-    """
-    ranked = rows.selectExpr("*", f"row_number() {over(by, order)} AS sample_no")
-    totals = rows.groupBy(*quoted(by)).agg(F.expr("count(1) AS _total"))
-    together = ranked.where(f"sample_no <= {size}").unionByName(totals, allowMissingColumns=True)
-    counted = together.selectExpr("*", f"max(_total) {over(by)} AS n_invalid")
-    return counted.where("sample_no IS NOT NULL").drop("_total")
-
-
 def _require(wanted: Sequence[str], present: Sequence[str]) -> None:
     if missing := [name for name in wanted if name not in present]:
         raise MissingColumns(missing)

@@ -32,21 +32,23 @@ def running_scalars(states: DataFrame, order: str) -> DataFrame:
     if MOMENTS <= set(states.columns):
         # Means are taken relative to the first one, and m2 grows by terms that are never
         # negative (Chan, Golub and LeVeque), so nothing large is ever subtracted.
-        offset = "(mean_value - _origin)"
-        mean_offset = f"try_divide(sum(n_numbers * {offset}) {{0}}, sum(n_numbers) {{0}})".format
         states = states.selectExpr("*", f"first(mean_value, TRUE) {so_far} AS _origin").selectExpr(
             "*",
             f"sum(n_numbers) {before} AS _n_before",
-            f"{offset} - {mean_offset(before)} AS _step",
+            f"mean_value - _origin - {_mean_offset(before)} AS _step",
         )
         growth = "try_divide(_step * _step * n_numbers * _n_before, n_numbers + _n_before)"
         merged += [
-            f"_origin + {mean_offset(so_far)} AS mean_value",
+            f"_origin + {_mean_offset(so_far)} AS mean_value",
             f"sum(m2 + coalesce({growth}, 0D)) {so_far} AS m2",
         ]
     return states.selectExpr(quote(order), "field_name", *merged).where(f"{quote(order)} IS NOT NULL")
 
 
+def _mean_offset(window: str) -> str:
+    return f"try_divide(sum(n_numbers * (mean_value - _origin)) {window}, sum(n_numbers) {window})"
+
+
 def running_frequencies(counts: DataFrame, order: str) -> DataFrame:
     """Frequency statistics up to and including each batch.
 

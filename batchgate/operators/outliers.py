@@ -50,11 +50,11 @@ def clipped_ranges(
             groups = Lookup(_with_next_range(_after_pass(groups, counts), deviations), by)
 
         kept = groups.attach(counts, "inner").where("_x BETWEEN _low AND _high")
-        in_units = f"cast(cast({{}} AS decimal(19,0)) / {unit} AS {data_type.simpleString()})".format
+        amount = f"cast(cast(_x AS decimal(19,0)) / {unit} AS {data_type.simpleString()})"
         return materialize(
             kept.groupBy(*keys, "n_values", "n_kept", "n_passes").agg(
-                F.expr(f"{in_units('min(_x)')} AS lower_bound"),
-                F.expr(f"{in_units('max(_x)')} AS upper_bound"),
+                F.expr(f"min({amount}) AS lower_bound"),
+                F.expr(f"max({amount}) AS upper_bound"),
                 F.expr(f"max(_mean) / {unit} AS mean"),
                 F.expr(f"max(_stddev) / {unit} AS stddev"),
             )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from batchgate.functions.sql import literal
-from batchgate.functions.text import anchored
+from batchgate.functions.text import is_valid_pattern
 from batchgate.operators import metrics
 from batchgate.operators.checks import ERROR, WARNING, Check, Constraint
 from batchgate.operators.metrics import Metric
@@ -35,13 +35,7 @@ def checks_from_rules(rules: DataFrame, fields: StructType) -> list[Check]:
     level but ``Error`` is a warning. A rule that makes no sense, such as one with an unknown
     field or a broken pattern, fails when it is evaluated rather than stopping all the others.
     """
-    before, after = (literal(part) for part in anchored("\0").split("\0"))
-    compiles = "try_reflect('java.util.regex.Pattern', 'matches', {}, '') IS NOT NULL".format
-    usable = (
-        f"regex_text IS NOT NULL AND {compiles('regex_text')} "
-        f"AND {compiles(f'concat({before}, regex_text, {after})')}"
-    )
-    declared = rules.selectExpr("*", f"{usable} AS regex_is_valid").take(MAX_RULES + 1)
+    declared = rules.selectExpr("*", f"{is_valid_pattern('regex_text')} AS regex_is_valid").take(MAX_RULES + 1)
     if len(declared) > MAX_RULES:
         raise ValueError(f"A rule table may hold at most {MAX_RULES} rules")
 

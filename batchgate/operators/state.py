@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.functions.sql import over, quote, quoted
+from batchgate.functions.sql import literal, over, quote, quoted
 from batchgate.operators.checks import Check, Verification
 from batchgate.operators.frequencies import count_values, frequency_statistics
 from batchgate.operators.metrics import Metric
-from batchgate.operators.statistics import Wanted, split_wanted
+from batchgate.operators.statistics import FREQUENCY_STATISTICS, SCALAR_STATISTICS, Operand, Wanted, split_wanted
 from batchgate.operators.summaries import summarize
 from batchgate.runtime.frames import union_all
 
@@ -47,6 +47,13 @@ class State:
         """The state with the same choice of rows made in both of its tables."""
         return State(choose(self.scalars), None if self.frequencies is None else choose(self.frequencies))
 
+    def only(self, wanted: Wanted) -> State:
+        """The part of a richer state that :func:`capture` would give for ``wanted``."""
+        kept, counted = split_wanted(mergeable(wanted))
+        unwanted = {*SCALAR_STATISTICS, *FREQUENCY_STATISTICS, "captured"}.difference(*kept.values())
+        scalars = self.scalars.where(_is_one_of(kept)).drop(*unwanted)
+        return State(scalars, self.frequencies.where(_is_one_of(counted)) if counted else None)
+
     def merge(self, by: Sequence[str] = ()) -> State:
         """One state per group. The order and grouping of merges do not affect the result."""
         counts = None if self.frequencies is None else merge_frequencies(self.frequencies, by)
@@ -66,6 +73,10 @@ class State:
         return Verification(self.statistics(by), checks, extra_metrics, by)
 
 
+def _is_one_of(operands: Iterable[Operand]) -> str:
+    return f"field_name IN ({', '.join(literal(operand.name) for operand in operands)})"
+
+
 def mergeable(wanted: Wanted) -> Wanted:
     """The wanted statistics and those that are needed to merge them."""
     return {

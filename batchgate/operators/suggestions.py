@@ -39,23 +39,37 @@ _COMPLETENESS_BOUND = f"greatest(floor((completeness - {_MARGIN} + 1e-12) * 100)
 
 @dataclass(frozen=True)
 class Rule:
-    """When a profile's row supports a constraint, and that constraint's parameters, in SQL."""
+    """A kind of suggestion. ``applies`` and the constraint's parameters are SQL on a profile's row."""
 
     name: str
+    meaning: str
     applies: str
     lower_bound: str = "1D"
     type_name: str = "string(NULL)"
     allowed_values: str = "cast(NULL AS array<string>)"
 
 
-COMPLETE = Rule("complete", "completeness = 1")
+COMPLETE = Rule("complete", "is never null", "completeness = 1")
 COMPLETENESS_BOUND = Rule(
-    "completeness_bound", "completeness > 0 AND completeness < 1", lower_bound=_COMPLETENESS_BOUND
+    "completeness_bound",
+    "is present in at least lower_bound of the rows",
+    "completeness > 0 AND completeness < 1",
+    lower_bound=_COMPLETENESS_BOUND,
 )
-TYPE = Rule("type", "inferred_type IN ('Boolean', 'Integral', 'Fractional')", type_name="inferred_type")
-VALUE_SET = Rule("value_set", f"{_N_VALUES} > 0 AND 10 * {_N_VALUES} <= n_rows", allowed_values=_VALUES)
-NON_NEGATIVE = Rule("non_negative", "minimum >= 0 AND n_numbers = n_present")
-UNIQUE = Rule("unique", "n_rows > 0 AND n_distinct = n_rows")
+TYPE = Rule(
+    "type",
+    "holds only values of type_name",
+    "inferred_type IN ('Boolean', 'Integral', 'Fractional')",
+    type_name="inferred_type",
+)
+VALUE_SET = Rule(
+    "value_set",
+    "holds only allowed_values",
+    f"{_N_VALUES} > 0 AND 10 * {_N_VALUES} <= n_rows",
+    allowed_values=_VALUES,
+)
+NON_NEGATIVE = Rule("non_negative", "is never below 0", "minimum >= 0 AND n_numbers = n_present")
+UNIQUE = Rule("unique", "has no value twice", "n_rows > 0 AND n_distinct = n_rows")
 
 DEFAULT_RULES = (COMPLETE, COMPLETENESS_BOUND, TYPE, VALUE_SET, NON_NEGATIVE, UNIQUE)
 # What the default rules read from a profile, besides n_distinct and histogram.
@@ -74,6 +88,7 @@ def suggest(profiles: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, by: Sequ
 def _parameters(rule: Rule) -> dict[str, str]:
     return {
         "rule_name": literal(rule.name),
+        "constraint": f"concat_ws(' ', field_name, {literal(rule.meaning)})",
         "lower_bound": rule.lower_bound,
         "type_name": rule.type_name,
         "allowed_values": rule.allowed_values,

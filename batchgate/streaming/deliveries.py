@@ -13,6 +13,7 @@ from batchgate.jobs.incremental import read_published, run_incremental
 from batchgate.operators.lookup import IdSet
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import INCREMENTAL_PLAN
+from batchgate.sources.arrivals import read_arriving_files
 from batchgate.sources.csv_files import FILE_IDENTITY, csv_options, text_schema
 from batchgate.sources.state_store import BATCH
 from batchgate.sources.tables import overwrite_partitions, read_table
@@ -36,11 +37,8 @@ def start_delivery_stream(
     mislabelled; such files are for the admission job.
     """
     contract = plan.contract
-    files = (
-        spark.readStream.options(**csv_options(True, multi_line), recursiveFileLookup=True)
-        .schema(text_schema(contract.headers))
-        .csv(input_path)
-    )
+    options = csv_options(check_headers=True, multi_line=multi_line)
+    files = read_arriving_files(spark, input_path, text_schema(contract.headers), "csv", **options)
     stream = contract.from_headers(files.selectExpr("*", f"{FILE_IDENTITY} AS source"))
 
     def handle(arrived: DataFrame, epoch: int) -> None:

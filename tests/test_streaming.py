@@ -1,5 +1,6 @@
 """Each stream is stopped and restarted, and made to repeat a micro-batch as it does after a crash."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -8,6 +9,7 @@ from pathlib import Path
 from batchgate.jobs.dataset import Dataset
 from batchgate.operators.series import Series
 from batchgate.plans.sales import FIELDS, INCREMENTAL_PLAN
+from batchgate.sources.arrivals import read_arriving_files
 from batchgate.streaming import sales as live_sales
 from batchgate.streaming.anomalies import LiveAnomalies
 from batchgate.streaming.deliveries import destinations, read_quarantine, start_delivery_stream
@@ -34,9 +36,9 @@ def run(spark, folder: Path, schema: str, waves, start) -> None:
     landing = str(folder / "landing")
     for wave in waves:
         table(spark, schema, wave).coalesce(1).write.parquet(landing, mode="append")
-        start(spark.readStream.schema(schema).parquet(landing)).awaitTermination()
+        start(read_arriving_files(spark, landing, schema)).awaitTermination()
     forget_last_commit(folder / "checkpoint")
-    start(spark.readStream.schema(schema).parquet(landing)).awaitTermination()
+    start(read_arriving_files(spark, landing, schema)).awaitTermination()
 
 
 def test_each_file_passes_the_gates_once(spark, tmp_path):
@@ -49,7 +51,7 @@ def test_each_file_passes_the_gates_once(spark, tmp_path):
     deliver(landing / "a.csv", sales(0, 3, zip_code="01234a"))
     catch_up()
     deliver(landing / "b.csv", sales(0, 2) + sales(2, 1, zip_code="503", bottles_sold=" 2"))
-    deliver(landing / "c.csv", sales(0, 2))
+    os.utime(deliver(landing / "c.csv", sales(0, 2)), (10**9, 10**9))
     catch_up()
     forget_last_commit(tmp_path / "metrics" / "bookmark")
     catch_up()
