@@ -1,4 +1,4 @@
-"""Flagging the points of a metric series that do not fit the points before them."""
+"""Flagging a metric's value when it changes too much from the one before."""
 
 from __future__ import annotations
 
@@ -6,15 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from batchgate.functions.parsing import finite
-from batchgate.functions.sql import BEFORE, literal, over, quote, quoted, rows_of
+from batchgate.functions.sql import BEFORE, literal, over, quoted, rows_of
 from batchgate.operators.checks import WARNING
-from batchgate.operators.lookup import Lookup
 from batchgate.operators.metrics import METRIC_KEY, Metric
-from batchgate.operators.series import Series
-from batchgate.runtime.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -102,72 +97,3 @@ def check_anomalies(history: DataFrame, checks: Sequence[AnomalyCheck], batch: s
         f"if({flagged}, concat('Anomalous ', _verdict, ' from ', baseline_value), NULL) AS message",
         f"if({flagged}, check_level, 'Success') AS check_status",
     )
-
-
-def long_gaps(points: DataFrame, series: Series, factor: int) -> DataFrame:
-    """The points that came more than ``factor`` times their series' mean gap after the one before."""
-    points, time = materialize(points), quote(series.time)
-    rhythm = points.groupBy(*quoted(series.keys)).agg(
-        F.expr(f"bigint(max({time}) - min({time})) AS _seconds"), F.expr("count(1) - 1 AS _n_gaps")
-    )
-    gaps = Lookup(rhythm, series.keys).attach(series.with_previous(points))
-    gap = f"bigint({time} - previous_time)"
-    return gaps.where(f"double({gap}) * _n_gaps > {factor} * _seconds").selectExpr(
-        *quoted(series.point_key),
-        "previous_time",
-        f"{gap} / 3600 AS gap_hours",
-        "_seconds / _n_gaps / 3600 AS mean_gap_hours",
-    )
-
-
-def outside_normal_range(
-    points: DataFrame, series: Series, recent_days: int, min_points: int, deviations: float
-) -> DataFrame:
-    """Recent points, judged against the mean and spread of their series' accepted past.
-
-    Recent values never influence the bounds. Series with too short a past give no rows.
-    """
-    past, recent = series.split_recent(points, recent_days)
-    constant = "min(metric_value) = max(metric_value)"
-    mean = f"if({constant}, min(metric_value), avg(metric_value))"
-    reach = f"if({constant}, 0D, {literal(float(deviations))} * stddev_pop(metric_value))"
-    ranges = past.where("accepted").groupBy(*quoted(series.keys)).agg(
-        F.expr("count(1) AS n_train"),
-        F.expr(f"{mean} - {reach} AS lower_bound"),
-        F.expr(f"{mean} + {reach} AS upper_bound"),
-    )
-    judged = Lookup(ranges.where(f"n_train >= {min_points}"), series.keys).attach(recent, "inner")
-    return judged.selectExpr("*", "metric_value NOT BETWEEN lower_bound AND upper_bound AS is_anomaly")
-
-
-def forecast_by_weekday(
-    points: DataFrame, series: Series, recent_days: int, min_points: int, level_days: int = 14
-) -> DataFrame:
-    """Recent points with ``expected_value``, from their series' weekly rhythm and latest level.
-
-    The rhythm is each weekday's median relative to the series' median. The level is the median
-    of the last ``level_days`` training days once the rhythm is taken out, so it follows a
-    lasting shift but not a spike. Points are reduced to one per day first.
-    """
-    past, recent = series.split_recent(points, recent_days)
-    keys, time = list(series.keys), quote(series.time)
-    daily = past.groupBy(*quoted(keys), F.expr(f"date({time}) AS _day")).agg(
-        F.expr("count(1) AS _n"), F.expr("greatest(percentile_approx(metric_value, 0.5), 0D) AS _size")
-    )
-    dated = daily.selectExpr("*", "weekday(_day) AS _weekday", "-unix_date(_day) AS _age")
-    nearby = f"percentile(_size, 0.5) {over(keys, ['_age'], 'RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING')}"
-    relative = dated.selectExpr("*", f"try_divide(_size, {nearby}) AS _relative")
-    rhythmic = relative.selectExpr(
-        "*",
-        f"coalesce(percentile(_relative, 0.5) {over([*keys, '_weekday'])}, 1D) AS _factor",
-        f"row_number() {over(keys, ['_age'])} AS _recency",
-    )
-    factors = ", ".join(f"max(if(_weekday = {day}, _factor, NULL))" for day in range(7))
-    models = rhythmic.groupBy(*quoted(keys)).agg(
-        F.expr("sum(_n) AS n_train"),
-        F.expr(f"median(if(_recency <= {level_days}, try_divide(_size, _factor), NULL)) AS _level"),
-        F.expr(f"array({factors}) AS _factors"),
-    )
-    modelled = Lookup(models.where(f"n_train >= {min_points}"), keys).attach(recent, "inner")
-    expected = f"coalesce(_level, 0D) * coalesce(_factors[weekday({time})], 1D)"
-    return modelled.selectExpr(*quoted(recent.columns), f"coalesce({finite(expected)}, 0D) AS expected_value")

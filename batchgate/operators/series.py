@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -76,13 +76,17 @@ class Series:
             f"last(_value, TRUE) {before} AS _value",
         )
 
-    def split_recent(self, points: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
-        """The points at least ``days`` days older than their series' last, and the others."""
+    def recent_with_model(self, points: DataFrame, days: int, fit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The points less than ``days`` days older than their series' last, with a model of its past.
+
+        ``fit`` sees only the older points, and returns a row for each series that it can model.
+        """
         points, time = materialize(points), quote(self.time)
-        last = points.groupBy(*quoted(self.keys)).agg(F.expr(f"max({time}) AS _last_time"))
-        dated = Lookup(last, self.keys).attach(points)
-        recent = f"{time} > _last_time - INTERVAL {24 * days} HOURS"
-        return dated.where(f"NOT ({recent})").drop("_last_time"), dated.where(recent).drop("_last_time")
+        last = points.groupBy(*quoted(self.keys)).agg(F.expr(f"max({time}) - INTERVAL {24 * days} HOURS AS _cutoff"))
+        cutoffs = Lookup(last, self.keys)
+        models = materialize(fit(cutoffs.attach(points).where(f"{time} <= _cutoff").drop("_cutoff")))
+        modelled = Lookup(cutoffs.attach(models), self.keys).attach(points, "inner")
+        return modelled.where(f"{time} > _cutoff").drop("_cutoff")
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -29,11 +29,8 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, version: str) -> Dat
     contested = Lookup(seen.where("_latest IS NOT NULL AND _n > 1").drop("_n"), [key])
 
     kept = contested.not_matching(stored).selectExpr("'kept' AS origin", *columns)
-    fresh = contested.not_matching(changes).selectExpr("'inserted' AS origin", *columns)
-    winners = (
-        contested.attach(changes, "inner")
-        .where(f"{quote(version)} = _latest")
-        .selectExpr("if(_is_stored, 'updated', 'inserted') AS origin", *columns)
-        .distinct()
-    )
-    return kept.unionByName(fresh).unionByName(winners)
+    marked = contested.attach(changes)
+    fresh = marked.where("_latest IS NULL").selectExpr("'inserted' AS origin", *columns)
+    winners = marked.where(f"{quote(version)} = _latest")
+    replacements = winners.selectExpr("if(_is_stored, 'updated', 'inserted') AS origin", *columns).distinct()
+    return kept.unionByName(fresh).unionByName(replacements)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.functions.sql import over
-from batchgate.operators import anomalies, drift
+from batchgate.operators import anomalies, drift, expectations
 from batchgate.operators.anomalies import DOUBLING, DOUBLING_OR_HALVING
 from batchgate.operators.gate_replay import replay_gate
 from batchgate.operators.series import Series
@@ -86,13 +86,13 @@ def anomaly_gate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of a dataset that last over twice its mean gap. No check fails for a missing batch."""
     runs = load_table(spark, data_dir, "metric_history").select(*SIZE_SERIES.point_key).distinct()
-    return anomalies.long_gaps(runs.selectExpr("*", "1D AS metric_value"), SIZE_SERIES, factor=2)
+    return expectations.long_gaps(runs.selectExpr("*", "1D AS metric_value"), SIZE_SERIES, factor=2)
 
 
 def learned_metric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last two weeks of each series, flagged beyond three deviations of its accepted past."""
     points = METRIC_SERIES.points(load_table(spark, data_dir, "metric_history")).drop("saved_at")
-    judged = anomalies.outside_normal_range(points, METRIC_SERIES, RECENT_DAYS, min_points=10, deviations=3)
+    judged = expectations.outside_normal_range(points, METRIC_SERIES, RECENT_DAYS, min_points=10, deviations=3)
     return judged.select(
         *METRIC_SERIES.point_key, "metric_value", "n_train", "lower_bound", "upper_bound", "is_anomaly"
     )
@@ -101,7 +101,7 @@ def learned_metric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last two weeks' batch sizes, flagged if they double or halve what their weekday brings."""
     points = SIZE_SERIES.points(_size_saves(spark, data_dir)).drop("accepted", "saved_at")
-    return anomalies.forecast_by_weekday(points, SIZE_SERIES, RECENT_DAYS, min_points=28).selectExpr(
+    return expectations.forecast_by_weekday(points, SIZE_SERIES, RECENT_DAYS, min_points=28).selectExpr(
         *SIZE_SERIES.point_key,
         "metric_value AS batch_size",
         "expected_value AS expected_size",

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from batchgate import ERROR, AnomalyCheck, Check, MissingColumns, metrics
 from batchgate.__main__ import main
@@ -16,7 +17,7 @@ from batchgate.jobs.ledger import upsert_sales
 from batchgate.jobs.snapshot import read_snapshot, snapshot_job
 from batchgate.jobs.year_audit import audit_years
 from batchgate.plans.sales import FIELDS, INCREMENTAL_PLAN, SALES, STRICT_INCREMENTAL_PLAN
-from batchgate.sources.csv_files import read_lines
+from batchgate.sources.csv_files import read_csv, read_lines
 from batchgate.sources.tables import load_table
 from tests.deliveries import deliver, deliver_backlog, files_under, read_report, sales
 from tests.odd_tables import sale
@@ -85,6 +86,13 @@ def test_a_missing_column_fails_the_run_before_anything_is_written(dataset, tmp_
     assert not files_under(dataset.output_path, dataset.metrics_path)
 
 
+def test_files_with_different_headers_are_not_read_as_one_table(spark, tmp_path):
+    deliver(tmp_path / "year=2021" / "a.csv", sales(0, 1), OLD_HEADERS)
+    deliver(tmp_path / "year=2022" / "a.csv", sales(1, 1))
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 BACKLOG = {
     1: sales(0, 4),
     2: sales(10, 9, sale_amount="20.50", store_name="Other"),
