@@ -12,7 +12,7 @@ from batchgate.operators.csv_lines import audit_headers, read_by_header
 from batchgate.operators.lookup import IdSet
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import INCREMENTAL_PLAN
-from batchgate.runtime.workspace import materialize
+from batchgate.runtime.workspace import materialize, scratch_folder, stage
 from batchgate.sources.csv_files import read_lines
 from batchgate.sources.state_store import BATCH
 
@@ -25,9 +25,12 @@ def admission_job(
     Raises :class:`~batchgate.jobs.dataset.DeliveryBlocked` if any file was refused.
     """
     dataset = Dataset(spark, output_path, metrics_path)
-    lines = read_lines(spark, input_path)
-    numbered = dataset.register.number(lines, use_folders=False).attach(lines)
-    return fail_if_blocked(admit_files(numbered.withColumnRenamed(BATCH, "file_id"), plan, dataset))
+    with scratch_folder(spark, "lines") as folder:
+        # As a table, the headers can be found without reading all the text again.
+        lines = stage(read_lines(spark, input_path), folder)
+        numbered = dataset.register.number(lines, use_folders=False).attach(lines)
+        runs = admit_files(numbered.withColumnRenamed(BATCH, "file_id"), plan, dataset)
+    return fail_if_blocked(runs)
 
 
 def admit_files(lines: DataFrame, plan: QualityPlan, dataset: Dataset) -> DataFrame:

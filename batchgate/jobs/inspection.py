@@ -30,6 +30,7 @@ from batchgate.sources.state_store import BATCH
 
 SAMPLE_SIZE = 10
 IS_CHECKED = "stopped_by IS NULL"
+_WITH_NULLS = "map('ignoreNullFields', 'false')"
 _PROFILE_MEASURES = (*profiling.BASIC_MEASURES, "n_distinct")
 
 
@@ -38,14 +39,14 @@ class Inspection:
     """A run's deliveries after the row gate. All tables are stored and cheap to reuse.
 
     arrivals: one row per delivery, with ``stopped_by`` set if it is not checked further.
-    valid_rows: typed and cleaned rows, also of deliveries that were stopped.
+    rows: typed and cleaned. Those of a stopped delivery are there too, and may be invalid.
     statistics: those of the checked deliveries; ``None`` if all were stopped.
     counts: their value counts, if anything needs them.
     """
 
     plan: QualityPlan
     arrivals: DataFrame
-    valid_rows: DataFrame
+    rows: DataFrame
     statistics: DataFrame | None = None
     counts: DataFrame | None = None
 
@@ -64,7 +65,7 @@ class Inspection:
         """Write column profiles and the constraints that they suggest, if the plan asks for it."""
         if not self.plan.profile:
             return
-        types = profiling.field_types(self.valid_rows, fields=self.plan.contract.names)
+        types = profiling.field_types(self.rows, fields=self.plan.contract.names)
         profiles = profiling.profile_from(self.statistics, types, _PROFILE_MEASURES, [BATCH])
         keys = [BATCH, "field_name"]
         few_values = Lookup(profiles.where(f"n_distinct <= {profiling.MAX_HISTOGRAM_VALUES}").select(keys), keys)
@@ -100,27 +101,28 @@ def inspect(deliveries: Deliveries, plan: QualityPlan, published: DataFrame | No
     """
     spark = deliveries.rows.sparkSession
     with scratch_folder(spark, "inspection") as folder:
-        staged = stage(clean(plan.contract.judge(deliveries.rows), plan.cleaners), f"{folder}/rows")
+        judged = clean(plan.contract.judge(deliveries.rows), plan.cleaners)
+        fault = F.expr(f"if(reasons IS NULL, NULL, to_json(struct(raw_row.*, reasons), {_WITH_NULLS}))")
+        staged = stage(judged.withColumn("_fault", fault).drop("raw_row", "reasons"), f"{folder}/rows")
         arrivals = materialize(union_all([_row_gate(staged, deliveries.ids, published), deliveries.refused]))
         checked = IdSet(arrivals.where(IS_CHECKED).select(BATCH))
-        valid_rows = plan.contract.passed(staged)
-        measured = _measure(checked.matching(valid_rows), plan, f"{folder}/counts") if checked else ()
-        yield Inspection(plan, arrivals, valid_rows, *measured)
+        rows = staged.drop("_fault")
+        measured = _measure(checked.matching(rows), plan, f"{folder}/counts") if checked else ()
+        yield Inspection(plan, arrivals, rows, *measured)
 
 
 def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | None) -> DataFrame:
     """Per delivery: its rows, its invalid rows with a sample of them, and what stops it."""
-    sizes = staged.groupBy(BATCH).agg(F.expr("count(1) AS n_rows"), F.expr("count(raw_row) AS n_invalid"))
+    sizes = staged.groupBy(BATCH).agg(F.expr("count(1) AS n_rows"), F.expr("count(_fault) AS n_invalid"))
     samples = (
-        staged.where("raw_row IS NOT NULL")
-        .selectExpr(BATCH, "reasons", "raw_row", f"row_number() {over([BATCH], ['raw_row'])} AS _rank")
+        staged.where("_fault IS NOT NULL")
+        .selectExpr(BATCH, "_fault", f"row_number() {over([BATCH], ['_fault'])} AS _rank")
         .where(f"_rank <= {SAMPLE_SIZE}")
-        .selectExpr(BATCH, "to_json(struct(raw_row.*, reasons)) AS _example")
     )
     arrivals = union_all([sizes, samples, ids]).groupBy(BATCH).agg(
         F.expr("coalesce(max(n_rows), 0) AS n_rows"),
         F.expr("coalesce(max(n_invalid), 0) AS n_invalid"),
-        F.expr("array_sort(collect_list(_example)) AS invalid_sample"),
+        F.expr("array_sort(collect_list(_fault)) AS invalid_sample"),
     )
     before = sizes.limit(0) if published is None else published
     stopped_by = f"""CASE WHEN _before = n_rows THEN {literal(ALREADY_PUBLISHED)}

@@ -56,7 +56,7 @@ def run_snapshot(deliveries: Deliveries, plan: QualityPlan, dataset: Dataset, jo
         passed = f"if(outcome = {literal(PUBLISHED)}, {BATCH}, NULL)"
         newest = runs.agg(F.expr(f"max({passed})")).first()[0]
         if newest is not None:
-            rows = inspection.valid_rows.where(f"{BATCH} = {literal(newest)}").drop(BATCH)
+            rows = inspection.rows.where(f"{BATCH} = {literal(newest)}").drop(BATCH)
             overwrite_table(plan.contract.to_headers(rows), dataset.output_path)
 
     live_before = dataset.published().agg(F.expr(f"max(struct(finished_at, {BATCH})).{BATCH}")).first()[0]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from batchgate.functions.sql import array_of, literal, quoted, rows_of, struct_of
+from batchgate.functions.sql import array_of, literal, quote, quoted, rows_of, struct_of
 from batchgate.operators.statistics import Operand
 
 # Longer text is counted by its SHA-256 digest where the values themselves are not wanted.
@@ -40,7 +40,8 @@ def count_values(
 
 def _as_text(sql: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
-        return f"to_json({sql})"
+        parts = array_of(_as_text(f"({sql}).{quote(part.name)}", part.dataType) for part in data_type)
+        return f"if({sql} IS NULL, NULL, to_json({parts}))"
     if data_type.typeName() in ("float", "double"):
         return f"string(if({sql} = 0, abs({sql}), {sql}))"
     return f"string({sql})"

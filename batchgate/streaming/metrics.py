@@ -17,8 +17,6 @@ from batchgate.operators.statistics import Operand, split_wanted
 from batchgate.operators.summaries import combine, scalar_aggregate
 from batchgate.streaming.micro_batches import EpochTable, start
 
-_VALUE_KEY = ("counted_field", "field_value")
-
 
 @dataclass(frozen=True)
 class LiveMetrics:
@@ -56,9 +54,9 @@ class LiveMetrics:
         if not counted:
             return latest_by(log, keys, "epoch").drop("epoch")
 
-        totals = latest_by(log.where("counted_field IS NULL").drop(*_VALUE_KEY), keys, "epoch")
-        repeats = log.where("counted_field IS NOT NULL").groupBy(*quoted(keys), "field_value")
-        repeats = repeats.agg(F.expr("max(n_rows) AS n_rows")).groupBy(*quoted(keys)).agg(
+        totals = latest_by(log.where("counted_field IS NULL").drop("counted_field", "counted_value"), keys, "epoch")
+        values = log.where("counted_field IS NOT NULL").groupBy(*quoted(keys), "counted_value")
+        repeats = values.agg(F.expr("max(n_rows) AS n_rows")).groupBy(*quoted(keys)).agg(
             F.expr("sum(n_rows) AS _repeated_rows"), F.expr("count(1) AS _repeated_values")
         )
         once = "n_present - coalesce(_repeated_rows, 0)"
@@ -84,18 +82,21 @@ class LiveMetrics:
         return scalars, counted
 
     def _with_value_counts(self, operands: DataFrame, aggregate: str, counted: Sequence[Operand]) -> DataFrame:
-        """Groups and their values in one aggregation, as a stream may have only one."""
+        """Groups and their values in one aggregation, as a stream may have only one.
+
+        A group's own rows have no ``counted_field``.
+        """
         keys = [f"_counted{i}" for i in range(len(counted))]
         keyed = operands.selectExpr("*", *(f"{o.sql} AS {key}" for o, key in zip(counted, keys)))
         by = quoted(self.by)
         levels = keyed.groupingSets([by, *([*by, key] for key in keys)], *by, *keys)
-        field = " ".join(f"WHEN grouping({key}) = 0 THEN {literal(o.name)}" for o, key in zip(counted, keys))
-        is_logged = f"CASE {field} END IS NULL OR count(1) > 1"
+        cases = " ".join(f"WHEN grouping({key}) = 0 THEN {literal(o.name)}" for o, key in zip(counted, keys))
+        field = f"CASE {cases} END"
         totals = levels.agg(
-            F.expr(f"CASE {field} END AS counted_field"), F.expr(f"if({is_logged}, {aggregate}, NULL) AS _totals")
+            F.expr(f"{field} AS counted_field"),
+            F.expr(f"if({field} IS NULL OR count(1) > 1, {aggregate}, NULL) AS _totals"),
         )
-        value = f"coalesce({', '.join(f'string({key})' for key in keys)})"
-        rows = totals.selectExpr(*by, "counted_field", f"{value} AS field_value", "inline(_totals)")
+        rows = totals.selectExpr(*by, "counted_field", f"struct({', '.join(keys)}) AS counted_value", "inline(_totals)")
         return rows.where("counted_field IS NULL OR (counted_field = field_name AND n_present > 1)")
 
     def _log(self, spark: SparkSession) -> EpochTable:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from batchgate import ERROR, AnomalyCheck, Check, MissingColumns, metrics
+from batchgate import ERROR, AnomalyCheck, Check, Field, MissingColumns, QualityPlan, RowContract, metrics
 from batchgate.__main__ import main
 from batchgate.jobs.admission import admission_job
 from batchgate.jobs.convert import convert_job
@@ -173,6 +173,15 @@ def test_a_stricter_plan_needs_the_state_of_earlier_deliveries(dataset, tmp_path
     assert (reported["Size"], reported["Uniqueness"]) == (6, 4 / 6)
 
 
+def test_a_plan_for_other_data_keeps_undeclared_columns(spark, dataset, tmp_path):
+    plan = QualityPlan(RowContract((Field("order.id", "bigint"),)), profile=False)
+    backlog = tmp_path / "in"
+    deliver(backlog / "batch_id=1" / "a.csv", [{"id": "007", "note": "kept"}], ["order.id", "Note"])
+    deliver(backlog / "batch_id=2" / "a.csv", [], ["order.id", "Note"])
+    assert rows(increment(dataset, str(backlog), plan), "outcome") == [("no_rows",), ("published",)]
+    assert rows(spark.read.parquet(dataset.output_path)) == [(7, "kept", 1)]
+
+
 def test_admission_reads_each_file_under_its_own_header(spark, dataset, tmp_path):
     backwards = [dict(reversed(record.items())) | {"route": "7"} for record in sales(0, 2)]
     deliver(tmp_path / "in" / "a.csv", backwards, [*reversed(SALES.headers), "Route"])

@@ -25,6 +25,7 @@ METRICS = {
     "distinct": metrics.count_distinct("word"),
     "approx_distinct": metrics.approx_count_distinct("word"),
     "uniqueness": metrics.uniqueness("word"),
+    "pair_uniqueness": metrics.uniqueness("word", "batch_id"),
 }
 WANTED = metrics.wanted_by(METRICS.values())
 

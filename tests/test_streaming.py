@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+from batchgate import metrics
 from batchgate.jobs.dataset import Dataset
 from batchgate.operators.series import Series
 from batchgate.plans.sales import FIELDS, INCREMENTAL_PLAN
@@ -13,6 +14,7 @@ from batchgate.sources.arrivals import read_arriving_files
 from batchgate.streaming import sales as live_sales
 from batchgate.streaming.anomalies import LiveAnomalies
 from batchgate.streaming.deliveries import destinations, read_quarantine, start_delivery_stream
+from batchgate.streaming.metrics import LiveMetrics
 from batchgate.streaming.repeats import RepeatAlerts
 from batchgate.streaming.rows import RowRouter
 from tests.deliveries import deliver, sales
@@ -99,6 +101,15 @@ def test_late_rows_reopen_their_day(spark, tmp_path):
     }
 
 
+def test_live_metrics_equal_those_of_all_rows(spark, tmp_path):
+    schema, wanted = "a string, b string", {"pairs": metrics.uniqueness("a", "b"), "bs": metrics.count_distinct("b")}
+    waves = [[("x, y", "z"), ("x", "y, z"), ("x", None)], [("x, y", "z"), ("x", "y, z"), ("x", None), ("x", "z")]]
+    live = LiveMetrics([], wanted, str(tmp_path))
+    run(spark, tmp_path, schema, waves, live.start)
+    direct = metrics.scorecard(table(spark, schema, waves[0] + waves[1]), wanted)
+    assert rows(live.current(spark)) == rows(direct) == [(0.2, 2)]
+
+
 def test_repeats_are_found_within_and_across_micro_batches(spark, tmp_path):
     alerts = RepeatAlerts("key", str(tmp_path))
     waves = [[(1, "a"), (1, "a"), (1, "b"), (1, "b"), (1, None), (2, "a")], [(3, "a"), (3, "a"), (4, "a"), (4, None)]]
