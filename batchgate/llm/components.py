@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.llm.frames import Store
+from batchgate.llm.joins import summary_side
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
@@ -18,9 +19,9 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     edges = store(_downwards(links))
     while not _is_star_forest(edges):
         lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-        large = edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+        large = edges.join(summary_side(lowest), "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
         lowest = large.groupBy("node").agg(F.min("root").alias("lowest"))
-        small = large.join(lowest, "node").select(F.expr("if(root = lowest, node, root)").alias("node"), "lowest")
+        small = large.join(summary_side(lowest), "node").selectExpr("if(root = lowest, node, root) AS node", "lowest")
         edges = store(_downwards(small))
     return edges
 

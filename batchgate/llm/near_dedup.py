@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from batchgate.llm import arrays
 from batchgate.llm.components import connected_components
 from batchgate.llm.frames import Columns, Store, column, free_name, keep, per_row, scratch_tables, utf8
+from batchgate.llm.joins import summary_side, unbounded_side
 
 SKETCH_BITS = 1024
 _MISS_RATE = 1e-5
@@ -140,7 +141,7 @@ def near_duplicates(
         signed = store(texts.select("doc_id", signature.alias("signature")).select("doc_id", "signature.*"))
         eligible = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = store(_copies(eligible))
-        originals = eligible.join(copies, ["doc_id", "fingerprint"], "anti").drop("fingerprint")
+        originals = eligible.join(unbounded_side(copies), ["doc_id", "fingerprint"], "anti").drop("fingerprint")
         links = _links(originals, texts, similarity, tile_rows, store)
         roots = connected_components(links.union(copies.select("doc_id", "first")), store)
         labelled = signed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
@@ -157,14 +158,16 @@ def drop_near_duplicates(
     kept_id, rank = free_name(docs, "_kept_id"), free_name(docs, "_rank")
     kept = verdicts.where("kept").select(F.col("doc_id").alias(kept_id))
     by_text = Window.partitionBy(column(id_col)).orderBy(column(text_col).asc_nulls_last())
-    ranked = docs.join(kept, column(id_col) == F.col(kept_id), "semi").withColumn(rank, F.row_number().over(by_text))
+    survivors = docs.join(unbounded_side(kept), column(id_col) == F.col(kept_id), "semi")
+    ranked = survivors.withColumn(rank, F.row_number().over(by_text))
     return ranked.where(F.col(rank) == 1).drop(rank).union(docs.where(column(id_col).isNull()))
 
 
 def _copies(signed: DataFrame) -> DataFrame:
     """The documents whose set an earlier one has, with the ``first`` that has it."""
     groups = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return signed.join(groups, "fingerprint").where("doc_id > first").select("doc_id", "fingerprint", "first")
+    later = signed.join(summary_side(groups), "fingerprint").where("doc_id > first")
+    return later.select("doc_id", "fingerprint", "first")
 
 
 def _links(signed: DataFrame, texts: DataFrame, similarity: MinHash, tile_rows: int, store: Store) -> DataFrame:
@@ -173,8 +176,8 @@ def _links(signed: DataFrame, texts: DataFrame, similarity: MinHash, tile_rows:
     # A leader by lot gives the members of a large group a different partner in each of their buckets.
     leader = F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("other_doc_id")
     leaders = entries.groupBy("bucket").agg(leader, F.count("*").alias("n")).where("n > 1").drop("n")
-    members = store(entries.join(leaders, "bucket"))
-    involved = members.select("doc_id").distinct()
+    members = store(entries.join(summary_side(leaders), "bucket"))
+    involved = unbounded_side(members.select("doc_id").distinct())
     signed, texts = (store(table.join(involved, "doc_id", "semi")) for table in (signed, texts))
     is_plausible = (
         f"100 * least(n_shingles, other_n_shingles) >= {similarity.min_percent} * greatest(n_shingles, other_n_shingles)"
@@ -211,7 +214,7 @@ def _across_components(signed: DataFrame, is_plausible: str, tile_rows: int, sto
         F.expr(f"int(ceil(sum(count) / {tile_rows})) AS n_columns"),
         F.expr(f"int(ceil((sum(count) - max(count)) / {tile_rows})) AS n_rows"),
     ).where("n_rows > 0")
-    narrow = store(members.select("bucket", "doc_id").join(mixed, "bucket"))
+    narrow = store(members.select("bucket", "doc_id").join(summary_side(mixed), "bucket"))
     members = narrow.join(signed, "doc_id")
     outsiders = members.where("root != main_root").selectExpr(
         *signed.columns, "bucket", "main_root",

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from batchgate.llm import warc_records
 from batchgate.llm.files import create_folder, open_file, publish_file
 from batchgate.llm.frames import SLICE_BYTES, Columns, Store, column, keep, per_partition, scratch_tables, utf8
+from batchgate.llm.joins import summary_side, unbounded_side
 from batchgate.llm.warc_records import GZIP_MAGIC, PAGE_ID_FIELD, PLAIN_MAGIC, record_at
 
 _RECORDS = "path string, offset long, record_type string, fields map<string, string>, payload binary"
@@ -61,7 +62,7 @@ def write_warc(
     )
     with scratch_tables(pages.sparkSession, "warc") as store:
         revisits = store(_revisits(store(keyed.drop("payload").dropna(subset=["page_id", "digest"]))))
-        captures = keyed.join(revisits, ["page_id", "digest"], "left").drop("digest")
+        captures = keyed.join(unbounded_side(revisits), ["page_id", "digest"], "left").drop("digest")
         per_partition(captures, partial(_write_archive, folder, date, gzip), "n_records long").agg(F.sum("n_records")).first()
     with publish_file(folder, "_SUCCESS"):
         pass
@@ -104,14 +105,14 @@ def page_index(records: DataFrame) -> DataFrame:
     responses = captures.where("record_type = 'response'")
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").dropDuplicates(["response_id"])
     revisits = captures.where("record_type = 'revisit'").select("page_id", "record_type", "response_id")
-    resolved = revisits.join(originals, "response_id", "left")
+    resolved = revisits.join(summary_side(originals), "response_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
     """The id and digest of each page that revisits another, with the id and URL of that ``original``."""
     groups = pages.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-    later = pages.join(groups.where("n > 1"), "digest").where("page_id < original.page_id")
+    later = pages.join(summary_side(groups.where("n > 1")), "digest").where("page_id < original.page_id")
     return later.select("page_id", "digest", "original").distinct()
 
 
