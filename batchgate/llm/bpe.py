@@ -2,17 +2,15 @@
 
 No merge can join two bytes that stand next to each other in no token of the vocabulary. Text is
 cut at all such pairs, each fragment is merged on its own, and the results are concatenated. The
-fragments are short and recur, so most are looked up instead of merged.
+fragments are short, so thousands of them are merged side by side.
 
 Token ids travel as one binary value per text: little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
-import struct
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,18 +20,21 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from batchgate.llm import arrays
+from batchgate.llm.bpe_merges import Merges
 from batchgate.llm.files import open_file
 from batchgate.llm.frames import Columns, per_row, utf8, with_fields
 
 ID_TYPE = np.dtype("<u4")
-_MAX_REMEMBERED_FRAGMENTS = 300_000
 # The last UTF-8 bytes of everything that Unicode counts, or once counted, as white space.
 _MAY_END_SPACE = arrays.byte_class(rb"[\x09-\x0D\x1C-\x20\x80-\x8E\x9F\xA0\xA8\xA9\xAF]")
 # No white space has two bytes of which the first is this or higher.
 _LOWEST_LETTER_LEAD = 0xC3
+# The word pattern of byte-level tokenizers, on text in which ASCII stands for all characters and \0 ends a stretch.
+_WORD = re.compile(r"\0|'(?:[stmd]|re|ve|ll)| ?[a-z]+| ?0+| ?[.']+|[ \n]+(?![^ \n\0])|[ \n]+")
+_LITERAL_IN_PATTERN = " 'stmdrevl"
 
 
-def _byte_alphabet() -> str:
+def byte_alphabet() -> str:
     """The character that stands for each byte in a vocabulary: itself if printable, else one from U+0100 on."""
     spare = iter(range(0x100, 0x200))
     return "".join(chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256))
@@ -41,10 +42,17 @@ def _byte_alphabet() -> str:
 
 @dataclass(frozen=True)
 class ByteBPE:
-    """A vocabulary in the byte alphabet, the rank of each merge, and the tokens that are matched verbatim."""
+    """A byte-level BPE tokenizer.
 
-    ids: dict[str, int]
-    ranks: dict[tuple[str, str], int]
+    spellings: the bytes of each id.
+    byte_ids: the id of each single byte.
+    merges: left id, right id and merged id, by rank.
+    added: the tokens that are matched verbatim.
+    """
+
+    spellings: list[bytes]
+    byte_ids: np.ndarray
+    merges: np.ndarray
     added: dict[str, int]
 
     @classmethod
@@ -52,20 +60,28 @@ class ByteBPE:
         """Read a JSON file of the ``tokenizers`` library. Its truncation and padding are ignored."""
         with open_file(path) as stream:
             spec = json.load(stream)
-        model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
+        model, splitter, alphabet = spec["model"], spec["pre_tokenizer"] or {}, byte_alphabet()
         options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
         if (
             (model["type"], splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True)
             or spec["normalizer"]
             or splitter["add_prefix_space"]
             or any(model.get(option) for option in options)
-            or any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added)
-            or not set(_byte_alphabet()) <= model["vocab"].keys()
+            or any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in spec["added_tokens"])
+            or not set(alphabet) <= model["vocab"].keys()
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        merges = (tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"])
-        ranks = {merge: rank for rank, merge in enumerate(merges)}
-        return cls(model["vocab"], ranks, {token["content"]: token["id"] for token in added})
+        ids, added = model["vocab"], {token["content"]: token["id"] for token in spec["added_tokens"]}
+        to_latin1 = str.maketrans(alphabet, "".join(map(chr, range(256))))
+        spelled = {n: token.translate(to_latin1).encode("latin-1") for token, n in ids.items() if token not in added}
+        spelled |= {n: token.encode() for token, n in added.items()}
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        return cls(
+            [spelled.get(n, b"") for n in range(max(spelled) + 1)],
+            np.array([ids[character] for character in alphabet], np.int32),
+            np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32).reshape(-1, 3),
+            added,
+        )
 
 
 def encode(docs: DataFrame, tokenizer: ByteBPE, *, text_col: str = "text") -> DataFrame:
@@ -96,7 +112,6 @@ class _Codec:
 
     def __init__(self, tokenizer: ByteBPE):
         self._tokenizer = tokenizer
-        self._fragments: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Columns:
         ids = self._chunks.replace(self._cut_before_spaces(texts))
@@ -115,29 +130,26 @@ class _Codec:
         return ids, n_tokens, *self.decode(ids)
 
     @cached_property
-    def _joinable(self) -> frozenset[str]:
-        """The pairs of bytes that occur inside a token. Every other pair is a forced boundary."""
-        return frozenset(token[i : i + 2] for token in self._tokenizer.ids for i in range(len(token) - 1))
+    def _spellings(self) -> pa.Array:
+        """The bytes of each id, and after them the empty spelling of all unknown ids."""
+        return pa.array([*self._tokenizer.spellings, b""], pa.large_binary())
 
     @cached_property
-    def _chunks(self) -> arrays.PieceCache:
-        return arrays.PieceCache(lambda chunks: [self._encode_chunk(chunk) for chunk in chunks])
+    def _is_forced(self) -> np.ndarray:
+        """For each pair of bytes, whether no token has them next to each other."""
+        data, offsets = arrays.flatten(self._spellings)
+        inner = arrays.ranges(offsets[:-1], np.maximum(np.diff(offsets) - 1, 0))
+        forced = np.ones((256, 256), bool)
+        forced[data[inner], data[inner + 1]] = False
+        return forced
 
     @cached_property
-    def _splitters(self) -> tuple[re.Pattern, ByteLevel]:
-        longest_first = sorted(self._tokenizer.added, key=len, reverse=True)
-        added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        return added, ByteLevel(add_prefix_space=False)
+    def _merges(self) -> Merges:
+        return Merges(self._tokenizer.merges)
 
     @cached_property
-    def _spellings(self) -> pa.Array:
-        """The bytes of each id, and after them the empty spelling of all unknown ids."""
-        to_latin1 = str.maketrans(_byte_alphabet(), "".join(map(chr, range(256))))
-        spelled = {n: token.encode() for token, n in self._tokenizer.added.items()}
-        for token, n in self._tokenizer.ids.items():
-            if n not in spelled:
-                spelled[n] = token.translate(to_latin1).encode("latin-1")
-        return pa.array([spelled.get(n, b"") for n in range(max(spelled) + 2)], pa.large_binary())
+    def _chunks(self) -> arrays.PieceCache:
+        return arrays.PieceCache(self._encode_chunks)
 
     @staticmethod
     def _cut_before_spaces(texts: pa.Array) -> arrays.Pieces:
@@ -154,47 +166,43 @@ class _Codec:
         bounds = np.flatnonzero(cut)
         return arrays.Pieces.of(arrays.binary_array(data, bounds), bounds[:-1], offsets)
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        added, words = self._splitters
-        encoded = []
-        for n, part in enumerate(added.split(chunk.decode(errors="replace"))):
-            if n % 2:
-                encoded.append(struct.pack("<I", self._tokenizer.added[part]))
-                continue
-            for word, _ in words.pre_tokenize_str(part):
-                encoded.append(self._fragments.get(word) or self._encode_word(word))
-        return b"".join(encoded)
-
-    def _encode_word(self, word: str) -> bytes:
-        joinable, known = self._joinable, self._fragments
-        if len(known) > _MAX_REMEMBERED_FRAGMENTS:
-            known.clear()
-        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in joinable), len(word)]
-        encoded = []
-        for fragment in (word[start:end] for start, end in zip(cuts, cuts[1:])):
-            if fragment not in known:
-                known[fragment] = self._merge(fragment)
-            encoded.append(known[fragment])
-        return b"".join(encoded)
-
-    def _merge(self, fragment: str) -> bytes:
-        """Apply the lowest-ranked merge, leftmost first, until none applies. A heap keeps this n log n."""
-        rank_of, size = self._tokenizer.ranks.get, len(fragment)
-        # Each token stands at its first byte. The empty string marks the other bytes and the end.
-        tokens, previous = [*fragment, ""], list(range(-1, size))
-        heap = [(rank, i) for i, pair in enumerate(zip(fragment, fragment[1:])) if (rank := rank_of(pair)) is not None]
-        heapq.heapify(heap)
-        while heap:
-            rank, left = heapq.heappop(heap)
-            right = left + len(tokens[left])
-            if rank_of((tokens[left], tokens[right])) != rank:
-                continue
-            merged = tokens[left] = tokens[left] + tokens[right]
-            tokens[right], after, before = "", left + len(merged), previous[left]
-            previous[after] = left
-            if (rank := rank_of((tokens[before], merged))) is not None:
-                heapq.heappush(heap, (rank, before))
-            if (rank := rank_of((merged, tokens[after]))) is not None:
-                heapq.heappush(heap, (rank, left))
-        ids = [self._tokenizer.ids[token] for token in tokens if token]
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """Cut the chunks at added tokens, at the ends of words and at forced boundaries, and merge each fragment."""
+        added = self._tokenizer.added
+        verbatim = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
+        parted = [verbatim.split(chunk.decode(errors="replace")) for chunk in chunks]
+        stretches = [stretch for parts in parted for stretch in parts]
+        data, offsets = arrays.flatten(pa.array(stretches, pa.large_string()).cast(pa.large_binary()))
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = self._is_forced[data[:-1], data[1:]]
+        cut[_word_starts(stretches, data)] = cut[offsets] = True
+
+        first_stretch = arrays.cumulative(np.fromiter(map(len, parted), np.int64, len(parted)))
+        symbols, is_symbol = self._tokenizer.byte_ids[data], np.ones(len(data) + 1, bool)
+        for n in np.flatnonzero(arrays.ranges(0, np.diff(first_stretch)) % 2):
+            symbols[offsets[n]], is_symbol[offsets[n] + 1 : offsets[n + 1]] = added[stretches[n]], False
+        ids, starts = self._merges.apply(symbols[is_symbol[:-1]], np.flatnonzero(cut[is_symbol]))
+        bounds = np.flatnonzero(is_symbol)[starts].searchsorted(offsets[first_stretch])
+        return arrays.as_bytes(arrays.binary_array(ids.astype(ID_TYPE), bounds)).tolist()
+
+
+def _word_starts(stretches: list[str], data: np.ndarray) -> np.ndarray:
+    """The bytes at which the word pattern begins a match, in the stretches' joined UTF-8 ``data``."""
+    points = np.frombuffer("".join(stretches).encode("utf-32-le"), np.uint32)
+    present = np.flatnonzero(np.bincount(points))
+    stand_ins = np.zeros(present.max(initial=0) + 1, np.uint8)
+    stand_ins[present] = [ord(_stand_in(chr(point))) for point in present]
+    ends = np.fromiter(map(len, stretches), np.int64, len(stretches)).cumsum()
+    text = np.insert(stand_ins[points], ends, 0)
+    starts = arrays.cumulative(np.fromiter(map(len, _WORD.findall(text.tobytes().decode())), np.int64))[:-1]
+    begins = np.zeros(len(text), bool)
+    begins[starts] = True
+    return np.flatnonzero(data & 0xC0 != 0x80)[begins[text != 0]]
+
+
+def _stand_in(character: str) -> str:
+    """An ASCII character of the same class. The library is asked, since Unicode versions differ in their letters."""
+    if character in _LITERAL_IN_PATTERN:
+        return character
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return next((other for other in "a0." if len(split(other + character)) == 1), "\n")

@@ -16,6 +16,7 @@ from batchgate.llm.license_texts import NAMES, TEMPLATES
 from batchgate.llm.line_dedup import dedup_lines
 from batchgate.llm.near_dedup import MinHash, near_duplicates
 from batchgate.llm.substring_dedup import dedup_substrings
+from batchgate.llm.tokenizing import tokenize
 from batchgate.runtime.workspace import new_folder
 from batchgate.sources.tables import load_table
 
@@ -92,7 +93,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, and report from the files where each lies and its checksum."""
     docs, folder = load_table(spark, data_dir, "documents"), new_folder(spark, "token-files")
-    encoded = token_files.tokenize(docs, tokenizer_file(WORD_TOKENIZER), end_id=END_OF_DOCUMENT, by_word=True)
+    encoded = tokenize(docs, tokenizer_file(WORD_TOKENIZER), end_id=END_OF_DOCUMENT, by_word=True)
     token_files.write_tokens(encoded, folder)
     return token_files.read_tokens(spark, folder).selectExpr(
         "doc_id", "start", f"length(token_ids) div {bpe.ID_TYPE.itemsize} AS n_tokens", "crc32(token_ids) AS ids_crc32"

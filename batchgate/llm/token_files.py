@@ -20,7 +20,7 @@ import math
 import os
 import struct
 from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
@@ -28,12 +28,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from batchgate.llm import arrays
 from batchgate.llm.bpe import ID_TYPE
 from batchgate.llm.files import create_folder, open_file, publish_file
-from batchgate.llm.frames import Columns, column, per_partition, per_row, scratch_tables, utf8, with_fields
+from batchgate.llm.frames import Columns, column, per_partition, scratch_tables, utf8
 from batchgate.llm.huffman import HuffmanCode, code_lengths
 
 MANIFEST = "manifest.json"
@@ -44,23 +43,6 @@ _BLOCKS_PER_WRITE = 256
 _TOKENS_PER_READ = 1 << 20
 
 
-def tokenize(
-    docs: DataFrame, tokenizer_path: str, *, end_id: int | None = None, by_word: bool = False, text_col: str = "text"
-) -> DataFrame:
-    """Add ``token_ids``, little-endian 32-bit integers, from any JSON file of the ``tokenizers`` library.
-
-    Texts are neither truncated nor padded, and no special token is added but ``end_id``. Null is empty.
-    ``by_word`` encodes each distinct word only once, which is many times faster. It is right for
-    tokenizers that drop white space and never look across it.
-    """
-    with open_file(tokenizer_path) as stream:
-        encoder = _LibraryEncoder(stream.read().decode(), by_word)
-    encoded = with_fields(docs, per_row(encoder.encode, "token_ids binary", utf8(text_col)))
-    if end_id is None:
-        return encoded
-    return encoded.withColumn("token_ids", F.concat("token_ids", F.lit(struct.pack("<I", end_id))))
-
-
 def write_tokens(
     docs: DataFrame,
     folder: str,
@@ -131,32 +113,6 @@ class Shard:
         return ids[start - first * self._block_tokens :][: end - start].astype(ID_TYPE, copy=False)
 
 
-class _LibraryEncoder:
-    def __init__(self, definition: str, by_word: bool):
-        self._definition, self._by_word = definition, by_word
-
-    def encode(self, texts: pa.Array) -> Columns:
-        if self._by_word:
-            return (self._words.replace(arrays.split_words(texts, arrays.NOT_SPACE)),)
-        return (self._encode_each(arrays.as_bytes(texts)),)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _words(self) -> arrays.PieceCache:
-        return arrays.PieceCache(self._encode_each)
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        encoded = (encode(text.decode(errors="replace")).ids for text in texts)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
-
-
 def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = arrays.flatten(batch["ids"])
     if (offsets % ID_TYPE.itemsize).any():

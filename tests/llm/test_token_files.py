@@ -1,6 +1,7 @@
 import heapq
 import itertools
 import json
+import random
 import struct
 import zlib
 
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 from batchgate.llm import queries, token_files
 from batchgate.llm.files import tokenizer_file
 from batchgate.llm.huffman import HuffmanCode, code_lengths
+from batchgate.llm.tokenizing import tokenize
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import rows, table
 
@@ -70,9 +72,11 @@ def test_round_trip_with_odd_rows(spark, tmp_path):
 
 @pytest.mark.parametrize("name, by_word", [(queries.WORD_TOKENIZER, True), (queries.BYTE_TOKENIZER, False)])
 def test_ids_are_the_library_s(spark, name, by_word):
-    library = Tokenizer.from_file(tokenizer_file(name))
-    encoded = token_files.tokenize(documents(spark, ODD_TEXTS), tokenizer_file(name), by_word=by_word)
-    expected = [pack(library.encode(text or "", add_special_tokens=False).ids) for text in ODD_TEXTS]
+    library, rng = Tokenizer.from_file(tokenizer_file(name)), random.Random(0)
+    atoms = [*"  \n\xa0\x1c\x00aAbs't12.,éÉİ×ǅ́Σ中", "<|endoftext|>", "'ll", "the", "ing"]
+    texts = [*ODD_TEXTS, *("".join(rng.choices(atoms, k=rng.randint(1, 30))) for _ in range(2000))]
+    encoded = tokenize(documents(spark, texts), tokenizer_file(name), by_word=by_word)
+    expected = [pack(library.encode(text or "", add_special_tokens=False).ids) for text in texts]
     assert rows(encoded, "doc_id", "token_ids") == list(enumerate(expected))
 
 
