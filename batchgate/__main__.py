@@ -15,6 +15,7 @@ from batchgate.jobs.dataset import Dataset, DeliveryBlocked, logger
 from batchgate.jobs.decision import IncompleteState
 from batchgate.jobs.incremental import incremental_job, rebuild_state
 from batchgate.jobs.snapshot import snapshot_job
+from batchgate.jobs.uploads import upload_job
 from batchgate.operators.contract import MissingColumns
 from batchgate.plans.sales import INCREMENTAL_PLAN, STRICT_INCREMENTAL_PLAN
 from batchgate.streaming.deliveries import start_delivery_stream
@@ -24,6 +25,7 @@ JOBS = {
     "snapshot": "replace the output with a delivery that passes its gates",
     "incremental": "add the deliveries that pass their gates to the output",
     "admit": "the same for a folder of files whose headers differ",
+    "uploads": "the same for batch_id=N/attempt_no=K folders of deliveries that were sent again",
     "stream": "the same for each new file in a folder, setting blocked ones aside",
 }
 
@@ -40,9 +42,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--job-name", default=name, help="recorded in the run log")
         if name in ("snapshot", "incremental"):
             command.add_argument("--batch-id", type=int, help="the delivery's number; by default the next free one")
-        if name in ("incremental", "admit", "stream"):
+        if name in ("incremental", "admit", "uploads", "stream"):
             command.add_argument("--strict", action="store_true", help="refuse invoice numbers published before")
             command.add_argument("--rebuild-state", action="store_true", help="first summarise the output anew")
+        if name in ("snapshot", "incremental", "uploads", "stream"):
+            command.add_argument("--multi-line", action="store_true", help="values hold line breaks; files are not split")
         if name == "stream":
             command.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
     return parser
@@ -62,13 +66,15 @@ def main(argv: Sequence[str] | None = None) -> int:
             case "convert":
                 convert_job(spark, *paths)
             case "snapshot":
-                snapshot_job(spark, args.job_name, *paths, batch_id=args.batch_id)
+                snapshot_job(spark, args.job_name, *paths, batch_id=args.batch_id, multi_line=args.multi_line)
             case "incremental":
-                incremental_job(spark, *paths, plan, args.batch_id)
+                incremental_job(spark, *paths, plan, args.batch_id, args.multi_line)
             case "admit":
                 admission_job(spark, *paths, plan)
+            case "uploads":
+                upload_job(spark, *paths, plan, args.multi_line)
             case "stream":
-                start_delivery_stream(spark, *paths, plan, args.every).awaitTermination()
+                start_delivery_stream(spark, *paths, plan, args.every, args.multi_line).awaitTermination()
     except (DeliveryBlocked, MissingColumns, IncompleteState) as refusal:
         logger.error("%s", refusal)
         return 1

@@ -83,8 +83,11 @@ def plain_decimal(text: str) -> str:
 
 
 def plain_integer(text: str) -> str:
-    """Text such as ``12.0``, as spreadsheets write it, rewritten so that it parses."""
-    return f"regexp_replace({text}, {literal(r'\.0+\z')}, '')"
+    """Text such as ``12.0``, as spreadsheets write it, rewritten so that it parses.
+
+    ``1.000`` may mean a thousand and is left alone.
+    """
+    return f"regexp_replace({text}, {literal(r'\.(?:0{1,2}|0{4,})\z')}, '')"
 
 
 def finite(number: str) -> str:

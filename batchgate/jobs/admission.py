@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.functions.sql import quoted
 from batchgate.jobs.dataset import Dataset, fail_if_blocked
-from batchgate.jobs.deliveries import Deliveries
+from batchgate.jobs.deliveries import MISSING_COLUMN, Deliveries
 from batchgate.jobs.incremental import run_incremental
 from batchgate.operators.csv_lines import audit_headers, read_by_header
-from batchgate.operators.lookup import IdSet
+from batchgate.operators.lookup import IdSet, Lookup
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import INCREMENTAL_PLAN
-from batchgate.runtime.workspace import materialize, scratch_folder, stage
-from batchgate.sources.csv_files import read_lines
+from batchgate.runtime.frames import local_table
+from batchgate.runtime.workspace import freeing_checkpoints, materialize, scratch_folder, stage
+from batchgate.sources.csv_files import read_lines, survey_files
 from batchgate.sources.state_store import BATCH
 
 
@@ -25,11 +26,13 @@ def admission_job(
     Raises :class:`~batchgate.jobs.dataset.DeliveryBlocked` if any file was refused.
     """
     dataset = Dataset(spark, output_path, metrics_path)
-    with scratch_folder(spark, "lines") as folder:
+    files = survey_files(spark, input_path, recursiveFileLookup=True)
+    numbers = dataset.register.number({file.identity: None for file in files})
+    file_ids = local_table(spark, "uri string, file_id bigint", [(file.uri, numbers[file.identity]) for file in files])
+    with freeing_checkpoints(spark), scratch_folder(spark, "lines") as folder:
         # As a table, the headers can be found without reading all the text again.
-        lines = stage(read_lines(spark, input_path), folder)
-        numbered = dataset.register.number(lines, use_folders=False).attach(lines)
-        runs = admit_files(numbered.withColumnRenamed(BATCH, "file_id"), plan, dataset)
+        lines = stage(Lookup(file_ids, ["uri"]).attach(read_lines(spark, input_path), "inner"), folder)
+        runs = admit_files(lines, plan, dataset)
     return fail_if_blocked(runs)
 
 
@@ -47,7 +50,7 @@ def admit_files(lines: DataFrame, plan: QualityPlan, dataset: Dataset) -> DataFr
         rows.selectExpr(f"file_id AS {BATCH}", *quoted(plan.contract.names)),
         ids=complete.selectExpr(f"file_id AS {BATCH}"),
         refused=audit.where("status = 'missing'").selectExpr(
-            f"file_id AS {BATCH}", "n_rows", "'missing_column' AS stopped_by"
+            f"file_id AS {BATCH}", "n_rows", f"'{MISSING_COLUMN}' AS stopped_by"
         ),
     )
     return run_incremental(deliveries, plan, dataset, "admission")

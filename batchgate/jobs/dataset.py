@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.functions.sql import literal
 from batchgate.operators.series import Series
 from batchgate.runtime.frames import conform
-from batchgate.runtime.workspace import materialize
 from batchgate.sources.history import MetricHistory
 from batchgate.sources.register import DeliveryRegister
 from batchgate.sources.state_store import BATCH, StateStore
@@ -26,7 +25,7 @@ RESULT_SCHEMA = """gate string, check_name string, check_level string, rule_kind
     metric_value double, baseline_value double, status string, message string"""
 RUN_SCHEMA = f"""{BATCH} bigint, outcome string, n_rows bigint, n_invalid bigint, invalid_sample array<string>,
     n_failed int, results array<struct<{RESULT_SCHEMA}>>, live_batch_id bigint, baseline_rows bigint,
-    total_rows bigint, job_name string, finished_at timestamp"""
+    total_rows bigint, fingerprint string, attempt_no int, state_no bigint, job_name string, finished_at timestamp"""
 HISTORY_SCHEMA = (
     f"{BATCH} bigint, field_name string, metric_name string, detail string, "
     "metric_value double, accepted boolean, saved_at timestamp"
@@ -51,7 +50,8 @@ class Dataset:
 
     A delivery's ``outcome`` is ``published``, or the reason why not: ``missing_column``,
     ``invalid_rows``, ``failed_checks``, ``failed_cumulative``, ``no_rows``, ``already_published``,
-    or ``changed_after_publishing`` if a published id came again with another number of rows.
+    or ``changed_after_publishing`` if a published id came again with other rows. The stream adds
+    ``unexpected_header`` and ``late_part``.
     """
 
     spark: SparkSession
@@ -67,9 +67,13 @@ class Dataset:
         path = f"{self.metrics_path}/history"
         return MetricHistory(self.spark, path, HISTORY_SCHEMA, _BATCH_SERIES, _BATCH_SERIES.span)
 
+    @property
+    def cumulative_history(self) -> MetricHistory:
+        return replace(self.history, path=f"{self.metrics_path}/cumulative_history")
+
     @property
     def register(self) -> DeliveryRegister:
-        return DeliveryRegister(self.spark, f"{self.metrics_path}/deliveries")
+        return DeliveryRegister(self.spark, f"{self.metrics_path}/deliveries", self.runs())
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Replace the JSON report of that name."""
@@ -83,14 +87,19 @@ class Dataset:
         """The run log's rows for the deliveries that were published."""
         return self.runs().where(f"outcome = {literal(PUBLISHED)}")
 
+    def state_no(self) -> int:
+        """The number of the merged state that holds exactly the published deliveries."""
+        return self.published().selectExpr("coalesce(max(state_no), 0)").first()[0]
+
     def commit(self, runs: DataFrame, job_name: str) -> DataFrame:
         """Record judged deliveries in the run log, and return them in its layout.
 
-        They go into one file, so that all or none are recorded. Resubmissions leave no trace.
+        They go into one file, so that all or none are recorded. A resubmission leaves no trace unless it
+        has an ``attempt_no``. The returned rows, one for each delivery, depend on nothing that is stored.
         """
         stamped = runs.selectExpr("*", f"{literal(job_name)} AS job_name", "current_timestamp() AS finished_at")
-        complete = materialize(conform(stamped, RUN_SCHEMA))
-        news = complete.where(f"outcome != {literal(ALREADY_PUBLISHED)}")
+        complete = self.spark.createDataFrame(conform(stamped, RUN_SCHEMA).toArrow(), RUN_SCHEMA)
+        news = complete.where(f"outcome != {literal(ALREADY_PUBLISHED)} OR attempt_no IS NOT NULL")
         if not news.isEmpty():
             append_table(news.coalesce(1), f"{self.metrics_path}/runs")
         return complete
@@ -99,7 +108,7 @@ class Dataset:
 def report_blocked(runs: DataFrame) -> int:
     """Log why each blocked delivery of a run was stopped, and return how many there were."""
     n_blocked = 0
-    for run in runs.where(IS_BLOCKED).toLocalIterator():
+    for run in runs.where(IS_BLOCKED).collect():
         reasons = [f"{run.n_invalid} invalid rows of {run.n_rows}", *run.invalid_sample] if run.n_invalid else []
         reasons += [f"{r.check_name}: {r.message}" for r in run.results or () if r.status == "Failure"]
         logger.error("Delivery %s is blocked: %s", run.batch_id, "\n  ".join([run.outcome, *reasons]))

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.functions.sql import literal
 from batchgate.jobs.dataset import Dataset
 from batchgate.operators.contract import RowContract
-from batchgate.sources.csv_files import list_files, read_csv
+from batchgate.operators.lookup import IdSet
+from batchgate.runtime.frames import empty_table, local_table, union_all
+from batchgate.sources.csv_files import CsvFile, as_paths, by_layout, list_files, read_csv, survey_files, text_schema
 from batchgate.sources.state_store import BATCH
 
+MISSING_COLUMN = "missing_column"
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -20,26 +27,65 @@ class Deliveries:
     rows: ``batch_id`` and the contract's fields as text.
     ids: the ``batch_id`` of deliveries that count even if they have no rows.
     refused: ``batch_id``, ``n_rows`` and ``stopped_by`` of those that an earlier gate stopped.
+    attempts: ``batch_id`` and ``attempt_no``, if the sender numbers its uploads.
     """
 
     rows: DataFrame
     ids: DataFrame | None = None
     refused: DataFrame | None = None
+    attempts: DataFrame | None = None
+
+    def refusing(self, reasons: Mapping[int, str], batches: Mapping[CsvFile, int]) -> Deliveries:
+        """The same deliveries with some stopped for the given reasons. ``batches`` tells their files."""
+        if not reasons:
+            return self
+        sizes = Counter()
+        for file, batch in batches.items():
+            sizes[batch] += file.n_rows
+        listed = [(batch, sizes[batch], reason) for batch, reason in reasons.items()]
+        refused = local_table(self.rows.sparkSession, f"{BATCH} bigint, n_rows bigint, stopped_by string", listed)
+        stopped = IdSet(refused.select(BATCH))
+        ids = None if self.ids is None else stopped.not_matching(self.ids)
+        return replace(self, rows=stopped.not_matching(self.rows), ids=ids, refused=refused)
 
 
 def read_deliveries(
     dataset: Dataset, path: str, contract: RowContract, batch_id: int | None = None, multi_line: bool = False
 ) -> Deliveries:
-    """Read headed CSV. A missing column raises before any row is looked at.
+    """Read headed CSV.
 
-    A folder of ``batch_id=N`` folders is a backlog. Anything else is one delivery, which is
-    ``batch_id`` or else gets its number from the dataset's register.
+    A folder of ``batch_id=N`` folders is a backlog; see :func:`read_backlog`. Anything else is one
+    delivery, for which a missing column raises before any row is looked at. It is ``batch_id``, or else
+    gets a number from the register: the one that this path had with this content before, or a new one.
     """
-    rows = contract.from_headers(read_csv(dataset.spark, path, multi_line))
-    files = list_files(dataset.spark, path)
-    if batch_id is None and BATCH not in files.columns:
-        identity = f"concat({literal(path)}, '@', unix_millis(max(modificationTime)), ':', sum(length))"
-        batch_id = dataset.register.number(files.selectExpr(f"{identity} AS source")).table.first()[BATCH]
-    number = f"bigint({BATCH if batch_id is None else literal(batch_id)})"
-    numbered = rows.selectExpr(f"{number} AS _number", "*").drop(BATCH).withColumnRenamed("_number", BATCH)
-    return Deliveries(numbered, files.selectExpr(f"{number} AS {BATCH}"))
+    spark, listed = dataset.spark, list_files(dataset.spark, path)
+    if batch_id is None and BATCH in listed.columns:
+        ids = listed.selectExpr(f"bigint({BATCH}) AS {BATCH}")
+        return read_backlog(spark, path, survey_files(spark, path), ids, contract, multi_line)
+    rows = contract.from_headers(read_csv(spark, path, multi_line))
+    if batch_id is None:
+        source = hashlib.sha256(" ".join(file.identity for file in survey_files(spark, path)).encode()).hexdigest()
+        (batch_id,) = dataset.register.number({f"{path.rstrip('/')}#{source}": None}).values()
+    return Deliveries(_numbered(rows, literal(batch_id)), local_table(spark, f"{BATCH} bigint", [(batch_id,)]))
+
+
+def read_backlog(
+    spark: SparkSession, root: str, files: Sequence[CsvFile], ids: DataFrame, contract: RowContract, multi_line: bool
+) -> Deliveries:
+    """Files in ``batch_id=N`` folders under ``root``, each read under its own header.
+
+    A file that lacks one of the contract's columns stops its own delivery, and no other.
+    """
+    batches = {file: file.folder_number(BATCH) for file in files}
+    parts, reasons = [empty_table(spark, text_schema(contract.names).add(BATCH, "long"))], {}
+    for group in by_layout(files):
+        rows = read_csv(spark, as_paths(file.uri for file in group), multi_line, basePath=root)
+        if set(contract.headers) <= set(rows.columns):
+            parts.append(_numbered(contract.from_headers(rows), BATCH))
+        else:
+            reasons |= {batches[file]: MISSING_COLUMN for file in group}
+    return Deliveries(union_all(parts), ids).refusing(reasons, batches)
+
+
+def _numbered(rows: DataFrame, number: str) -> DataFrame:
+    return rows.selectExpr(f"bigint({number}) AS _number", "*").drop(BATCH).withColumnRenamed("_number", BATCH)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchgate.functions.fingerprint import NO_ROWS, fingerprint, row_hash
 from batchgate.functions.sql import literal, over
 from batchgate.jobs.dataset import ALREADY_PUBLISHED, RESULT_SCHEMA, Dataset
 from batchgate.jobs.deliveries import Deliveries
@@ -16,14 +17,13 @@ from batchgate.operators import profiling
 from batchgate.operators.checks import Verification
 from batchgate.operators.cleaning import clean
 from batchgate.operators.frequencies import count_values, frequency_statistics
-from batchgate.operators.lookup import IdSet, Lookup
+from batchgate.operators.lookup import IdSet
 from batchgate.operators.metrics import wanted_by
 from batchgate.operators.state import State, mergeable
 from batchgate.operators.statistics import Operand, split_wanted
-from batchgate.operators.suggestions import suggest
+from batchgate.operators.suggestions import count_for_suggestions, suggest
 from batchgate.operators.summaries import combine, summarize
 from batchgate.plans.plan import QualityPlan
-from batchgate.runtime.concurrency import together
 from batchgate.runtime.frames import empty_table, union_all
 from batchgate.runtime.workspace import materialize, scratch_folder, stage
 from batchgate.sources.state_store import BATCH
@@ -31,7 +31,7 @@ from batchgate.sources.state_store import BATCH
 SAMPLE_SIZE = 10
 IS_CHECKED = "stopped_by IS NULL"
 _WITH_NULLS = "map('ignoreNullFields', 'false')"
-_PROFILE_MEASURES = (*profiling.BASIC_MEASURES, "n_distinct")
+_PROFILE_MEASURES = (*profiling.BASIC_MEASURES, "approx_distinct")
 
 
 @dataclass(frozen=True)
@@ -66,11 +66,8 @@ class Inspection:
         if not self.plan.profile:
             return
         types = profiling.field_types(self.rows, fields=self.plan.contract.names)
-        profiles = profiling.profile_from(self.statistics, types, _PROFILE_MEASURES, [BATCH])
-        keys = [BATCH, "field_name"]
-        few_values = Lookup(profiles.where(f"n_distinct <= {profiling.MAX_HISTOGRAM_VALUES}").select(keys), keys)
-        histograms = profiling.histograms(few_values.matching(self.counts), [BATCH])
-        profiles = materialize(profiling.with_histograms(profiles, histograms, [BATCH]))
+        profiles = profiling.profile_from(self.statistics, types, [*_PROFILE_MEASURES, "n_distinct"], [BATCH])
+        profiles = materialize(profiling.with_histograms(profiles, profiling.histograms(self.counts, [BATCH]), [BATCH]))
         dataset.report("profiles", profiles)
         dataset.report("suggestions", suggest(profiles, by=[BATCH]))
 
@@ -93,7 +90,7 @@ class Inspection:
 
 @contextmanager
 def inspect(deliveries: Deliveries, plan: QualityPlan, published: DataFrame | None = None) -> Iterator[Inspection]:
-    """Inspect deliveries. Those in ``published``, a run log, are only counted.
+    """Inspect deliveries. Those in ``published``, a run log, are only compared with what was published.
 
     The source is parsed once, into a scratch table in the shared folder. The rows that get
     published are then exactly those that were checked, whatever happens to the source files or
@@ -101,19 +98,22 @@ def inspect(deliveries: Deliveries, plan: QualityPlan, published: DataFrame | No
     """
     spark = deliveries.rows.sparkSession
     with scratch_folder(spark, "inspection") as folder:
-        judged = clean(plan.contract.judge(deliveries.rows), plan.cleaners)
+        content = row_hash(sorted(set(deliveries.rows.columns) - {BATCH}))
+        judged = clean(plan.contract.judge(deliveries.rows.selectExpr("*", f"{content} AS _hash")), plan.cleaners)
         fault = F.expr(f"if(reasons IS NULL, NULL, to_json(struct(raw_row.*, reasons), {_WITH_NULLS}))")
         staged = stage(judged.withColumn("_fault", fault).drop("raw_row", "reasons"), f"{folder}/rows")
         arrivals = materialize(union_all([_row_gate(staged, deliveries.ids, published), deliveries.refused]))
         checked = IdSet(arrivals.where(IS_CHECKED).select(BATCH))
-        rows = staged.drop("_fault")
+        rows = staged.drop("_fault", "_hash")
         measured = _measure(checked.matching(rows), plan, f"{folder}/counts") if checked else ()
         yield Inspection(plan, arrivals, rows, *measured)
 
 
 def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | None) -> DataFrame:
-    """Per delivery: its rows, its invalid rows with a sample of them, and what stops it."""
-    sizes = staged.groupBy(BATCH).agg(F.expr("count(1) AS n_rows"), F.expr("count(_fault) AS n_invalid"))
+    """Per delivery: its rows and their fingerprint, its invalid rows with a sample, and what stops it."""
+    sizes = staged.groupBy(BATCH).agg(
+        F.expr("count(1) AS n_rows"), F.expr("count(_fault) AS n_invalid"), F.expr(f"{fingerprint('_hash')} AS fingerprint")
+    )
     samples = (
         staged.where("_fault IS NOT NULL")
         .selectExpr(BATCH, "_fault", f"row_number() {over([BATCH], ['_fault'])} AS _rank")
@@ -122,29 +122,35 @@ def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | N
     arrivals = union_all([sizes, samples, ids]).groupBy(BATCH).agg(
         F.expr("coalesce(max(n_rows), 0) AS n_rows"),
         F.expr("coalesce(max(n_invalid), 0) AS n_invalid"),
+        F.expr(f"coalesce(max(fingerprint), {literal(NO_ROWS)}) AS fingerprint"),
         F.expr("array_sort(collect_list(_fault)) AS invalid_sample"),
     )
     before = sizes.limit(0) if published is None else published
-    stopped_by = f"""CASE WHEN _before = n_rows THEN {literal(ALREADY_PUBLISHED)}
+    stopped_by = f"""CASE WHEN _before = fingerprint THEN {literal(ALREADY_PUBLISHED)}
         WHEN _before IS NOT NULL THEN 'changed_after_publishing'
         WHEN n_invalid > 0 THEN 'invalid_rows' END"""
-    known = arrivals.join(before.selectExpr(BATCH, "n_rows AS _before"), BATCH, "left")
+    known = arrivals.join(before.selectExpr(BATCH, "coalesce(fingerprint, 'unknown') AS _before"), BATCH, "left")
     return known.selectExpr("*", f"{stopped_by} AS stopped_by").drop("_before")
 
 
 def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[DataFrame, DataFrame | None]:
-    """Statistics and value counts for checks, metrics, state and profile alike, in two scans."""
+    """Statistics and value counts for checks, metrics, state and profile alike, in two scans.
+
+    The profile adds only the counts that its sketches cannot rule out as useless.
+    """
     wanted = mergeable(wanted_by([*plan.delivery_metrics, *plan.dataset_metrics]))
+    types = profiling.field_types(rows, fields=plan.contract.names)
     if plan.profile:
-        types = profiling.field_types(rows, fields=plan.contract.names)
         for operand, names in profiling.profile_needs(types, _PROFILE_MEASURES, read_numbers=True).items():
             wanted[operand] = {*names, *wanted.pop(Operand.of(operand.name), ())}
     scalars, counted = split_wanted(wanted)
-    summary, counts = together(
-        rows.sparkSession,
-        lambda: materialize(summarize(rows, scalars, [BATCH])),
-        lambda: stage(count_values(rows, counted, [BATCH]), counts_path) if counted else None,
-    )
-    if counts is None:
+    summary = materialize(summarize(rows, scalars, [BATCH]))
+    if plan.profile:
+        estimates = profiling.profile_from(summary, types, ["n_rows", "n_present", "approx_distinct"], [BATCH])
+        counts = count_for_suggestions(rows, estimates, list(types), [BATCH], also=counted)
+    elif counted:
+        counts = count_values(rows, counted, [BATCH])
+    else:
         return summary, None
+    counts = stage(counts, counts_path)
     return materialize(combine([summary, frequency_statistics(counts, [BATCH])], [BATCH])), counts

@@ -4,34 +4,46 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.functions.sql import quoted
-from batchgate.operators.checks import Check, verify
+from batchgate.functions.sql import literal, quoted
+from batchgate.operators.checks import suite_status
 from batchgate.operators.cleaning import clean
 from batchgate.operators.contract import RowContract
 from batchgate.operators.lookup import IdSet
-from batchgate.operators.state import capture
+from batchgate.operators.state import capture, merge_saved_scalars
 from batchgate.operators.statistics import Wanted
 from batchgate.operators.upsert import upsert
 from batchgate.plans import sales
-from batchgate.runtime.workspace import exists, materialize, scratch_folder, stage
+from batchgate.runtime.frames import union_all
+from batchgate.runtime.workspace import freeing_checkpoints, materialize, scratch_folder, stage
 from batchgate.sources.state_store import BATCH, StateStore
-from batchgate.sources.tables import overwrite_table, rewrite_table, write_report
+from batchgate.sources.tables import overwrite_table, read_current, replace_table, write_report
 
 
-def upsert_sales(feed: DataFrame, table_path: str, initial: DataFrame) -> DataFrame:
-    """Merge a raw feed's valid rows into a sales table by invoice number, and return the table.
+def upsert_sales(feed: DataFrame, table_path: str) -> DataFrame:
+    """Merge a raw feed's valid rows into a stored sales table by invoice number, and return the table.
 
-    The table starts as ``initial`` if nothing is stored yet. Merging a feed again changes no field.
+    The stored rows stay readable until the merged ones are complete. Merging a feed again changes no field.
     """
     spark = feed.sparkSession
-    is_stored = exists(spark, table_path)
-    stored = (spark.read.parquet(table_path) if is_stored else initial).select(*sales.FIELDS)
     valid = clean(sales.INCREMENTAL_CONTRACT.valid_rows(feed.select(BATCH, *sales.FIELDS)), sales.CLEANERS)
-    merged = upsert(stored, valid, "invoice_no", BATCH)
-    return rewrite_table(merged, table_path) if is_stored else overwrite_table(merged, table_path)
+    with freeing_checkpoints(spark), scratch_folder(spark, "changes") as folder:
+        stored = read_current(spark, table_path, valid.select(*sales.FIELDS).schema)
+        return replace_table(upsert(stored, stage(valid, folder), "invoice_no", BATCH), table_path)
+
+
+def compact_states(spark: SparkSession, table_path: str, by: Sequence[str], period: str = "MONTH") -> DataFrame:
+    """Replace stored scalar states by one per group, field and period, and return the table.
+
+    Each is dated at the start of its period. They merge to the same metrics as the states that they
+    replace, ``n_batches`` included, so compacting again changes nothing.
+    """
+    saved = read_current(spark, table_path)
+    start = f"cast(date_trunc({literal(period)}, batch_time) AS {saved.schema['batch_time'].dataType.simpleString()})"
+    merged = merge_saved_scalars(saved.selectExpr("*", f"{start} AS _start"), [*by, "_start"])
+    return replace_table(merged.withColumnRenamed("_start", "batch_time"), table_path)
 
 
 def backfill_legacy(feed: DataFrame, output_path: str) -> DataFrame:
@@ -59,14 +71,13 @@ def repair_rejects(feed: DataFrame, contract: RowContract, repairs: Mapping[str,
     )
 
 
-def publish_passing(batches: DataFrame, checks: Sequence[Check], output_path: str, report_path: str) -> DataFrame:
-    """Write the typed batches that no check blocks, whole and unchanged.
+def publish_passing(batches: DataFrame, results: DataFrame, output_path: str, report_path: str) -> DataFrame:
+    """Write the typed batches that none of their check results blocks, whole and unchanged.
 
     The results are reported first. Returns each batch's status and its rows in the output.
     """
-    verification = verify(batches, checks, by=[BATCH]).materialized()
-    write_report(verification.results(), report_path)
-    status = materialize(verification.status())
+    reported = write_report(results, report_path)
+    status = materialize(suite_status(union_all([reported, batches.select(BATCH)]), [BATCH]))
     passing = IdSet(status.where("suite_status != 'Error'").select(BATCH))
     written = overwrite_table(passing.matching(batches), output_path)
     sizes = written.groupBy(BATCH).agg(F.expr("count(1) AS published_rows"))

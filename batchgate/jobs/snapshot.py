@@ -12,9 +12,9 @@ from batchgate.jobs.inspection import inspect
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import SNAPSHOT_PLAN
 from batchgate.runtime.concurrency import together
-from batchgate.runtime.workspace import materialize
+from batchgate.runtime.workspace import freeing_checkpoints, materialize
 from batchgate.sources.state_store import BATCH
-from batchgate.sources.tables import overwrite_table, read_table
+from batchgate.sources.tables import read_current, replace_table
 
 
 def snapshot_job(
@@ -40,8 +40,9 @@ def run_snapshot(deliveries: Deliveries, plan: QualityPlan, dataset: Dataset, jo
     """Judge deliveries, publish the last that passes, and return one log row for each.
 
     Deliveries with invalid rows get no reports. All others do, before anything is published.
+    The published table stays as it is until its replacement is complete.
     """
-    with inspect(deliveries, plan) as inspection:
+    with freeing_checkpoints(dataset.spark), inspect(deliveries, plan) as inspection:
         results = None
         if inspection.statistics is not None:
             verification = inspection.verification
@@ -57,14 +58,14 @@ def run_snapshot(deliveries: Deliveries, plan: QualityPlan, dataset: Dataset, jo
         newest = runs.agg(F.expr(f"max({passed})")).first()[0]
         if newest is not None:
             rows = inspection.rows.where(f"{BATCH} = {literal(newest)}").drop(BATCH)
-            overwrite_table(plan.contract.to_headers(rows), dataset.output_path)
+            replace_table(plan.contract.to_headers(rows), dataset.output_path)
 
-    live_before = dataset.published().agg(F.expr(f"max(struct(finished_at, {BATCH})).{BATCH}")).first()[0]
-    live = f"coalesce(max({passed}) {over([], [BATCH], SO_FAR)}, {literal(live_before)})"
-    return dataset.commit(runs.selectExpr("*", f"{live} AS live_batch_id"), job_name)
+        live_before = dataset.published().agg(F.expr(f"max(struct(finished_at, {BATCH})).{BATCH}")).first()[0]
+        live = f"coalesce(max({passed}) {over([], [BATCH], SO_FAR)}, {literal(live_before)})"
+        return dataset.commit(runs.selectExpr("*", f"{live} AS live_batch_id"), job_name)
 
 
 def read_snapshot(dataset: Dataset, plan: QualityPlan = SNAPSHOT_PLAN) -> DataFrame:
     """The published fields under their field names; no rows if nothing was published yet."""
     contract = plan.contract
-    return contract.from_headers(read_table(dataset.spark, dataset.output_path, contract.stored_schema))
+    return contract.from_headers(read_current(dataset.spark, dataset.output_path, contract.stored_schema))

@@ -10,18 +10,14 @@ from batchgate.plans.sales import FIELDS, PATTERNS
 from batchgate.sources.csv_files import read_csv_by_position
 
 
-def audit_years(spark: SparkSession, root: str, first_year: int, file_folder: str | None = None) -> DataFrame:
+def audit_years(spark: SparkSession, root: str, first_year: int) -> DataFrame:
     """Per folder from ``first_year`` on: its files, rows, dated rows, and those of another year.
 
-    Earlier folders are not opened, and only the date is parsed. If large files were delivered in
-    parts, ``file_folder`` names the ``key=value`` folder that holds the parts of one file.
+    Earlier folders are not opened.
     """
-    folders = {"year": "int"} | ({file_folder: "string"} if file_folder else {})
-    rows = read_csv_by_position(spark, root, FIELDS, folders).where(F.col("year") >= first_year)
+    rows = read_csv_by_position(spark, root, FIELDS, {"year": "int"}, only=f"year >= {first_year:d}")
     dated_year = f"if({full_match('sale_date', PATTERNS['sale_date'])}, int(left(sale_date, 4)), NULL)"
-    dated = rows.selectExpr(
-        "year AS folder_year", f"{file_folder or '_metadata.file_path'} AS file", f"{dated_year} AS dated_year"
-    )
+    dated = rows.selectExpr("year AS folder_year", "_file AS file", f"{dated_year} AS dated_year")
     return dated.groupBy("folder_year").agg(
         F.expr("count(DISTINCT file) AS n_files"),
         F.expr("count(1) AS n_rows"),

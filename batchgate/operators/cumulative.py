@@ -15,47 +15,60 @@ from batchgate.operators.state import MERGED_BY, MOMENTS, State
 from batchgate.runtime.frames import union_all
 
 _VALUE = ("field_name", "field_value")
+# How two values merge, for each aggregate that merges many.
+_MERGE_TWO = {
+    "sum": "{} + {}",
+    "min": "least({}, {})",
+    "max": "greatest({}, {})",
+    "kll_merge_agg_double": "kll_sketch_merge_double({}, {})",
+    "hll_union_agg": "hll_union({}, {})",
+}
 
 
-def running_statistics(state: State, order: str) -> DataFrame:
-    """Both parts of a state, merged up to and including each batch."""
-    parts = [running_scalars(state.scalars, order)]
+def running_statistics(state: State, order: str, lasting: str = "TRUE") -> DataFrame:
+    """Both parts of a state, merged up to and including each batch.
+
+    A batch for which the SQL condition ``lasting`` is false counts for itself but for no later one.
+    """
+    parts = [running_scalars(state.scalars, order, lasting)]
     if state.frequencies is not None:
-        parts.append(running_frequencies(state.frequencies, order))
+        parts.append(running_frequencies(state.frequencies, order, lasting))
     return union_all(parts)
 
 
-def running_scalars(states: DataFrame, order: str) -> DataFrame:
+def running_scalars(states: DataFrame, order: str, lasting: str = "TRUE") -> DataFrame:
     """Scalar states merged up to and including each batch."""
     so_far, before = over(["field_name"], [order], SO_FAR), over(["field_name"], [order], BEFORE)
-    merged = [f"{how}({c}) {so_far} AS {c}" for c, how in MERGED_BY.items() if c in states.columns]
+
+    def running(value: str, how: str = "sum") -> str:
+        total = f"{how}(if({lasting}, {value}, NULL)) {so_far}"
+        return f"if({lasting}, {total}, coalesce({_MERGE_TWO[how].format(f'({value})', total)}, {value}, {total}))"
+
+    merged = [f"{running(c, how)} AS {c}" for c, how in MERGED_BY.items() if c in states.columns]
     if MOMENTS <= set(states.columns):
         # Means are taken relative to the first one, and m2 grows by terms that are never
         # negative (Chan, Golub and LeVeque), so nothing large is ever subtracted.
+        offsets, n_before = "n_numbers * (mean_value - _origin)", f"sum(if({lasting}, n_numbers, NULL)) {before}"
         states = states.selectExpr("*", f"first(mean_value, TRUE) {so_far} AS _origin").selectExpr(
             "*",
-            f"sum(n_numbers) {before} AS _n_before",
-            f"mean_value - _origin - {_mean_offset(before)} AS _step",
+            f"{n_before} AS _n_before",
+            f"mean_value - _origin - try_divide(sum(if({lasting}, {offsets}, NULL)) {before}, {n_before}) AS _step",
         )
         growth = "try_divide(_step * _step * n_numbers * _n_before, n_numbers + _n_before)"
         merged += [
-            f"_origin + {_mean_offset(so_far)} AS mean_value",
-            f"sum(m2 + coalesce({growth}, 0D)) {so_far} AS m2",
+            f"_origin + try_divide({running(offsets)}, {running('n_numbers')}) AS mean_value",
+            f"{running(f'm2 + coalesce({growth}, 0D)')} AS m2",
         ]
     return states.selectExpr(quote(order), "field_name", *merged).where(f"{quote(order)} IS NOT NULL")
 
 
-def _mean_offset(window: str) -> str:
-    return f"try_divide(sum(n_numbers * (mean_value - _origin)) {window}, sum(n_numbers) {window})"
-
-
-def running_frequencies(counts: DataFrame, order: str) -> DataFrame:
+def running_frequencies(counts: DataFrame, order: str, lasting: str = "TRUE") -> DataFrame:
     """Frequency statistics up to and including each batch.
 
     ``n_seen_before``, ``batch_present`` and ``batch_once`` describe the batch alone. Each value
     is turned into the changes that it causes, so a batch is never paired with all earlier ones.
     """
-    earlier = f"sum(n_rows) {over(_VALUE, [order], BEFORE)}"
+    earlier = f"sum(if({lasting}, n_rows, NULL)) {over(_VALUE, [order], BEFORE)}"
     counts = _with_multiplicity(counts).selectExpr(
         "*", f"if(field_value IS NULL, 0, coalesce({earlier}, 0)) AS _earlier"
     )
@@ -66,15 +79,14 @@ def running_frequencies(counts: DataFrame, order: str) -> DataFrame:
         F.expr("count_if(_earlier > 0) AS n_seen_before"),
         F.expr("sum(if(_earlier = 0, n_values, 0)) AS _new"),
         F.expr(f"sum(CASE _earlier WHEN 0 THEN {single} WHEN 1 THEN -1 ELSE 0 END) AS _once"),
+        F.expr(f"every({lasting}) AS _lasts"),
     )
-    so_far = over(["field_name"], [order], SO_FAR)
+    before = over(["field_name"], [order], BEFORE)
+    totals = {"n_present": "batch_present", "n_distinct": "_new", "n_once": "_once"}
     running = changes.selectExpr(
-        "*",
-        f"sum(batch_present) {so_far} AS n_present",
-        f"sum(_new) {so_far} AS n_distinct",
-        f"sum(_once) {so_far} AS n_once",
+        "*", *(f"{own} + coalesce(sum(if(_lasts, {own}, 0)) {before}, 0) AS {name}" for name, own in totals.items())
     )
-    return running.drop("_new", "_once").where(f"{quote(order)} IS NOT NULL")
+    return running.drop("_new", "_once", "_lasts").where(f"{quote(order)} IS NOT NULL")
 
 
 def compact_frequencies(counts: DataFrame, order: str) -> DataFrame:

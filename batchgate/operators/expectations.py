@@ -9,6 +9,7 @@ from batchgate.functions.parsing import finite
 from batchgate.functions.sql import literal, over, quote, quoted
 from batchgate.operators.lookup import Lookup
 from batchgate.operators.series import Series
+from batchgate.runtime.frames import union_all
 from batchgate.runtime.workspace import materialize
 
 # How many of a series' last training days set the level of its forecast.
@@ -78,14 +79,21 @@ def _weekly_model(past: DataFrame, series: Series) -> DataFrame:
     )
 
 
-def long_gaps(points: DataFrame, series: Series, factor: int) -> DataFrame:
-    """The points that came more than ``factor`` times their series' mean gap after the one before."""
+def long_gaps(points: DataFrame, series: Series, factor: int, as_of: str) -> DataFrame:
+    """The silences of more than ``factor`` times their series' mean gap, each with the point that ended it.
+
+    A silence that still lasts at ``as_of``, a time in SQL, has a null time and is measured up to then.
+    """
     points, time = materialize(points), quote(series.time)
     rhythm = points.groupBy(*quoted(series.keys)).agg(
-        F.expr(f"bigint(max({time}) - min({time})) AS _seconds"), F.expr("count(1) - 1 AS _n_gaps")
+        F.expr(f"bigint(max({time}) - min({time})) AS _seconds"),
+        F.expr("count(1) - 1 AS _n_gaps"),
+        F.expr(f"max({time}) AS _last"),
     )
-    gaps = Lookup(rhythm, series.keys).attach(series.with_previous(points))
-    gap = f"bigint({time} - previous_time)"
+    rhythms = Lookup(rhythm, series.keys)
+    ended = rhythms.attach(series.with_previous(points))
+    gaps = union_all([ended, rhythms.table.selectExpr("*", "_last AS previous_time")])
+    gap = f"bigint(coalesce({time}, {as_of}) - previous_time)"
     return gaps.where(f"double({gap}) * _n_gaps > {factor} * _seconds").selectExpr(
         *quoted(series.point_key),
         "previous_time",

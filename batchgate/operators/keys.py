@@ -18,7 +18,7 @@ from batchgate.runtime.frames import empty_table, union_all
 
 # A sketch rules a candidate out only if it misses by this factor, over ten times its standard
 # error. Exact counts decide about all others.
-_SKETCH_MARGIN = 0.9
+SKETCH_MARGIN = 0.9
 
 _KEY_COLUMNS = "table_name string, field_name string, n_rows bigint, n_present bigint, n_distinct bigint"
 _NEAR_KEYS = "field_names string, n_fields int, n_rows bigint, n_distinct bigint, is_key boolean"
@@ -30,7 +30,7 @@ def key_columns(tables: Mapping[str, DataFrame], min_share: float) -> DataFrame:
         profile(df, ["n_rows", "approx_distinct"]).selectExpr(f"{literal(name)} AS table_name", "*")
         for name, df in tables.items()
     )
-    likely = estimates.where(f"n_rows > 0 AND approx_distinct >= {min_share * _SKETCH_MARGIN} * n_rows")
+    likely = estimates.where(f"n_rows > 0 AND approx_distinct >= {min_share * SKETCH_MARGIN} * n_rows")
     shortlist = likely.groupBy("table_name").agg(F.collect_list("field_name")).collect()
     exact = [
         count_distinct_values(tables[name], sorted(fields)).withColumn("table_name", F.lit(name))
@@ -56,7 +56,7 @@ def near_keys(df: DataFrame, fields: Sequence[str], min_share: float, max_fields
         for s in sets:
             at_most[s] = min(at_most[s[:i] + s[i + 1 :]] * at_most.get((s[i],), n_rows) for i in range(size))
         estimates = _estimate_combinations(df, fields, [s for s in sets if at_most[s] / n_rows >= min_share])
-        at_most |= {s: estimate / _SKETCH_MARGIN for s, estimate in estimates.items()}
+        at_most |= {s: estimate / SKETCH_MARGIN for s, estimate in estimates.items()}
         likely = [s for s in sets if at_most[s] / n_rows >= min_share]
         found |= {s: n for s, n in _count_combinations(df, likely).items() if n / n_rows >= min_share}
 

@@ -94,6 +94,13 @@ class IdSet:
             return rows.where(f"{quote(self.column)} IS NULL OR NOT {self._listed}")
         return self._lookup.not_matching(rows)
 
+    def flagged(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column that tells whether their id is in the set."""
+        if self._lookup is None:
+            return rows.selectExpr("*", f"coalesce({self._listed}, FALSE) AS {quote(name)}")
+        inside, outside = self.matching(rows), self.not_matching(rows)
+        return inside.withColumn(name, F.lit(True)).union(outside.withColumn(name, F.lit(False)))
+
 
 def _bytes_of(field: StructField) -> str:
     column = quote(field.name)

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from batchgate.functions.sql import literal
+from batchgate.functions.sql import literal, quoted, rows_of, text_literal
 from batchgate.functions.text import is_valid_pattern
 from batchgate.operators import metrics
-from batchgate.operators.checks import ERROR, WARNING, Check, Constraint
+from batchgate.operators.checks import ERROR, WARNING, with_status
 from batchgate.operators.metrics import Metric
+from batchgate.operators.summaries import field_statistics
+from batchgate.runtime.frames import empty_table, union_all
 
-# Rules become expressions of one query, so a table beyond this size is refused, not cut short.
-MAX_RULES = 10_000
+# So many distinct metrics share one pass over the rows. Only distinct patterns can exceed it.
+METRICS_PER_PASS = 200
+_METRIC_COLUMNS = ("rule_kind", "field_name", "regex_text")
 
 _ON_ANY_FIELD = {
     "completeness": metrics.completeness,
@@ -27,26 +34,50 @@ _ON_NUMBERS = {
 }
 
 
-def checks_from_rules(rules: DataFrame, fields: StructType) -> list[Check]:
-    """Turn a rule table into checks on a table with the given fields.
+def evaluate_rules(df: DataFrame, rules: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and rule, with its ``metric_value``, ``status`` and ``check_status``.
 
     A rule has ``rule_id``, ``check_name``, ``check_level``, ``rule_kind``, ``field_name``,
     ``regex_text`` and inclusive ``lower_bound`` and ``upper_bound``, where null is open. Any
-    level but ``Error`` is a warning. A rule that makes no sense, such as one with an unknown
-    field or a broken pattern, fails when it is evaluated rather than stopping all the others.
+    level but ``Error`` is a warning. A rule that makes no sense, such as one with a field that is
+    not among ``fields`` or a broken pattern, fails rather than stopping all the others.
+
+    Each distinct metric is computed once and the rules are joined to it, so there may be any number.
     """
-    declared = rules.selectExpr("*", f"{is_valid_pattern('regex_text')} AS regex_is_valid").take(MAX_RULES + 1)
-    if len(declared) > MAX_RULES:
-        raise ValueError(f"A rule table may hold at most {MAX_RULES} rules")
+    is_known = f"rule_kind IN ({', '.join(map(literal, [*_ON_ANY_FIELD, *_ON_NUMBERS, 'pattern']))})"
+    on_field = f"{is_known} AND field_name IN ({', '.join(map(literal, fields))})"
+    rules = rules.selectExpr(
+        "*",
+        f"""named_struct(
+            'rule_kind', if({on_field} OR rule_kind = 'size', rule_kind, NULL),
+            'field_name', if({on_field}, field_name, NULL),
+            'regex_text', if({on_field} AND rule_kind = 'pattern', regex_text, NULL)) AS _metric""",
+    )
+    distinct = rules.select("_metric.*").distinct().selectExpr("*", f"{is_valid_pattern('regex_text')} AS regex_is_valid")
+    passes = [_measure(df, wanted, by) for wanted in batched(distinct.collect(), METRICS_PER_PASS)]
+    layout = df.select(*quoted(by)).schema.add(rules.schema["_metric"]).add("metric_value", "double")
+    within = "metric_value >= coalesce(lower_bound, metric_value) AND metric_value <= coalesce(upper_bound, metric_value)"
+    results = union_all([empty_table(df.sparkSession, layout), *passes]).join(rules, "_metric").selectExpr(
+        *quoted([*by, "rule_id", "check_name"]),
+        f"if(check_level = {literal(ERROR)}, {literal(ERROR)}, {literal(WARNING)}) AS check_level",
+        *quoted(["rule_kind", "field_name", "lower_bound", "upper_bound", "metric_value"]),
+        f"if({within}, 'Success', 'Failure') AS status",
+    )
+    return with_status(results, [*by, "check_name"], "check_status")
+
 
-    grouped: dict[tuple[str, str], list[Constraint]] = {}
-    for rule in sorted(declared, key=lambda rule: rule.rule_id):
-        level = ERROR if rule.check_level == ERROR else WARNING
-        constraint = Constraint(
-            rule.rule_kind, _metric(rule, fields), _assertion(rule), label=str(rule.rule_id)
-        )
-        grouped.setdefault((rule.check_name, level), []).append(constraint)
-    return [Check(name, level, tuple(found)) for (name, level), found in grouped.items()]
+def _measure(df: DataFrame, wanted: Sequence[Row], by: Sequence[str]) -> DataFrame:
+    """The value of each wanted metric in each group; null if it cannot be measured."""
+    found = {row: _metric(row, df.schema) for row in wanted}
+    statistics = field_statistics(df, metrics.wanted_by([metrics.size(), *filter(None, found.values())]), by)
+    values = rows_of(
+        {
+            "_metric": f"named_struct({', '.join(f'{literal(c)}, {text_literal(row[c])}' for c in _METRIC_COLUMNS)})",
+            "metric_value": f"double({metric.sql if metric else 'NULL'})",
+        }
+        for row, metric in found.items()
+    )
+    return statistics.groupBy(*quoted(by)).agg(F.expr(values))
 
 
 def _metric(rule: Row, fields: StructType) -> Metric | None:
@@ -63,9 +94,3 @@ def _metric(rule: Row, fields: StructType) -> Metric | None:
     if kind == "pattern" and isinstance(data_type, StringType) and rule.regex_is_valid:
         return metrics.pattern_match(field, rule.regex_text)
     return None
-
-
-def _assertion(rule: Row) -> str:
-    bounds = [(">=", rule.lower_bound), ("<=", rule.upper_bound)]
-    tests = [f"value {sign} {literal(float(bound))}" for sign, bound in bounds if bound is not None]
-    return " AND ".join(tests) or "value IS NOT NULL"

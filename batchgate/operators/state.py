@@ -12,6 +12,7 @@ from batchgate.functions.sql import literal, over, quote, quoted
 from batchgate.operators.checks import Check, Verification
 from batchgate.operators.frequencies import count_values, frequency_statistics
 from batchgate.operators.metrics import Metric
+from batchgate.operators.skew import HotKeys
 from batchgate.operators.statistics import FREQUENCY_STATISTICS, SCALAR_STATISTICS, Operand, Wanted, split_wanted
 from batchgate.operators.summaries import summarize
 from batchgate.runtime.frames import union_all
@@ -47,6 +48,11 @@ class State:
         """The state with the same choice of rows made in both of its tables."""
         return State(choose(self.scalars), None if self.frequencies is None else choose(self.frequencies))
 
+    def union(self, other: State) -> State:
+        """The summaries of two states that were captured for the same metrics, unmerged."""
+        counts = None if self.frequencies is None else self.frequencies.unionByName(other.frequencies)
+        return State(self.scalars.unionByName(other.scalars), counts)
+
     def only(self, wanted: Wanted) -> State:
         """The part of a richer state that :func:`capture` would give for ``wanted``."""
         kept, counted = split_wanted(mergeable(wanted))
@@ -95,18 +101,33 @@ def from_saved_scalars(saved: DataFrame) -> DataFrame:
     """Scalar states that were saved elsewhere, made ready to merge.
 
     Rows repeated by a retried save count once and NaN counts as null. A state whose mean or m2
-    is missing still counts its rows, but has no weight in the merged moments.
+    is missing still counts its rows, but has no weight in the merged moments. States that are
+    themselves merged keep their ``n_batches`` and ``n_numbers``.
     """
     measures = [c for c in ("min_value", "max_value", "mean_value", "m2") if c in saved.columns]
     states = saved.distinct().withColumns({c: F.expr(f"nanvl({c}, NULL)") for c in measures})
     moments = [c for c in ("mean_value", "m2") if c in saved.columns]
     usable = " AND ".join(["n_present > 0", *(f"{c} IS NOT NULL" for c in moments)])
+    counts = {"n_batches": "1L", "n_numbers": f"if({usable}, n_present, 0L)"}
     return states.withColumns(
-        {"n_batches": F.expr("1L"), "n_numbers": F.expr(f"if({usable}, n_present, 0L)")}
+        {name: F.expr(sql) for name, sql in counts.items() if name not in saved.columns}
         | {c: F.expr(f"if({usable}, {c}, NULL)") for c in moments}
     )
 
 
+def merge_saved_scalars(saved: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`from_saved_scalars` and :func:`merge_scalars` with one shuffle of the states between them.
+
+    Only hot groups are cut into pieces, and only those pieces are shuffled a second time.
+    """
+    keys = [*by, "field_name"]
+    hot = HotKeys.of(saved, keys)
+    pieces = saved.selectExpr("*", f"pmod({_hash_of(saved)}, {hot.pieces_for(keys)}) AS _salt")
+    states = from_saved_scalars(pieces.repartition(*quoted(keys), "_salt")).selectExpr("*", "0D AS _residual")
+    pooled = _pool(states, [*keys, "_salt"])
+    return _centred(_pool(pooled, keys) if hot else pooled.drop("_salt"))
+
+
 def merge_scalars(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Merge scalar states into one per group and field."""
     keys = [*by, "field_name"]
@@ -114,9 +135,16 @@ def merge_scalars(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return states.groupBy(*quoted(keys)).agg(*_plain_merges(states))
 
     # Two levels, so that the states of a dataset with very many batches are not in one task.
-    salt = f"pmod(xxhash64({', '.join(quoted(states.columns))}), {_MERGE_SALTS})"
-    salted = states.selectExpr("*", f"{salt} AS _salt", "0D AS _residual")
-    pooled = _pool(_pool(salted, [*keys, "_salt"]), keys)
+    salted = states.selectExpr("*", f"pmod({_hash_of(states)}, {_MERGE_SALTS}) AS _salt", "0D AS _residual")
+    return _centred(_pool(_pool(salted, [*keys, "_salt"]), keys))
+
+
+def _hash_of(states: DataFrame) -> str:
+    return f"xxhash64({', '.join(quoted(states.columns))})"
+
+
+def _centred(pooled: DataFrame) -> DataFrame:
+    """Pooled moments restated around their true mean."""
     correction = "try_divide(_residual, n_numbers)"
     return pooled.withColumns(
         {

@@ -14,17 +14,12 @@ from batchgate.functions.text import full_match
 from batchgate.operators import metrics
 from batchgate.operators.checks import WARNING, Check, Constraint
 from batchgate.operators.frequencies import count_values, frequency_statistics
+from batchgate.operators.keys import SKETCH_MARGIN
+from batchgate.operators.lookup import Lookup
 from batchgate.operators.metrics import Metric
-from batchgate.operators.profiling import (
-    field_types,
-    histograms,
-    may_have_histogram,
-    profile,
-    profile_from,
-    profile_needs,
-    with_histograms,
-)
-from batchgate.operators.summaries import combine, summarize
+from batchgate.operators.profiling import field_types, histograms, may_have_histogram, profile, with_histograms
+from batchgate.operators.statistics import Operand
+from batchgate.operators.summaries import combine
 from batchgate.runtime.frames import empty_table, union_all
 from batchgate.runtime.workspace import materialize
 
@@ -100,16 +95,31 @@ def suggest_constraints(
 ) -> DataFrame:
     """Profile a table and apply the default rules. Every suggestion holds on these rows.
 
-    Proving a key takes exact value counts, so the same counts also give the value sets.
+    Proving a key or a value set takes exact counts, which are made once and only where one is possible.
     """
-    types = field_types(df, by, fields)
-    counts = count_values(df, types, by)
-    scalars = summarize(df, profile_needs(types, RULE_MEASURES, read_numbers=True), by)
-    statistics = combine([scalars, frequency_statistics(counts, by)], by)
-    profiles = profile_from(statistics, types, [*RULE_MEASURES, "n_distinct"], by)
+    names = list(field_types(df, by, fields))
+    profiles = materialize(profile(df, [*RULE_MEASURES, "approx_distinct"], by, names, read_numbers=True))
+    counts = materialize(count_for_suggestions(df, profiles, names, by))
+    profiles = combine([profiles, frequency_statistics(counts, by).select(*quoted(by), "field_name", "n_distinct")], by)
     return suggest(with_histograms(profiles, histograms(counts, by), by), DEFAULT_RULES, by)
 
 
+def count_for_suggestions(
+    df: DataFrame, estimates: DataFrame, fields: Sequence[str], by: Sequence[str] = (), also: Sequence[Operand] = ()
+) -> DataFrame:
+    """Value counts of a field in the groups where it may be a key or have a histogram, and of ``also`` in all.
+
+    ``estimates`` is a profile of the same rows with ``n_rows``, ``n_present`` and ``approx_distinct``.
+    """
+    may_be_key = f"n_present = n_rows AND approx_distinct >= {SKETCH_MARGIN} * n_rows"
+    worth_counting = f"collect_set(if({may_have_histogram()} OR {may_be_key}, field_name, NULL)) AS _fields"
+    shortlist = estimates.selectExpr("*", "0 AS _all").groupBy("_all", *quoted(by)).agg(F.expr(worth_counting))
+    optional = [name for name in fields if name not in {operand.name for operand in also}]
+    listed = {name: f"array_contains(_fields, {literal(name)})" for name in optional}
+    rows = Lookup(shortlist, ["_all", *by]).attach(df.selectExpr("*", "0 AS _all"))
+    return count_values(rows, [*also, *optional], by, listed)
+
+
 def value_sets(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The value set suggestions for all text columns of several tables, with ``table_name``."""
     texts = {name: [c for c, data_type in df.dtypes if data_type == "string"] for name, df in tables.items()}

@@ -112,4 +112,4 @@ STRICT_INCREMENTAL_PLAN = replace(
 )
 
 # Converts old-format deliveries before checking them, so that they can join the same dataset.
-BACKFILL_PLAN = replace(INCREMENTAL_PLAN, cleaners=CLEANERS | LEGACY_CONVERSIONS, profile=False)
+BACKFILL_PLAN = replace(INCREMENTAL_PLAN, cleaners=CLEANERS | LEGACY_CONVERSIONS)

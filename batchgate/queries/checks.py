@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from batchgate.jobs.ledger import publish_passing
 from batchgate.operators.checks import Check, failing_rows, verify
 from batchgate.operators.cleaning import clean
 from batchgate.operators.keys import repeated_keys
-from batchgate.operators.rules import checks_from_rules
+from batchgate.operators.rules import evaluate_rules
 from batchgate.plans.sales import EMPTY_HINT, FIELDS, INCREMENTAL_PLAN, SNAPSHOT_PLAN
 from batchgate.runtime.frames import union_all
 from batchgate.runtime.workspace import new_folder
@@ -55,26 +54,22 @@ def check_batch_size(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ledger_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Check]]:
-    ledger = load_table(spark, data_dir, "sales_ledger")
-    fields = StructType([ledger.schema[name] for name in FIELDS])
-    return ledger, checks_from_rules(load_table(spark, data_dir, "check_rules"), fields)
+def _rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    ledger, rules = (load_table(spark, data_dir, name) for name in ("sales_ledger", "check_rules"))
+    return evaluate_rules(ledger, rules, FIELDS, BY_BATCH)
 
 
 def declared_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's own table of rules, evaluated on every load."""
-    ledger, checks = _ledger_and_rules(spark, data_dir)
-    results = verify(ledger, checks, by=BY_BATCH).results()
-    return results.selectExpr(
-        "batch_id", "bigint(label) AS rule_id", "check_name", "metric_value", "status", "check_status"
-    )
+    results = _rule_results(spark, data_dir)
+    return results.select("batch_id", "rule_id", "check_name", "metric_value", "status", "check_status")
 
 
 def declared_rule_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the loads that pass a user's rules, letting warnings through and blocking errors."""
-    ledger, checks = _ledger_and_rules(spark, data_dir)
+    ledger, results = load_table(spark, data_dir, "sales_ledger"), _rule_results(spark, data_dir)
     folder = new_folder(spark, "rule-gate")
-    return publish_passing(ledger, checks, f"{folder}/output", f"{folder}/checks.json")
+    return publish_passing(ledger, results, f"{folder}/output", f"{folder}/checks.json")
 
 
 def row_level_failures(spark: SparkSession, data_dir: str) -> DataFrame:

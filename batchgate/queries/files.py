@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.jobs.admission import admit_files
@@ -34,6 +32,5 @@ def csv_admission_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every file through the header, row and check gates, and publish those that pass."""
     folder = new_folder(spark, "admission")
     dataset = Dataset(spark, f"{folder}/output", f"{folder}/metrics")
-    plan = replace(INCREMENTAL_PLAN, profile=False)
-    runs = admit_files(load_table(spark, data_dir, "csv_lines"), plan, dataset)
+    runs = admit_files(load_table(spark, data_dir, "csv_lines"), INCREMENTAL_PLAN, dataset)
     return runs.selectExpr("batch_id AS file_id", "n_rows", "outcome")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.functions.sql import over
+from batchgate.functions.sql import literal, over
 from batchgate.operators import anomalies, drift, expectations
 from batchgate.operators.anomalies import DOUBLING, DOUBLING_OR_HALVING
 from batchgate.operators.gate_replay import replay_gate
@@ -84,9 +84,13 @@ def anomaly_gate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silences of a dataset that last over twice its mean gap. No check fails for a missing batch."""
-    runs = load_table(spark, data_dir, "metric_history").select(*SIZE_SERIES.point_key).distinct()
-    return expectations.long_gaps(runs.selectExpr("*", "1D AS metric_value"), SIZE_SERIES, factor=2)
+    """Silences of a dataset that last over twice its mean gap. No check fails for a missing batch.
+
+    One that still lasts at the newest batch of any dataset has a null ``batch_time``.
+    """
+    runs = load_table(spark, data_dir, "metric_history").select(*SIZE_SERIES.point_key)
+    now = f"cast({literal(runs.selectExpr('string(max(batch_time))').first()[0])} AS timestamp_ntz)"
+    return expectations.long_gaps(runs.distinct().selectExpr("*", "1D AS metric_value"), SIZE_SERIES, 2, now)
 
 
 def learned_metric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

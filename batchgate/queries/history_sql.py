@@ -109,10 +109,11 @@ SELECT later AS batch_id, field_name, earlier AS previous_batch_id, max(abs(now
 FROM both_shares GROUP BY later, earlier, field_name"""
 
 MISSED_RUNS = """
-SELECT dataset_id, batch_time, previous_time, gap / 3600 AS gap_hours, total / n_gaps / 3600 AS mean_gap_hours
+SELECT dataset_id, next_time AS batch_time, batch_time AS previous_time, gap / 3600 AS gap_hours,
+    total / n_gaps / 3600 AS mean_gap_hours
 FROM (
-    SELECT *, lag(batch_time) OVER (w ORDER BY batch_time) AS previous_time,
-        date_sub('second', previous_time, batch_time) AS gap, count(*) OVER w - 1 AS n_gaps,
-        date_sub('second', min(batch_time) OVER w, max(batch_time) OVER w) AS total
+    SELECT *, lead(batch_time) OVER (w ORDER BY batch_time) AS next_time,
+        date_sub('second', batch_time, coalesce(next_time, max(batch_time) OVER ())) AS gap,
+        count(*) OVER w - 1 AS n_gaps, date_sub('second', min(batch_time) OVER w, max(batch_time) OVER w) AS total
     FROM (SELECT DISTINCT dataset_id, batch_time FROM metric_history) WINDOW w AS (PARTITION BY dataset_id)
 ) WHERE gap * n_gaps > 2 * total"""

@@ -11,9 +11,9 @@ from batchgate.jobs.deliveries import Deliveries
 from batchgate.jobs.incremental import read_output, run_incremental
 from batchgate.jobs.ledger import backfill_legacy, repair_rejects, upsert_sales
 from batchgate.operators.imputation import predict_count
-from batchgate.plans.sales import BACKFILL_PLAN, INCREMENTAL_CONTRACT, LITRES_PER_GALLON, REPAIRS
+from batchgate.plans.sales import BACKFILL_PLAN, FIELDS, INCREMENTAL_CONTRACT, LITRES_PER_GALLON, REPAIRS
 from batchgate.runtime.workspace import new_folder
-from batchgate.sources.tables import load_table
+from batchgate.sources.tables import load_table, replace_table
 
 
 def legacy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,9 @@ def reject_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with the feed merged in by invoice number, so that corrections replace old lines."""
-    feed, ledger = (load_table(spark, data_dir, name) for name in ("sales_feed", "sales_ledger"))
-    return upsert_sales(feed, new_folder(spark, "ledger"), initial=ledger)
+    folder = new_folder(spark, "ledger")
+    replace_table(load_table(spark, data_dir, "sales_ledger").select(*FIELDS), folder)
+    return upsert_sales(load_table(spark, data_dir, "sales_feed"), folder)
 
 
 def learned_bottles_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,8 @@ SELECT batch_id, count(*) AS n_invalid, {count_if(f"NOT {invalid('bottles_sold')
     n_repaired = n_invalid AS recoverable
 FROM (
     SELECT * REPLACE (
-        regexp_replace(item_number, '\.0+$', '') AS item_number,
-        regexp_replace(bottles_sold, '\.0+$', '') AS bottles_sold,
+        regexp_replace(item_number, '\.(0{{1,2}}|0{{4,}})$', '') AS item_number,
+        regexp_replace(bottles_sold, '\.(0{{1,2}}|0{{4,}})$', '') AS bottles_sold,
         {_plain_decimal("sale_amount")}, {_plain_decimal("volume_sold")}
     ) FROM sales_feed WHERE {invalid("bottles_sold")}
 ) GROUP BY batch_id"""

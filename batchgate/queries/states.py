@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.functions.sql import literal
-from batchgate.jobs.ledger import repair_repeated_rows
+from batchgate.jobs.ledger import compact_states, repair_repeated_rows
 from batchgate.operators import metrics, state
 from batchgate.operators.checks import Check
 from batchgate.operators.cumulative import running_frequencies, running_scalars, running_statistics
@@ -18,7 +18,7 @@ from batchgate.operators.statistics import Operand, Wanted, derive
 from batchgate.plans.sales import CATEGORIES, FIELDS, MEASURES, NUMBER_FIELDS
 from batchgate.runtime.workspace import materialize, new_folder
 from batchgate.sources.state_store import StateStore
-from batchgate.sources.tables import load_table, overwrite_table, write_report
+from batchgate.sources.tables import load_table, overwrite_table, replace_table, write_report
 
 BY_BATCH = ["batch_id"]
 BY_DATASET = ["dataset_id"]
@@ -73,17 +73,17 @@ def state_replace_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-dataset metrics for many datasets, from their stored states alone."""
-    merged = state.merge_scalars(state.from_saved_scalars(load_table(spark, data_dir, "scalar_states")), BY_DATASET)
+    merged = state.merge_saved_scalars(load_table(spark, data_dir, "scalar_states"), BY_DATASET)
     measures = ["n_rows", "n_present", "completeness", "minimum", "maximum", "mean", "stddev"]
     return derive(merged, measures, ["dataset_id", "field_name", "n_batches"])
 
 
 def state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one state per dataset, field and month in place of one per batch, to keep merges cheap."""
-    states = state.from_saved_scalars(load_table(spark, data_dir, "scalar_states"))
-    monthly = state.merge_scalars(states.withColumn("month", F.expr("trunc(batch_time, 'MM')")), [*BY_DATASET, "month"])
-    stored = overwrite_table(monthly, new_folder(spark, "monthly-states"))
-    return stored.select("dataset_id", "field_name", "month", "n_batches", *NUMBER_STATE)
+    folder = new_folder(spark, "stored-states")
+    replace_table(load_table(spark, data_dir, "scalar_states"), folder)
+    compacted = compact_states(spark, folder, BY_DATASET)
+    return compacted.selectExpr("dataset_id", "field_name", "date(batch_time) AS month", "n_batches", *NUMBER_STATE)
 
 
 def state_merge_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

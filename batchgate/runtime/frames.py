@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from batchgate.functions.sql import quote
@@ -18,6 +20,12 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows of the driver as a table that no task has to compute."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout), schema)
+
+
 def union_all(tables: Iterable[DataFrame | None]) -> DataFrame:
     """The rows of all given tables by column name, with null where a table lacks a column."""
     given = (table for table in tables if table is not None)

@@ -6,10 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_checkpoints_to_free: ContextVar[list[str] | None] = ContextVar("checkpoints_to_free", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,7 +28,23 @@ def shared_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if (folders := _checkpoints_to_free.get()) is not None:
+        folders.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
+
+
+@contextmanager
+def freeing_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes inside the block when the block ends."""
+    folders: list[str] = []
+    token = _checkpoints_to_free.set(folders)
+    try:
+        yield
+    finally:
+        _checkpoints_to_free.reset(token)
+        for folder in folders:
+            _remove(spark, folder)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,23 +53,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str, keep_on_error: bool = False) -> Iterator[str]:
-    """A new folder that is removed again when the block ends.
-
-    ``keep_on_error`` is for a block in which the folder may hold the only copy of some rows.
-    """
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that is removed again when the block ends."""
     folder = new_folder(spark, purpose)
-    keep = False
     try:
         yield folder
-    except BaseException as error:
-        if keep := keep_on_error:
-            error.add_note(f"Intermediate rows were kept in {folder}")
-        raise
     finally:
-        if not keep:
-            filesystem, path = _resolve(spark, folder)
-            filesystem.delete(path, True)
+        _remove(spark, folder)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -74,6 +82,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = _resolve(spark, own_folder)
+    filesystem.delete(path, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved

@@ -2,44 +2,54 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.functions.sql import literal, over
-from batchgate.operators.lookup import Lookup
-from batchgate.runtime.workspace import materialize
+from batchgate.runtime.frames import local_table
 from batchgate.sources.tables import append_table, read_table
 
 _SCHEMA = "source string, batch_id bigint"
-_NUMBERED_FOLDER = "/batch_id=(-?[0-9]+)/"
 
 
 @dataclass(frozen=True)
 class DeliveryRegister:
-    """Which source became which batch, as a table under ``path``."""
+    """Which source became which batch, as a table under ``path``.
+
+    ``used_elsewhere`` has the ``batch_id`` of deliveries that brought their own numbers.
+    """
 
     spark: SparkSession
     path: str
+    used_elsewhere: DataFrame
 
-    def number(self, sources: DataFrame, use_folders: bool = True) -> Lookup:
-        """The ``batch_id`` of each ``source``.
+    def number(self, sources: Mapping[str, int | None]) -> dict[str, int]:
+        """The ``batch_id`` of each source, given the one that it asks for, if any.
 
-        With ``use_folders``, a file in a ``batch_id=N`` folder belongs to batch N. Other new
-        sources get the next free numbers, in order of name. These are stored before they are
-        used, so that a run which is repeated after a failure gets the same numbers.
+        New sources that ask for none get numbers above all that were ever used, in order of name. These
+        are stored before they are used, so that a run which is repeated after a failure gets the same.
         """
-        sources = materialize(sources.select("source").distinct())
-        known = self._known()
-        last = known.selectExpr("coalesce(max(batch_id), 0)").first()[0]
-        named = f"try_cast(regexp_extract(source, {literal(_NUMBERED_FOLDER)}, 1) AS bigint)"
-        new = sources.join(known, "source", "left_anti").selectExpr(
-            "source", f"if({literal(use_folders)}, {named}, NULL) AS _named"
-        )
-        next_free = f"greatest({last}L, max(_named) {over([])}) + row_number() {over(['_named'], ['source'])}"
-        if not new.isEmpty():
-            append_table(new.selectExpr("source", f"coalesce(_named, {next_free}) AS batch_id"), self.path)
-        return Lookup(self._known().join(sources, "source", "left_semi"), ["source"])
+        known = dict(self._known().join(self._table(sources), "source", "left_semi").collect())
+        new = {source: asked for source, asked in sorted(sources.items()) if source not in known}
+        if None in new.values():
+            used = self._known().select("batch_id").union(self.used_elsewhere.select("batch_id"))
+            last = used.selectExpr("coalesce(max(batch_id), 0)").first()[0]
+            free = itertools.count(max(last, *(asked or 0 for asked in new.values())) + 1)
+            new = {source: next(free) if asked is None else asked for source, asked in new.items()}
+        if new:
+            append_table(self._table(new).coalesce(1), self.path)
+        return known | new
+
+    def begun_by_others(self, numbers: Mapping[str, int]) -> set[int]:
+        """Those of these sources' batches that other sources belong to as well."""
+        given = self._table(numbers)
+        others = self._known().join(given, "batch_id", "left_semi").join(given, "source", "left_anti")
+        return {row.batch_id for row in others.select("batch_id").distinct().collect()}
 
     def _known(self) -> DataFrame:
         return read_table(self.spark, self.path, _SCHEMA)
+
+    def _table(self, numbers: Mapping[str, int | None]) -> DataFrame:
+        return local_table(self.spark, _SCHEMA, numbers.items())

@@ -1,7 +1,8 @@
-"""Per-batch states as Parquet tables in which each batch can be replaced alone."""
+"""States as Parquet tables: one for each batch, which can be replaced alone, and one of all merged."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from batchgate.operators.state import MERGED_BY, MOMENTS, State, mergeable
 from batchgate.operators.statistics import FREQUENCY_STATISTICS, SCALAR_STATISTICS, Wanted
 from batchgate.runtime.concurrency import together
 from batchgate.runtime.frames import conform
-from batchgate.sources.tables import overwrite_partitions, read_table
+from batchgate.sources.tables import overwrite_partitions, overwrite_table, read_table
 
 BATCH = "batch_id"
 
@@ -30,31 +31,43 @@ class StateStore:
     def save(self, state: State, wanted: Wanted) -> None:
         """Store the state of each batch in ``state``, replacing any that it had.
 
-        ``wanted`` is what the state was captured for. It is recorded for :func:`count_covered`.
+        ``wanted`` is what the state was captured for. It is recorded for :func:`covers`.
         """
-        scalars = state.scalars.selectExpr("*", f"{_needs_by_field(wanted)}[field_name] AS captured")
-        together(
-            self.spark,
-            lambda: self._save(scalars, "scalars", SCALARS_SCHEMA),
-            lambda: self._save(state.frequencies, "frequencies", FREQUENCIES_SCHEMA),
-        )
+        self._write(state, wanted, self.path, lambda part, path: overwrite_partitions(part, path, BATCH))
+
+    def save_merged(self, state: State, wanted: Wanted, state_no: int) -> None:
+        """Store a merged state. It takes the place of the one before the last, which stays readable."""
+        self._write(state, wanted, self._merged_path(state_no), overwrite_table)
 
     def load(self) -> State:
         """The states of all batches, with null for statistics that were not captured."""
+        return self._read(self.path)
+
+    def load_merged(self, state_no: int) -> State:
+        """The merged state of that number, with a null batch id."""
+        return self._read(self._merged_path(state_no))
+
+    def _merged_path(self, state_no: int) -> str:
+        return f"{self.path}/merged-{state_no % 2}"
+
+    def _read(self, folder: str) -> State:
         return State(
-            read_table(self.spark, f"{self.path}/scalars", SCALARS_SCHEMA),
-            read_table(self.spark, f"{self.path}/frequencies", FREQUENCIES_SCHEMA),
+            read_table(self.spark, f"{folder}/scalars", SCALARS_SCHEMA),
+            read_table(self.spark, f"{folder}/frequencies", FREQUENCIES_SCHEMA),
         )
 
-    def _save(self, part: DataFrame | None, name: str, schema: str) -> None:
-        if part is not None:
-            overwrite_partitions(conform(part, schema), f"{self.path}/{name}", BATCH)
+    def _write(self, state: State, wanted: Wanted, folder: str, write: Callable[[DataFrame, str], object]) -> None:
+        scalars = state.scalars.selectExpr("*", f"{_needs_by_field(wanted)}[field_name] AS captured")
+        writes = [lambda: write(conform(scalars, SCALARS_SCHEMA), f"{folder}/scalars")]
+        if state.frequencies is not None:
+            writes.append(lambda: write(conform(state.frequencies, FREQUENCIES_SCHEMA), f"{folder}/frequencies"))
+        together(self.spark, *writes)
 
 
-def count_covered(scalars: DataFrame, wanted: Wanted) -> int:
-    """How many batches' stored states hold all that is wanted."""
-    covers = f"size(array_except(try_element_at({_needs_by_field(wanted)}, field_name), captured)) = 0"
-    return scalars.where(covers).groupBy(BATCH).count().where(f"`count` = {len(wanted)}").count()
+def covers(merged: State, wanted: Wanted) -> bool:
+    """Whether a stored merged state holds all that is wanted."""
+    has_all = f"size(array_except(try_element_at({_needs_by_field(wanted)}, field_name), captured)) = 0"
+    return len(merged.scalars.where(has_all).select("field_name").collect()) == len(wanted)
 
 
 def _needs_by_field(wanted: Wanted) -> str:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from batchgate.runtime.frames import empty_table
-from batchgate.runtime.workspace import exists, scratch_folder, stage
+from batchgate.runtime.workspace import exists
+
+_CURRENT = "table_version=current"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,7 +28,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` and return it as read back."""
+    """Clear ``path``, write the table there and return it as read back. See also :func:`replace_table`."""
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -45,10 +48,24 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     writer.parquet(path, mode="overwrite")
 
 
-def rewrite_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace an unpartitioned table with rows that are derived from that same table."""
-    with scratch_folder(df.sparkSession, "rewrite", keep_on_error=True) as staging:
-        return overwrite_table(stage(df, staging), path)
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a table that has readers, and return it as :func:`read_current` finds it.
+
+    Its rows are one partition, ``table_version=current``, which Spark swaps in only when all new
+    files are complete. A write that fails leaves the old rows, and ``df`` may be derived from them.
+    """
+    written = Observation()
+    versioned = df.observe(written, F.count("*").alias("n_rows")).selectExpr("*", "'current' AS table_version")
+    overwrite_partitions(versioned, path, "table_version")
+    if not written.get.get("n_rows"):
+        overwrite_table(empty_table(df.sparkSession, df.schema), f"{path}/{_CURRENT}")
+    return read_current(df.sparkSession, path, df.schema)
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A table of :func:`replace_table`. With a schema, one that was never written is empty."""
+    folder = f"{path}/{_CURRENT}"
+    return spark.read.parquet(folder) if schema is None else read_table(spark, folder, schema)
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from batchgate.functions.parsing import finite
 from batchgate.functions.sql import quote, quoted
 from batchgate.operators.anomalies import DOUBLING_OR_HALVING, RateOfChange
+from batchgate.operators.lookup import Lookup
 from batchgate.operators.series import Series
 from batchgate.runtime.frames import union_all
-from batchgate.streaming.micro_batches import EpochTable, start
+from batchgate.runtime.workspace import freeing_checkpoints
+from batchgate.streaming.micro_batches import UpdateLog, start
 
 
 @dataclass(frozen=True)
@@ -21,8 +23,8 @@ class LiveAnomalies:
     """Each series' last point judged against the one before, stored under ``path``.
 
     Saves may come in any order and may correct earlier ones. Only a series' last two points can
-    ever matter again, so they are the whole state. Each micro-batch writes it anew from the one
-    before, which lets hot series be reduced before the shuffle.
+    ever matter again, so they are the whole state. A micro-batch shuffles and writes only the
+    series that it has saves for, and reduces hot series before the shuffle.
     """
 
     series: Series
@@ -34,15 +36,18 @@ class LiveAnomalies:
         columns = quoted([*self.series.point_key, "metric_value", "saved_at"])
 
         def handle(arrived: DataFrame, epoch: int) -> None:
-            table = self._table(arrived.sparkSession)
-            known = union_all([arrived, table.read_before(epoch)]).select(*columns)
-            table.write(self._last_two(known), epoch)
+            log = self._log(arrived.sparkSession)
+            with freeing_checkpoints(arrived.sparkSession):
+                if (stored := log.versions(before=epoch)) is not None:
+                    touched = Lookup(arrived.select(*quoted(self.series.keys)).distinct(), self.series.keys)
+                    stored = touched.matching(stored)
+                log.write(self._last_two(union_all([arrived, stored]).select(*columns)), epoch)
 
         return start(saves.select(*columns), handle, f"{self.path}/checkpoint", interval)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per series: its last point, ``previous_value`` and ``verdict``."""
-        latest = self._table(spark).read_last().where("_recency = 1").drop("_recency", "saved_at")
+        latest = self._log(spark).read().where("_recency = 1").drop("_recency", "saved_at")
         return latest.withColumn("metric_value", F.expr(finite("metric_value")))
 
     def _last_two(self, saves: DataFrame) -> DataFrame:
@@ -54,5 +59,5 @@ class LiveAnomalies:
         )
         return pairs.selectExpr("*", f"{self.bounds.verdict(finite('metric_value'), 'previous_value')} AS verdict")
 
-    def _table(self, spark: SparkSession) -> EpochTable:
-        return EpochTable(spark, f"{self.path}/status")
+    def _log(self, spark: SparkSession) -> UpdateLog:
+        return UpdateLog(spark, f"{self.path}/status", [*self.series.keys, "_recency"])

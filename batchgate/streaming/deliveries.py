@@ -8,13 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.functions.sql import quote, quoted
 from batchgate.jobs.dataset import IS_BLOCKED, Dataset, report_blocked
-from batchgate.jobs.deliveries import Deliveries
+from batchgate.jobs.deliveries import MISSING_COLUMN, Deliveries
 from batchgate.jobs.incremental import read_published, run_incremental
-from batchgate.operators.lookup import IdSet
+from batchgate.operators.contract import RowContract
+from batchgate.operators.lookup import IdSet, Lookup
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import INCREMENTAL_PLAN
+from batchgate.runtime.frames import local_table
+from batchgate.runtime.workspace import freeing_checkpoints
 from batchgate.sources.arrivals import read_arriving_files
-from batchgate.sources.csv_files import FILE_IDENTITY, csv_options, text_schema
+from batchgate.sources.csv_files import FILE, CsvFile, as_paths, by_layout, csv_options, read_csv, survey_files, text_schema
 from batchgate.sources.state_store import BATCH
 from batchgate.sources.tables import overwrite_partitions, read_table
 from batchgate.streaming.micro_batches import cached, start
@@ -33,29 +36,47 @@ def start_delivery_stream(
 
     A delivery is one headed CSV file, or a ``batch_id=N`` folder of them that is moved into place
     whole. Each is judged alone, however many arrive together. A blocked one is set aside raw
-    and the stream carries on. A file with another header stops the stream rather than being
-    mislabelled; such files are for the admission job.
+    and the stream carries on. That also goes for a delivery with another header than the contract's
+    (``missing_column`` or ``unexpected_header``; such files are for the admission job), and for files
+    that reach a folder after it was judged (``late_part``). Nothing is dropped without a log row.
     """
     contract = plan.contract
-    options = csv_options(check_headers=True, multi_line=multi_line)
+    options = csv_options(check_headers=False, multi_line=multi_line)
     files = read_arriving_files(spark, input_path, text_schema(contract.headers), "csv", **options)
-    stream = contract.from_headers(files.selectExpr("*", f"{FILE_IDENTITY} AS source"))
+    stream = contract.from_headers(files.selectExpr("*", f"{FILE} AS _uri"))
 
     def handle(arrived: DataFrame, epoch: int) -> None:
         dataset = Dataset(arrived.sparkSession, output_path, metrics_path)
-        with cached(arrived):
-            rows = dataset.register.number(arrived).attach(arrived).select(BATCH, *quoted(contract.names))
-            runs = run_incremental(Deliveries(rows), plan, dataset, "stream")
+        with freeing_checkpoints(dataset.spark), cached(arrived):
+            uris = [row[0] for row in arrived.select("_uri").distinct().collect()]
+            if not uris:
+                return
+            batches, reasons = _admit(survey_files(dataset.spark, as_paths(uris)), contract, dataset)
+            numbers = local_table(dataset.spark, f"_uri string, {BATCH} bigint", [(f.uri, n) for f, n in batches.items()])
+            rows = Lookup(numbers, ["_uri"]).attach(arrived).select(BATCH, *quoted(contract.names))
+            runs = run_incremental(Deliveries(rows).refusing(reasons, batches), plan, dataset, "stream")
             if report_blocked(runs):
-                blocked = IdSet(runs.where(IS_BLOCKED).select(BATCH))
-                overwrite_partitions(blocked.matching(rows), _quarantine_path(dataset), BATCH)
+                blocked = IdSet(runs.where(IS_BLOCKED).select(BATCH)).matching(rows)
+                overwrite_partitions(blocked.withColumn("epoch", F.lit(epoch)), _quarantine_path(dataset), BATCH, "epoch")
 
     return start(stream, handle, f"{metrics_path}/bookmark", interval)
 
 
+def _admit(files: list[CsvFile], contract: RowContract, dataset: Dataset) -> tuple[dict[CsvFile, int], dict[int, str]]:
+    """The batch of each file, and why some of those batches go no further."""
+    numbers = dataset.register.number({file.identity: file.folder_number(BATCH) for file in files})
+    batches, reasons = {file: numbers[file.identity] for file in files}, {}
+    for group in by_layout(files):
+        header = read_csv(dataset.spark, as_paths([group[0].uri])).columns
+        if header != contract.headers:
+            reason = "unexpected_header" if set(contract.headers) <= set(header) else MISSING_COLUMN
+            reasons |= {batches[file]: reason for file in group}
+    return batches, reasons | dict.fromkeys(dataset.register.begun_by_others(numbers), "late_part")
+
+
 def read_quarantine(dataset: Dataset, plan: QualityPlan = INCREMENTAL_PLAN) -> DataFrame:
-    """The raw rows of the blocked deliveries, with ``batch_id``."""
-    schema = text_schema(plan.contract.names).add(BATCH, "long")
+    """The raw rows of the blocked deliveries, by position, with ``batch_id`` and the ``epoch`` of their arrival."""
+    schema = text_schema(plan.contract.names).add(BATCH, "long").add("epoch", "long")
     return read_table(dataset.spark, _quarantine_path(dataset), schema)
 
 

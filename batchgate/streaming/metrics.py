@@ -12,10 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from batchgate.functions.sql import literal, quoted
 from batchgate.operators.checks import Check, Verification, metrics_of
 from batchgate.operators.metrics import Metric, metric_columns, size, wanted_by
-from batchgate.operators.series import latest_by
 from batchgate.operators.statistics import Operand, split_wanted
 from batchgate.operators.summaries import combine, scalar_aggregate
-from batchgate.streaming.micro_batches import EpochTable, start
+from batchgate.streaming.micro_batches import UpdateLog, start
 
 
 @dataclass(frozen=True)
@@ -24,8 +23,8 @@ class LiveMetrics:
 
     Spark's state store holds each group's running statistics, and the count of each value where
     a metric needs that. A micro-batch touches only the groups and values that it has rows for,
-    and appends their new totals to a log. Of the values, only repeated ones are logged: together
-    with the number of non-null rows they determine uniqueness and the distinct count.
+    and writes their new totals to a log that is compacted as it grows. Of the values, only repeated
+    ones are logged: with the number of non-null rows they determine uniqueness and the distinct count.
     """
 
     by: Sequence[str]
@@ -50,17 +49,15 @@ class LiveMetrics:
     def statistics(self, spark: SparkSession) -> DataFrame:
         """The current statistics of every group."""
         log, (_, counted) = self._log(spark).read(), self._wanted()
-        keys = [*self.by, "field_name"]
         if not counted:
-            return latest_by(log, keys, "epoch").drop("epoch")
+            return log
 
-        totals = latest_by(log.where("counted_field IS NULL").drop("counted_field", "counted_value"), keys, "epoch")
-        values = log.where("counted_field IS NOT NULL").groupBy(*quoted(keys), "counted_value")
-        repeats = values.agg(F.expr("max(n_rows) AS n_rows")).groupBy(*quoted(keys)).agg(
+        totals = log.where("counted_field IS NULL").drop("counted_field", "counted_value")
+        repeats = log.where("counted_field IS NOT NULL").groupBy(*quoted(self.by), "field_name").agg(
             F.expr("sum(n_rows) AS _repeated_rows"), F.expr("count(1) AS _repeated_values")
         )
         once = "n_present - coalesce(_repeated_rows, 0)"
-        return combine([totals.drop("epoch"), repeats], self.by).selectExpr(
+        return combine([totals, repeats], self.by).selectExpr(
             "*", f"{once} AS n_once", f"{once} + coalesce(_repeated_values, 0) AS n_distinct"
         )
 
@@ -99,5 +96,6 @@ class LiveMetrics:
         rows = totals.selectExpr(*by, "counted_field", f"struct({', '.join(keys)}) AS counted_value", "inline(_totals)")
         return rows.where("counted_field IS NULL OR (counted_field = field_name AND n_present > 1)")
 
-    def _log(self, spark: SparkSession) -> EpochTable:
-        return EpochTable(spark, f"{self.path}/totals")
+    def _log(self, spark: SparkSession) -> UpdateLog:
+        of_value = ["counted_field", "counted_value"] if self._wanted()[1] else []
+        return UpdateLog(spark, f"{self.path}/totals", [*self.by, "field_name", *of_value])

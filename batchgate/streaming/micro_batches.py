@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from batchgate.functions.sql import literal
+from batchgate.operators.series import latest_by
 from batchgate.runtime.workspace import exists, list_names
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -74,21 +77,54 @@ class EpochTable:
         """The rows of all micro-batches, with ``epoch``."""
         return self.spark.read.parquet(self.path)
 
-    def read_before(self, epoch: int) -> DataFrame | None:
-        """The rows of the micro-batch before ``epoch``, which was complete when that one started."""
-        earlier = [number for number in self._epochs() if number < epoch]
-        return self.spark.read.parquet(self._folder(max(earlier))) if earlier else None
+    def _folder(self, epoch: int) -> str:
+        return f"{self.path}/epoch={epoch}"
 
-    def read_last(self) -> DataFrame:
-        """The rows of the last micro-batch that has been written completely."""
-        for epoch in sorted(self._epochs(), reverse=True):
-            if exists(self.spark, f"{self._folder(epoch)}/_SUCCESS"):
-                return self.spark.read.parquet(self._folder(epoch))
-        raise FileNotFoundError(f"Nothing has been written to {self.path} yet")
 
-    def _epochs(self) -> list[int]:
-        names = list_names(self.spark, self.path)
-        return [int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch=")]
+@dataclass(frozen=True)
+class UpdateLog:
+    """The latest row of each key, stored as a base table and the few micro-batches since.
 
-    def _folder(self, epoch: int) -> str:
-        return f"{self.path}/epoch={epoch}"
+    A micro-batch writes only the rows that it changed. After ``max_updates`` of them, base and updates
+    are folded into a new base in the other of two folders. So neither reads nor storage grow with the
+    age of the stream, and a micro-batch that is repeated finds what it found the first time.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    max_updates: int = 16
+
+    def write(self, rows: DataFrame, epoch: int) -> None:
+        """Store the rows that one micro-batch changed."""
+        side, epochs = self._newest_side(epoch)
+        if len(epochs) >= self.max_updates:
+            side = 1 - side
+            latest_by(self.versions(epoch), self.keys, "epoch").write.parquet(self._base(side), mode="overwrite")
+        stamped = rows.selectExpr("*", f"{literal(epoch)} AS epoch")
+        stamped.write.parquet(f"{self._base(side)}/_updates/{epoch}", mode="overwrite")
+
+    def versions(self, before: float = math.inf) -> DataFrame | None:
+        """The stored rows with their ``epoch``, superseded ones included; ``None`` before the first write."""
+        side, epochs = self._newest_side(before)
+        folders = [f"{self._base(side)}/_updates/{epoch}" for epoch in epochs]
+        folders += [self._base(side)] if epochs and exists(self.spark, f"{self._base(side)}/_SUCCESS") else []
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def read(self) -> DataFrame:
+        """The latest row of each key."""
+        if (versions := self.versions()) is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path} yet")
+        return latest_by(versions, self.keys, "epoch").drop("epoch")
+
+    def _newest_side(self, before: float) -> tuple[int, list[int]]:
+        """The folder with the latest complete update before that epoch, and the epochs of its updates."""
+        sides = []
+        for side in (0, 1):
+            updates = f"{self._base(side)}/_updates"
+            names = (name for name in list_names(self.spark, updates) if exists(self.spark, f"{updates}/{name}/_SUCCESS"))
+            sides.append((side, [epoch for epoch in map(int, names) if epoch < before]))
+        return max(sides, key=lambda found: max(found[1], default=-1))
+
+    def _base(self, side: int) -> str:
+        return f"{self.path}/side-{side}"

@@ -16,7 +16,7 @@ NAN, INF = float("nan"), float("inf")
 HEADER = "Invoice/Item Number,Date,Store Name,Zip Code,Vendor Name,Item Number,Bottles Sold,Sale,Volume Sold (Liters)"
 TABLES = (
     "sales_feed feed_batches csv_lines sales_ledger metric_history scalar_states frequency_states check_rules "
-    "orders lineitem customer part events documents"
+    "sales_uploads orders lineitem customer part events documents"
 ).split()
 
 

@@ -18,7 +18,7 @@ from batchgate.jobs.snapshot import read_snapshot, snapshot_job
 from batchgate.jobs.year_audit import audit_years
 from batchgate.plans.sales import FIELDS, INCREMENTAL_PLAN, SALES, STRICT_INCREMENTAL_PLAN
 from batchgate.sources.csv_files import read_csv, read_lines
-from batchgate.sources.tables import load_table
+from batchgate.sources.tables import load_table, replace_table
 from tests.deliveries import deliver, deliver_backlog, files_under, read_report, sales
 from tests.odd_tables import sale
 from tests.support import data_dir, rows
@@ -215,5 +215,6 @@ def test_year_audit_does_not_open_earlier_folders(spark, tmp_path):
 
 def test_merging_the_same_feed_again_changes_no_field(spark, dataset):
     feed, ledger = (load_table(spark, data_dir("sf0.001"), name) for name in ("sales_feed", "sales_ledger"))
-    once = rows(upsert_sales(feed, dataset.output_path, ledger), *FIELDS)
-    assert rows(upsert_sales(feed, dataset.output_path, ledger), *FIELDS) == once
+    replace_table(ledger, dataset.output_path)
+    once = rows(upsert_sales(feed, dataset.output_path), *FIELDS)
+    assert len(once) > ledger.count() and rows(upsert_sales(feed, dataset.output_path), *FIELDS) == once

@@ -133,3 +133,7 @@ def test_late_and_corrected_saves_change_the_live_status(spark, tmp_path):
         ("late", 10.0, 9.0, "pass"),
         ("new", 1.0, None, "skipped"),
     ]
+    run(spark, tmp_path, schema, [[save("new", 2, 5.0, 6)]], status.start)
+    (last_update,) = tmp_path.glob("status/*/_updates/2")
+    assert rows(spark.read.parquet(str(last_update)), "series") == [("new",)] * 2
+    assert status.current(spark).count() == 3
