@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from batchgate.functions.sql import quote
 from batchgate.llm.arrays import flatten, slices
+from batchgate.llm.joins import unbounded_side
 from batchgate.runtime.workspace import new_folder, scratch_folder
 
 SLICE_BYTES = 4 << 20
@@ -115,7 +116,7 @@ def attach(docs: DataFrame, findings: DataFrame, value: str, id_col: str, text_c
     The column is null for other documents. It gets a name that ``docs`` does not use, which is returned.
     """
     names = [free_name(docs, f"_{name}") for name in ("doc_id", "variant", value)]
-    found = findings.select("doc_id", "variant", value).toDF(*names)
+    found = unbounded_side(findings.select("doc_id", "variant", value).toDF(*names))
     doc_id, variant = document_key(id_col, text_col)
     joined = docs.join(found, doc_id.eqNullSafe(F.col(names[0])) & (variant == F.col(names[1])), "left")
     return joined.drop(*names[:2]), names[2]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from batchgate.functions.sql import quote
 from batchgate.llm.edit_distance import PARITY_FLIPS_PER_EDIT, pair_parity, within_edits
 from batchgate.llm.frames import Store, attach, column, document_key, keep, let, scratch_tables, with_fields
+from batchgate.llm.joins import summary_side, unbounded_side
 
 _PLACE = ["doc_id", "variant", "line_no"]
 _HAS_WORD = r"'[^\\x20\\x09-\\x0D]'"
@@ -47,7 +48,8 @@ def dedup_lines(
     with scratch_tables(docs.sparkSession, "lines") as store:
         lines = store(_hashed_lines(keyed, max_edits, min_fuzzy_chars))
         repeats = store(_exact_repeats(lines))
-        suspects = store(_with_text(_sharing_a_segment(lines).join(repeats, _PLACE, "anti"), keyed))
+        sharing = store(_sharing_a_segment(lines).join(unbounded_side(repeats), _PLACE, "anti"))
+        suspects = store(_with_text(sharing, keyed))
         places = reduce(DataFrame.union, _near_repeats(suspects, max_edits, max_bucket, store), repeats)
         removed = keep(places.groupBy("doc_id", "variant").agg(F.collect_set("line_no").alias("numbers")), "lines")
     docs, numbers = attach(docs, removed, "numbers", id_col, text_col)
@@ -104,20 +106,21 @@ def _hashed_lines(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> Data
 def _exact_repeats(lines: DataFrame) -> DataFrame:
     place = F.struct(*_PLACE)
     repeated = lines.groupBy("hash_1", "hash_2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return lines.join(repeated, ["hash_1", "hash_2"]).where(place > F.col("first")).select(*_PLACE)
+    return lines.join(summary_side(repeated), ["hash_1", "hash_2"]).where(place > F.col("first")).select(*_PLACE)
 
 
 def _sharing_a_segment(lines: DataFrame) -> DataFrame:
     """The places of the lines that have a key in common with a different line."""
     entries = lines.select(*_PLACE, "hash_1", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg((F.min("hash_1") != F.max("hash_1")).alias("shared")).where("shared")
-    return entries.join(shared, "key", "semi").select(*_PLACE)
+    return entries.join(summary_side(shared), "key", "semi").select(*_PLACE)
 
 
 def _with_text(places: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = places.groupBy("doc_id", "variant").agg(F.collect_set("line_no").alias("numbers"))
     picked = let("lines", _split("text"), "transform(numbers, n -> named_struct('line_no', n, 'line', get(lines, n)))")
-    lines = docs.join(wanted, ["doc_id", "variant"]).selectExpr("doc_id", "variant", f"inline({picked})")
+    located = docs.join(unbounded_side(wanted), ["doc_id", "variant"])
+    lines = located.selectExpr("doc_id", "variant", f"inline({picked})")
     return lines.selectExpr(*_PLACE, "line", "length(line) AS n_chars", f"{pair_parity('line')} AS parity")
 
 
@@ -147,4 +150,4 @@ def _verified(entries: DataFrame, max_edits: int) -> DataFrame:
         WHEN (doc_id, variant, line_no) <= (other_doc_id AS doc_id, other_variant AS variant, other_line_no AS line_no)
             THEN false
         ELSE {within_edits("line", "other_line", max_edits)} END"""
-    return entries.join(index, F.expr(is_match), "semi").select(*_PLACE)
+    return entries.join(unbounded_side(index), F.expr(is_match), "semi").select(*_PLACE)
