@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--strict", action="store_true", help="refuse invoice numbers published before")
             command.add_argument("--rebuild-state", action="store_true", help="first summarise the output anew")
         if name in ("snapshot", "incremental", "uploads", "stream"):
-            command.add_argument("--multi-line", action="store_true", help="values hold line breaks; files are not split")
+            command.add_argument("--multi-line", action="store_true", help="allow line breaks in values")
         if name == "stream":
             command.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
     return parser

@@ -112,7 +112,9 @@ def inspect(deliveries: Deliveries, plan: QualityPlan, published: DataFrame | No
 def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | None) -> DataFrame:
     """Per delivery: its rows and their fingerprint, its invalid rows with a sample, and what stops it."""
     sizes = staged.groupBy(BATCH).agg(
-        F.expr("count(1) AS n_rows"), F.expr("count(_fault) AS n_invalid"), F.expr(f"{fingerprint('_hash')} AS fingerprint")
+        F.expr("count(1) AS n_rows"),
+        F.expr("count(_fault) AS n_invalid"),
+        F.expr(f"{fingerprint('_hash')} AS fingerprint"),
     )
     samples = (
         staged.where("_fault IS NOT NULL")

@@ -53,10 +53,11 @@ def evaluate_rules(df: DataFrame, rules: DataFrame, fields: Sequence[str], by: S
             'field_name', if({on_field}, field_name, NULL),
             'regex_text', if({on_field} AND rule_kind = 'pattern', regex_text, NULL)) AS _metric""",
     )
-    distinct = rules.select("_metric.*").distinct().selectExpr("*", f"{is_valid_pattern('regex_text')} AS regex_is_valid")
+    distinct = rules.select("_metric.*").distinct()
+    distinct = distinct.selectExpr("*", f"{is_valid_pattern('regex_text')} AS regex_is_valid")
     passes = [_measure(df, wanted, by) for wanted in batched(distinct.collect(), METRICS_PER_PASS)]
     layout = df.select(*quoted(by)).schema.add(rules.schema["_metric"]).add("metric_value", "double")
-    within = "metric_value >= coalesce(lower_bound, metric_value) AND metric_value <= coalesce(upper_bound, metric_value)"
+    within = "metric_value BETWEEN coalesce(lower_bound, metric_value) AND coalesce(upper_bound, metric_value)"
     results = union_all([empty_table(df.sparkSession, layout), *passes]).join(rules, "_metric").selectExpr(
         *quoted([*by, "rule_id", "check_name"]),
         f"if(check_level = {literal(ERROR)}, {literal(ERROR)}, {literal(WARNING)}) AS check_level",

@@ -17,7 +17,16 @@ from batchgate.plans.sales import INCREMENTAL_PLAN
 from batchgate.runtime.frames import local_table
 from batchgate.runtime.workspace import freeing_checkpoints
 from batchgate.sources.arrivals import read_arriving_files
-from batchgate.sources.csv_files import FILE, CsvFile, as_paths, by_layout, csv_options, read_csv, survey_files, text_schema
+from batchgate.sources.csv_files import (
+    FILE,
+    CsvFile,
+    as_paths,
+    by_layout,
+    csv_options,
+    read_csv,
+    survey_files,
+    text_schema,
+)
 from batchgate.sources.state_store import BATCH
 from batchgate.sources.tables import overwrite_partitions, read_table
 from batchgate.streaming.micro_batches import cached, start
@@ -52,12 +61,13 @@ def start_delivery_stream(
             if not uris:
                 return
             batches, reasons = _admit(survey_files(dataset.spark, as_paths(uris)), contract, dataset)
-            numbers = local_table(dataset.spark, f"_uri string, {BATCH} bigint", [(f.uri, n) for f, n in batches.items()])
+            numbered = [(file.uri, batch) for file, batch in batches.items()]
+            numbers = local_table(dataset.spark, f"_uri string, {BATCH} bigint", numbered)
             rows = Lookup(numbers, ["_uri"]).attach(arrived).select(BATCH, *quoted(contract.names))
             runs = run_incremental(Deliveries(rows).refusing(reasons, batches), plan, dataset, "stream")
             if report_blocked(runs):
-                blocked = IdSet(runs.where(IS_BLOCKED).select(BATCH)).matching(rows)
-                overwrite_partitions(blocked.withColumn("epoch", F.lit(epoch)), _quarantine_path(dataset), BATCH, "epoch")
+                blocked = IdSet(runs.where(IS_BLOCKED).select(BATCH)).matching(rows).withColumn("epoch", F.lit(epoch))
+                overwrite_partitions(blocked, _quarantine_path(dataset), BATCH, "epoch")
 
     return start(stream, handle, f"{metrics_path}/bookmark", interval)
 

@@ -122,8 +122,8 @@ class UpdateLog:
         sides = []
         for side in (0, 1):
             updates = f"{self._base(side)}/_updates"
-            names = (name for name in list_names(self.spark, updates) if exists(self.spark, f"{updates}/{name}/_SUCCESS"))
-            sides.append((side, [epoch for epoch in map(int, names) if epoch < before]))
+            epochs = (epoch for epoch in map(int, list_names(self.spark, updates)) if epoch < before)
+            sides.append((side, [epoch for epoch in epochs if exists(self.spark, f"{updates}/{epoch}/_SUCCESS")]))
         return max(sides, key=lambda found: max(found[1], default=-1))
 
     def _base(self, side: int) -> str:

@@ -47,10 +47,12 @@ def test_a_wrong_header_blocks_only_its_own_delivery_and_nothing_is_left_behind(
     backlog = tmp_path / "in"
     deliver_backlog(backlog, {1: sales(0, 2), 2: sales(10, 1)})
     deliver(backlog / "batch_id=2" / "old.csv", sales(20, 3), OLD_HEADERS)
-    deliver(backlog / "batch_id=3" / "a [b].csv", [dict(reversed(r.items())) for r in sales(30, 4)], SALES.headers[::-1])
+    backwards = [dict(reversed(record.items())) for record in sales(30, 4)]
+    deliver(backlog / "batch_id=3" / "a [b].csv", backwards, SALES.headers[::-1])
     before = files_under(shared_root(spark).removeprefix("file:"))
     runs = increment(dataset, str(backlog), INCREMENTAL_PLAN)
-    assert rows(runs, "batch_id", "n_rows", "outcome") == [(1, 2, "published"), (2, 4, "missing_column"), (3, 4, "published")]
+    expected = [(1, 2, "published"), (2, 4, "missing_column"), (3, 4, "published")]
+    assert rows(runs, "batch_id", "n_rows", "outcome") == expected
     assert rows(read_published(dataset).select("bottles_sold").distinct()) == [(2,)]
     assert files_under(shared_root(spark).removeprefix("file:")).keys() <= before.keys()
 
@@ -59,7 +61,8 @@ def test_the_stream_survives_wrong_headers_and_keeps_late_parts(spark, dataset,
     landing = tmp_path / "landing"
 
     def catch_up():
-        start_delivery_stream(spark, str(landing), dataset.output_path, dataset.metrics_path, QUICK_PLAN).awaitTermination()
+        paths = str(landing), dataset.output_path, dataset.metrics_path
+        start_delivery_stream(spark, *paths, QUICK_PLAN).awaitTermination()
 
     deliver_backlog(landing, {1: sales(0, 3)})
     deliver(landing / "batch_id=2" / "old.csv", sales(10, 2), OLD_HEADERS)
@@ -103,7 +106,8 @@ def test_independent_refusals_share_their_passes_and_only_the_merged_state_is_re
     assert rows(runs, "outcome", "n_conflicts") == [("failed_cumulative", 1)] * 8 + [("published", 0)]
     assert len(passes) == 2
 
-    history = read_cumulative_history(dataset).where("metric_name IN ('Size', 'Mean') AND field_name IN ('*', 'sale_amount')")
+    history = read_cumulative_history(dataset).where("field_name IN ('*', 'sale_amount')")
+    history = history.where("metric_name IN ('Size', 'Mean')")
     expected = [(1, "Mean", 10.5), (1, "Size", 8.0), (10, "Mean", 12.5), (10, "Size", 10.0)]
     assert rows(history, "batch_id", "metric_name", "metric_value") == expected
 

@@ -19,7 +19,8 @@ RULES = """rule_id long, check_name string, check_level string, rule_kind string
 
 @pytest.fixture
 def batches(spark):
-    return table(spark, "batch int, code string, units int", [(1, "a1", 2), (1, "a1", None), (1, "b", 4), (2, None, -1)])
+    listed = [(1, "a1", 2), (1, "a1", None), (1, "b", 4), (2, None, -1)]
+    return table(spark, "batch int, code string, units int", listed)
 
 
 def test_declared_rules(spark, batches, monkeypatch):
@@ -47,8 +48,8 @@ def test_declared_rules(spark, batches, monkeypatch):
 
 
 def test_twenty_thousand_rules(spark, batches):
-    declared = table(spark, RULES, [(n, "Many", "Error", "maximum", "units", None, float(n), None) for n in range(20_000)])
-    results = rules.evaluate_rules(batches, declared, ["units"], ["batch"])
+    declared = [(n, "Many", "Error", "maximum", "units", None, float(n), None) for n in range(20_000)]
+    results = rules.evaluate_rules(batches, table(spark, RULES, declared), ["units"], ["batch"])
     assert rows(results.groupBy("status").count()) == [("Failure", 39_995), ("Success", 5)]
 
 
@@ -73,7 +74,7 @@ def test_compacted_states_merge_to_the_original_metrics(spark, tmp_path, at_scal
     n_states = compact_states(spark, str(tmp_path), by).count()
     compacted = compact_states(spark, str(tmp_path), by)
     assert compacted.count() == n_states < saved.count() / 3
-    columns = "dataset_id", "field_name", "n_batches", "n_rows", "n_present", "min_value", "max_value", "mean_value", "m2"
+    columns = *by, "field_name", "n_batches", "n_rows", "n_present", "min_value", "max_value", "mean_value", "m2"
     original = state.merge_scalars(state.from_saved_scalars(saved), by)
     assert_same_rows(rows(state.merge_saved_scalars(compacted, by), *columns), rows(original, *columns))
 
