@@ -67,7 +67,8 @@ class ByteBPE:
             or spec["normalizer"]
             or splitter["add_prefix_space"]
             or any(model.get(option) for option in options)
-            or any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in spec["added_tokens"])
+            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in spec["added_tokens"])
+            or any(re.search(r"\s", token["content"]) for token in spec["added_tokens"])
             or not set(alphabet) <= model["vocab"].keys()
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")

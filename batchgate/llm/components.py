@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     edges = store(_downwards(links))
     while not _is_star_forest(edges):
         lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-        large = edges.join(summary_side(lowest), "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+        large = edges.join(summary_side(lowest), "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
         lowest = large.groupBy("node").agg(F.min("root").alias("lowest"))
         small = large.join(summary_side(lowest), "node").selectExpr("if(root = lowest, node, root) AS node", "lowest")
         edges = store(_downwards(small))

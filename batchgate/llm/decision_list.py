@@ -51,7 +51,12 @@ class DecisionList:
 
 
 def learn(
-    names: Sequence[str], examples: np.ndarray, positive: np.ndarray, *, min_support: int = 3, min_precision: float = 0.7
+    names: Sequence[str],
+    examples: np.ndarray,
+    positive: np.ndarray,
+    *,
+    min_support: int = 3,
+    min_precision: float = 0.7,
 ) -> DecisionList:
     """Cover the positive examples with rules.
 

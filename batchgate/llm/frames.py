@@ -19,9 +19,11 @@ from batchgate.llm.joins import unbounded_side
 from batchgate.runtime.workspace import new_folder, scratch_folder
 
 SLICE_BYTES = 4 << 20
+_ROWS_AT_ONCE = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
+Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -99,12 +101,19 @@ def per_row(kernel: Callable[..., Columns], schema: str, *inputs: Column, slice_
     return function(F.struct(*(value.alias(f"input_{n}") for n, value in enumerate(inputs))))
 
 
-def per_partition(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str) -> DataFrame:
+def per_partition(df: DataFrame, task: Callable[[Batches], Iterator[Columns]], schema: str) -> DataFrame:
     """The rows that ``task`` makes from the batches of each partition."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
     return df.mapInArrow(lambda batches: (batch_of(columns, layout) for columns in task(batches)), schema)
 
 
+def rows_in(batches: Batches) -> Iterator[dict]:
+    """Each row as a dictionary. Only a few exist at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch[start : start + _ROWS_AT_ONCE].to_pylist()
+
+
 def document_key(id_col: str, text_col: str) -> list[Column]:
     """``doc_id`` and ``variant``, which tells apart different texts that wrongly share an id."""
     return [column(id_col).cast("long").alias("doc_id"), F.hash(column(text_col)).alias("variant")]

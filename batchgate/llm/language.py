@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.llm import arrays
-from batchgate.llm.frames import SLICE_BYTES, Columns, column, per_partition, per_row, utf8, with_fields
+from batchgate.llm.frames import SLICE_BYTES, Batches, Columns, column, per_partition, per_row, utf8, with_fields
 
 UNDETERMINED = "und"
 
@@ -100,7 +100,9 @@ def train(
     return LanguageModel(tuple(languages), np.log(smoothed).astype(np.float32), scripts >= _MIN_SCRIPT_SHARE)
 
 
-def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text", switch_penalty: float = 15.0) -> DataFrame:
+def identify(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text", switch_penalty: float = 15.0
+) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``spans``, from each row's whole text and nothing else.
 
     ``spans`` tile the text, in code points from 0 with exclusive ends. ``lang_pred`` is the language
@@ -196,7 +198,7 @@ def _traits(character: str) -> tuple[int, int]:
     return ord(character.lower()[0]), next(scripts, len(SCRIPTS))
 
 
-def _count(languages: list[str], n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count(languages: list[str], n_features: int, batches: Batches) -> Iterator[Columns]:
     counts = np.zeros((len(languages), n_features + _N_SCRIPTS))
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():

@@ -24,7 +24,7 @@ from batchgate.llm.license_texts import TEMPLATES, Template
 
 GRAM_WORDS = 3
 MAX_BROADCAST_WORDS = 500_000
-_SCHEMA = "n_words long, licenses array<struct<label: string, template: int, start: bigint, end: bigint, score: double>>"
+_SCHEMA = "n_words long, licenses array<struct<label: string, template: int, start: long, end: long, score: double>>"
 
 
 def scan(
@@ -86,7 +86,7 @@ def _template_index(spark: SparkSession, templates: Sequence[Template], words: a
         # Each missing word costs at most the votes of the k-grams that hold it.
         needed = max(len(grams) - size * (length - math.ceil(template.min_score * length)), min(2, len(grams)))
         common = {"template": number, "length": length, "needed": needed, "exact": template.min_score >= 1}
-        rows += [{"gram": gram, "offset": offset, **common} for offset, gram in enumerate(grams.view(np.int64).tolist())]
+        rows += [{"gram": gram, "offset": n, **common} for n, gram in enumerate(grams.view(np.int64).tolist())]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 

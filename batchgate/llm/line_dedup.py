@@ -44,7 +44,7 @@ def dedup_lines(
     Rows that repeat id and text are one document, and all get its result. Different texts under one
     id are ordered by their hash. ``max_bucket`` bounds the work of a probe and never changes the result.
     """
-    keyed = docs.where(column(id_col).isNotNull()).select(*document_key(id_col, text_col), column(text_col).alias("text"))
+    keyed = docs.select(*document_key(id_col, text_col), column(text_col).alias("text")).where("doc_id IS NOT NULL")
     with scratch_tables(docs.sparkSession, "lines") as store:
         lines = store(_hashed_lines(keyed, max_edits, min_fuzzy_chars))
         repeats = store(_exact_repeats(lines))
@@ -95,18 +95,19 @@ def _probes(text: str, scope: str, max_edits: int) -> str:
 def _hashed_lines(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
     """Each line with a word, as its place, a 128-bit hash and the keys of its probes."""
     lines = docs.selectExpr("doc_id", "variant", f"posexplode({_split('text')}) AS (line_no, line)")
+    is_long_enough = f"length(left(line, {min_fuzzy_chars})) = {min_fuzzy_chars}"
     return lines.where(f"line RLIKE {_HAS_WORD}").selectExpr(
         *_PLACE,
         "xxhash64(line) AS hash_1",
         "xxhash64(1, line) AS hash_2",
-        f"if(length(left(line, {min_fuzzy_chars})) = {min_fuzzy_chars}, {_probes('line', '0L', max_edits)}.key, NULL) AS keys",
+        f"if({is_long_enough}, {_probes('line', '0L', max_edits)}.key, NULL) AS keys",
     )
 
 
 def _exact_repeats(lines: DataFrame) -> DataFrame:
-    place = F.struct(*_PLACE)
-    repeated = lines.groupBy("hash_1", "hash_2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return lines.join(summary_side(repeated), ["hash_1", "hash_2"]).where(place > F.col("first")).select(*_PLACE)
+    place, digest = F.struct(*_PLACE), ["hash_1", "hash_2"]
+    repeated = lines.groupBy(digest).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return lines.join(summary_side(repeated), digest).where(place > F.col("first")).select(*_PLACE)
 
 
 def _sharing_a_segment(lines: DataFrame) -> DataFrame:
@@ -133,11 +134,12 @@ def _near_repeats(lines: DataFrame, max_edits: int, max_bucket: int, store: Stor
         entries = entries.withColumn("indexed", F.col("indexed") & F.col("own"))
         # Lines that have no segment left to cut out are nearly all close, so their probes end at once.
         crowded = store(entries.where("indexed AND width > 0").groupBy("key").count().where(f"count > {max_bucket}"))
-        found.append(store(_verified(entries.join(crowded, "key", "anti").select(*carried, "key", "indexed"), max_edits)))
+        calm = entries.join(crowded, "key", "anti").select(*carried, "key", "indexed")
+        found.append(store(_verified(calm, max_edits)))
         if crowded.isEmpty():
             return found
-        cut = F.expr("concat(left(rest, start), substring(rest, start + width + 1))")
-        remainders = entries.join(crowded, "key", "semi").groupBy(*carried, cut.alias("rest"), F.col("key").alias("scope"))
+        rest = F.expr("concat(left(rest, start), substring(rest, start + width + 1)) AS rest")
+        remainders = entries.join(crowded, "key", "semi").groupBy(*carried, rest, F.col("key").alias("scope"))
         pending = store(remainders.agg(F.max("indexed").alias("indexed")))
 
 

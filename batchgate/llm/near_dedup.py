@@ -35,6 +35,7 @@ _SKETCH_MARGIN_SIGMAS = 5.0
 _LEADERS_TRIED = 3
 _SHINGLES_AT_ONCE = 256
 _SIGNATURE = "n_shingles long, fingerprint binary, bands array<long>, sketch array<long>"
+_SIZES = "n_shingles, other_n_shingles"
 _FLIPS = " + ".join(f"bit_count(sketch[{n}] ^ other_sketch[{n}])" for n in range(SKETCH_BITS // 64))
 
 
@@ -180,8 +181,7 @@ def _links(signed: DataFrame, texts: DataFrame, similarity: MinHash, tile_rows:
     involved = unbounded_side(members.select("doc_id").distinct())
     signed, texts = (store(table.join(involved, "doc_id", "semi")) for table in (signed, texts))
     is_plausible = (
-        f"100 * least(n_shingles, other_n_shingles) >= {similarity.min_percent} * greatest(n_shingles, other_n_shingles)"
-        f" AND {_FLIPS} <= {similarity.max_flips}"
+        f"100 * least({_SIZES}) >= {similarity.min_percent} * greatest({_SIZES}) AND {_FLIPS} <= {similarity.max_flips}"
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -217,12 +217,17 @@ def _across_components(signed: DataFrame, is_plausible: str, tile_rows: int, sto
     narrow = store(members.select("bucket", "doc_id").join(summary_side(mixed), "bucket"))
     members = narrow.join(signed, "doc_id")
     outsiders = members.where("root != main_root").selectExpr(
-        *signed.columns, "bucket", "main_root",
-        "pmod(hash(doc_id), n_rows) AS tile_row", "explode(sequence(0, n_columns - 1)) AS tile_column",
+        *signed.columns,
+        "bucket",
+        "main_root",
+        "pmod(hash(doc_id), n_rows) AS tile_row",
+        "explode(sequence(0, n_columns - 1)) AS tile_column",
     )
     everyone = members.selectExpr(
-        *signed.columns, "bucket",
-        "explode(sequence(0, n_rows - 1)) AS tile_row", "pmod(hash(doc_id), n_columns) AS tile_column",
+        *signed.columns,
+        "bucket",
+        "explode(sequence(0, n_rows - 1)) AS tile_row",
+        "pmod(hash(doc_id), n_columns) AS tile_column",
     )
     is_candidate = f"""bucket = other_bucket AND tile_row = other_tile_row AND tile_column = other_tile_column
         AND root != other_root AND (other_root = main_root OR doc_id < other_doc_id)

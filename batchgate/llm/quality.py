@@ -50,7 +50,9 @@ def measure(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         'n_non_letters', bigint(regexp_count(whole, '[^\\\\p{{L}}{_SPACE}]')))"""
     counts = let("lines", f"filter(split(whole, '\\n'), line -> line RLIKE '[^{_SPACE}]')", counts)
     counts = let("words", f"regexp_extract_all(whole, '[^{_SPACE}]+', 0)", counts)
-    counted = with_fields(docs, F.expr(let("whole", f"coalesce({quote(text_col)}, '')", counts)))
+    counts = let("whole", f"coalesce({quote(text_col)}, '')", counts)
+    # Filters are not pushed through a generator, so one on the result does not count everything again.
+    counted = with_fields(docs, F.expr(f"explode(array({counts}))"))
     return counted.withColumns({name: F.expr(sql) for name, sql in {**FEATURES, "base_failed": BASE_RULE}.items()})
 
 

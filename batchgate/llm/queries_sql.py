@@ -30,7 +30,10 @@ grams AS (
         unnest(list_transform(range(len(w) - n + 1), lambda i: w[i + 1 : i + n])) AS words
     FROM docs JOIN (SELECT DISTINCT n FROM windows) ON n <= len(w)
 ),
-hits AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + n)) AS word FROM grams JOIN windows USING (words))
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + n)) AS word
+    FROM grams JOIN windows USING (words)
+)
 SELECT doc_id, any_value(len(w)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
@@ -39,7 +42,8 @@ FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 ARCHIVED_PAGES = """
 WITH sized AS (
     SELECT page_id, coalesce(html, '') AS payload, strlen(payload) AS payload_bytes,
-        if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY coalesce(html, '')), page_id), NULL) AS refers_to
+        max(page_id) OVER (PARTITION BY coalesce(html, '')) AS latest,
+        if(payload_bytes >= 1000 AND latest != page_id, latest, NULL) AS refers_to
     FROM pages
 )
 SELECT page_id, payload_bytes, sha1(payload) AS payload_digest,

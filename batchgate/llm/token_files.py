@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from batchgate.llm import arrays
 from batchgate.llm.bpe import ID_TYPE
 from batchgate.llm.files import create_folder, open_file, publish_file
-from batchgate.llm.frames import Columns, column, per_partition, scratch_tables, utf8
+from batchgate.llm.frames import Batches, Columns, column, per_partition, rows_in, scratch_tables, utf8
 from batchgate.llm.huffman import HuffmanCode, code_lengths
 
 MANIFEST = "manifest.json"
@@ -120,7 +120,7 @@ def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count_ids(batches: Batches) -> Iterator[Columns]:
     counts = np.zeros(0, np.int64)
     for batch in batches:
         ids, _ = _ids_of(batch)
@@ -132,7 +132,7 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield used, counts[used]
 
 
-def _write_shard(folder: str, lengths: np.ndarray, block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _write_shard(folder: str, lengths: np.ndarray, block_tokens: int, batches: Batches) -> Iterator[Columns]:
     first = next(batches, None)
     if first is None:
         return
@@ -164,8 +164,8 @@ def _write_shard(folder: str, lengths: np.ndarray, block_tokens: int, batches: I
     yield [name], [int(index["n_tokens"].sum())]
 
 
-def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for listed in (row for batch in batches for row in batch.to_pylist()):
+def _read_shards(folder: str, batches: Batches) -> Iterator[Columns]:
+    for listed in rows_in(batches):
         with open_file(f"{folder}/{listed['name']}") as stream:
             shard = Shard(stream)
             offsets = arrays.cumulative(shard.documents["n_tokens"])

@@ -18,14 +18,24 @@ from functools import partial
 from typing import BinaryIO
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.llm import warc_records
 from batchgate.llm.files import create_folder, open_file, publish_file
-from batchgate.llm.frames import SLICE_BYTES, Columns, Store, column, keep, per_partition, scratch_tables, utf8
+from batchgate.llm.frames import (
+    SLICE_BYTES,
+    Batches,
+    Columns,
+    Store,
+    column,
+    keep,
+    per_partition,
+    rows_in,
+    scratch_tables,
+    utf8,
+)
 from batchgate.llm.joins import summary_side, unbounded_side
 from batchgate.llm.warc_records import GZIP_MAGIC, PAGE_ID_FIELD, PLAIN_MAGIC, record_at
 
@@ -63,7 +73,8 @@ def write_warc(
     with scratch_tables(pages.sparkSession, "warc") as store:
         revisits = store(_revisits(store(keyed.drop("payload").dropna(subset=["page_id", "digest"]))))
         captures = keyed.join(unbounded_side(revisits), ["page_id", "digest"], "left").drop("digest")
-        per_partition(captures, partial(_write_archive, folder, date, gzip), "n_records long").agg(F.sum("n_records")).first()
+        written = per_partition(captures, partial(_write_archive, folder, date, gzip), "n_records long")
+        written.write.format("noop").mode("overwrite").save()
     with publish_file(folder, "_SUCCESS"):
         pass
 
@@ -83,7 +94,7 @@ def read_warc(spark: SparkSession, path: str, *, split_bytes: int = 16 << 20) ->
         splits = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
         schema = "path string, length long, offset long, exit long"
         exits = store(per_partition(splits.repartition(n_splits or 1), partial(_find_exits, split_bytes), schema))
-        entries = keep(_reachable(files.withColumn("offset", F.lit(0).cast("long")), exits, longest_chain or 1, store), "warc")
+        entries = keep(_reachable(files.selectExpr("*", "0L AS offset"), exits, longest_chain or 1, store), "warc")
     return per_partition(entries.repartition(n_splits or 1), partial(_read_splits, split_bytes), _RECORDS)
 
 
@@ -116,8 +127,8 @@ def _revisits(pages: DataFrame) -> DataFrame:
     return later.select("page_id", "digest", "original").distinct()
 
 
-def _write_archive(folder: str, date: str, gzip: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    pages = (page for batch in batches for start in range(0, len(batch), 256) for page in batch[start : start + 256].to_pylist())
+def _write_archive(folder: str, date: str, gzip: bool, batches: Batches) -> Iterator[Columns]:
+    pages = rows_in(batches)
     first, n_records = next(pages, None), 0
     if first is None:
         return
@@ -139,9 +150,9 @@ def _candidates(stream: BinaryIO, start: int, end: int, length: int) -> Iterator
             yield offset, record.successor
 
 
-def _find_exits(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _find_exits(split_bytes: int, batches: Batches) -> Iterator[Columns]:
     """For each candidate whose chain leaves its split before the end of the file, where it lands."""
-    for split in (row for batch in batches for row in batch.to_pylist()):
+    for split in rows_in(batches):
         end = min(split["start"] + split_bytes, split["length"])
         with open_file(split["path"]) as stream:
             links = list(_candidates(stream, split["start"], end, split["length"]))
@@ -167,8 +178,8 @@ def _reachable(starts: DataFrame, exits: DataFrame, longest_chain: int, store: S
     return reached
 
 
-def _read_splits(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for entry in (row for batch in batches for row in batch.to_pylist()):
+def _read_splits(split_bytes: int, batches: Batches) -> Iterator[Columns]:
+    for entry in rows_in(batches):
         path, length, offset = entry["path"], entry["length"], entry["offset"]
         end, rows, held = min((offset // split_bytes + 1) * split_bytes, length), [], 0
         with open_file(path) as stream:

@@ -29,5 +29,6 @@ def odd_corpus(tmp_path_factory):
 def empty_corpus(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-corpus")
     for name in TABLES:
-        pq.write_table(pq.read_schema(f"{data_dir('sf0.001')}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+        schema = pq.read_schema(f"{data_dir('sf0.001')}/{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)

@@ -36,7 +36,7 @@ def with_ids(spark: SparkSession, pairs: Iterable[tuple[int | None, str | None]]
 
 def with_clashing_columns(docs: DataFrame, *names: str) -> DataFrame:
     """Extra text columns under the names that operators use themselves, and one with a dot."""
-    internal = ["_fields", "_found", "_row", "_doc_id", "variant", "_variant", "line", "lines", "words", "n", "i", "a.b"]
+    internal = "_fields _found _row _doc_id variant _variant line lines words n i a.b".split()
     return docs.selectExpr("*", *(f"'mine' AS `{name}`" for name in [*internal, *names]))
 
 

@@ -4,7 +4,16 @@ import pytest
 
 from batchgate.llm.edit_distance import PARITY_FLIPS_PER_EDIT, pair_parity, within_edits
 from batchgate.llm.line_dedup import dedup_lines
-from tests.llm.corpus import ODD_TEXTS, documents, edit_distance, edited, prose, spaced_words, with_clashing_columns, with_ids
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edit_distance,
+    edited,
+    prose,
+    spaced_words,
+    with_clashing_columns,
+    with_ids,
+)
 from tests.support import physical_plan, rows, table
 
 

@@ -24,7 +24,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         None: prose(rng, 30),
     }
     listed = [(n, text, "xx" if n in (1, 2) else None, None, len(text or "")) for n, text in texts.items()]
-    docs = with_clashing_columns(table(spark, DOCUMENTS, [*listed, listed[0]]), "score", "kept", "n_lines", "contaminated")
+    docs = table(spark, DOCUMENTS, [*listed, listed[0]])
+    docs = with_clashing_columns(docs, "score", "kept", "n_lines", "contaminated")
     table(spark, "item_id long, text string", [(1, question)]).write.parquet(str(tmp_path / "benchmark.parquet"))
     columns, left = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -44,7 +45,7 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
 
 
 def test_without_labels_only_texts_without_letters_go(spark):
-    docs = table(spark, DOCUMENTS, [(1, "words", None, None, None), (2, "123", None, None, 3), (3, None, None, None, None)])
+    docs = table(spark, DOCUMENTS, [{"doc_id": 1, "text": "words"}, {"doc_id": 2, "text": "123"}, {"doc_id": 3}])
     assert rows(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(1,)]
 
 

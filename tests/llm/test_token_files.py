@@ -4,6 +4,7 @@ import json
 import random
 import struct
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -60,7 +61,7 @@ def test_round_trip_with_odd_rows(spark, tmp_path):
     in_order = sorted(((n, ids or b"") for n, ids in written), key=lambda row: (row[0] is not None, *row))
     starts = itertools.accumulate((len(ids) // 4 for _, ids in in_order), initial=0)
     expected = [(n, start, ids) for (n, ids), start in zip(in_order, starts)]
-    assert sorted(map(tuple, token_files.read_tokens(spark, str(tmp_path)).collect()), key=str) == sorted(expected, key=str)
+    assert Counter(rows(token_files.read_tokens(spark, str(tmp_path)))) == Counter(expected)
 
     shards = json.loads((tmp_path / token_files.MANIFEST).read_text())["shards"]
     with open(tmp_path / shards[1]["name"], "rb") as stream:

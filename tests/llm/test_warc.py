@@ -47,8 +47,9 @@ def test_damage_is_reported_and_ends_the_file(spark, tmp_path):
 @pytest.mark.parametrize("compress", [True, False])
 def test_round_trip_with_odd_rows(spark, tmp_path, compress):
     big, nested = "é" * 500, record(5, b"z" * 3_000_000).decode()
-    written = [(1, "http://a/\r\nWARC-Type: forged", big), (1, None, big), (9, "http://é/ x", big), (9, "http://b/", big)]
-    written += [(None, "", big), (2, None, None), (3, None, ""), (4, None, nested), (5, None, "s" * 999), (6, None, "s" * 999)]
+    urls = [(1, "http://a/\r\nWARC-Type: forged"), (1, None), (9, "http://é/ x"), (9, "http://b/"), (None, "")]
+    others = [None, "", nested, "s" * 999, "s" * 999]
+    written = [(*page, big) for page in urls] + [(n, None, html) for n, html in enumerate(others, 2)]
     pages = with_clashing_columns(table(spark, "page_id long, url string, html string", written), "digest", "payload")
     warc.write_warc(pages.repartition(3), str(tmp_path), gzip=compress)
     expected = []
