@@ -19,6 +19,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -86,12 +87,18 @@ def _points(batch: pa.RecordBatch, columns: list[str]) -> Iterator[tuple]:
     return zip(*(batch.column(name).to_pylist() for name in columns))
 
 
+def _edges(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
+    """The points of a batch's first and last series. Those in between end inside the range."""
+    return batch.filter(pc.is_in(batch[key], batch[key].take([0, len(batch) - 1])))
+
+
 def _summarize(
     batches: Iterator[pa.RecordBatch], columns: list[str], ratio: float, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """One row for a range: its first series' outcomes, and its last series' exit from no baseline."""
     summary = None
-    for number, series, size in (point for batch in batches for point in _points(batch, columns)):
+    edges = (_edges(batch, key=columns[1]) for batch in batches)
+    for number, series, size in (point for batch in edges for point in _points(batch, columns)):
         if summary is None:
             summary = {"number": number, "first": series, "last": series, "outcomes": [], "fresh_exit": None}
         if series == summary["first"]:

@@ -1,7 +1,10 @@
 """Small made-up cases whose results were worked out by hand."""
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from batchgate.functions.parsing import plain_integer
@@ -9,8 +12,10 @@ from batchgate.jobs.ledger import compact_states
 from batchgate.operators import rules, state
 from batchgate.operators.expectations import long_gaps
 from batchgate.operators.series import Series
+from batchgate.queries import history, ledger, states, validation
 from batchgate.sources.tables import load_table, replace_table
 from batchgate.streaming.micro_batches import UpdateLog
+from tests.odd_tables import sale
 from tests.support import assert_same_rows, data_dir, rows, table
 
 RULES = """rule_id long, check_name string, check_level string, rule_kind string, field_name string,
@@ -23,6 +28,102 @@ def batches(spark):
     return table(spark, "batch int, code string, units int", listed)
 
 
+@pytest.fixture
+def tables(tmp_path):
+    """Writes the given rows as tables of the usual layouts, and returns their folder."""
+
+    def write(**listed: list[dict]) -> str:
+        for name, records in listed.items():
+            schema = pq.read_schema(f"{data_dir('sf0.001')}/{name}.parquet")
+            pq.write_table(pa.Table.from_pylist(records, schema), tmp_path / f"{name}.parquet")
+        return str(tmp_path)
+
+    return write
+
+
+def loads(stores: dict[int, str]) -> list[dict]:
+    """A ledger row for each letter, which is its store."""
+    return [{"batch_id": batch, "store_name": store} for batch, letters in stores.items() for store in letters]
+
+
+def test_histogram_drift(spark, tables):
+    drift = history.histogram_drift(spark, tables(sales_ledger=loads({1: "aaab", 5: "ac"})))
+    assert rows(drift.where("field_name IN ('store_name', 'zip_code')")) == [
+        (5, "store_name", 1, 0.5, 0.5, 1, 1),
+        (5, "zip_code", 1, 0.0, 0.0, 0, 0),
+    ]
+
+
+def test_store_size_anomalies(spark, tables):
+    folder = tables(sales_ledger=loads({1: "abbbcdd", 2: "aaabddddn", 3: "aaabcdd"}))
+    assert rows(history.anomaly_store_sizes(spark, folder)) == [
+        ("a", 2, 3, 1, "increase"),
+        ("b", 2, 1, 3, "decrease"),
+        ("c", 2, 0, 1, "silent"),
+        ("c", 3, 1, 0, "resumed"),
+        ("n", 3, 0, 1, "silent"),
+    ]
+
+
+def test_date_plausibility(spark, tables):
+    days = [None, "3/2/2022", "2022-02-30", "2022-03-03", "2022-03-02", "2022-01-01", "2021-12-31"]
+    feed = [{"batch_id": 1, "sale_date": day} for day in days] + [{"batch_id": 2, "sale_date": "2022-03-02"}]
+    folder = tables(sales_feed=feed, feed_batches=[{"batch_id": 1, "received_at": datetime(2022, 3, 2, 8)}])
+    assert rows(validation.date_plausibility(spark, folder), "batch_id", "verdict", "n_rows", "first_date") == [
+        (1, "bad_shape", 1, None),
+        (1, "future", 1, date(2022, 3, 3)),
+        (1, "impossible", 1, None),
+        (1, "late", 1, date(2021, 12, 31)),
+        (1, "missing", 1, None),
+        (1, "ok", 2, date(2022, 1, 1)),
+        (2, "unregistered", 1, date(2022, 3, 2)),
+    ]
+
+
+def test_rolling_and_monthly_states(spark, tables):
+    def saved(month, day, n, mean):
+        counts = {"n_rows": n, "n_present": n, "n_negative": 0, "m2": 0.0}
+        values = dict.fromkeys(("min_value", "max_value", "mean_value"), mean)
+        return {"dataset_id": 1, "field_name": "x", "batch_time": datetime(2022, month, day), **counts, **values}
+
+    folder = tables(scalar_states=[saved(1, 4, 1, 8.0), *[saved(1, 31, 3, 4.0)] * 2, saved(2, 1, 1, 0.0)])
+    assert rows(states.state_rolling_window(spark, folder), "batch_day", "n_batches", "n_rows", "maximum", "mean") == [
+        (date(2022, 1, 4), 1, 1, 8.0, 8.0),
+        (date(2022, 1, 31), 2, 4, 8.0, 5.0),
+        (date(2022, 2, 1), 2, 4, 4.0, 3.0),
+    ]
+    assert rows(states.state_compaction(spark, folder), "month", "n_batches", "n_rows", "mean_value", "m2") == [
+        (date(2022, 1, 1), 2, 4, 5.0, 12.0),
+        (date(2022, 2, 1), 1, 1, 0.0, 0.0),
+    ]
+
+
+def test_conflicting_values(spark, tables):
+    zips = [("a", "1"), ("a", "1"), ("a", "2"), ("a", None), ("b", "3"), ("b", "3")]
+    folder = tables(sales_ledger=[{"batch_id": 1, "store_name": store, "zip_code": code} for store, code in zips])
+    found = validation.conflicting_values(spark, folder)
+    assert rows(found, "key_value", "n_rows", "n_values", "usual_value", "n_conflicting") == [("a", 3, 2, "1", 1)]
+
+
+def test_old_formats_are_admitted_and_notations_repaired(spark, tables):
+    old, new = {"folder_year": 2020, "sale_date": "05/04/2020", "volume_sold": "10"}, {"folder_year": 2022}
+    feed = [
+        sale(1, batch_id=1, **old),
+        sale(2, batch_id=2, **old | new),
+        sale(3, batch_id=3, sale_amount="$1,204.80", bottles_sold="12.0", **new),
+        sale(4, batch_id=4, sale_amount="0,75", **new),
+        sale(5, batch_id=4, bottles_sold="1.000", **new),
+    ]
+    folder = tables(sales_feed=feed)
+    assert rows(ledger.reject_repair(spark, folder)) == [(3, 1, 1, True), (4, 2, 1, False)]
+    assert rows(ledger.legacy_admission_job(spark, folder), "batch_id", "outcome", "published_liters") == [
+        (1, "published", Decimal("37.85")),
+        (2, "failed_checks", None),
+        (3, "invalid_rows", None),
+        (4, "invalid_rows", None),
+    ]
+
+
 def test_declared_rules(spark, batches, monkeypatch):
     monkeypatch.setattr(rules, "METRICS_PER_PASS", 2)
     declared = [
