@@ -7,6 +7,7 @@ import pytest
 
 from batchgate.operators.lookup import IdSet, Lookup
 from batchgate.runtime import workspace
+from batchgate.runtime.concurrency import together
 from tests.support import physical_plan, rows, table
 
 
@@ -64,10 +65,19 @@ def test_intermediate_data_goes_to_the_configured_folder(spark):
         assert Path(folder).parent == root and Path(folder).exists()
     assert not Path(folder).exists()
 
-    with pytest.raises(KeyError), workspace.scratch_folder(spark, "test", keep_on_error=True) as folder:
+    with pytest.raises(KeyError), workspace.scratch_folder(spark, "test") as folder:
         spark.range(1).write.parquet(folder)
         raise KeyError
-    assert Path(folder).exists()
+    assert not Path(folder).exists()
+
+
+def test_only_the_checkpoints_of_a_block_are_freed(spark):
+    root, outside = Path(spark.conf.get("spark.checkpoint.dir")), workspace.materialize(spark.range(2))
+    before = set(root.glob("*/rdd-*"))
+    with workspace.freeing_checkpoints(spark):
+        together(spark, lambda: workspace.materialize(spark.range(3)))
+        assert len(set(root.glob("*/rdd-*")) - before) == 1
+    assert set(root.glob("*/rdd-*")) == before and outside.count() == 2
 
 
 def test_a_cluster_must_name_a_shared_folder():
