@@ -10,6 +10,7 @@ Only connectivity matters, so a large group is never expanded into its pairs:
 1. Equal sets are replaced by their first document.
 2. Each document tries the best few leaders of its buckets, which connects most of any group.
 3. Buckets that still hold several components are searched in tiles for every link between them.
+   The pairs of a tile never leave its task, which passes on only the links that join components.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ _MISS_RATE = 1e-5
 _SKETCH_MARGIN_SIGMAS = 5.0
 _LEADERS_TRIED = 3
 _SHINGLES_AT_ONCE = 256
+# In a tile, a row counts as at least so many shingles.
+_ROW_WEIGHT = 256
+_TILE = ["bucket", "tile_row", "tile_column"]
+_LINKS = "doc_id long, other_doc_id long"
 _SIGNATURE = "n_shingles long, fingerprint binary, bands array<long>, sketch array<long>"
 _SIZES = "n_shingles, other_n_shingles"
 _FLIPS = " + ".join(f"bit_count(sketch[{n}] ^ other_sketch[{n}])" for n in range(SKETCH_BITS // 64))
@@ -96,12 +101,32 @@ class MinHash:
 
     def linked(self, texts: pa.Array, others: pa.Array) -> Columns:
         """Whether each pair of texts is linked, by the shingles themselves."""
-        verdicts = []
-        for text, other in zip(arrays.as_bytes(texts), arrays.as_bytes(others)):
-            a, b = self._shingles(text), self._shingles(other)
-            common = len(a & b)
-            verdicts.append(common > 0 and 100 * common >= self.min_percent * (len(a) + len(b) - common))
-        return (verdicts,)
+        return (list(map(self._are_linked, arrays.as_bytes(texts), arrays.as_bytes(others))),)
+
+    def joining_links(self, tile: pa.Table) -> pa.Table:
+        """Links from a tile's outsiders to its other rows, no more than it takes to join their components."""
+        texts, ids = tile["text"].combine_chunks(), tile["doc_id"].to_numpy()
+        sets = self._hashed_sets(texts)
+        sizes = np.array([len(shingles) for shingles in sets])
+        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        offsets, roots = arrays.cumulative(sizes), tile["root"].to_numpy().copy()
+        is_own, links = np.zeros(len(distinct), bool), []
+        for row in np.flatnonzero(tile["is_outsider"].to_numpy()):
+            own = codes[offsets[row] : offsets[row + 1]]
+            is_own[own] = True
+            common = np.add.reduceat(np.append(is_own[codes], False), offsets[:-1], dtype=np.int64)
+            is_own[own] = False
+            similar = 100 * common >= self.min_percent * (sizes + sizes[row] - common)
+            for other in np.flatnonzero(similar & (roots != roots[row])):
+                if roots[other] != roots[row] and self._are_linked(texts[row].as_py(), texts[other].as_py()):
+                    roots[roots == roots[other]] = roots[row]
+                    links.append((ids[row], ids[other]))
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["doc_id", "other_doc_id"])
+
+    def _are_linked(self, text: bytes, other: bytes) -> bool:
+        a, b = self._shingles(text), self._shingles(other)
+        common = len(a & b)
+        return common > 0 and 100 * common >= self.min_percent * (len(a) + len(b) - common)
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
@@ -127,14 +152,14 @@ def near_duplicates(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    tile_rows: int = 1024,
+    tile_shingles: int = 1 << 19,
 ) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     ``component_id`` is the smallest id that the document reaches through links, and that document is
     kept. Null or wordless text is linked with nothing. So is a row without an id: it is kept, with a null
     component. Rows that share an id are one document with the links of all its texts.
-    ``tile_rows`` bounds the rows that are compared in one place and never changes the result.
+    ``tile_shingles`` bounds what one task compares at a time, and never changes the result.
     """
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text"))
     with scratch_tables(docs.sparkSession, "near-duplicates") as store:
@@ -143,7 +168,7 @@ def near_duplicates(
         eligible = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = store(_copies(eligible))
         originals = eligible.join(unbounded_side(copies), ["doc_id", "fingerprint"], "anti").drop("fingerprint")
-        links = _links(originals, texts, similarity, tile_rows, store)
+        links = _links(originals, texts, similarity, tile_shingles, store)
         roots = connected_components(links.union(copies.select("doc_id", "first")), store)
         labelled = signed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
@@ -171,7 +196,7 @@ def _copies(signed: DataFrame) -> DataFrame:
     return later.select("doc_id", "fingerprint", "first")
 
 
-def _links(signed: DataFrame, texts: DataFrame, similarity: MinHash, tile_rows: int, store: Store) -> DataFrame:
+def _links(signed: DataFrame, texts: DataFrame, similarity: MinHash, tile_shingles: int, store: Store) -> DataFrame:
     """Confirmed links that connect whatever all links would connect."""
     entries = signed.select("doc_id", F.explode("bands").alias("bucket"))
     # A leader by lot gives the members of a large group a different partner in each of their buckets.
@@ -183,56 +208,52 @@ def _links(signed: DataFrame, texts: DataFrame, similarity: MinHash, tile_rows:
     is_plausible = (
         f"100 * least({_SIZES}) >= {similarity.min_percent} * greatest({_SIZES}) AND {_FLIPS} <= {similarity.max_flips}"
     )
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        both = pairs.distinct().join(texts, "doc_id").join(_as_other(texts), "other_doc_id")
-        verdict = per_row(similarity.linked, "linked boolean", F.col("text"), F.col("other_text"))
-        return both.select(*pairs.columns, verdict["linked"].alias("linked")).where("linked").drop("linked")
-
     sketches = signed.drop("bands")
     led = members.where("doc_id != other_doc_id").select("doc_id", "other_doc_id").distinct()
     led = led.join(_as_other(sketches), "other_doc_id").join(sketches, "doc_id").where(is_plausible)
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.expr(_FLIPS), "other_doc_id"))
     best = led.withColumn("rank", rank).where(F.col("rank") <= _LEADERS_TRIED).select("doc_id", "other_doc_id")
-    roots = connected_components(confirmed(best), store)
+    both = best.join(texts, "doc_id").join(_as_other(texts), "other_doc_id")
+    verdict = per_row(similarity.linked, "linked boolean", F.col("text"), F.col("other_text"))["linked"]
+    confirmed = both.select("doc_id", "other_doc_id", verdict.alias("linked")).where("linked").drop("linked")
+    roots = connected_components(confirmed, store)
 
     labelled = signed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("root", F.coalesce("root", "doc_id"))
-    return roots.union(confirmed(_across_components(store(labelled), is_plausible, tile_rows, store)))
+    tiles = _tiles(store(labelled), is_plausible, tile_shingles, store)
+    by_tile = tiles.join(texts, "doc_id").groupBy(_TILE)
+    return roots.union(by_tile.applyInArrow(lambda tile: similarity.joining_links(tile), _LINKS))
 
 
-def _across_components(signed: DataFrame, is_plausible: str, tile_rows: int, store: Store) -> DataFrame:
-    """Every plausible pair that shares a bucket but not a ``root``, from the least bucket that it shares.
+def _tiles(labelled: DataFrame, is_plausible: str, tile_shingles: int, store: Store) -> DataFrame:
+    """Documents dealt into tiles so that every plausible pair that shares a bucket but not a ``root`` meets.
 
-    A bucket's largest component is never compared with itself. The other members are compared with all,
-    in tiles of about ``tile_rows`` by ``tile_rows``.
+    A bucket's largest component need not meet itself. Its other members, the outsiders, meet all. A
+    document stays in a tile only if its sketch finds a partner there that it has met in no lesser bucket.
     """
-    members = signed.withColumn("bucket", F.explode("bands"))
-    sizes = members.groupBy("bucket", "root").count().groupBy("bucket")
-    mixed = sizes.agg(
-        F.expr("max((count, root)).root AS main_root"),
-        F.expr(f"int(ceil(sum(count) / {tile_rows})) AS n_columns"),
-        F.expr(f"int(ceil((sum(count) - max(count)) / {tile_rows})) AS n_rows"),
-    ).where("n_rows > 0")
-    narrow = store(members.select("bucket", "doc_id").join(summary_side(mixed), "bucket"))
-    members = narrow.join(signed, "doc_id")
-    outsiders = members.where("root != main_root").selectExpr(
-        *signed.columns,
-        "bucket",
-        "main_root",
-        "pmod(hash(doc_id), n_rows) AS tile_row",
-        "explode(sequence(0, n_columns - 1)) AS tile_column",
+    members = labelled.withColumn("bucket", F.explode("bands"))
+    sizes = members.groupBy("bucket", "root").agg(F.expr(f"sum(greatest(n_shingles, {_ROW_WEIGHT})) AS size"))
+    mixed = sizes.groupBy("bucket").agg(
+        F.expr("max((size, root)).root AS main_root"),
+        F.expr(f"int(ceil(sum(size) / {tile_shingles})) AS n_columns"),
+        F.expr(f"int(ceil((sum(size) - max(size)) / {tile_shingles})) AS n_rows"),
+    )
+    narrow = members.select("bucket", "doc_id").join(summary_side(mixed.where("n_rows > 0")), "bucket")
+    members = store(narrow).join(labelled, "doc_id")
+    outsiders = members.where("root != main_root").withColumns(
+        {"tile_row": F.expr("pmod(hash(doc_id), n_rows)"), "tile_column": F.expr("explode(sequence(0, n_columns - 1))")}
     )
-    everyone = members.selectExpr(
-        *signed.columns,
-        "bucket",
-        "explode(sequence(0, n_rows - 1)) AS tile_row",
-        "pmod(hash(doc_id), n_columns) AS tile_column",
+    everyone = members.withColumns(
+        {"tile_row": F.expr("explode(sequence(0, n_rows - 1))"), "tile_column": F.expr("pmod(hash(doc_id), n_columns)")}
     )
-    is_candidate = f"""bucket = other_bucket AND tile_row = other_tile_row AND tile_column = other_tile_column
-        AND root != other_root AND (other_root = main_root OR doc_id < other_doc_id)
+    is_partner = f"""{" AND ".join(f"{key} = other_{key}" for key in _TILE)} AND root != other_root
         AND if({is_plausible}, array_min(array_intersect(bands, other_bands)) = bucket, false)"""
-    return outsiders.join(_as_other(everyone), F.expr(is_candidate)).select("doc_id", "other_doc_id")
+
+    def with_partner(side: DataFrame, other: DataFrame, is_outsider: bool) -> DataFrame:
+        found = side.join(_as_other(other), F.expr(is_partner), "semi")
+        return found.select(*_TILE, "doc_id", "root", F.lit(is_outsider).alias("is_outsider"))
+
+    return with_partner(outsiders, everyone, True).union(with_partner(everyone, outsiders, False))
 
 
 def _as_other(df: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ def reworded(rng, text, n_changes):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("size, percent, leaders, tile_rows", [(2, 80, 3, 1024), (5, 80, 0, 4), (1, 55, 1, 16)])
-def test_matches_brute_force(spark, monkeypatch, size, percent, leaders, tile_rows):
+@pytest.mark.parametrize("size, percent, leaders, tile", [(2, 80, 3, 1 << 19), (5, 80, 0, 1024), (1, 55, 1, 4096)])
+def test_matches_brute_force(spark, monkeypatch, size, percent, leaders, tile):
     monkeypatch.setattr(near_dedup, "_LEADERS_TRIED", leaders)
     rng = random.Random(size)
     stems = [prose(rng, n) for n in (12, 60, 60, 100, 700)]
@@ -46,7 +46,7 @@ def test_matches_brute_force(spark, monkeypatch, size, percent, leaders, tile_ro
     chain = itertools.accumulate(range(20), lambda text, _: reworded(rng, text, 2), initial=prose(rng, 100))
     texts += [*chain, *ODD_TEXTS, *ODD_TEXTS, "X", "x  y", "X\ty", "x y x y", "Ü", "ü", *stems[:1] * 30]
     rng.shuffle(texts)
-    found = near_duplicates(documents(spark, texts), MinHash(size, percent), tile_rows=tile_rows)
+    found = near_duplicates(documents(spark, texts), MinHash(size, percent), tile_shingles=tile)
     assert rows(found) == brute_force(texts, size, percent)
 
 
