@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from batchgate.llm import arrays
 from batchgate.llm.frames import (
+    Batches,
     Columns,
     Store,
     attach,
@@ -35,6 +36,7 @@ from batchgate.llm.frames import (
     utf8,
     with_fields,
 )
+from batchgate.llm.joins import summary_side, unbounded_side
 from batchgate.llm.suffix_array import longest_previous_factors
 
 _MAX_SNIPPET_WINDOWS = 64
@@ -64,7 +66,8 @@ def dedup_substrings(
         raise ValueError("min_bytes must be positive")
     texts = docs.where(column(id_col).isNotNull()).select(*document_key(id_col, text_col), utf8(text_col).alias("text"))
     with scratch_tables(docs.sparkSession, "substrings") as store:
-        snippets = store(_snippets(texts, store(_shared_sites(texts, min_bytes)), min_bytes))
+        with scratch_tables(docs.sparkSession, "anchors") as store_briefly:
+            snippets = store(_snippets(texts, store_briefly(_shared_sites(texts, min_bytes)), min_bytes))
         ranges = _repeated_ranges(snippets, min_bytes, max_group, store)
         bounds = F.collect_list(F.expr("shiftleft(bigint(start), 32) | end")).alias("ranges")
         removed = keep(ranges.groupBy("doc_id", "variant").agg(bounds), "substrings")
@@ -79,7 +82,7 @@ def _shared_sites(texts: DataFrame, min_bytes: int) -> DataFrame:
     """
     n_buckets = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / _TEXT_BYTES_PER_BUCKET)
     lists = per_partition(texts.select("doc_id", "text"), partial(_deal_sites, min_bytes, n_buckets), _SITE_LISTS)
-    return lists.groupBy("bucket").applyInArrow(_keep_shared, "anchor long, doc_id long, start int, n_windows tinyint")
+    return lists.groupBy("bucket").applyInArrow(_keep_shared, "anchor int, doc_id long, start int, n_windows tinyint")
 
 
 def _anchor_runs(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
@@ -116,7 +119,7 @@ def _anchor_runs(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
     )
 
 
-def _deal_sites(min_bytes: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _deal_sites(min_bytes: int, n_buckets: int, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for rows in arrays.slices(arrays.flatten(batch["text"])[1], _TEXT_BYTES_PER_BUCKET):
             texts, ids, parts = batch["text"][rows], batch["doc_id"][rows].to_numpy(), []
@@ -149,13 +152,15 @@ def _shared(anchors: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _keep_shared(lists: pa.Table) -> pa.Table:
     sites = {name: lists[name].combine_chunks().flatten().to_numpy() for name in _SITE}
     is_shared, _ = _shared(sites["anchor"], sites["doc_id"])
+    # From here on bytes are compared, so anchors that collide only share a sort and may as well be short.
+    sites["anchor"] = sites["anchor"].astype(np.int32)
     return pa.table({name: values[is_shared] for name, values in sites.items()})
 
 
 def _snippets(texts: DataFrame, sites: DataFrame, min_bytes: int) -> DataFrame:
-    """The bytes of all windows of each site."""
+    """The bytes of all windows of each site. A site that was reported twice does no harm."""
     by_document = sites.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n_windows")).alias("sites"))
-    located = texts.join(by_document, "doc_id").selectExpr("doc_id", "variant", "text", "inline(array_distinct(sites))")
+    located = texts.join(unbounded_side(by_document), "doc_id").selectExpr("doc_id", "variant", "text", "inline(sites)")
     snippet = f"substring(text, start + 1, int(n_windows) + {min_bytes - 1})"
     return located.selectExpr("anchor", "doc_id", "variant", "start", f"{snippet} AS snippet").where(
         F.length("snippet") >= min_bytes
@@ -178,12 +183,13 @@ def _repeated_ranges(snippets: DataFrame, min_bytes: int, max_group: int, store:
 
 def _split_by_first(snippets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ranges of the snippets that an earlier document has in full, and the other snippets."""
-    dated = snippets.join(snippets.groupBy("snippet").agg(F.min("doc_id").alias("first")), "snippet")
+    firsts = snippets.groupBy("snippet").agg(F.min("doc_id").alias("first"))
+    dated = snippets.join(summary_side(firsts), "snippet")
     later = dated.where("doc_id > first").selectExpr("doc_id", "variant", "start", "start + length(snippet) AS end")
     return later, dated.where("doc_id = first")
 
 
-def _sweep(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _sweep(min_bytes: int, batches: Batches) -> Iterator[Columns]:
     for group in _whole_anchors(batches, min_bytes):
         data, offsets = arrays.flatten(group["snippet"])
         ids, n_windows = group["doc_id"].to_numpy(), np.diff(offsets) - min_bytes + 1
@@ -196,7 +202,7 @@ def _sweep(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Column
         yield ids[snippet], group["variant"].take(snippet), start, start + n_repeated + min_bytes - 1
 
 
-def _whole_anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _whole_anchors(batches: Batches, min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows that are sorted by anchor into small batches that part no anchor's rows."""
     waiting = []
     for batch in batches:
