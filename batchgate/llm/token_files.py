@@ -68,8 +68,10 @@ def write_tokens(
         counts = np.bincount(totals["id"].to_numpy(), totals["n"].to_numpy()).astype(np.int64)
         lengths = code_lengths(counts, max_code_bits)
         n_shards = max(math.ceil(counts.sum() / shard_tokens), spark.sparkContext.defaultParallelism)
-        in_order = encoded.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "ids")
-        task = partial(_write_shard, folder, lengths, block_tokens)
+        narrowest = np.min_scalar_type(max(len(lengths) - 1, 0))
+        narrowed = per_partition(encoded, partial(_narrow, narrowest), "doc_id long, ids binary")
+        in_order = narrowed.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "ids")
+        task = partial(_write_shard, folder, lengths, block_tokens, narrowest)
         shards = sorted(per_partition(in_order, task, "name string, n_tokens long").collect())
     starts = itertools.accumulate((shard.n_tokens for shard in shards), initial=0)
     listed = [{**shard.asDict(), "start": start} for shard, start in zip(shards, starts)]
@@ -113,11 +115,18 @@ class Shard:
         return ids[start - first * self._block_tokens :][: end - start].astype(ID_TYPE, copy=False)
 
 
-def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _ids_of(batch: pa.RecordBatch, id_type: np.dtype = ID_TYPE) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = arrays.flatten(batch["ids"])
-    if (offsets % ID_TYPE.itemsize).any():
-        raise ValueError(f"Token ids must have {ID_TYPE.itemsize} bytes each")
-    return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
+    if (offsets % id_type.itemsize).any():
+        raise ValueError(f"Token ids must have {id_type.itemsize} bytes each")
+    return data.view(id_type), offsets // id_type.itemsize
+
+
+def _narrow(id_type: np.dtype, batches: Batches) -> Iterator[Columns]:
+    """Ids cross the network in no more bytes than the vocabulary needs."""
+    for batch in batches:
+        ids, offsets = _ids_of(batch)
+        yield batch["doc_id"], arrays.binary_array(ids.astype(id_type), offsets)
 
 
 def _count_ids(batches: Batches) -> Iterator[Columns]:
@@ -132,7 +141,9 @@ def _count_ids(batches: Batches) -> Iterator[Columns]:
     yield used, counts[used]
 
 
-def _write_shard(folder: str, lengths: np.ndarray, block_tokens: int, batches: Batches) -> Iterator[Columns]:
+def _write_shard(
+    folder: str, lengths: np.ndarray, block_tokens: int, id_type: np.dtype, batches: Batches
+) -> Iterator[Columns]:
     first = next(batches, None)
     if first is None:
         return
@@ -141,9 +152,9 @@ def _write_shard(folder: str, lengths: np.ndarray, block_tokens: int, batches: B
 
     def whole_blocks() -> Iterator[np.ndarray]:
         """The ids in stretches of whole blocks, and last those that fill none."""
-        waiting, step = np.zeros(0, ID_TYPE), block_tokens * _BLOCKS_PER_WRITE
+        waiting, step = np.zeros(0, id_type), block_tokens * _BLOCKS_PER_WRITE
         for batch in itertools.chain([first], batches):
-            ids, offsets = _ids_of(batch)
+            ids, offsets = _ids_of(batch, id_type)
             has_id = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
             columns = [batch["doc_id"].fill_null(0).to_numpy(), has_id, np.diff(offsets)]
             documents.append(np.rec.fromarrays(columns, dtype=_DOCUMENT))
