@@ -190,16 +190,29 @@ def _split_by_first(snippets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _sweep(min_bytes: int, batches: Batches) -> Iterator[Columns]:
+    """Equal snippets would lie side by side in every suffix order, so only those of their first document are sorted."""
     for group in _whole_anchors(batches, min_bytes):
-        data, offsets = arrays.flatten(group["snippet"])
-        ids, n_windows = group["doc_id"].to_numpy(), np.diff(offsets) - min_bytes + 1
-        starts = arrays.ranges(offsets[:-1], n_windows)
-        repeated = starts[longest_previous_factors(data, starts, np.repeat(ids, n_windows), min_bytes) == min_bytes]
-        snippet = arrays.row_of(offsets, repeated)
-        firsts = arrays.run_starts(repeated - np.arange(len(repeated)) + snippet)
-        snippet, n_repeated = snippet[firsts], np.diff(firsts, append=len(repeated))
-        start = group["start"].to_numpy()[snippet] + repeated[firsts] - offsets[snippet]
-        yield ids[snippet], group["variant"].take(snippet), start, start + n_repeated + min_bytes - 1
+        ids, codes = group["doc_id"].to_numpy(), group["snippet"].dictionary_encode().indices.to_numpy()
+        first_ids = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(first_ids, codes, ids)
+        is_later = ids > first_ids[codes]
+        later = group.filter(is_later)
+        start = later["start"].to_numpy()
+        yield later["doc_id"], later["variant"], start, start + np.diff(arrays.flatten(later["snippet"])[1])
+        yield _covered_by_previous_factors(group.filter(~is_later), min_bytes)
+
+
+def _covered_by_previous_factors(snippets: pa.RecordBatch, min_bytes: int) -> Columns:
+    """The runs of windows whose longest previous factor among these snippets is the whole window."""
+    data, offsets = arrays.flatten(snippets["snippet"])
+    ids, n_windows = snippets["doc_id"].to_numpy(), np.diff(offsets) - min_bytes + 1
+    starts = arrays.ranges(offsets[:-1], n_windows)
+    repeated = starts[longest_previous_factors(data, starts, np.repeat(ids, n_windows), min_bytes) == min_bytes]
+    snippet = arrays.row_of(offsets, repeated)
+    firsts = arrays.run_starts(repeated - np.arange(len(repeated)) + snippet)
+    snippet, n_repeated = snippet[firsts], np.diff(firsts, append=len(repeated))
+    start = snippets["start"].to_numpy()[snippet] + repeated[firsts] - offsets[snippet]
+    return ids[snippet], snippets["variant"].take(snippet), start, start + n_repeated + min_bytes - 1
 
 
 def _whole_anchors(batches: Batches, min_bytes: int) -> Iterator[pa.RecordBatch]:
