@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,8 @@ _MAX_SNIPPET_WINDOWS = 64
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _HASHED_AT_ONCE = 1 << 18
 _SORTED_AT_ONCE = 1 << 16
+# Snippets overlap, so their shuffle is the largest. Each round frees its share of it before the next begins.
+_SORT_ROUNDS = 2
 _SITE = ("anchor", "doc_id", "start", "n_windows")
 _SITE_LISTS = "bucket int, anchor array<long>, doc_id array<long>, start array<int>, n_windows array<tinyint>"
 _RANGES = "doc_id long, variant int, start int, end int"
@@ -170,8 +172,11 @@ def _snippets(texts: DataFrame, sites: DataFrame, min_bytes: int) -> DataFrame:
 def _repeated_ranges(snippets: DataFrame, min_bytes: int, max_group: int, store: Store) -> DataFrame:
     """Byte ranges, which may overlap, that together cover all windows of an earlier document."""
     crowded = store(snippets.groupBy("anchor").count().where(F.col("count") > max_group).drop("count"))
-    by_anchor = snippets.join(crowded, "anchor", "anti").repartition("anchor").sortWithinPartitions("anchor")
-    ranges = per_partition(by_anchor, partial(_sweep, min_bytes), _RANGES)
+    calm = snippets.join(crowded, "anchor", "anti")
+    shares = (calm.where(F.pmod("anchor", _SORT_ROUNDS) == n) for n in range(_SORT_ROUNDS))
+    by_anchor = (share.repartition("anchor").sortWithinPartitions("anchor") for share in shares)
+    swept = [store(per_partition(share, partial(_sweep, min_bytes), _RANGES)) for share in by_anchor]
+    ranges = reduce(DataFrame.union, swept)
     if crowded.isEmpty():
         return ranges
     whole, firsts = _split_by_first(snippets.join(crowded, "anchor", "semi"))
