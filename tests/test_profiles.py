@@ -6,7 +6,8 @@ from batchgate import full_profile, suggest_constraints, verify
 from batchgate.operators.keys import near_keys
 from batchgate.operators.outliers import clipped_ranges
 from batchgate.operators.suggestions import to_check
-from tests.support import rows, table
+from batchgate.runtime.workspace import materialize
+from tests.support import physical_plan, rows, table
 
 
 @pytest.fixture
@@ -53,6 +54,23 @@ def test_suggestions_hold_on_their_own_rows_and_catch_others(mixed):
     assert rows(failures, "field_name", "rule_kind") == [("flag", "type"), ("flag", "value_set")]
 
 
+def test_suggestions_scan_twice_and_shuffle_value_counts_once(spark, tmp_path, monkeypatch):
+    path, plans = str(tmp_path / "rows"), []
+    spark.range(300).selectExpr("string(id) AS key", "string(id % 3) AS kind").write.parquet(path)
+
+    def recorded(df):
+        plans.append(physical_plan(df))
+        return materialize(df)
+
+    monkeypatch.setattr("batchgate.operators.suggestions.materialize", recorded)
+    suggested = suggest_constraints(spark.read.parquet(path))
+    steps = "\n".join(plans).splitlines()
+    assert sum("FileScan" in step for step in steps) == 2
+    assert sum("Exchange hashpartitioning" in step and "field_value" in step for step in steps) == 1
+    assert "FileScan" not in physical_plan(suggested)
+    assert {("key", "unique"), ("kind", "value_set")} <= set(rows(suggested, "field_name", "rule_name"))
+
+
 def test_near_keys_are_minimal_and_treat_null_as_a_value(spark):
     grid = spark.range(1000).selectExpr(
         "nullif(id % 10, 0) AS a", "id DIV 10 % 10 AS b", "id DIV 100 AS c", "least(id, 899) AS d", "id DIV 10 AS e"
