@@ -6,12 +6,14 @@ are reported by their digests. Vocabularies are read from the folder that ``TOKE
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.llm import bpe, language, licenses, quality, token_files, warc
+from batchgate.llm import bpe, language, licenses, quality, quality_classifier, token_files, warc
 from batchgate.llm.decontamination import find_leaks
 from batchgate.llm.files import tokenizer_file
+from batchgate.llm.filter_audit import HEURISTICS, audit_filters, heuristic_failures
+from batchgate.llm.joins import unbounded_side
 from batchgate.llm.license_texts import NAMES, TEMPLATES
 from batchgate.llm.line_dedup import dedup_lines
 from batchgate.llm.near_dedup import MinHash, near_duplicates
@@ -27,8 +29,7 @@ END_OF_DOCUMENT = 2
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language and spans of every document. A quarter is ``held_out`` of training, to measure accuracy on."""
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    docs = load_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = load_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
     labelled = language.identify(docs, language.train(docs.where(~F.col("held_out"))))
     return labelled.select("doc_id", "held_out", "lang_pred", "score", "spans")
 
@@ -116,3 +117,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters, A to E, remove of each source in every order, and how much of that is good or toxic."""
+    failures = heuristic_failures(load_table(spark, data_dir, "documents"), ["source"])
+    labels = load_table(spark, data_dir, "labels").groupBy("doc_id")
+    marks = labels.agg(F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic"))
+    return audit_filters(
+        failures.join(unbounded_side(marks), "doc_id", "left"),
+        dict(zip("ABCDE", map(F.col, HEURISTICS))),
+        part=F.col("source"),
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be good. The labels of a third are ``held_out``, to measure accuracy on."""
+    docs, held_out = load_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = quality_classifier.train(docs, load_table(spark, data_dir, "labels").where(~held_out))
+    return quality_classifier.classify(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document falls into one of several folds, by its id alone."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(False))

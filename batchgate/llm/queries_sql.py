@@ -50,3 +50,45 @@ SELECT page_id, payload_bytes, sha1(payload) AS payload_digest,
     if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM sized
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+prefixes AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM prefixes, letters WHERE NOT contains(filter_order, letter)
+),
+steps AS (
+    SELECT filter_order, step::INTEGER AS step, filter_order[step] AS letter,
+        string_split(left(filter_order, step - 1), '') AS earlier
+    FROM prefixes, range(1, 6) AS numbers(step) WHERE length(filter_order) = 5
+),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+failures AS (
+    SELECT part, quality = 1 AS good, toxic = 1 AS bad, list_filter([
+        if(len(words) < 50, 'A', NULL),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', NULL),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', NULL),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', NULL),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', NULL)
+    ], lambda letter: letter IS NOT NULL) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+),
+fates AS (
+    SELECT *, list_contains(failed, letter) AS fails, list_has_any(failed, earlier) AS gone FROM failures, steps
+),
+counts AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (NOT fails AND NOT gone) AS kept,
+        count(*) FILTER (fails AND NOT gone) AS removed,
+        count(*) FILTER (fails AND gone) AS redundant,
+        count(*) FILTER (fails AND len(failed) = 1) AS unique_fails,
+        count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+        count(*) FILTER (fails AND NOT gone AND bad) AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counts"""
