@@ -26,6 +26,11 @@ def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> D
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout), schema)
 
 
+def collected(summary: DataFrame) -> DataFrame:
+    """A few rows for each batch, computed now and held by the driver. Filtering them then takes no Spark job."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema.toNullable())
+
+
 def union_all(tables: Iterable[DataFrame | None]) -> DataFrame:
     """The rows of all given tables by column name, with null where a table lacks a column."""
     given = (table for table in tables if table is not None)

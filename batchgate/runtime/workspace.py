@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _checkpoints_to_free: ContextVar[list[str] | None] = ContextVar("checkpoints_to_free", default=None)
@@ -34,6 +35,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_summary(aggregate: DataFrame) -> DataFrame:
+    """:func:`materialize` for a few rows per batch. They lie in one partition, so nothing has to shuffle them again."""
+    return materialize(aggregate.coalesce(1)).coalesce(1)
+
+
 @contextmanager
 def freeing_checkpoints(spark: SparkSession) -> Iterator[None]:
     """Remove what :func:`materialize` writes inside the block when the block ends."""
@@ -68,25 +74,33 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_counting(df: DataFrame, path: str, condition: str) -> tuple[DataFrame, int]:
+    """:func:`stage`, and how many rows meet a SQL condition, as counted by the write itself."""
+    seen = Observation()
+    staged = stage(df.observe(seen, F.expr(f"count_if({condition}) AS n")), path)
+    return staged, seen.get.get("n", 0)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on the path's own filesystem."""
-    filesystem, resolved = _resolve(spark, path)
+    filesystem, resolved = resolve(spark, path)
     return filesystem.exists(resolved)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is missing."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    filesystem, path = _resolve(spark, own_folder)
-    filesystem.delete(path, True)
-
-
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's filesystem for a path, and the path as it takes it."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = resolve(spark, own_folder)
+    filesystem.delete(path, True)

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from batchgate.functions.parsing import finite
 from batchgate.functions.sql import literal, quote
 from batchgate.operators.series import Series
-from batchgate.sources.tables import overwrite_partitions, read_table
+from batchgate.sources.tables import append_table, overwrite_partitions, read_table
 
 
 @dataclass(frozen=True)
 class MetricHistory:
-    """Saved points under ``path``, as a Parquet table partitioned by ``period``.
+    """Every save of every point, as a Parquet table under ``path`` that is partitioned by ``period``.
 
-    ``period`` is SQL for a whole number that depends only on a point's time, so that a save
-    rewrites only the periods that it touches. ``schema`` is that of a save.
+    A save only adds its own rows, and the latest of each point is picked on reading. ``period`` is SQL for a whole
+    number that depends only on a point's time. ``schema`` is that of a save.
     """
 
     spark: SparkSession
@@ -29,18 +29,20 @@ class MetricHistory:
     period: str = "year(batch_time) * 100 + month(batch_time)"
 
     def load(self) -> DataFrame:
-        """One row per stored point; none if nothing was saved yet."""
-        return self._stored().drop("period")
+        """One row per stored point; none if nothing was saved yet. Filters on a point's key reach the scan."""
+        return self.series.latest_saves(self._stored().drop("period"))
 
     def save(self, saves: DataFrame) -> None:
-        """Merge saves into the table. Their order and grouping do not matter, nor do repeats."""
-        period = f"bigint({self.period}) AS period"
-        touched = [row.period for row in saves.selectExpr(period).distinct().collect()]
-        if not touched:
-            return
-        stored = self._stored().where(f"period IN ({', '.join(map(literal, touched))})")
-        merged = self.series.latest_saves(stored.drop("period").unionByName(saves))
-        overwrite_partitions(merged.selectExpr("*", period), self.path, "period")
+        """Add saves to the table. Their order and grouping do not matter, nor do repeats."""
+        append_table(saves.selectExpr("*", f"bigint({self.period}) AS period"), self.path, "period")
+
+    def compact(self, periods: str = "TRUE") -> None:
+        """Rewrite the periods that meet a SQL condition, in few files and without superseded saves.
+
+        Loads give the same afterwards. Nothing else may use those periods meanwhile.
+        """
+        latest = self.series.latest_saves(self._stored().where(periods))
+        overwrite_partitions(latest.hint("rebalance", "period"), self.path, "period")
 
     def _stored(self) -> DataFrame:
         return read_table(self.spark, self.path, f"{self.schema}, period bigint")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from batchgate.runtime.frames import empty_table
 from batchgate.runtime.workspace import exists
-
-_CURRENT = "table_version=current"
+from batchgate.sources.versioned_table import VersionedTable
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,9 +31,9 @@ def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
+def append_table(df: DataFrame, path: str, *partition_by: str) -> None:
     """Add rows to the table at ``path``."""
-    df.write.parquet(path, mode="append")
+    df.write.parquet(path, mode="append", partitionBy=list(partition_by))
 
 
 def overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
@@ -49,23 +47,16 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a table that has readers, and return it as :func:`read_current` finds it.
+    """Make ``df`` the next version of a table that has readers, and return it as read back.
 
-    Its rows are one partition, ``table_version=current``, which Spark swaps in only when all new
-    files are complete. A write that fails leaves the old rows, and ``df`` may be derived from them.
+    A write that fails leaves the old rows, and ``df`` may be derived from them.
     """
-    written = Observation()
-    versioned = df.observe(written, F.count("*").alias("n_rows")).selectExpr("*", "'current' AS table_version")
-    overwrite_partitions(versioned, path, "table_version")
-    if not written.get.get("n_rows"):
-        overwrite_table(empty_table(df.sparkSession, df.schema), f"{path}/{_CURRENT}")
-    return read_current(df.sparkSession, path, df.schema)
+    return VersionedTable(df.sparkSession, path).replace(df)
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A table of :func:`replace_table`. With a schema, one that was never written is empty."""
-    folder = f"{path}/{_CURRENT}"
-    return spark.read.parquet(folder) if schema is None else read_table(spark, folder, schema)
+    return VersionedTable(spark, path).read(schema)
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:

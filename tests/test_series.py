@@ -11,6 +11,7 @@ from batchgate.operators.gate_replay import advance, replay_gate
 from batchgate.operators.imputation import predict_count
 from batchgate.operators.series import Series
 from batchgate.sources.history import MetricHistory
+from tests.deliveries import files_under
 from tests.support import rows, table
 
 SERIES = Series(("dataset_id",))
@@ -92,6 +93,22 @@ def test_history_keeps_the_latest_save_whatever_the_order(spark, tmp_path):
     assert sorted((tmp_path / "history" / "period=202203").iterdir()) == untouched
 
 
+def test_a_save_writes_only_its_own_rows_and_compaction_changes_no_load(spark, tmp_path):
+    history = MetricHistory(spark, str(tmp_path), SCHEMA, SERIES)
+    points, correction = [(1, at(hour), 5.0, True, at(50)) for hour in range(20)], (1, at(3), 9.0, False, at(51))
+    history.save(table(spark, SCHEMA, points))
+    before = files_under(tmp_path / "period=202201")
+    history.save(table(spark, SCHEMA, [correction]))
+    after = files_under(tmp_path / "period=202201")
+    added = [str(path) for path in after.keys() - before.keys() if path.suffix == ".parquet"]
+    assert before.items() <= after.items() and rows(spark.read.parquet(*added)) == [correction]
+
+    expected = {*points[:3], correction, *points[4:]}
+    assert set(rows(history.load())) == expected
+    history.compact()
+    assert set(rows(history.load())) == expected and spark.read.parquet(str(tmp_path)).count() == len(points)
+
+
 def test_count_prediction_survives_other_units_and_unknown_keys(spark):
     schema = "item int, n int, volume double, price double"
     in_litres = [(1, 2, 1.5, 20.0)] * 3 + [(1, 2, 0.4, 20.0), (1, -4, -3.0, -4000.0), (1, 0, 1.0, 1.0)]
