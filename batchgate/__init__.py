@@ -1,7 +1,7 @@
 """Data-quality gates for tables and file streams, on PySpark."""
 
 from batchgate.operators import metrics
-from batchgate.operators.anomalies import AnomalyCheck, RateOfChange
+from batchgate.operators.anomalies import AnomalyCheck, BaselineCheck, RateOfChange
 from batchgate.operators.checks import ERROR, WARNING, Check, CheckFailed, verify
 from batchgate.operators.contract import Field, MissingColumns, RowContract
 from batchgate.operators.profiling import full_profile, profile
@@ -12,6 +12,7 @@ __all__ = [
     "ERROR",
     "WARNING",
     "AnomalyCheck",
+    "BaselineCheck",
     "Check",
     "CheckFailed",
     "Field",

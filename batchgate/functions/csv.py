@@ -21,6 +21,16 @@ def field_text(field: str) -> str:
     return f"""nullif(if(startswith({field}, '"'), replace({inside}, '""', '"'), {field}), '')"""
 
 
+def field_values(line: str) -> str:
+    """The :func:`field_text` of each of a line's fields."""
+    return f"transform({split_line(line)}, field -> {field_text('field')})"
+
+
+def without_return(line: str) -> str:
+    """A line without the carriage return that CRLF leaves at its end."""
+    return f"if(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})"
+
+
 def count_of(character: str, text: str) -> str:
     """How often an ASCII character occurs in the text."""
     return f"(octet_length({text}) - octet_length(replace({text}, {literal(character)}, '')))"

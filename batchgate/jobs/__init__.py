@@ -1,6 +1,6 @@
 """Jobs that take deliveries through their gates and publish those that pass.
 
 A run may hold one delivery or a backlog of many. Each is judged as if it had a run of its own,
-in ascending ``batch_id`` order, but all share the same few Spark jobs. A dataset must have only
-one writer at a time.
+in ascending ``batch_id`` order, but all share the same few Spark jobs. A dataset has one writer
+at a time, and a second is refused.
 """

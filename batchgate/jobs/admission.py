@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.functions.sql import quoted
+from batchgate.functions.sql import literal, quoted
 from batchgate.jobs.dataset import Dataset, fail_if_blocked
 from batchgate.jobs.deliveries import MISSING_COLUMN, Deliveries
 from batchgate.jobs.incremental import run_incremental
+from batchgate.operators.contract import RowContract
 from batchgate.operators.csv_lines import audit_headers, read_by_header
 from batchgate.operators.lookup import IdSet, Lookup
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import INCREMENTAL_PLAN
-from batchgate.runtime.frames import local_table
-from batchgate.runtime.workspace import freeing_checkpoints, materialize, scratch_folder, stage
-from batchgate.sources.csv_files import read_lines, survey_files
+from batchgate.runtime.frames import collected, empty_table, local_table
+from batchgate.runtime.workspace import freeing_checkpoints
+from batchgate.sources.csv_files import numbered_lines
+from batchgate.sources.csv_scan import scan_csv
 from batchgate.sources.state_store import BATCH
+from batchgate.sources.text_blocks import read_text, with_blocks
 
 
 def admission_job(
@@ -25,14 +28,12 @@ def admission_job(
 
     Raises :class:`~batchgate.jobs.dataset.DeliveryBlocked` if any file was refused.
     """
-    dataset = Dataset(spark, output_path, metrics_path)
-    files = survey_files(spark, input_path, recursiveFileLookup=True)
-    numbers = dataset.register.number({file.identity: None for file in files})
-    file_ids = local_table(spark, "uri string, file_id bigint", [(file.uri, numbers[file.identity]) for file in files])
-    with freeing_checkpoints(spark), scratch_folder(spark, "lines") as folder:
-        # As a table, the headers can be found without reading all the text again.
-        lines = stage(Lookup(file_ids, ["uri"]).attach(read_lines(spark, input_path), "inner"), folder)
-        runs = admit_files(lines, plan, dataset)
+    text = with_blocks(read_text(spark, input_path, recursiveFileLookup=True))
+    with Dataset(spark, output_path, metrics_path).writing() as dataset, scan_csv(text) as scan:
+        numbers = dataset.register.number({file.identity: None for file in scan.files})
+        listed = [(file.uri, numbers[file.identity]) for file in scan.files]
+        file_ids = Lookup(local_table(spark, "uri string, file_id bigint", listed), ["uri"])
+        runs = admit_files(file_ids.attach(numbered_lines(scan), "inner"), plan, dataset)
     return fail_if_blocked(runs)
 
 
@@ -42,15 +43,27 @@ def admit_files(lines: DataFrame, plan: QualityPlan, dataset: Dataset) -> DataFr
     Columns may come in any order and others may be present. A file that lacks one of the
     contract's header names is refused as ``missing_column`` before its rows are parsed.
     """
-    audit = materialize(audit_headers(lines, plan.contract))
-    dataset.report("headers", audit)
-    complete = audit.where("status != 'missing'").select("file_id")
-    rows = read_by_header(IdSet(complete).matching(lines), plan.contract)
-    deliveries = Deliveries(
-        rows.selectExpr(f"file_id AS {BATCH}", *quoted(plan.contract.names)),
-        ids=complete.selectExpr(f"file_id AS {BATCH}"),
-        refused=audit.where("status = 'missing'").selectExpr(
-            f"file_id AS {BATCH}", "n_rows", f"'{MISSING_COLUMN}' AS stopped_by"
-        ),
+    with dataset.writing() as dataset, freeing_checkpoints(dataset.spark):
+        return run_incremental(deliveries_by_header(lines, plan.contract, dataset), plan, dataset, "admission")
+
+
+def deliveries_by_header(
+    lines: DataFrame, contract: RowContract, dataset: Dataset, files: DataFrame | None = None
+) -> Deliveries:
+    """A table of lines as deliveries, after a report on their headers.
+
+    ``files`` has the ``file_id`` of those that count even without lines, and ``stopped_by`` for any refused already.
+    """
+    if files is None:
+        files = empty_table(dataset.spark, "file_id bigint, stopped_by string")
+    audit = collected(audit_headers(lines, contract).join(files, "file_id", "full"))
+    dataset.report("headers", audit.drop("stopped_by"))
+    stopped_by = f"coalesce(stopped_by, if(status != 'missing', NULL, {literal(MISSING_COLUMN)}))"
+    gated = audit.selectExpr(f"file_id AS {BATCH}", "coalesce(n_rows, 0) AS n_rows", f"{stopped_by} AS stopped_by")
+    complete = gated.where("stopped_by IS NULL").select(BATCH)
+    rows = read_by_header(IdSet(complete.toDF("file_id")).matching(lines), contract)
+    return Deliveries(
+        rows.selectExpr(f"file_id AS {BATCH}", *quoted(contract.names)),
+        ids=complete,
+        refused=gated.where("stopped_by IS NOT NULL"),
     )
-    return run_incremental(deliveries, plan, dataset, "admission")

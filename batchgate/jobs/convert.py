@@ -1,4 +1,4 @@
-"""The starter job: CSV to Parquet, unchecked and unchanged."""
+"""The starter jobs: CSV to Parquet, unchecked and unchanged."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.functions.sql import quoted
+from batchgate.functions.csv import without_return
+from batchgate.functions.sql import quote, quoted
+from batchgate.operators.csv_lines import first_fields
 from batchgate.plans.sales import SALES
 from batchgate.sources.csv_files import read_csv, read_csv_by_position
+from batchgate.sources.csv_scan import scan_csv
 from batchgate.sources.tables import overwrite_table
+from batchgate.sources.text_blocks import read_text, with_blocks
 
 
 def convert_job(
@@ -28,3 +32,18 @@ def convert_job(
     if columns is None:
         return overwrite_table(read_csv(spark, input_path), output_path)
     return overwrite_table(read_csv_by_position(spark, input_path, columns).select(*quoted(columns)), output_path)
+
+
+def trace_job(
+    spark: SparkSession, input_path: str, output_path: str, columns: Sequence[str] = tuple(SALES.headers)
+) -> DataFrame:
+    """:func:`convert_job` for files whose quoted values hold line breaks, with the place of every record.
+
+    That is its file's ``key=value`` folders and ``uri``, the ``byte_offset`` at which it starts, and its
+    ``first_line``. Each file's first record and blank ones are left out. Files of any size are read in blocks.
+    """
+    with scan_csv(with_blocks(read_text(spark, input_path)), multi_line=True) as scan:
+        place = {name: name for name in ("uri", "byte_offset", "first_line")}
+        folders = {name: f"file.{quote(name)}" for name in scan.folders}
+        records = scan.records.where("filled AND first_line > 1")
+        return overwrite_table(first_fields(records, without_return("value"), columns, folders | place), output_path)

@@ -3,29 +3,36 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.functions.sql import literal
+from batchgate.functions.sql import SO_FAR, literal, over
 from batchgate.operators.series import Series
-from batchgate.runtime.frames import conform
+from batchgate.runtime.frames import collected, conform, empty_table
+from batchgate.runtime.lease import Lease
+from batchgate.sources.commits import CommitLog
 from batchgate.sources.history import MetricHistory
 from batchgate.sources.register import DeliveryRegister
-from batchgate.sources.state_store import BATCH, StateStore
-from batchgate.sources.tables import append_table, read_table, write_report
+from batchgate.sources.state_store import BATCH, StatePointer, StateStore
+from batchgate.sources.tables import overwrite_table, write_report
 
 logger = logging.getLogger("batchgate")
 
 PUBLISHED = "published"
 ALREADY_PUBLISHED = "already_published"
-IS_BLOCKED = f"outcome NOT IN ({literal(PUBLISHED)}, {literal(ALREADY_PUBLISHED)})"
+WITHDRAWN = "withdrawn"
+IS_PUBLISHED = f"outcome = {literal(PUBLISHED)}"
+IS_VERSION = f"outcome IN ({literal(PUBLISHED)}, {literal(WITHDRAWN)})"
+IS_BLOCKED = f"NOT ({IS_VERSION} OR outcome = {literal(ALREADY_PUBLISHED)})"
 
 RESULT_SCHEMA = """gate string, check_name string, check_level string, rule_kind string, field_name string,
     metric_value double, baseline_value double, status string, message string"""
 RUN_SCHEMA = f"""{BATCH} bigint, outcome string, n_rows bigint, n_invalid bigint, invalid_sample array<string>,
     n_failed int, results array<struct<{RESULT_SCHEMA}>>, live_batch_id bigint, baseline_rows bigint,
-    total_rows bigint, fingerprint string, attempt_no int, state_no bigint, job_name string, finished_at timestamp"""
+    total_rows bigint, fingerprint string, attempt_no int, version_no bigint, job_name string, finished_at timestamp"""
 HISTORY_SCHEMA = (
     f"{BATCH} bigint, field_name string, metric_name string, detail string, "
     "metric_value double, accepted boolean, saved_at timestamp"
@@ -41,22 +48,49 @@ class DeliveryBlocked(RuntimeError):
         self.runs = runs
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """What a commit makes visible: the run logs up to its own, the versions in them, and a merged state.
+
+    ``token`` is the last one that any run was committed with, and ``token_commit_no`` that run's commit.
+    """
+
+    commit_no: int = 0
+    version_no: int = 0
+    state: StatePointer = field(default_factory=StatePointer)
+    token: str | None = None
+    token_commit_no: int = 0
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The output table at ``output_path``, and everything else under ``metrics_path``.
 
-    The run log is written last and decides what counts as published. Whatever a run wrote
-    before it stopped is ignored by later runs and replaced when the delivery is run again.
+    A run's last write is its manifest. Whatever it wrote before it stopped without one is ignored by readers and
+    later runs, and replaced when the delivery is run again.
 
-    A delivery's ``outcome`` is ``published``, or the reason why not: ``missing_column``,
-    ``invalid_rows``, ``failed_checks``, ``failed_cumulative``, ``no_rows``, ``already_published``,
-    or ``changed_after_publishing`` if a published id came again with other rows. The stream adds
-    ``unexpected_header`` and ``late_part``.
+    A delivery's ``outcome`` is ``published``, or the reason why not: ``missing_column``, ``invalid_rows``,
+    ``failed_checks``, ``failed_cumulative``, ``no_rows``, ``already_published``, ``was_withdrawn``, or
+    ``changed_after_publishing`` if a published id came again with other rows. The streams add ``unexpected_header``,
+    ``late_part``, ``incomplete`` and ``conflicting_parts``. Taking a delivery out again is logged as ``withdrawn``.
     """
 
     spark: SparkSession
     output_path: str
     metrics_path: str
+    lease: Lease | None = None
+
+    @contextmanager
+    def writing(self) -> Iterator[Dataset]:
+        """The dataset as its only writer has it. Only that one can commit.
+
+        Raises :class:`~batchgate.runtime.lease.WriterRefused` if another writer is at work.
+        """
+        if self.lease is not None:
+            yield self
+            return
+        with self._commits.lease() as lease:
+            yield replace(self, lease=lease)
 
     @property
     def states(self) -> StateStore:
@@ -76,34 +110,79 @@ class Dataset:
         return DeliveryRegister(self.spark, f"{self.metrics_path}/deliveries", self.runs())
 
     def report(self, name: str, rows: DataFrame) -> None:
-        """Replace the JSON report of that name."""
-        write_report(rows, f"{self.metrics_path}/{name}.json")
+        """Replace the JSON report of that name, which has a few rows for each delivery."""
+        write_report(rows.coalesce(1), f"{self.metrics_path}/{name}.json")
+
+    def manifest(self) -> Manifest:
+        """That of the last commit."""
+        if not (number := self._commits.last_number()):
+            return Manifest()
+        stored = self._commits.read(number)
+        return Manifest(**stored | {"state": StatePointer(**stored["state"])})
 
     def runs(self) -> DataFrame:
-        """One row for each time that a delivery was judged."""
-        return read_table(self.spark, f"{self.metrics_path}/runs", RUN_SCHEMA)
+        """One row for each time that a delivery was judged or withdrawn."""
+        return self._logs(range(1, self._commits.last_number() + 1))
 
-    def published(self) -> DataFrame:
-        """The run log's rows for the deliveries that were published."""
-        return self.runs().where(f"outcome = {literal(PUBLISHED)}")
+    def committed_with(self, token: str) -> DataFrame | None:
+        """The log of the last run that had a token, if it had this one."""
+        manifest = self.manifest()
+        return self._logs([manifest.token_commit_no]) if token == manifest.token else None
+
+    def versions(self) -> DataFrame:
+        """The run log's rows that published or withdrew a delivery."""
+        return self.runs().where(IS_VERSION)
 
-    def state_no(self) -> int:
-        """The number of the merged state that holds exactly the published deliveries."""
-        return self.published().selectExpr("coalesce(max(state_no), 0)").first()[0]
+    def ever_published(self) -> DataFrame:
+        """The run log's rows that published a delivery, with the version that it was ``withdrawn_in``, if any."""
+        withdrawn_in = f"max(if({IS_PUBLISHED}, NULL, version_no)) {over([BATCH])} AS withdrawn_in"
+        return self.versions().selectExpr("*", withdrawn_in).where(IS_PUBLISHED)
+
+    def published(self) -> DataFrame:
+        """The run log's rows for the deliveries that are published now."""
+        return self.ever_published().where("withdrawn_in IS NULL").drop("withdrawn_in")
 
-    def commit(self, runs: DataFrame, job_name: str) -> DataFrame:
-        """Record judged deliveries in the run log, and return them in its layout.
+    def commit(
+        self, runs: DataFrame, job_name: str, state: StatePointer | None = None, token: str | None = None
+    ) -> DataFrame:
+        """Record a run's deliveries in the run log, and return them in its layout.
 
-        They go into one file, so that all or none are recorded. A resubmission leaves no trace unless it
-        has an ``attempt_no``. The returned rows, one for each delivery, depend on nothing that is stored.
+        With a new merged ``state``, each that is published or withdrawn becomes a version, in ascending order.
+        A resubmission leaves no trace unless it has an ``attempt_no``. The returned rows, one for each delivery,
+        depend on nothing that is stored.
         """
-        stamped = runs.selectExpr("*", f"{literal(job_name)} AS job_name", "current_timestamp() AS finished_at")
-        complete = self.spark.createDataFrame(conform(stamped, RUN_SCHEMA).toArrow(), RUN_SCHEMA)
+        last = self.manifest()
+        added = [f"{literal(job_name)} AS job_name", "current_timestamp() AS finished_at"]
+        if state is not None:
+            so_far = f"count_if({IS_VERSION}) {over([], [BATCH], SO_FAR)}"
+            added.append(f"if({IS_VERSION}, {literal(last.version_no)} + {so_far}, NULL) AS version_no")
+        complete = collected(conform(runs.selectExpr("*", *added), RUN_SCHEMA))
         news = complete.where(f"outcome != {literal(ALREADY_PUBLISHED)} OR attempt_no IS NOT NULL")
-        if not news.isEmpty():
-            append_table(news.coalesce(1), f"{self.metrics_path}/runs")
+        if state is None and news.isEmpty():
+            return complete
+
+        n_versions = len(news.where("version_no IS NOT NULL").select(BATCH).collect())
+        manifest = replace(
+            last, commit_no=last.commit_no + 1, version_no=last.version_no + n_versions, state=state or last.state
+        )
+        if token is not None:
+            manifest = replace(manifest, token=token, token_commit_no=manifest.commit_no)
+        self.lease.confirm()
+        overwrite_table(news.coalesce(1), self._log_folder(manifest.commit_no))
+        self._commits.add(manifest.commit_no, asdict(manifest), self.lease)
         return complete
 
+    @property
+    def _commits(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.metrics_path}/commits")
+
+    def _logs(self, commit_nos: Iterable[int]) -> DataFrame:
+        folders = [self._log_folder(commit_no) for commit_no in commit_nos]
+        return self.spark.read.schema(RUN_SCHEMA).parquet(*folders) if folders else empty_table(self.spark, RUN_SCHEMA)
+
+    def _log_folder(self, commit_no: int) -> str:
+        return f"{self.metrics_path}/runs/{commit_no:010d}"
+
 
 def report_blocked(runs: DataFrame) -> int:
     """Log why each blocked delivery of a run was stopped, and return how many there were."""
@@ -119,5 +198,5 @@ def report_blocked(runs: DataFrame) -> int:
 def fail_if_blocked(runs: DataFrame) -> DataFrame:
     """A run's log if nothing was blocked; otherwise raise :class:`DeliveryBlocked`."""
     if n_blocked := report_blocked(runs):
-        raise DeliveryBlocked(f"Blocked {n_blocked} of {runs.count()} deliveries", runs)
+        raise DeliveryBlocked(f"Blocked {n_blocked} of {len(runs.select(BATCH).collect())} deliveries", runs)
     return runs

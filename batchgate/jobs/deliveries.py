@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from batchgate.functions.sql import literal
+from batchgate.functions.sql import quote
 from batchgate.jobs.dataset import Dataset
-from batchgate.operators.contract import RowContract
-from batchgate.operators.lookup import IdSet
-from batchgate.runtime.frames import empty_table, local_table, union_all
-from batchgate.sources.csv_files import CsvFile, as_paths, by_layout, list_files, read_csv, survey_files, text_schema
+from batchgate.operators.contract import MissingColumns, RowContract
+from batchgate.runtime.frames import local_table
+from batchgate.sources.csv_scan import CsvFile, CsvScan, folder_number, scan_csv
 from batchgate.sources.state_store import BATCH
+from batchgate.sources.text_blocks import read_text, with_blocks
 
 MISSING_COLUMN = "missing_column"
 
@@ -35,57 +37,72 @@ class Deliveries:
     refused: DataFrame | None = None
     attempts: DataFrame | None = None
 
-    def refusing(self, reasons: Mapping[int, str], batches: Mapping[CsvFile, int]) -> Deliveries:
-        """The same deliveries with some stopped for the given reasons. ``batches`` tells their files."""
-        if not reasons:
-            return self
-        sizes = Counter()
-        for file, batch in batches.items():
-            sizes[batch] += file.n_rows
-        listed = [(batch, sizes[batch], reason) for batch, reason in reasons.items()]
-        refused = local_table(self.rows.sparkSession, f"{BATCH} bigint, n_rows bigint, stopped_by string", listed)
-        stopped = IdSet(refused.select(BATCH))
-        ids = None if self.ids is None else stopped.not_matching(self.ids)
-        return replace(self, rows=stopped.not_matching(self.rows), ids=ids, refused=refused)
+    @classmethod
+    def of_typed(cls, batches: DataFrame, contract: RowContract) -> Deliveries:
+        """Rows that already have the contract's types. Their text parses to the same values again."""
+        return cls(batches.withColumns({name: F.expr(f"string({quote(name)})") for name in contract.names}))
 
 
+@contextmanager
 def read_deliveries(
     dataset: Dataset, path: str, contract: RowContract, batch_id: int | None = None, multi_line: bool = False
-) -> Deliveries:
-    """Read headed CSV.
+) -> Iterator[Deliveries]:
+    """Read headed CSV, each file once and under its own header. The deliveries last until the block ends.
 
-    A folder of ``batch_id=N`` folders is a backlog; see :func:`read_backlog`. Anything else is one
-    delivery, for which a missing column raises before any row is looked at. It is ``batch_id``, or else
+    A folder of ``batch_id=N`` folders is a backlog; see :func:`deliveries_in`. Anything else is one
+    delivery, for which a missing column raises before any row is judged. It is ``batch_id``, or else
     gets a number from the register: the one that this path had with this content before, or a new one.
     """
-    spark, listed = dataset.spark, list_files(dataset.spark, path)
-    if batch_id is None and BATCH in listed.columns:
-        ids = listed.selectExpr(f"bigint({BATCH}) AS {BATCH}")
-        return read_backlog(spark, path, survey_files(spark, path), ids, contract, multi_line)
-    rows = contract.from_headers(read_csv(spark, path, multi_line))
-    if batch_id is None:
-        source = hashlib.sha256(" ".join(file.identity for file in survey_files(spark, path)).encode()).hexdigest()
-        (batch_id,) = dataset.register.number({f"{path.rstrip('/')}#{source}": None}).values()
-    return Deliveries(_numbered(rows, literal(batch_id)), local_table(spark, f"{BATCH} bigint", [(batch_id,)]))
-
-
-def read_backlog(
-    spark: SparkSession, root: str, files: Sequence[CsvFile], ids: DataFrame, contract: RowContract, multi_line: bool
+    with scan_csv(with_blocks(read_text(dataset.spark, path)), multi_line) as scan:
+        if batch_id is None and BATCH in scan.folders:
+            yield deliveries_in(scan, {file: batch_of(file) for file in scan.files}, contract)
+            return
+        lacking = [file.lacks(contract.headers) for file in scan.files if file.header] or [contract.headers]
+        if any(lacking):
+            raise MissingColumns(max(lacking, key=len))
+        if batch_id is None:
+            content = hashlib.sha256(" ".join(file.identity for file in scan.files).encode()).hexdigest()
+            (batch_id,) = dataset.register.number({f"{path.rstrip('/')}#{content}": None}).values()
+        yield deliveries_in(scan, dict.fromkeys(scan.files, batch_id), contract)
+
+
+def batch_of(file: CsvFile, key: str = BATCH) -> int:
+    """The number that a file's folder must give it."""
+    if (number := folder_number(file.uri, key)) is None:
+        raise ValueError(f"{file.uri} is not in a {key}=N folder")
+    return number
+
+
+def deliveries_in(
+    scan: CsvScan, batches: Mapping[CsvFile, int], contract: RowContract, refused: Mapping[int, str] | None = None
 ) -> Deliveries:
-    """Files in ``batch_id=N`` folders under ``root``, each read under its own header.
+    """Scanned files as the deliveries that ``batches`` puts them in, of which some may be ``refused`` for a reason.
 
-    A file that lacks one of the contract's columns stops its own delivery, and no other.
+    A file that lacks one of the contract's columns stops its own delivery, and no other. Further columns
+    pass through, and so do those of ``key=value`` folders.
     """
-    batches = {file: file.folder_number(BATCH) for file in files}
-    parts, reasons = [empty_table(spark, text_schema(contract.names).add(BATCH, "long"))], {}
-    for group in by_layout(files):
-        rows = read_csv(spark, as_paths(file.uri for file in group), multi_line, basePath=root)
-        if set(contract.headers) <= set(rows.columns):
-            parts.append(_numbered(contract.from_headers(rows), BATCH))
-        else:
-            reasons |= {batches[file]: MISSING_COLUMN for file in group}
-    return Deliveries(union_all(parts), ids).refusing(reasons, batches)
-
-
-def _numbered(rows: DataFrame, number: str) -> DataFrame:
-    return rows.selectExpr(f"bigint({number}) AS _number", "*").drop(BATCH).withColumnRenamed("_number", BATCH)
+    lacking = (batch for file, batch in batches.items() if file.header and file.lacks(contract.headers))
+    reasons = dict.fromkeys(lacking, MISSING_COLUMN) | dict(refused or {})
+    readable = {file: batch for file, batch in batches.items() if batch not in reasons}
+    taken = [BATCH, *contract.names, *contract.headers]
+    folders = _new_names(scan.folders, taken)
+    extras = _new_names((name for file in readable for name in file.header), [*taken, *folders])
+    rows = contract.from_headers(scan.rows(readable, BATCH, [*contract.headers, *extras], folders))
+
+    sizes = Counter()
+    for file, batch in batches.items():
+        sizes[batch] += file.n_rows
+    stopped = [(batch, sizes[batch], reason) for batch, reason in reasons.items()]
+    return Deliveries(
+        rows,
+        ids=local_table(rows.sparkSession, f"{BATCH} bigint", zip(set(readable.values()))),
+        refused=local_table(rows.sparkSession, f"{BATCH} bigint, n_rows bigint, stopped_by string", stopped),
+    )
+
+
+def _new_names(names: Iterable[str | None], taken: Collection[str]) -> list[str]:
+    """The first spelling of each name that is not taken. Spark does not tell names apart by case."""
+    known = {name.lower(): None for name in taken}
+    for name in filter(None, names):
+        known.setdefault(name.lower(), name)
+    return [name for name in known.values() if name]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from batchgate.operators.lookup import IdSet
 from batchgate.operators.metrics import wanted_by
 from batchgate.operators.state import State, mergeable
 from batchgate.operators.statistics import Operand, split_wanted
-from batchgate.operators.suggestions import count_for_suggestions, suggest
+from batchgate.operators.suggestions import count_for_suggestions, suggest, worth_counting
 from batchgate.operators.summaries import combine, summarize
 from batchgate.plans.plan import QualityPlan
-from batchgate.runtime.frames import empty_table, union_all
-from batchgate.runtime.workspace import materialize, scratch_folder, stage
+from batchgate.runtime.concurrency import together
+from batchgate.runtime.frames import collected, empty_table, union_all
+from batchgate.runtime.workspace import materialize_summary, scratch_folder, stage, stage_counting
 from batchgate.sources.state_store import BATCH
 
 SAMPLE_SIZE = 10
@@ -36,7 +38,7 @@ _PROFILE_MEASURES = (*profiling.BASIC_MEASURES, "approx_distinct")
 
 @dataclass(frozen=True)
 class Inspection:
-    """A run's deliveries after the row gate. All tables are stored and cheap to reuse.
+    """A run's deliveries after the row gate. All tables are computed already, and cheap to reuse.
 
     arrivals: one row per delivery, with ``stopped_by`` set if it is not checked further.
     rows: typed and cleaned. Those of a stopped delivery are there too, and may be invalid.
@@ -50,11 +52,11 @@ class Inspection:
     statistics: DataFrame | None = None
     counts: DataFrame | None = None
 
-    @property
+    @cached_property
     def verification(self) -> Verification:
         """The plan's checks and metrics on each checked delivery, empty ones included."""
-        verification = Verification(self.statistics, self.plan.checks, self.plan.delivery_metrics, [BATCH])
-        return verification.expecting(self.arrivals.where(IS_CHECKED))
+        statistics = union_all([self.statistics, self.arrivals.where(IS_CHECKED).select(BATCH)]).coalesce(1)
+        return Verification(statistics, self.plan.checks, self.plan.delivery_metrics, [BATCH])
 
     @property
     def state(self) -> State:
@@ -67,15 +69,19 @@ class Inspection:
             return
         types = profiling.field_types(self.rows, fields=self.plan.contract.names)
         profiles = profiling.profile_from(self.statistics, types, [*_PROFILE_MEASURES, "n_distinct"], [BATCH])
-        profiles = materialize(profiling.with_histograms(profiles, profiling.histograms(self.counts, [BATCH]), [BATCH]))
-        dataset.report("profiles", profiles)
-        dataset.report("suggestions", suggest(profiles, by=[BATCH]))
+        histograms = profiling.histograms(self.counts, [BATCH]).coalesce(1)
+        profiles = materialize_summary(profiling.with_histograms(profiles, histograms, [BATCH]))
+        together(
+            dataset.spark,
+            lambda: dataset.report("profiles", profiles),
+            lambda: dataset.report("suggestions", suggest(profiles, by=[BATCH])),
+        )
 
     def outcomes(self, results: DataFrame | None) -> DataFrame:
         """One row per delivery with its ``outcome``, given the results of all its gates."""
         no_results = empty_table(self.arrivals.sparkSession, f"{BATCH} bigint, {RESULT_SCHEMA}")
         failed = "status = 'Failure'"
-        judged = union_all([no_results, results]).groupBy(BATCH).agg(
+        judged = union_all([no_results, results]).coalesce(1).groupBy(BATCH).agg(
             F.expr(f"int(count_if({failed})) AS n_failed"),
             F.expr(f"min(if({failed} AND check_level = 'Error', gate, NULL)) AS _gate"),
             F.expr(f"array_sort(collect_list(struct({', '.join(no_results.columns[1:])}))) AS results"),
@@ -84,13 +90,13 @@ class Inspection:
             WHEN _gate = 'cumulative' THEN 'failed_cumulative'
             WHEN _gate IS NOT NULL THEN 'failed_checks'
             WHEN n_rows = 0 THEN 'no_rows' ELSE 'published' END"""
-        joined = self.arrivals.join(judged, BATCH, "left")
+        joined = self.arrivals.coalesce(1).join(judged.hint("merge"), BATCH, "left")
         return joined.selectExpr("*", f"{outcome} AS outcome").drop("_gate", "stopped_by")
 
 
 @contextmanager
 def inspect(deliveries: Deliveries, plan: QualityPlan, published: DataFrame | None = None) -> Iterator[Inspection]:
-    """Inspect deliveries. Those in ``published``, a run log, are only compared with what was published.
+    """Inspect deliveries. Those that were ever ``published`` are only compared with their log rows.
 
     The source is parsed once, into a scratch table in the shared folder. The rows that get
     published are then exactly those that were checked, whatever happens to the source files or
@@ -101,15 +107,17 @@ def inspect(deliveries: Deliveries, plan: QualityPlan, published: DataFrame | No
         content = row_hash(sorted(set(deliveries.rows.columns) - {BATCH}))
         judged = clean(plan.contract.judge(deliveries.rows.selectExpr("*", f"{content} AS _hash")), plan.cleaners)
         fault = F.expr(f"if(reasons IS NULL, NULL, to_json(struct(raw_row.*, reasons), {_WITH_NULLS}))")
-        staged = stage(judged.withColumn("_fault", fault).drop("raw_row", "reasons"), f"{folder}/rows")
-        arrivals = materialize(union_all([_row_gate(staged, deliveries.ids, published), deliveries.refused]))
+        typed = judged.withColumn("_fault", fault).drop("raw_row", "reasons")
+        staged, n_invalid = stage_counting(typed, f"{folder}/rows", "_fault IS NOT NULL")
+        gated = _row_gate(staged, deliveries.ids, published, has_invalid=n_invalid > 0)
+        arrivals = collected(union_all([gated, deliveries.refused]))
         checked = IdSet(arrivals.where(IS_CHECKED).select(BATCH))
         rows = staged.drop("_fault", "_hash")
         measured = _measure(checked.matching(rows), plan, f"{folder}/counts") if checked else ()
         yield Inspection(plan, arrivals, rows, *measured)
 
 
-def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | None) -> DataFrame:
+def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | None, has_invalid: bool) -> DataFrame:
     """Per delivery: its rows and their fingerprint, its invalid rows with a sample, and what stops it."""
     sizes = staged.groupBy(BATCH).agg(
         F.expr("count(1) AS n_rows"),
@@ -117,22 +125,24 @@ def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | N
         F.expr(f"{fingerprint('_hash')} AS fingerprint"),
     )
     samples = (
-        staged.where("_fault IS NOT NULL")
+        staged.where("_fault IS NOT NULL" if has_invalid else "FALSE")
         .selectExpr(BATCH, "_fault", f"row_number() {over([BATCH], ['_fault'])} AS _rank")
         .where(f"_rank <= {SAMPLE_SIZE}")
     )
-    arrivals = union_all([sizes, samples, ids]).groupBy(BATCH).agg(
+    arrivals = union_all([sizes, samples, ids]).coalesce(1).groupBy(BATCH).agg(
         F.expr("coalesce(max(n_rows), 0) AS n_rows"),
         F.expr("coalesce(max(n_invalid), 0) AS n_invalid"),
         F.expr(f"coalesce(max(fingerprint), {literal(NO_ROWS)}) AS fingerprint"),
         F.expr("array_sort(collect_list(_fault)) AS invalid_sample"),
     )
-    before = sizes.limit(0) if published is None else published
-    stopped_by = f"""CASE WHEN _before = fingerprint THEN {literal(ALREADY_PUBLISHED)}
+    if published is None:
+        published = empty_table(staged.sparkSession, f"{BATCH} bigint, fingerprint string, withdrawn_in bigint")
+    stopped_by = f"""CASE WHEN withdrawn_in IS NOT NULL THEN 'was_withdrawn'
+        WHEN _before = fingerprint THEN {literal(ALREADY_PUBLISHED)}
         WHEN _before IS NOT NULL THEN 'changed_after_publishing'
         WHEN n_invalid > 0 THEN 'invalid_rows' END"""
-    known = arrivals.join(before.selectExpr(BATCH, "coalesce(fingerprint, 'unknown') AS _before"), BATCH, "left")
-    return known.selectExpr("*", f"{stopped_by} AS stopped_by").drop("_before")
+    known = arrivals.join(published.selectExpr(BATCH, "fingerprint AS _before", "withdrawn_in"), BATCH, "left")
+    return known.selectExpr("*", f"{stopped_by} AS stopped_by").drop("_before", "withdrawn_in")
 
 
 def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[DataFrame, DataFrame | None]:
@@ -146,13 +156,14 @@ def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[Data
         for operand, names in profiling.profile_needs(types, _PROFILE_MEASURES, read_numbers=True).items():
             wanted[operand] = {*names, *wanted.pop(Operand.of(operand.name), ())}
     scalars, counted = split_wanted(wanted)
-    summary = materialize(summarize(rows, scalars, [BATCH]))
+    summary = materialize_summary(summarize(rows, scalars, [BATCH]))
     if plan.profile:
         estimates = profiling.profile_from(summary, types, ["n_rows", "n_present", "approx_distinct"], [BATCH])
-        counts = count_for_suggestions(rows, estimates, list(types), [BATCH], also=counted)
+        shortlist = collected(worth_counting(estimates, [BATCH]))
+        counts = count_for_suggestions(rows, shortlist, list(types), [BATCH], also=counted)
     elif counted:
         counts = count_values(rows, counted, [BATCH])
     else:
         return summary, None
     counts = stage(counts, counts_path)
-    return materialize(combine([summary, frequency_statistics(counts, [BATCH])], [BATCH])), counts
+    return materialize_summary(combine([summary, frequency_statistics(counts, [BATCH]).coalesce(1)], [BATCH])), counts

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.functions.sql import literal, quoted
+from batchgate.functions.sql import quoted
 from batchgate.operators.checks import suite_status
 from batchgate.operators.cleaning import clean
 from batchgate.operators.contract import RowContract
@@ -19,7 +19,8 @@ from batchgate.plans import sales
 from batchgate.runtime.frames import union_all
 from batchgate.runtime.workspace import freeing_checkpoints, materialize, scratch_folder, stage
 from batchgate.sources.state_store import BATCH, StateStore
-from batchgate.sources.tables import overwrite_table, read_current, replace_table, write_report
+from batchgate.sources.tables import overwrite_table, write_report
+from batchgate.sources.versioned_table import VersionedTable
 
 
 def upsert_sales(feed: DataFrame, table_path: str) -> DataFrame:
@@ -30,8 +31,8 @@ def upsert_sales(feed: DataFrame, table_path: str) -> DataFrame:
     spark = feed.sparkSession
     valid = clean(sales.INCREMENTAL_CONTRACT.valid_rows(feed.select(BATCH, *sales.FIELDS)), sales.CLEANERS)
     with freeing_checkpoints(spark), scratch_folder(spark, "changes") as folder:
-        stored = read_current(spark, table_path, valid.select(*sales.FIELDS).schema)
-        return replace_table(upsert(stored, stage(valid, folder), "invoice_no", BATCH), table_path)
+        changes, schema = stage(valid, folder), valid.select(*sales.FIELDS).schema
+        return VersionedTable(spark, table_path).update(lambda old: upsert(old, changes, "invoice_no", BATCH), schema)
 
 
 def compact_states(spark: SparkSession, table_path: str, by: Sequence[str], period: str = "MONTH") -> DataFrame:
@@ -40,10 +41,13 @@ def compact_states(spark: SparkSession, table_path: str, by: Sequence[str], peri
     Each is dated at the start of its period. They merge to the same metrics as the states that they
     replace, ``n_batches`` included, so compacting again changes nothing.
     """
-    saved = read_current(spark, table_path)
-    start = f"cast(date_trunc({literal(period)}, batch_time) AS {saved.schema['batch_time'].dataType.simpleString()})"
-    merged = merge_saved_scalars(saved.selectExpr("*", f"{start} AS _start"), [*by, "_start"])
-    return replace_table(merged.withColumnRenamed("_start", "batch_time"), table_path)
+
+    def compacted(saved: DataFrame) -> DataFrame:
+        start = F.date_trunc(period, "batch_time").cast(saved.schema["batch_time"].dataType)
+        merged = merge_saved_scalars(saved.withColumn("_start", start), [*by, "_start"])
+        return merged.withColumnRenamed("_start", "batch_time")
+
+    return VersionedTable(spark, table_path).update(compacted)
 
 
 def backfill_legacy(feed: DataFrame, output_path: str) -> DataFrame:
@@ -95,5 +99,5 @@ def repair_repeated_rows(batches: DataFrame, fields: Sequence[str], wanted: Want
     with scratch_folder(batches.sparkSession, "repair") as folder:
         rows = stage(suspects.matching(batches).groupBy(BATCH, *quoted(fields)).count(), folder)
         repaired = rows.where("`count` > 1").select(BATCH).distinct()
-        store.save(capture(IdSet(repaired).matching(rows), wanted, [BATCH]), wanted)
+        store.save(capture(IdSet(repaired).matching(rows), wanted, [BATCH]))
         return repaired.count()

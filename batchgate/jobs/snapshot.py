@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.functions.sql import SO_FAR, literal, over
-from batchgate.jobs.dataset import PUBLISHED, Dataset, fail_if_blocked
+from batchgate.jobs.dataset import IS_PUBLISHED, Dataset, fail_if_blocked
 from batchgate.jobs.deliveries import Deliveries, read_deliveries
-from batchgate.jobs.inspection import inspect
+from batchgate.jobs.inspection import Inspection, inspect
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import SNAPSHOT_PLAN
 from batchgate.runtime.concurrency import together
-from batchgate.runtime.workspace import freeing_checkpoints, materialize
+from batchgate.runtime.frames import collected
+from batchgate.runtime.workspace import freeing_checkpoints
 from batchgate.sources.state_store import BATCH
-from batchgate.sources.tables import read_current, replace_table
+from batchgate.sources.tables import overwrite_table
+from batchgate.sources.versioned_table import VersionedTable
 
 
 def snapshot_job(
@@ -31,41 +33,52 @@ def snapshot_job(
 
     Raises :class:`~batchgate.jobs.dataset.DeliveryBlocked` if any delivery was blocked.
     """
-    dataset = Dataset(spark, output_path, metrics_path)
-    deliveries = read_deliveries(dataset, input_path, plan.contract, batch_id, multi_line)
-    return fail_if_blocked(run_snapshot(deliveries, plan, dataset, job_name))
+    with (
+        Dataset(spark, output_path, metrics_path).writing() as dataset,
+        read_deliveries(dataset, input_path, plan.contract, batch_id, multi_line) as deliveries,
+    ):
+        return fail_if_blocked(run_snapshot(deliveries, plan, dataset, job_name))
 
 
 def run_snapshot(deliveries: Deliveries, plan: QualityPlan, dataset: Dataset, job_name: str = "snapshot") -> DataFrame:
     """Judge deliveries, publish the last that passes, and return one log row for each.
 
     Deliveries with invalid rows get no reports. All others do, before anything is published.
-    The published table stays as it is until its replacement is complete.
+    The delivery first becomes the next of :func:`snapshots`, whose readers never miss it. Only then is
+    the output, a plain Parquet folder for all other readers, overwritten with a copy.
     """
-    with freeing_checkpoints(dataset.spark), inspect(deliveries, plan) as inspection:
+    with dataset.writing() as dataset, freeing_checkpoints(dataset.spark), inspect(deliveries, plan) as inspection:
         results = None
         if inspection.statistics is not None:
-            verification = inspection.verification
-            results = materialize(verification.results().selectExpr("*", "'batch' AS gate"))
-            together(
+            results, *_ = together(
                 dataset.spark,
+                lambda: _report_checks(inspection, dataset),
                 lambda: inspection.report_profiles(dataset),
-                lambda: dataset.report("checks", results),
-                lambda: dataset.report("metrics", verification.metrics()),
+                lambda: dataset.report("metrics", inspection.verification.metrics()),
             )
-        runs = materialize(inspection.outcomes(results))
-        passed = f"if(outcome = {literal(PUBLISHED)}, {BATCH}, NULL)"
-        newest = runs.agg(F.expr(f"max({passed})")).first()[0]
-        if newest is not None:
-            rows = inspection.rows.where(f"{BATCH} = {literal(newest)}").drop(BATCH)
-            replace_table(plan.contract.to_headers(rows), dataset.output_path)
+        runs = collected(inspection.outcomes(results))
+        if passing := runs.where(IS_PUBLISHED).select(BATCH).collect():
+            rows = inspection.rows.where(F.col(BATCH) == max(passing)[BATCH]).drop(BATCH)
+            dataset.lease.confirm()
+            overwrite_table(snapshots(dataset).replace(plan.contract.to_headers(rows)), dataset.output_path)
 
-        live_before = dataset.published().agg(F.expr(f"max(struct(finished_at, {BATCH})).{BATCH}")).first()[0]
-        live = f"coalesce(max({passed}) {over([], [BATCH], SO_FAR)}, {literal(live_before)})"
-        return dataset.commit(runs.selectExpr("*", f"{live} AS live_batch_id"), job_name)
+        last = dataset.versions().select("finished_at", BATCH).orderBy("finished_at", BATCH, ascending=False).first()
+        so_far = f"max(if({IS_PUBLISHED}, {BATCH}, NULL)) {over([], [BATCH], SO_FAR)}"
+        live = f"coalesce({so_far}, {literal(last and last[BATCH])}) AS live_batch_id"
+        return dataset.commit(runs.coalesce(1).selectExpr("*", live), job_name)
+
+
+def snapshots(dataset: Dataset) -> VersionedTable:
+    """The published snapshot and the one before it."""
+    return VersionedTable(dataset.spark, f"{dataset.metrics_path}/snapshots")
 
 
 def read_snapshot(dataset: Dataset, plan: QualityPlan = SNAPSHOT_PLAN) -> DataFrame:
-    """The published fields under their field names; no rows if nothing was published yet."""
-    contract = plan.contract
-    return contract.from_headers(read_current(dataset.spark, dataset.output_path, contract.stored_schema))
+    """The published fields under their field names, also while a run replaces them; no rows before the first."""
+    return plan.contract.from_headers(snapshots(dataset).read(plan.contract.stored_schema))
+
+
+def _report_checks(inspection: Inspection, dataset: Dataset) -> DataFrame:
+    results = collected(inspection.verification.results().selectExpr("*", "'batch' AS gate"))
+    dataset.report("checks", results)
+    return results

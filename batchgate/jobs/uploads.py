@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import replace
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.jobs.dataset import RUN_SCHEMA, Dataset, fail_if_blocked
-from batchgate.jobs.deliveries import read_backlog
+from batchgate.jobs.deliveries import batch_of, deliveries_in
 from batchgate.jobs.incremental import run_incremental
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import INCREMENTAL_PLAN
 from batchgate.runtime.frames import empty_table, local_table, union_all
-from batchgate.sources.csv_files import survey_files
+from batchgate.sources.csv_scan import CsvScan, scan_csv
 from batchgate.sources.state_store import BATCH
+from batchgate.sources.text_blocks import read_text, with_blocks
 
 ATTEMPT = "attempt_no"
 
@@ -36,19 +38,19 @@ def upload_job(
 
     Raises :class:`~batchgate.jobs.dataset.DeliveryBlocked` at the end if any was blocked or changed.
     """
-    dataset, uploads = Dataset(spark, output_path, metrics_path), defaultdict(lambda: defaultdict(list))
-    for file in survey_files(spark, input_path):
-        batch, attempt = file.folder_number(BATCH), file.folder_number(ATTEMPT)
-        if batch is None or attempt is None:
-            raise ValueError(f"{file.uri} is not in a {BATCH}=N/{ATTEMPT}=K folder")
-        uploads[batch][attempt].append(file)
-
-    logs = [empty_table(spark, RUN_SCHEMA)]
+    text = with_blocks(read_text(spark, input_path))
+    with Dataset(spark, output_path, metrics_path).writing() as dataset, scan_csv(text, multi_line) as scan:
+        return fail_if_blocked(union_all([empty_table(spark, RUN_SCHEMA), *_run_in_turns(scan, plan, dataset)]))
+
+
+def _run_in_turns(scan: CsvScan, plan: QualityPlan, dataset: Dataset) -> Iterator[DataFrame]:
+    uploads = defaultdict(lambda: defaultdict(list))
+    for file in scan.files:
+        uploads[batch_of(file)][batch_of(file, ATTEMPT)].append(file)
     for turn in zip_longest(*([(batch, attempt) for attempt in sorted(uploads[batch])] for batch in uploads)):
         due = [upload for upload in turn if upload is not None]
-        attempts = local_table(spark, f"{BATCH} bigint, {ATTEMPT} int", due)
-        files = [file for batch, attempt in due for file in uploads[batch][attempt]]
-        deliveries = read_backlog(spark, input_path, files, attempts.select(BATCH), plan.contract, multi_line)
+        attempts = local_table(dataset.spark, f"{BATCH} bigint, {ATTEMPT} int", due)
+        files = {file: batch for batch, attempt in due for file in uploads[batch][attempt]}
+        deliveries = deliveries_in(scan, files, plan.contract)
         deliveries = replace(deliveries, rows=deliveries.rows.drop(ATTEMPT), attempts=attempts)
-        logs.append(run_incremental(deliveries, plan, dataset, "uploads"))
-    return fail_if_blocked(union_all(logs))
+        yield run_incremental(deliveries, plan, dataset, "uploads")

@@ -1,4 +1,4 @@
-"""Flagging a metric's value when it changes too much from the one before."""
+"""Flagging a metric's value when it is too far from the one before, or from that of all earlier rows."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from batchgate.functions.sql import BEFORE, literal, over, quoted, rows_of
-from batchgate.operators.checks import WARNING
+from batchgate.functions.sql import BEFORE, literal, over, quote, quoted, rows_of
+from batchgate.operators.checks import ERROR, WARNING
 from batchgate.operators.metrics import METRIC_KEY, Metric
+from batchgate.runtime.frames import union_all
 
 
 @dataclass(frozen=True)
@@ -73,13 +75,11 @@ def check_anomalies(history: DataFrame, checks: Sequence[AnomalyCheck], batch: s
     is ``Skipped``.
     """
     baseline = f"last(if(accepted, metric_value, NULL), TRUE) {over(METRIC_KEY, [batch], BEFORE)}"
-    compared = history.selectExpr("*", f"{baseline} AS baseline_value")
+    watched = history.where(" OR ".join(_is_row_of(check.metric) for check in checks))
+    compared = watched.selectExpr("*", f"{baseline} AS baseline_value")
     applied = rows_of(
         {
-            "_applies": " AND ".join(
-                f"{column} = {literal(value)}"
-                for column, value in zip(METRIC_KEY, check.metric.key)
-            ),
+            "_applies": _is_row_of(check.metric),
             "check_name": literal(check.name),
             "check_level": literal(check.level),
             "constraint": literal(f"{check.metric.name}({check.metric.field}): {check.bounds}"),
@@ -97,3 +97,52 @@ def check_anomalies(history: DataFrame, checks: Sequence[AnomalyCheck], batch: s
         f"if({flagged}, concat('Anomalous ', _verdict, ' from ', baseline_value), NULL) AS message",
         f"if({flagged}, check_level, 'Success') AS check_status",
     )
+
+
+@dataclass(frozen=True)
+class BaselineCheck:
+    """A check of one metric of a batch against the same metric of all accepted rows before it."""
+
+    name: str
+    metric: Metric
+    bounds: RateOfChange = DOUBLING_OR_HALVING
+    level: str = ERROR
+
+
+def check_baselines(own: DataFrame, totals: DataFrame, checks: Sequence[BaselineCheck], batch: str) -> DataFrame:
+    """Results, in the layout of other checks, for every batch that has any metric in ``own``.
+
+    ``totals`` has the metrics of all accepted rows as they stood after each accepted batch; a null batch comes
+    first. A check is ``Skipped`` if the batch has no value, or the baseline is missing or not above 0.
+    """
+    both = union_all([own.selectExpr("*", "FALSE AS _is_total"), totals.selectExpr("*", "TRUE AS _is_total")])
+    values = both.coalesce(1).groupBy(quote(batch), "_is_total").agg(
+        *(F.expr(f"max(if({_is_row_of(c.metric)}, metric_value, NULL)) AS _value{i}") for i, c in enumerate(checks))
+    )
+    before = over([], [batch, "_is_total"], BEFORE)
+    baselines = (f"last(if(_is_total, _value{i}, NULL), TRUE) {before} AS _baseline{i}" for i in range(len(checks)))
+    applied = rows_of(
+        {
+            "check_name": literal(check.name),
+            "check_level": literal(check.level),
+            "rule_kind": literal("baseline"),
+            "field_name": literal(check.metric.field),
+            "constraint": literal(f"{check.metric.name}({check.metric.field}): {check.bounds}"),
+            "metric_value": f"_value{i}",
+            "baseline_value": f"_baseline{i}",
+            "status": f"""CASE WHEN _value{i} IS NULL OR coalesce(_baseline{i}, 0) <= 0 THEN 'Skipped'
+                WHEN {check.bounds.outside(f"_value{i}", f"_baseline{i}")} THEN 'Failure' ELSE 'Success' END""",
+        }
+        for i, check in enumerate(checks)
+    )
+    results = values.selectExpr("*", *baselines).where("NOT _is_total").selectExpr(quote(batch), applied)
+    message = "concat(field_name, ' is at ', metric_value, ' against ', baseline_value, ' so far')"
+    return results.selectExpr(
+        "*",
+        f"if(status = 'Failure', {message}, NULL) AS message",
+        "if(status = 'Failure', check_level, 'Success') AS check_status",
+    )
+
+
+def _is_row_of(metric: Metric) -> str:
+    return f"({' AND '.join(f'{column} = {literal(value)}' for column, value in zip(METRIC_KEY, metric.key))})"

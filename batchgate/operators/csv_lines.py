@@ -6,10 +6,12 @@ line 1 of its own file. Only the headers are moved; the lines stay where they ar
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.functions.csv import count_fields, count_of, field_text, split_line
+from batchgate.functions.csv import count_fields, count_of, field_text, field_values, split_line
 from batchgate.functions.sql import array_of, literal, quote
 from batchgate.functions.text import is_blank
 from batchgate.operators.contract import RowContract
@@ -18,9 +20,28 @@ from batchgate.operators.lookup import Lookup
 IS_DATA = f"line_no != 1 AND NOT {is_blank('line_text')}"
 
 
+def pick_fields(lines: DataFrame, text: str, positions: Mapping[str, str], kept: Mapping[str, str]) -> DataFrame:
+    """The fields of each line's ``text`` at the named positions, from 0, and then the ``kept`` columns. All are SQL."""
+    # In three steps, so that a line is split once and each field looked up once.
+    carried = [f"_kept{i}" for i in range(len(kept))]
+    split = lines.selectExpr("*", f"{split_line(text)} AS _fields")
+    picked = split.selectExpr(
+        *(f"get(_fields, {position}) AS _field{i}" for i, position in enumerate(positions.values())),
+        *(f"{sql} AS {alias}" for sql, alias in zip(kept.values(), carried)),
+    )
+    return picked.selectExpr(
+        *(f"{field_text(f'_field{i}')} AS {quote(name)}" for i, name in enumerate(positions)),
+        *(f"{alias} AS {quote(name)}" for alias, name in zip(carried, kept)),
+    )
+
+
+def first_fields(lines: DataFrame, text: str, names: Sequence[str], kept: Mapping[str, str]) -> DataFrame:
+    """:func:`pick_fields` for as many leading fields as there are names."""
+    return pick_fields(lines, text, {name: str(i) for i, name in enumerate(names)}, kept)
+
+
 def _header_names(lines: DataFrame) -> DataFrame:
-    names = f"transform({split_line('line_text')}, field -> {field_text('field')})"
-    return lines.where("line_no = 1").selectExpr("file_id", f"{names} AS names")
+    return lines.where("line_no = 1").selectExpr("file_id", f"{field_values('line_text')} AS names")
 
 
 def audit_headers(lines: DataFrame, contract: RowContract) -> DataFrame:
@@ -51,11 +72,10 @@ def read_by_header(lines: DataFrame, contract: RowContract) -> DataFrame:
         found = ", ".join(f"nullif(array_position(names, {literal(name)}), 0)" for name in spellings)
         positions.append(f"int(coalesce({found})) - 1 AS _position{i}")
     layouts = Lookup(_header_names(lines).selectExpr("file_id", *positions), ["file_id"])
-
-    split = layouts.attach(lines.where(IS_DATA)).selectExpr("*", f"{split_line('line_text')} AS _fields")
-    picks = (f"get(_fields, _position{i}) AS {quote(name)}" for i, name in enumerate(contract.names))
-    values = (f"{field_text(quote(name))} AS {quote(name)}" for name in contract.names)
-    return split.selectExpr("file_id", "line_no", *picks).selectExpr("file_id", "line_no", *values)
+    places = {name: f"_position{i}" for i, name in enumerate(contract.names)}
+    keys = {"file_id": "file_id", "line_no": "line_no"}
+    rows = pick_fields(layouts.attach(lines.where(IS_DATA)), "line_text", places, keys)
+    return rows.select(*keys, *map(quote, contract.names))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

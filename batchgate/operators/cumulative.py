@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchgate.functions import log_histogram
 from batchgate.functions.sql import BEFORE, SO_FAR, over, quote
-from batchgate.operators.state import MERGED_BY, MOMENTS, State
+from batchgate.operators.state import HISTOGRAM, MERGED_BY, MOMENTS, State
 from batchgate.runtime.frames import union_all
 
 _VALUE = ("field_name", "field_value")
@@ -25,14 +26,17 @@ _MERGE_TWO = {
 }
 
 
-def running_statistics(state: State, order: str, lasting: str = "TRUE") -> DataFrame:
-    """Both parts of a state, merged up to and including each batch.
+def running_statistics(state: State, order: str, lasting: str = "TRUE", totals: DataFrame | None = None) -> DataFrame:
+    """Both parts of a state, merged up to and including each batch. A field may have several rows for a batch.
 
     A batch for which the SQL condition ``lasting`` is false counts for itself but for no later one.
+    For ``totals`` see :func:`running_frequencies`.
     """
     parts = [running_scalars(state.scalars, order, lasting)]
+    if HISTOGRAM in state.scalars.columns:
+        parts.append(running_histograms(state.scalars, order, lasting))
     if state.frequencies is not None:
-        parts.append(running_frequencies(state.frequencies, order, lasting))
+        parts.append(running_frequencies(state.frequencies, order, lasting, totals))
     return union_all(parts)
 
 
@@ -62,29 +66,52 @@ def running_scalars(states: DataFrame, order: str, lasting: str = "TRUE") -> Dat
     return states.selectExpr(quote(order), "field_name", *merged).where(f"{quote(order)} IS NOT NULL")
 
 
-def running_frequencies(counts: DataFrame, order: str, lasting: str = "TRUE") -> DataFrame:
-    """Frequency statistics up to and including each batch.
+def running_histograms(states: DataFrame, order: str, lasting: str = "TRUE") -> DataFrame:
+    """The states' histograms merged up to and including each batch.
+
+    They are folded in one sweep for each field. A window would merge all earlier ones anew for every batch.
+    """
+    steps = f"sort_array(collect_list(struct({quote(order)}, {lasting} AS lasts, {HISTOGRAM} AS own)))"
+    by_field = states.where(f"{HISTOGRAM} IS NOT NULL").groupBy("field_name").agg(F.expr(f"{steps} AS step"))
+    grown = log_histogram.merged(f"array(element_at(sums, -1), if(next.lasts, next.own, {log_histogram.EMPTY}))")
+    sums = f"aggregate(step, array({log_histogram.EMPTY}), (sums, next) -> concat(sums, array({grown})))"
+    pairs = by_field.selectExpr("*", f"{sums} AS earlier").selectExpr("field_name", "inline(arrays_zip(step, earlier))")
+    return pairs.where(f"step.{quote(order)} IS NOT NULL").selectExpr(
+        f"step.{quote(order)}", "field_name", f"{log_histogram.merged('array(earlier, step.own)')} AS {HISTOGRAM}"
+    )
+
+
+def running_frequencies(
+    counts: DataFrame, order: str, lasting: str = "TRUE", totals: DataFrame | None = None
+) -> DataFrame:
+    """Frequency statistics up to and including each batch. Negative counts take earlier rows out again.
 
     ``n_seen_before``, ``batch_present`` and ``batch_once`` describe the batch alone. Each value
     is turned into the changes that it causes, so a batch is never paired with all earlier ones.
+
+    ``totals`` gives each field's ``n_present``, ``n_distinct`` and ``n_once`` before the first batch. The stored
+    counts are then needed only of the values that a batch holds.
     """
     earlier = f"sum(if({lasting}, n_rows, NULL)) {over(_VALUE, [order], BEFORE)}"
     counts = _with_multiplicity(counts).selectExpr(
         "*", f"if(field_value IS NULL, 0, coalesce({earlier}, 0)) AS _earlier"
     )
-    single = "if(n_rows = n_values, n_values, 0)"
+    single, after = "if(n_rows = n_values, n_values, 0)", "_earlier + n_rows"
     changes = counts.groupBy(quote(order), "field_name").agg(
         F.expr("sum(if(n_values > 0, n_rows, 0)) AS batch_present"),
         F.expr(f"sum({single}) AS batch_once"),
         F.expr("count_if(_earlier > 0) AS n_seen_before"),
-        F.expr("sum(if(_earlier = 0, n_values, 0)) AS _new"),
-        F.expr(f"sum(CASE _earlier WHEN 0 THEN {single} WHEN 1 THEN -1 ELSE 0 END) AS _once"),
+        F.expr(f"sum(if(_earlier = 0, n_values, -int({after} = 0))) AS _new"),
+        F.expr(f"sum(if(_earlier = 0, {single}, int({after} = 1) - int(_earlier = 1))) AS _once"),
         F.expr(f"every({lasting}) AS _lasts"),
     )
+    summed = {"n_present": "batch_present", "n_distinct": "_new", "n_once": "_once"}
+    if totals is not None:
+        start = totals.where("n_distinct IS NOT NULL").select("field_name", *summed).withColumnsRenamed(summed)
+        changes = union_all([changes.where(f"{quote(order)} IS NOT NULL"), start.withColumn("_lasts", F.lit(True))])
     before = over(["field_name"], [order], BEFORE)
-    totals = {"n_present": "batch_present", "n_distinct": "_new", "n_once": "_once"}
-    running = changes.selectExpr(
-        "*", *(f"{own} + coalesce(sum(if(_lasts, {own}, 0)) {before}, 0) AS {name}" for name, own in totals.items())
+    running = changes.coalesce(1).selectExpr(
+        "*", *(f"{own} + coalesce(sum(if(_lasts, {own}, 0)) {before}, 0) AS {name}" for name, own in summed.items())
     )
     return running.drop("_new", "_once", "_lasts").where(f"{quote(order)} IS NOT NULL")
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from batchgate.functions.sql import literal, quote, quoted
 from batchgate.operators.skew import HotKeys
+from batchgate.runtime.frames import local_table
 from batchgate.runtime.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -26,11 +27,14 @@ class Lookup:
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
         self.on = list(on)
-        self.table = materialize(table)
-        row_bytes = " + ".join(_bytes_of(field) for field in table.schema)
-        size = self.table.selectExpr("count(1)", f"sum(32L + {row_bytes})").first()
-        self.n_rows: int = size[0]
-        self.fits_broadcast: bool = (size[1] or 0) <= MAX_BROADCAST_BYTES
+        row_bytes = " + ".join(["32L", *map(_bytes_of, table.schema)])
+        if table.isLocal():
+            self.table, sizes = table, [row[0] for row in table.selectExpr(row_bytes).collect()]
+            self.n_rows, n_bytes = len(sizes), sum(sizes)
+        else:
+            self.table = materialize(table)
+            self.n_rows, n_bytes = self.table.selectExpr("count(1)", f"coalesce(sum({row_bytes}), 0)").first()
+        self.fits_broadcast: bool = n_bytes <= MAX_BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """The rows with the table's other columns; ``how="inner"`` drops unmatched rows."""
@@ -81,6 +85,11 @@ class IdSet:
         self._lookup = Lookup(ids, ids.columns) if len(first) > MAX_LISTED_IDS else None
         self._listed = f"{quote(self.column)} IN ({', '.join(map(literal, first))})" if first else "FALSE"
 
+    @classmethod
+    def of(cls, spark: SparkSession, column: str, ids: Iterable[int]) -> IdSet:
+        """The set of ids that the driver already has."""
+        return cls(local_table(spark, f"{quote(column)} bigint", zip(sorted(set(ids)))))
+
     def __len__(self) -> int:
         return self._n_listed if self._lookup is None else self._lookup.n_rows
 

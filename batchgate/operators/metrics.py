@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchgate.functions import log_histogram
 from batchgate.functions.sql import literal, quote, quoted, rows_of, struct_of
 from batchgate.functions.text import full_match
 from batchgate.operators.statistics import FORMULAS, Operand, quantile, statistics_in
@@ -62,6 +63,11 @@ def completeness(field: str) -> Metric:
     return Metric("Completeness", field, Operand.of(field), FORMULAS["completeness"], row_test=present)
 
 
+def count_present(field: str) -> Metric:
+    """The number of rows in which the field is not null."""
+    return Metric("CountPresent", field, Operand.of(field), "n_present", default=0)
+
+
 def minimum(field: str) -> Metric:
     """The least non-null value."""
     return Metric("Minimum", field, Operand.of(field), FORMULAS["minimum"])
@@ -88,10 +94,23 @@ def standard_deviation(field: str) -> Metric:
 
 
 def approx_quantile(field: str, rank: float = 0.5) -> Metric:
-    """A quantile of the non-null values, from a mergeable sketch."""
+    """One of the non-null values, whose rank is within about 0.3% of ``rank``.
+
+    Its sketch draws random numbers, so a retry may give another. Check :func:`repeatable_quantile` instead.
+    """
+    return Metric("ApproxQuantile", field, Operand.of(field), quantile(_checked_rank(rank)), detail=str(rank))
+
+
+def repeatable_quantile(field: str, rank: float = 0.5) -> Metric:
+    """A quantile of the non-null values within 0.55% of its size. The same values always give the same number."""
+    formula = log_histogram.quantile("log_histogram", _checked_rank(rank))
+    return Metric("ApproxQuantile", field, Operand.of(field), formula, detail=f"{rank}, repeatable")
+
+
+def _checked_rank(rank: float) -> float:
     if not 0 <= rank <= 1:
         raise ValueError(f"A quantile's rank lies from 0 to 1, not at {rank}")
-    return Metric("ApproxQuantile", field, Operand.of(field), quantile(rank), detail=str(rank))
+    return rank
 
 
 def count_distinct(field: str) -> Metric:
@@ -145,8 +164,8 @@ def _share(name: str, field: str, predicate: str, detail: str) -> Metric:
 
 
 def numeric_metrics(*fields: str) -> tuple[Metric, ...]:
-    """Minimum, maximum, mean, standard deviation and approximate median of each field."""
-    kinds = (minimum, maximum, mean, standard_deviation, approx_quantile)
+    """Minimum, maximum, mean, standard deviation and repeatable median of each field."""
+    kinds = (minimum, maximum, mean, standard_deviation, repeatable_quantile)
     return tuple(kind(field) for field in fields for kind in kinds)
 
 

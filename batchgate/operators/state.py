@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchgate.functions import log_histogram
 from batchgate.functions.sql import literal, over, quote, quoted
 from batchgate.operators.checks import Check, Verification
 from batchgate.operators.frequencies import count_values, frequency_statistics
@@ -31,6 +32,7 @@ MERGED_BY = {
     "distinct_sketch": "hll_union_agg",
 }
 MOMENTS = frozenset({"n_numbers", "mean_value", "m2"})
+HISTOGRAM = "log_histogram"
 _MERGE_SALTS = 1024
 
 
@@ -56,9 +58,11 @@ class State:
     def only(self, wanted: Wanted) -> State:
         """The part of a richer state that :func:`capture` would give for ``wanted``."""
         kept, counted = split_wanted(mergeable(wanted))
-        unwanted = {*SCALAR_STATISTICS, *FREQUENCY_STATISTICS, "captured"}.difference(*kept.values())
+        unwanted = {*SCALAR_STATISTICS, *FREQUENCY_STATISTICS}.difference(*kept.values())
         scalars = self.scalars.where(_is_one_of(kept)).drop(*unwanted)
-        return State(scalars, self.frequencies.where(_is_one_of(counted)) if counted else None)
+        if not counted or self.frequencies is None:
+            return State(scalars)
+        return State(scalars, self.frequencies.where(_is_one_of(counted)))
 
     def merge(self, by: Sequence[str] = ()) -> State:
         """One state per group. The order and grouping of merges do not affect the result."""
@@ -155,7 +159,9 @@ def _centred(pooled: DataFrame) -> DataFrame:
 
 
 def _plain_merges(states: DataFrame) -> list[Column]:
-    return [F.expr(f"{how}({name}) AS {name}") for name, how in MERGED_BY.items() if name in states.columns]
+    merges = {name: f"{how}({name})" for name, how in MERGED_BY.items()}
+    merges[HISTOGRAM] = log_histogram.merged(f"collect_list({HISTOGRAM})")
+    return [F.expr(f"{sql} AS {name}") for name, sql in merges.items() if name in states.columns]
 
 
 def _pool(states: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from batchgate.functions import log_histogram
 from batchgate.functions.parsing import is_fractional, is_integral
 from batchgate.functions.sql import literal, quote, quoted
 
@@ -38,6 +39,7 @@ SCALAR_STATISTICS = {
     "mean_value": ("double", "if(min($number) = max($number), min($number), $mean)"),
     "m2": ("double", "if(min($number) = max($number), 0, var_pop($number) * count($number))"),
     "quantile_sketch": ("binary", f"kll_sketch_agg_double($number, {QUANTILE_SKETCH_K})"),
+    "log_histogram": (log_histogram.TYPE, log_histogram.histogram_of("$number")),
     "distinct_sketch": ("binary", f"hll_sketch_agg($hash, {DISTINCT_SKETCH_LG_K})"),
 }
 FREQUENCY_STATISTICS = frozenset({"n_distinct", "n_once", "n_seen_before"})

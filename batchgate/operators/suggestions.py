@@ -99,21 +99,25 @@ def suggest_constraints(
     """
     names = list(field_types(df, by, fields))
     profiles = materialize(profile(df, [*RULE_MEASURES, "approx_distinct"], by, names, read_numbers=True))
-    counts = materialize(count_for_suggestions(df, profiles, names, by))
+    counts = materialize(count_for_suggestions(df, worth_counting(profiles, by), names, by))
     profiles = combine([profiles, frequency_statistics(counts, by).select(*quoted(by), "field_name", "n_distinct")], by)
     return suggest(with_histograms(profiles, histograms(counts, by), by), DEFAULT_RULES, by)
 
 
-def count_for_suggestions(
-    df: DataFrame, estimates: DataFrame, fields: Sequence[str], by: Sequence[str] = (), also: Sequence[Operand] = ()
-) -> DataFrame:
-    """Value counts of a field in the groups where it may be a key or have a histogram, and of ``also`` in all.
+def worth_counting(estimates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each group, the ``_fields`` that may be a key or have a histogram.
 
-    ``estimates`` is a profile of the same rows with ``n_rows``, ``n_present`` and ``approx_distinct``.
+    ``estimates`` is a profile with ``n_rows``, ``n_present`` and ``approx_distinct``.
     """
     may_be_key = f"n_present = n_rows AND approx_distinct >= {SKETCH_MARGIN} * n_rows"
-    worth_counting = f"collect_set(if({may_have_histogram()} OR {may_be_key}, field_name, NULL)) AS _fields"
-    shortlist = estimates.selectExpr("*", "0 AS _all").groupBy("_all", *quoted(by)).agg(F.expr(worth_counting))
+    fields = f"collect_set(if({may_have_histogram()} OR {may_be_key}, field_name, NULL)) AS _fields"
+    return estimates.selectExpr("*", "0 AS _all").groupBy("_all", *quoted(by)).agg(F.expr(fields))
+
+
+def count_for_suggestions(
+    df: DataFrame, shortlist: DataFrame, fields: Sequence[str], by: Sequence[str] = (), also: Sequence[Operand] = ()
+) -> DataFrame:
+    """Value counts of the fields in the groups where they are :func:`worth_counting`, and of ``also`` in all."""
     optional = [name for name in fields if name not in {operand.name for operand in also}]
     listed = {name: f"array_contains(_fields, {literal(name)})" for name in optional}
     rows = Lookup(shortlist, ["_all", *by]).attach(df.selectExpr("*", "0 AS _all"))

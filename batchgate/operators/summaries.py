@@ -70,9 +70,11 @@ def _aggregates(names: Collection[str], i: int, number_type: DataType) -> dict[s
 
 def combine(parts: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Tables with different statistics of the same rows, as one row per group and field."""
-    if len(parts) == 1:
-        return parts[0]
-    rows = union_all(parts)
+    return parts[0] if len(parts) == 1 else one_row_per_field(union_all(parts), by)
+
+
+def one_row_per_field(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The statistics that are spread over several rows of a group and field, in one."""
     keys = [*by, "field_name"]
     values = [F.expr(f"any_value({c}, TRUE) AS {c}") for c in rows.columns if c not in keys]
     return rows.groupBy(*quoted(keys)).agg(*values)

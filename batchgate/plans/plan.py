@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from batchgate.operators.anomalies import AnomalyCheck
+from batchgate.operators.anomalies import AnomalyCheck, BaselineCheck
 from batchgate.operators.checks import Check, metrics_of
 from batchgate.operators.contract import RowContract
 from batchgate.operators.metrics import Metric, size, wanted_by
@@ -25,6 +25,7 @@ class QualityPlan:
     anomaly_checks: compare a delivery with the last published one (incremental jobs).
     cumulative_checks: evaluated on all published rows plus the delivery (incremental jobs).
     cumulative_metrics: reported for those same rows (incremental jobs).
+    baseline_checks: compare a delivery with all published rows together (incremental jobs).
     """
 
     contract: RowContract
@@ -35,17 +36,19 @@ class QualityPlan:
     anomaly_checks: tuple[AnomalyCheck, ...] = ()
     cumulative_checks: tuple[Check, ...] = ()
     cumulative_metrics: tuple[Metric, ...] = ()
+    baseline_checks: tuple[BaselineCheck, ...] = ()
 
     @property
     def delivery_metrics(self) -> list[Metric]:
         """All metrics that are computed on a delivery alone."""
-        watched = (check.metric for check in self.anomaly_checks)
+        watched = (check.metric for check in (*self.anomaly_checks, *self.baseline_checks))
         return [size(), *metrics_of(self.checks), *self.metrics, *watched]
 
     @property
     def dataset_metrics(self) -> list[Metric]:
         """All metrics that are computed on the whole dataset, from state."""
-        return [size(), *metrics_of(self.cumulative_checks), *self.cumulative_metrics]
+        baselines = (check.metric for check in self.baseline_checks)
+        return [size(), *metrics_of(self.cumulative_checks), *self.cumulative_metrics, *baselines]
 
     @property
     def state_needs(self) -> Wanted:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from batchgate.functions.parsing import plain_decimal, plain_integer, us_date_to_iso
+from batchgate.functions.parsing import parse_date, plain_decimal, plain_integer, us_date_to_iso
 from batchgate.functions.text import first_match
 from batchgate.operators import metrics
-from batchgate.operators.anomalies import DOUBLING, AnomalyCheck
+from batchgate.operators.anomalies import DOUBLING, AnomalyCheck, BaselineCheck
 from batchgate.operators.checks import ERROR, WARNING, Check
 from batchgate.operators.contract import Field, RowContract
 from batchgate.plans.plan import QualityPlan
@@ -113,3 +113,19 @@ STRICT_INCREMENTAL_PLAN = replace(
 
 # Converts old-format deliveries before checking them, so that they can join the same dataset.
 BACKFILL_PLAN = replace(INCREMENTAL_PLAN, cleaners=CLEANERS | LEGACY_CONVERSIONS)
+
+# Counts the invoice numbers of the whole dataset, but lets deliveries repeat them.
+COUNTING_PLAN = replace(
+    INCREMENTAL_PLAN, cumulative_metrics=(*INCREMENTAL_PLAN.cumulative_metrics, metrics.count_distinct("invoice_no"))
+)
+
+# The gates check only a date's shape. This finds the published deliveries with days that no calendar has.
+CALENDAR_CHECK = Check("Calendar checks").satisfies("sale_date", f"{parse_date('sale_date')} IS NOT NULL")
+
+# For loads that are typed already and may hold nulls anywhere. Only their medians can block them.
+MEDIAN_GATE_PLAN = QualityPlan(
+    contract=RowContract(tuple(Field(field.name, field.data_type, nullable=True) for field in SALES.fields)),
+    metrics=tuple(map(metrics.count_present, MEASURES)),
+    profile=False,
+    baseline_checks=tuple(BaselineCheck("Median drift", metrics.repeatable_quantile(field)) for field in MEASURES),
+)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from batchgate.sources.text_blocks import FILE
+
 # Spark would skip a file that is a week older than the newest, such as a backfill copied in with
 # its original timestamp. Here every file counts.
 _EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": True}
@@ -15,3 +17,9 @@ def read_arriving_files(
 ) -> DataFrame:
     """The rows of each file anywhere under ``path``, once, in the declared schema."""
     return spark.readStream.format(file_format).schema(schema).options(**_EVERY_FILE, **options).load(path)
+
+
+def list_arriving_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``uri`` of each file anywhere under ``path``, once. No content is read."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return read_arriving_files(spark, path, schema, "binaryFile").selectExpr(f"{FILE} AS uri")

@@ -35,8 +35,8 @@ class DeliveryRegister:
         new = {source: asked for source, asked in sorted(sources.items()) if source not in known}
         if None in new.values():
             used = self._known().select("batch_id").union(self.used_elsewhere.select("batch_id"))
-            last = used.selectExpr("coalesce(max(batch_id), 0)").first()[0]
-            free = itertools.count(max(last, *(asked or 0 for asked in new.values())) + 1)
+            last = [row.batch_id for row in used.orderBy("batch_id", ascending=False).take(1)]
+            free = itertools.count(max(number or 0 for number in (*last, *new.values())) + 1)
             new = {source: next(free) if asked is None else asked for source, asked in new.items()}
         if new:
             append_table(self._table(new).coalesce(1), self.path)

@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.functions.sql import array_of, literal
-from batchgate.operators.state import MERGED_BY, MOMENTS, State, mergeable
+from batchgate.operators.state import HISTOGRAM, MERGED_BY, MOMENTS, State, mergeable
 from batchgate.operators.statistics import FREQUENCY_STATISTICS, SCALAR_STATISTICS, Wanted
+from batchgate.operators.summaries import one_row_per_field
 from batchgate.runtime.concurrency import together
-from batchgate.runtime.frames import conform
+from batchgate.runtime.frames import conform, empty_table
+from batchgate.sources.count_runs import CountRuns, Run
 from batchgate.sources.tables import overwrite_partitions, overwrite_table, read_table
 
 BATCH = "batch_id"
 
-_STORED = [f"{n} {t}" for n, (t, _) in SCALAR_STATISTICS.items() if n in MERGED_BY or n in MOMENTS]
-SCALARS_SCHEMA = f"field_name string, {', '.join(_STORED)}, captured array<string>, {BATCH} bigint"
+_STORED = ", ".join(f"{n} {t}" for n, (t, _) in SCALAR_STATISTICS.items() if n in {*MERGED_BY, *MOMENTS, HISTOGRAM})
+SCALARS_SCHEMA = f"field_name string, {_STORED}, {BATCH} bigint"
 FREQUENCIES_SCHEMA = f"field_name string, field_value string, n_rows bigint, {BATCH} bigint"
+MERGED_SCHEMA = f"{SCALARS_SCHEMA}, n_distinct bigint, n_once bigint"
+
+
+@dataclass(frozen=True)
+class StatePointer:
+    """What a manifest records of a merged state: its number, what it holds of each field, and its runs of counts."""
+
+    state_no: int = 0
+    captured: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    runs: Sequence[Sequence[int]] = ()
+
+    def covers(self, wanted: Wanted) -> bool:
+        """Whether the state holds all that is wanted."""
+        return all(set(needs) <= set(self.captured.get(name, ())) for name, needs in _needs_by_field(wanted).items())
 
 
 @dataclass(frozen=True)
@@ -28,51 +43,49 @@ class StateStore:
     spark: SparkSession
     path: str
 
-    def save(self, state: State, wanted: Wanted) -> None:
-        """Store the state of each batch in ``state``, replacing any that it had.
-
-        ``wanted`` is what the state was captured for. It is recorded for :func:`covers`.
-        """
-        self._write(state, wanted, self.path, lambda part, path: overwrite_partitions(part, path, BATCH))
-
-    def save_merged(self, state: State, wanted: Wanted, state_no: int) -> None:
-        """Store a merged state. It takes the place of the one before the last, which stays readable."""
-        self._write(state, wanted, self._merged_path(state_no), overwrite_table)
+    def save(self, state: State) -> None:
+        """Store the state of each batch in ``state``, replacing any that it had."""
+        writes = [lambda: self._write(state.scalars, "scalars", SCALARS_SCHEMA)]
+        if state.frequencies is not None:
+            writes.append(lambda: self._write(state.frequencies, "frequencies", FREQUENCIES_SCHEMA))
+        together(self.spark, *writes)
 
     def load(self) -> State:
         """The states of all batches, with null for statistics that were not captured."""
-        return self._read(self.path)
+        return State(
+            read_table(self.spark, f"{self.path}/scalars", SCALARS_SCHEMA),
+            read_table(self.spark, f"{self.path}/frequencies", FREQUENCIES_SCHEMA),
+        )
 
-    def load_merged(self, state_no: int) -> State:
-        """The merged state of that number, with a null batch id."""
-        return self._read(self._merged_path(state_no))
+    def save_merged(self, statistics: DataFrame, counts: CountRuns, wanted: Wanted, last: StatePointer) -> StatePointer:
+        """Store the merged state that follows ``last``, which stays readable, and return the pointer to commit.
 
-    def _merged_path(self, state_no: int) -> str:
-        return f"{self.path}/merged-{state_no % 2}"
+        ``statistics`` may have several rows for a field, with different statistics in each.
+        """
+        pointer = StatePointer(last.state_no + 1, _needs_by_field(wanted), counts.runs)
+        by_field = one_row_per_field(statistics.drop(BATCH).coalesce(1))
+        overwrite_table(conform(by_field, MERGED_SCHEMA), self._merged_path(pointer))
+        return pointer
 
-    def _read(self, folder: str) -> State:
-        return State(
-            read_table(self.spark, f"{folder}/scalars", SCALARS_SCHEMA),
-            read_table(self.spark, f"{folder}/frequencies", FREQUENCIES_SCHEMA),
-        )
+    def load_merged(self, pointer: StatePointer) -> DataFrame:
+        """One row of statistics for each field, with a null batch id. Counted fields have their totals too."""
+        if not pointer.state_no:
+            return empty_table(self.spark, MERGED_SCHEMA)
+        return self.spark.read.schema(MERGED_SCHEMA).parquet(self._merged_path(pointer))
 
-    def _write(self, state: State, wanted: Wanted, folder: str, write: Callable[[DataFrame, str], object]) -> None:
-        scalars = state.scalars.selectExpr("*", f"{_needs_by_field(wanted)}[field_name] AS captured")
-        writes = [lambda: write(conform(scalars, SCALARS_SCHEMA), f"{folder}/scalars")]
-        if state.frequencies is not None:
-            writes.append(lambda: write(conform(state.frequencies, FREQUENCIES_SCHEMA), f"{folder}/frequencies"))
-        together(self.spark, *writes)
+    def merged_counts(self, pointer: StatePointer) -> CountRuns:
+        """The value counts behind those totals."""
+        return CountRuns(self.spark, f"{self.path}/merged-counts", tuple(Run(*run) for run in pointer.runs))
 
+    def _merged_path(self, pointer: StatePointer) -> str:
+        return f"{self.path}/merged-{pointer.state_no % 2}"
 
-def covers(merged: State, wanted: Wanted) -> bool:
-    """Whether a stored merged state holds all that is wanted."""
-    has_all = f"size(array_except(try_element_at({_needs_by_field(wanted)}, field_name), captured)) = 0"
-    return len(merged.scalars.where(has_all).select("field_name").collect()) == len(wanted)
+    def _write(self, rows: DataFrame, name: str, schema: str) -> None:
+        overwrite_partitions(conform(rows, schema), f"{self.path}/{name}", BATCH)
 
 
-def _needs_by_field(wanted: Wanted) -> str:
-    entries = []
-    for operand, names in mergeable(wanted).items():
-        needs = {"value_counts" if name in FREQUENCY_STATISTICS else name for name in names}
-        entries += [literal(operand.name), array_of(map(literal, sorted(needs)))]
-    return f"map({', '.join(entries)})"
+def _needs_by_field(wanted: Wanted) -> dict[str, list[str]]:
+    return {
+        operand.name: sorted({"value_counts" if name in FREQUENCY_STATISTICS else name for name in names})
+        for operand, names in mergeable(wanted).items()
+    }

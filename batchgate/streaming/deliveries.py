@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchgate.functions.sql import quote, quoted
-from batchgate.jobs.dataset import IS_BLOCKED, Dataset, report_blocked
-from batchgate.jobs.deliveries import MISSING_COLUMN, Deliveries
+from batchgate.functions.sql import quote
+from batchgate.jobs.dataset import Dataset, report_blocked
+from batchgate.jobs.deliveries import deliveries_in
 from batchgate.jobs.incremental import read_published, run_incremental
-from batchgate.operators.contract import RowContract
-from batchgate.operators.lookup import IdSet, Lookup
+from batchgate.operators.lookup import Lookup
 from batchgate.plans.plan import QualityPlan
 from batchgate.plans.sales import INCREMENTAL_PLAN
 from batchgate.runtime.frames import local_table
 from batchgate.runtime.workspace import freeing_checkpoints
-from batchgate.sources.arrivals import read_arriving_files
-from batchgate.sources.csv_files import (
-    FILE,
-    CsvFile,
-    as_paths,
-    by_layout,
-    csv_options,
-    read_csv,
-    survey_files,
-    text_schema,
-)
+from batchgate.sources.arrivals import list_arriving_files, read_arriving_files
+from batchgate.sources.csv_files import as_paths
+from batchgate.sources.csv_scan import IS_ROW, CsvFile, CsvScan, folder_number, scan_csv
 from batchgate.sources.state_store import BATCH
-from batchgate.sources.tables import overwrite_partitions, read_table
-from batchgate.streaming.micro_batches import cached, start
+from batchgate.sources.text_blocks import FILE, LINE_OPTIONS, read_text, with_blocks
+from batchgate.streaming.micro_batches import epoch_token, start
+from batchgate.streaming.quarantine import quarantine_blocked, read_quarantine
+from batchgate.streaming.waiting import INCOMPLETE, PIECE_SCHEMA, WAITING, WaitingRoom
+
+
+@dataclass(frozen=True)
+class Markers:
+    """Senders put a file of this ``name`` in each ``batch_id=N`` folder. Its text is the number of the other files.
+
+    A delivery for which nothing has come for ``patience`` is refused as ``incomplete`` when any file next arrives.
+    """
+
+    name: str = "COMPLETE"
+    patience: timedelta | None = None
+
+    def __post_init__(self):
+        if self.name.startswith(("_", ".")):
+            raise ValueError(f"Spark does not list files named like {self.name}")
 
 
 def start_delivery_stream(
@@ -40,56 +52,34 @@ def start_delivery_stream(
     plan: QualityPlan = INCREMENTAL_PLAN,
     interval: str | None = None,
     multi_line: bool = False,
+    markers: Markers | None = None,
 ) -> StreamingQuery:
-    """Take each new delivery under ``input_path`` through the gates, exactly once.
+    """Take each new delivery under ``input_path`` through the gates, exactly once. Each file is read once.
 
-    A delivery is one headed CSV file, or a ``batch_id=N`` folder of them that is moved into place
-    whole. Each is judged alone, however many arrive together. A blocked one is set aside raw
-    and the stream carries on. That also goes for a delivery with another header than the contract's
-    (``missing_column`` or ``unexpected_header``; such files are for the admission job), and for files
-    that reach a folder after it was judged (``late_part``). Nothing is dropped without a log row.
+    A delivery is one headed CSV file, or a ``batch_id=N`` folder of them. With ``markers``, a folder's files may
+    come at any time, and it is judged when the last is there. Without, it must be moved into place whole.
+
+    Each is judged alone, however many arrive together. All lines of a blocked one go to the quarantine, and the
+    stream carries on. That also goes for a delivery with another header than the contract's (``missing_column`` or
+    ``unexpected_header``; such files are for the admission job), and for files that reach a folder after it was
+    judged (``late_part``). Every file that is not empty is in a delivery with a log row.
     """
-    contract = plan.contract
-    options = csv_options(check_headers=False, multi_line=multi_line)
-    files = read_arriving_files(spark, input_path, text_schema(contract.headers), "csv", **options)
-    stream = contract.from_headers(files.selectExpr("*", f"{FILE} AS _uri"))
 
     def handle(arrived: DataFrame, epoch: int) -> None:
-        dataset = Dataset(arrived.sparkSession, output_path, metrics_path)
-        with freeing_checkpoints(dataset.spark), cached(arrived):
-            uris = [row[0] for row in arrived.select("_uri").distinct().collect()]
-            if not uris:
-                return
-            batches, reasons = _admit(survey_files(dataset.spark, as_paths(uris)), contract, dataset)
-            numbered = [(file.uri, batch) for file, batch in batches.items()]
-            numbers = local_table(dataset.spark, f"_uri string, {BATCH} bigint", numbered)
-            rows = Lookup(numbers, ["_uri"]).attach(arrived).select(BATCH, *quoted(contract.names))
-            runs = run_incremental(Deliveries(rows).refusing(reasons, batches), plan, dataset, "stream")
-            if report_blocked(runs):
-                blocked = IdSet(runs.where(IS_BLOCKED).select(BATCH)).matching(rows).withColumn("epoch", F.lit(epoch))
-                overwrite_partitions(blocked, _quarantine_path(dataset), BATCH, "epoch")
-
+        session = arrived.sparkSession
+        with Dataset(session, output_path, metrics_path).writing() as dataset, freeing_checkpoints(session):
+            lines, refused = (arrived, {}) if markers is None else _due_lines(arrived, epoch, markers, dataset)
+            if lines is not None:
+                with scan_csv(lines, multi_line) as scan:
+                    _gate(scan, refused, epoch, plan, dataset)
+
+    if markers is None:
+        stream = with_blocks(read_arriving_files(spark, input_path, "value string", "text", **LINE_OPTIONS))
+    else:
+        stream = list_arriving_files(spark, input_path)
     return start(stream, handle, f"{metrics_path}/bookmark", interval)
 
 
-def _admit(files: list[CsvFile], contract: RowContract, dataset: Dataset) -> tuple[dict[CsvFile, int], dict[int, str]]:
-    """The batch of each file, and why some of those batches go no further."""
-    numbers = dataset.register.number({file.identity: file.folder_number(BATCH) for file in files})
-    batches, reasons = {file: numbers[file.identity] for file in files}, {}
-    for group in by_layout(files):
-        header = read_csv(dataset.spark, as_paths([group[0].uri])).columns
-        if header != contract.headers:
-            reason = "unexpected_header" if set(contract.headers) <= set(header) else MISSING_COLUMN
-            reasons |= {batches[file]: reason for file in group}
-    return batches, reasons | dict.fromkeys(dataset.register.begun_by_others(numbers), "late_part")
-
-
-def read_quarantine(dataset: Dataset, plan: QualityPlan = INCREMENTAL_PLAN) -> DataFrame:
-    """The raw rows of the blocked deliveries, by position, with ``batch_id`` and the ``epoch`` of their arrival."""
-    schema = text_schema(plan.contract.names).add(BATCH, "long").add("epoch", "long")
-    return read_table(dataset.spark, _quarantine_path(dataset), schema)
-
-
 def destinations(dataset: Dataset, field: str, plan: QualityPlan = INCREMENTAL_PLAN) -> DataFrame:
     """Where each delivery ended up, with its rows and the distinct values of one field there."""
     value = f"string({quote(field)}) AS _value"
@@ -100,5 +90,48 @@ def destinations(dataset: Dataset, field: str, plan: QualityPlan = INCREMENTAL_P
     )
 
 
-def _quarantine_path(dataset: Dataset) -> str:
-    return f"{dataset.metrics_path}/quarantine"
+def _gate(scan: CsvScan, refused: Mapping[int, str], epoch: int, plan: QualityPlan, dataset: Dataset) -> None:
+    register, headers = dataset.register, plan.contract.headers
+    numbers = register.number({file.identity: folder_number(file.uri, BATCH) for file in scan.files})
+    batches = {file: numbers[file.identity] for file in scan.files}
+    rearranged = (batch for file, batch in batches.items() if not file.lacks(headers) and [*file.header] != headers)
+    reasons = {
+        **dict.fromkeys(rearranged, "unexpected_header"),
+        **dict.fromkeys(register.begun_by_others(numbers), "late_part"),
+        **refused,
+    }
+    deliveries = deliveries_in(scan, batches, plan.contract, reasons)
+    runs = run_incremental(deliveries, plan, dataset, "stream", epoch_token(dataset.spark, epoch))
+    if report_blocked(runs):
+        quarantine_blocked(dataset, _raw_lines(scan, batches), runs, epoch)
+
+
+def _raw_lines(scan: CsvScan, batches: Mapping[CsvFile, int]) -> DataFrame:
+    lines = scan.records.selectExpr("uri", "first_line AS line_no", "value AS line_text", f"{IS_ROW} AS is_row")
+    listed = [(file.uri, batch) for file, batch in batches.items()]
+    return Lookup(local_table(lines.sparkSession, f"uri string, {BATCH} bigint", listed), ["uri"]).attach(lines)
+
+
+def _due_lines(
+    arrived: DataFrame, epoch: int, markers: Markers, dataset: Dataset
+) -> tuple[DataFrame | None, dict[int, str]]:
+    """The lines of the files that wait no longer, if there are any, and the deliveries that are given up."""
+    spark, suffix = dataset.spark, f"/{markers.name}"
+    batches = {row.uri: folder_number(row.uri, BATCH) for row in arrived.collect()}
+    promised = _read_markers(spark, [uri for uri in batches if uri.endswith(suffix)])
+    pieces = [(batch, uri, int(not uri.endswith(suffix)), promised.get(uri)) for uri, batch in batches.items()]
+    room = WaitingRoom(spark, f"{dataset.metrics_path}/waiting", markers.patience)
+    sorted_out = room.take_in(local_table(spark, PIECE_SCHEMA, pieces).dropna(subset=BATCH), epoch, dataset.runs())
+    due = sorted_out.where(F.col("status") != WAITING).collect()
+    uris = [*(piece.uri for piece in due), *(uri for uri, batch in batches.items() if batch is None)]
+    if not uris:
+        return None, {}
+    lines = with_blocks(read_text(spark, as_paths(uris))).where(~F.col("uri").endswith(suffix))
+    return lines, {piece[BATCH]: INCOMPLETE for piece in due if piece.status == INCOMPLETE}
+
+
+def _read_markers(spark: SparkSession, uris: list[str]) -> dict[str, int]:
+    """The number in each marker that holds one."""
+    if not uris:
+        return {}
+    return dict(spark.read.text(as_paths(uris)).selectExpr(FILE, "try_cast(value AS bigint) AS n").dropna().collect())

@@ -49,6 +49,11 @@ def start(
             conf.unset(key)
 
 
+def epoch_token(spark: SparkSession, epoch: int) -> str:
+    """Inside ``handle``, a name for the micro-batch that a restart keeps and no other checkpoint's stream has."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{epoch}"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch for several actions. Its lineage stays, so lost blocks are read again."""

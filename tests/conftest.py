@@ -1,5 +1,6 @@
 import pytest
 
+from batchgate.jobs.dataset import Dataset
 from batchgate.operators import lookup, skew
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import data_dir, local_session
@@ -20,6 +21,11 @@ def empty_tables(tmp_path_factory):
     return write_empty_tables(data_dir("sf0.001"), tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def dataset(spark, tmp_path):
+    return Dataset(spark, str(tmp_path / "output"), str(tmp_path / "metrics"))
+
+
 @pytest.fixture
 def at_scale(monkeypatch):
     """Make small tables take the paths meant for large ones: no broadcast, no IN list, hot keys."""

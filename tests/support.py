@@ -80,6 +80,18 @@ def assert_is_about(estimate: int, exact: int) -> None:
     assert abs(estimate - exact) <= max(0.05 * exact, 1) and (estimate == 0) == (exact == 0)
 
 
+def jobs_so_far(spark: SparkSession) -> int:
+    """How many Spark jobs the application has started."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def with_block_bytes(spark: SparkSession, block_bytes: int) -> SparkSession:
+    """A session that cuts even small files into blocks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    return session
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 
 from batchgate.jobs import decision
 from batchgate.jobs.convert import convert_job
-from batchgate.jobs.dataset import Dataset, DeliveryBlocked
+from batchgate.jobs.dataset import DeliveryBlocked
 from batchgate.jobs.incremental import read_cumulative_history, read_published, run_summary
 from batchgate.jobs.uploads import upload_job
 from batchgate.jobs.year_audit import audit_years
@@ -24,11 +24,6 @@ from tests.test_jobs import OLD_HEADERS, QUICK_PLAN, increment
 from tests.test_streaming import forget_last_commit
 
 
-@pytest.fixture
-def dataset(spark, tmp_path):
-    return Dataset(spark, str(tmp_path / "output"), str(tmp_path / "metrics"))
-
-
 def test_deliveries_are_told_apart_by_content(dataset, tmp_path):
     increment(dataset, deliver_backlog(tmp_path / "backlog", {1: sales(0, 3)}))
     path = deliver(tmp_path / "next.csv", sales(10, 3))
@@ -75,7 +70,7 @@ def test_the_stream_survives_wrong_headers_and_keeps_late_parts(spark, dataset,
     expected = [(1, "published", 3, 3), (1, "quarantine", 3, 3), (2, "quarantine", 3, 3)]
     assert rows(destinations(dataset, "invoice_no")) == expected
     outcomes = [(1, "late_part"), (1, "published"), (2, "late_part"), (2, "missing_column")]
-    assert rows(dataset.runs().select("batch_id", "outcome").distinct()) == outcomes
+    assert rows(dataset.runs(), "batch_id", "outcome") == outcomes
 
 
 def test_uploads_are_judged_in_turn(spark, dataset, tmp_path):

@@ -27,11 +27,6 @@ QUICK_PLAN = replace(INCREMENTAL_PLAN, profile=False)
 OLD_HEADERS = [*SALES.headers[:-1], "Volume Sold"]
 
 
-@pytest.fixture
-def dataset(spark, tmp_path):
-    return Dataset(spark, str(tmp_path / "output"), str(tmp_path / "metrics"))
-
-
 def snapshot(dataset, path):
     return snapshot_job(dataset.spark, "nightly", path, dataset.output_path, dataset.metrics_path)
 
@@ -61,6 +56,7 @@ def test_snapshot_is_replaced_only_by_a_delivery_that_passes(dataset, tmp_path,
 
     snapshot(dataset, deliver(tmp_path / "good.csv", sales(0, 20, zip_code="ZIP 01234a", volume_sold=None)))
     assert set(rows(read_snapshot(dataset), "zip_code", "sale_amount")) == {("01234", Decimal("10.50"))}
+    assert dataset.spark.read.parquet(dataset.output_path).columns == SALES.headers
     assert len(read_report(dataset.metrics_path, "profiles")) == 9
     suggested = {(s["field_name"], s["rule_name"]) for s in read_report(dataset.metrics_path, "suggestions")}
     assert {("invoice_no", "unique"), ("store_name", "value_set"), ("zip_code", "type")} <= suggested

@@ -85,6 +85,6 @@ def test_store_replaces_only_the_batches_it_is_given(spark, tmp_path):
     assert store.load().scalars.isEmpty()
 
     for values in ([(1, "a", 1.0), (2, "b", 2.0), (2, "c", 4.0)], [(2, None, 5.0)]):
-        store.save(capture(table(spark, SCHEMA, values), WANTED, ["batch_id"]), WANTED)
+        store.save(capture(table(spark, SCHEMA, values), WANTED, ["batch_id"]))
     merged = metrics.metric_columns(store.load().merge().statistics(), METRICS)
     assert rows(merged, "size", "mean", "distinct", "median") == [(2, 3.0, 1, 1.0)]

@@ -13,8 +13,9 @@ from batchgate.plans.sales import FIELDS, INCREMENTAL_PLAN
 from batchgate.sources.arrivals import read_arriving_files
 from batchgate.streaming import sales as live_sales
 from batchgate.streaming.anomalies import LiveAnomalies
-from batchgate.streaming.deliveries import destinations, read_quarantine, start_delivery_stream
+from batchgate.streaming.deliveries import destinations, start_delivery_stream
 from batchgate.streaming.metrics import LiveMetrics
+from batchgate.streaming.quarantine import read_quarantine
 from batchgate.streaming.repeats import RepeatAlerts
 from batchgate.streaming.rows import RowRouter
 from tests.deliveries import deliver, sales
