@@ -42,7 +42,7 @@ def materialize_summary(aggregate: DataFrame) -> DataFrame:
 
 @contextmanager
 def freeing_checkpoints(spark: SparkSession) -> Iterator[None]:
-    """Remove what :func:`materialize` writes inside the block when the block ends."""
+    """Remove what :func:`materialize` and :func:`checkpoint_folder` make inside the block when the block ends."""
     folders: list[str] = []
     token = _checkpoints_to_free.set(folders)
     try:
@@ -58,6 +58,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`new_folder` for a table that serves as a checkpoint, and is freed like one."""
+    folder = new_folder(spark, purpose)
+    if (folders := _checkpoints_to_free.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder that is removed again when the block ends."""

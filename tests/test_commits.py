@@ -83,7 +83,8 @@ def test_readers_keep_their_version_of_a_table_while_it_is_replaced(spark, tmp_p
             stored.replace(spark.range(99))
         return current.selectExpr("id + 10 AS id")
 
-    assert rows(stored.update(grow)) == [(10,), (11,)] and rows(first) == rows(stored.read(version_no=1)) == [(0,), (1,)]
+    assert rows(stored.update(grow)) == [(10,), (11,)]
+    assert rows(first) == rows(stored.read(version_no=1)) == [(0,), (1,)]
     for _ in range(2):
         stored.update(grow)
     assert rows(stored.read(version_no=3)) == [(20,), (21,)] and len(list(tmp_path.glob("slot-*"))) == 3
@@ -102,7 +103,7 @@ def test_a_snapshot_that_is_being_read_survives_the_next(dataset, tmp_path):
 def seen(version: Version) -> tuple:
     """What its rows, state and history say."""
     of_state = metrics.metric_columns(version.state().statistics(), OF_STATE)
-    return version.rows().count(), *rows(of_state)[0], [row[0] for row in rows(version.history()[["batch_id"]].distinct())]
+    return version.rows().count(), *of_state.first(), sorted({row.batch_id for row in version.history().collect()})
 
 
 def test_a_commit_shows_all_or_nothing_and_admits_no_second_writer(dataset, tmp_path, monkeypatch, caplog):
@@ -127,14 +128,16 @@ def test_a_withdrawn_delivery_leaves_every_table_but_no_earlier_version(dataset,
     backlog = {1: sales(0, 4), 2: sales(4, 3, sale_date="2022-02-30", sale_amount="99", store_name="Gone"), 3: []}
     increment(dataset, deliver_backlog(tmp_path / "first", backlog), PLAN)
     written = files_under(dataset.output_path, f"{dataset.metrics_path}/history")
-    assert rows(recall_job(dataset, [CALENDAR_CHECK], PLAN), "batch_id", "outcome", "version_no") == [(2, "withdrawn", 3)]
+    recalled = recall_job(dataset, [CALENDAR_CHECK], PLAN)
+    assert rows(recalled, "batch_id", "outcome", "version_no") == [(2, "withdrawn", 3)]
     assert withdraw(dataset, [2, 3, 77], PLAN).isEmpty() and read_published(dataset).count() == 4
     assert files_under(dataset.output_path, f"{dataset.metrics_path}/history") == written
     assert [seen(Version(dataset, n, PLAN)) for n in (0, 2)] == [(0, 0, 0, None, []), (7, 7, 7, 99.0, [1, 2])]
     with pytest.raises(LookupError):
         Version(dataset, 4)
 
-    again = increment(dataset, deliver_backlog(tmp_path / "again", {2: backlog[2], 4: sales(4, 3), 5: sales(3, 1)}), PLAN)
+    backlog = {2: backlog[2], 4: sales(4, 3), 5: sales(3, 1)}
+    again = increment(dataset, deliver_backlog(tmp_path / "again", backlog), PLAN)
     assert rows(run_summary(again), "batch_id", "outcome", "n_conflicts", "baseline_rows", "total_rows") == [
         (2, "was_withdrawn", None, 4, 4),
         (4, "published", 0, 4, 7),

@@ -81,4 +81,5 @@ def test_the_strict_job_neither_reads_nor_rewrites_the_counts_of_other_keys(data
     assert rows(new, "outcome") == [("published",)] and files_under(large_run) == before
     report = read_report(dataset.metrics_path, "cumulative_metrics")
     totals = {(metric["field_name"], metric["metric_name"]): metric["metric_value"] for metric in report}
-    assert (totals["*", "Size"], totals["invoice_no", "Uniqueness"], totals["store_name", "CountDistinct"]) == (302, 1, 2)
+    assert (totals["*", "Size"], totals["invoice_no", "Uniqueness"]) == (302, 1)
+    assert totals["store_name", "CountDistinct"] == 2
