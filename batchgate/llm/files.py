@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import io
 import os
+import pickle
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import BinaryIO
+from typing import Any, BinaryIO
 
+import numpy as np
+import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+from batchgate.runtime.workspace import resolve
 
 _BUFFER_BYTES = 1 << 20
 
@@ -19,6 +26,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The URI of what Spark means by a path. Arrow would take one without a scheme for each machine's own disk."""
+    filesystem, resolved = resolve(spark, path)
+    return filesystem.makeQualified(resolved).toUri().toASCIIString()
+
+
 def open_file(uri: str) -> BinaryIO:
     """A buffered, seekable reader."""
     filesystem, path = _locate(uri)
@@ -46,5 +59,20 @@ def publish_file(folder: str, name: str) -> Iterator[BinaryIO]:
     filesystem.move(draft, f"{path}/{name}")
 
 
+def publish_object(value: Any, folder: str, name: str) -> None:
+    """Store an object for ``map_object``, as an Arrow file of its pickle and then each of its arrays."""
+    buffers: list[pickle.PickleBuffer] = []
+    pickled = cloudpickle.dumps(value, protocol=5, buffer_callback=buffers.append)
+    with publish_file(folder, name) as stream, pa.ipc.new_stream(stream, pa.schema({"bytes": pa.uint8()})) as writer:
+        for part in (pickled, *(buffer.raw() for buffer in buffers)):
+            writer.write(pa.record_batch({"bytes": np.frombuffer(part, np.uint8)}))
+
+
+def map_object(local_path: str) -> Any:
+    """An object of ``publish_object`` whose arrays stay in the file. Processes share them, and can page them out."""
+    pickled, *buffers = (batch["bytes"].to_numpy() for batch in pa.ipc.open_stream(pa.memory_map(local_path)))
+    return pickle.loads(pickled, buffers=buffers)
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if ":/" in uri else os.path.abspath(uri))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -16,12 +17,16 @@ from pyspark.sql.types import StructType
 from batchgate.functions.sql import quote
 from batchgate.llm.arrays import flatten, slices
 from batchgate.llm.joins import unbounded_side
-from batchgate.runtime.workspace import new_folder, scratch_folder
+from batchgate.runtime.workspace import checkpoint_folder, scratch_folder
 
 SLICE_BYTES = 4 << 20
 _ROWS_AT_ONCE = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_cleanup_lock = threading.Lock()
+# For each session that is writing: how many writes are under way, and its own setting.
+_cleanup_users: dict[SparkSession, tuple[int, str]] = {}
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
@@ -132,24 +137,39 @@ def attach(docs: DataFrame, findings: DataFrame, value: str, id_col: str, text_c
 
 
 def keep(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` into a table under ``spark.checkpoint.dir``, which stays for lazy results to read."""
-    return _write(df, new_folder(df.sparkSession, purpose))
+    """Compute ``df`` into a table under ``spark.checkpoint.dir``, which stays for lazy results to read.
+
+    Inside :func:`~batchgate.runtime.workspace.freeing_checkpoints` it stays until that block ends.
+    """
+    return write_table(df, checkpoint_folder(df.sparkSession, purpose))
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function like ``keep`` whose tables are removed when the block ends."""
     with scratch_folder(spark, purpose) as folder:
-        yield lambda df: _write(df, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda df: write_table(df, f"{folder}/{uuid.uuid4().hex}")
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    """The table survives lost executors, so the shuffle files that led to it can go at once."""
-    spark = df.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write to a new path and read back. The table survives lost executors, so its shuffle files can go at once."""
+    with _freeing_shuffles(df.sparkSession):
         df.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting only for whole sessions. Of writes that overlap, the last to end puts it back."""
+    with _cleanup_lock:
+        n_users, before = _cleanup_users.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _cleanup_users[spark] = n_users + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+        with _cleanup_lock:
+            if (n_users := _cleanup_users.pop(spark)[0] - 1) > 0:
+                _cleanup_users[spark] = n_users, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from batchgate.llm import arrays
 from batchgate.llm.bpe import ID_TYPE
-from batchgate.llm.files import create_folder, open_file, publish_file
+from batchgate.llm.files import create_folder, open_file, publish_file, qualified
 from batchgate.llm.frames import Batches, Columns, column, per_partition, rows_in, scratch_tables, utf8
 from batchgate.llm.huffman import HuffmanCode, code_lengths
 
@@ -57,9 +57,10 @@ def write_tokens(
 
     Rows without an id come first, and rows with equal ids are all written, ordered by their tokens.
     Null is no tokens. An empty table gives a manifest without shards. Only one count for each token id
-    and one row for each shard reach the driver.
+    and one row for each shard reach the driver. A long document spans many blocks of one shard.
+    Other columns are ignored.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, qualified(docs.sparkSession, folder)
     create_folder(folder)
     with scratch_tables(spark, "tokens") as store:
         encoded = store(docs.select(column(id_col).cast("long").alias("doc_id"), utf8(ids_col).alias("ids")))
@@ -81,6 +82,7 @@ def write_tokens(
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``start`` (the number of ids before it) and ``token_ids`` of every document in a folder."""
+    folder = qualified(spark, folder)
     with open_file(f"{folder}/{MANIFEST}") as stream:
         listed = json.load(stream)["shards"]
     layout = pa.schema({"name": pa.string(), "start": pa.int64()})
