@@ -3,8 +3,8 @@
 A task that starts in the middle of a file cannot tell a record from a payload that looks like one. So
 each task only reports candidates: where something parses as a record, and where its successor would
 start. The true records are those that the chain of successors reaches from the start of the file.
-Pointer jumping finds them in a logarithmic number of steps, first within each split and then across
-the splits.
+Pointer jumping finds them in a logarithmic number of steps: where each candidate's chain leaves its split,
+then where the true chain enters each split, and then all that it passes there. Only those are read.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.llm import warc_records
-from batchgate.llm.files import create_folder, open_file, publish_file
+from batchgate.llm import arrays, warc_records
+from batchgate.llm.files import create_folder, open_file, publish_file, qualified
 from batchgate.llm.frames import (
     SLICE_BYTES,
     Batches,
@@ -40,6 +40,7 @@ from batchgate.llm.joins import summary_side, unbounded_side
 from batchgate.llm.warc_records import GZIP_MAGIC, PAGE_ID_FIELD, PLAIN_MAGIC, record_at
 
 _RECORDS = "path string, offset long, record_type string, fields map<string, string>, payload binary"
+_SPLITS = "path string, length long, start long, offsets array<long>, successors array<long>, exits array<long>"
 UNREADABLE = "unreadable"
 
 
@@ -59,8 +60,10 @@ def write_warc(
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
     response, and the others are revisits of it. All other pages are responses, also those without an
     id and all that tie for the largest. A null payload is empty, and a null URL is ``about:blank``.
-    Repeated rows are written again. Each task writes one file, which a retry replaces.
+    Repeated rows are written again. Each task writes one file, which a retry replaces. URLs and payloads may
+    have any length. An empty table gives no archive, and other columns are ignored.
     """
+    folder = qualified(pages.sparkSession, folder)
     create_folder(folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = utf8(payload_col)
@@ -92,10 +95,13 @@ def read_warc(spark: SparkSession, path: str, *, split_bytes: int = 16 << 20) ->
         splits_in = F.ceil(F.col("length") / split_bytes)
         n_splits, longest_chain = files.agg(F.sum(splits_in), F.max(splits_in)).first()
         splits = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
-        schema = "path string, length long, offset long, exit long"
-        exits = store(per_partition(splits.repartition(n_splits or 1), partial(_find_exits, split_bytes), schema))
-        entries = keep(_reachable(files.selectExpr("*", "0L AS offset"), exits, longest_chain or 1, store), "warc")
-    return per_partition(entries.repartition(n_splits or 1), partial(_read_splits, split_bytes), _RECORDS)
+        linked = store(per_partition(splits.repartition(n_splits or 1), partial(_link_splits, split_bytes), _SPLITS))
+        exits = linked.selectExpr("path", "length", "start", "inline(arrays_zip(offsets, exits)) AS (offset, exit)")
+        exits = exits.where(f"exit >= start + {split_bytes} AND exit < length").drop("start")
+        entries = _reachable(files.selectExpr("*", "0L AS offset"), exits, longest_chain or 1, store)
+        entries = entries.withColumn("start", F.col("offset") - F.col("offset") % split_bytes)
+        entered = keep(unbounded_side(linked.drop("exits")).join(entries, ["path", "length", "start"]), "warc")
+    return per_partition(entered.repartition(n_splits or 1), partial(_read_splits, split_bytes), _RECORDS)
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -103,9 +109,12 @@ def page_index(records: DataFrame) -> DataFrame:
     and ``refers_to``.
 
     Size and SHA-1 are those of the payload that was read. A revisit takes them and ``refers_to`` from the
-    response that it names, and has nulls if that is not among the records.
+    response that it names, and has nulls if that is not among the records. An ``unreadable`` row raises, as
+    the index would look whole and lack pages.
     """
-    captures = records.where(F.col("record_type").isin("response", "revisit")).selectExpr(
+    damage = F.raise_error(F.expr("concat(path, ' is damaged at byte ', offset)"))
+    kind = F.when(F.col("record_type") == UNREADABLE, damage).otherwise(F.col("record_type"))
+    captures = records.where(kind.isin("response", "revisit")).selectExpr(
         f"try_cast(fields['{PAGE_ID_FIELD.lower()}'] AS bigint) AS page_id",
         "bigint(length(payload)) AS payload_bytes",
         "sha1(payload) AS payload_digest",
@@ -150,18 +159,32 @@ def _candidates(stream: BinaryIO, start: int, end: int, length: int) -> Iterator
             yield offset, record.successor
 
 
-def _find_exits(split_bytes: int, batches: Batches) -> Iterator[Columns]:
-    """For each candidate whose chain leaves its split before the end of the file, where it lands."""
+def _link_splits(split_bytes: int, batches: Batches) -> Iterator[Columns]:
+    """For each split its candidates' offsets, their successors, and the exits at which their chains end or leave it."""
     for split in rows_in(batches):
-        end = min(split["start"] + split_bytes, split["length"])
-        with open_file(split["path"]) as stream:
-            links = list(_candidates(stream, split["start"], end, split["length"]))
-        offsets, exits = np.array(links, np.int64).reshape(-1, 2).T.copy()
-        for _ in range(len(offsets).bit_length()):
-            target = offsets.searchsorted(exits).clip(max=len(offsets) - 1)
-            exits = np.where(offsets[target] == exits, exits[target], exits)
-        leaves = (exits >= end) & (exits < split["length"])
-        yield [split["path"]] * leaves.sum(), [split["length"]] * leaves.sum(), offsets[leaves], exits[leaves]
+        path, length, start = split["path"], split["length"], split["start"]
+        with open_file(path) as stream:
+            links = list(_candidates(stream, start, min(start + split_bytes, length), length))
+        offsets, successors = np.array(links, np.int64).reshape(-1, 2).T.copy()
+        *_, last = _jumps(offsets, successors)
+        yield [path], [length], [start], [offsets], [successors], [successors[last]]
+
+
+def _jumps(offsets: np.ndarray, successors: np.ndarray) -> Iterator[np.ndarray]:
+    """The candidate that each reaches in 1, 2, 4, ... steps, until all are at the ends of their chains."""
+    target = offsets.searchsorted(successors).clip(max=len(offsets) - 1)
+    jump = np.where(offsets[target] == successors, target, np.arange(len(offsets)))
+    for _ in range(len(offsets).bit_length() + 1):
+        yield jump
+        jump = jump[jump]
+
+
+def reached_from(entry: int, offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
+    """Which candidates lie on the chain that begins at ``entry``. Every round doubles the marked stretch."""
+    marked = offsets == entry
+    for jump in _jumps(offsets, successors):
+        marked[jump[marked]] = True
+    return marked
 
 
 def _reachable(starts: DataFrame, exits: DataFrame, longest_chain: int, store: Store) -> DataFrame:
@@ -179,17 +202,17 @@ def _reachable(starts: DataFrame, exits: DataFrame, longest_chain: int, store: S
 
 
 def _read_splits(split_bytes: int, batches: Batches) -> Iterator[Columns]:
-    for entry in rows_in(batches):
-        path, length, offset = entry["path"], entry["length"], entry["offset"]
-        end, rows, held = min((offset // split_bytes + 1) * split_bytes, length), [], 0
+    for split in rows_in(batches):
+        path, length = split["path"], split["length"]
+        offsets, successors = (np.array(split[name], np.int64) for name in ("offsets", "successors"))
+        bounds = np.append(split["offset"], successors[reached_from(split["offset"], offsets, successors)])
         with open_file(path) as stream:
-            while offset < end:
-                if record := record_at(stream, offset, length):
-                    rows.append((path, offset, record.fields.get("warc-type"), record.fields, record.payload))
-                    offset, held = record.successor, held + len(record.block)
-                else:
-                    rows.append((path, offset, UNREADABLE, {}, None))
-                    offset = end
-                if held >= SLICE_BYTES or offset >= end:
-                    yield list(zip(*rows))
-                    rows, held = [], 0
+            for some in arrays.slices(bounds, SLICE_BYTES // 4):
+                yield list(zip(*(_row_at(stream, path, offset, length) for offset in bounds[some].tolist())))
+        if bounds[-1] < min(split["start"] + split_bytes, length):
+            yield [path], bounds[-1:], [UNREADABLE], [{}], [None]
+
+
+def _row_at(stream: BinaryIO, path: str, offset: int, length: int) -> tuple:
+    record = record_at(stream, offset, length)
+    return path, offset, record.fields.get("warc-type"), record.fields, record.payload

@@ -19,7 +19,6 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _GZIP_FORMAT = 31
 _FAST_COMPRESSION = 1
 _READ_BYTES = 1 << 13
-_MAX_HEADER_BYTES = 1 << 20
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
 
 
@@ -90,14 +89,13 @@ def record_at(stream: BinaryIO, offset: int, file_bytes: int, *, with_block: boo
 
 
 def _parse(stream: BinaryIO, end: int, with_block: bool) -> Record | None:
-    limit = stream.tell() + _MAX_HEADER_BYTES
     if not re.fullmatch(rb"WARC/1\.\d\r\n", stream.readline(len(PLAIN_MAGIC) + 3)):
         return None
     fields, name = {}, None
-    while (line := stream.readline(_MAX_HEADER_BYTES)) != b"\r\n":
+    while (line := stream.readline()) != b"\r\n":
         text = line.decode(errors="replace")
         continues = name is not None and text.startswith((" ", "\t"))
-        if not line.endswith(b"\r\n") or stream.tell() > limit or not (continues or ":" in text):
+        if not line.endswith(b"\r\n") or not (continues or ":" in text):
             return None
         if continues:
             fields[name] += f" {text.strip()}"

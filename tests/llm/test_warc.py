@@ -1,11 +1,15 @@
 import gzip
 import hashlib
+import http.client
 import itertools
 import random
 
+import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from batchgate.llm import warc, warc_records
+from batchgate.llm import queries, warc, warc_records
+from batchgate.llm.files import qualified
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows, table
 
@@ -59,3 +63,54 @@ def test_round_trip_with_odd_rows(spark, tmp_path, compress):
     assert sorted(rows(warc.page_index(warc.read_warc(spark, str(tmp_path)))), key=str) == sorted(expected, key=str)
     if compress:
         assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in tmp_path.glob("part-*"))
+
+
+def test_marking_equals_walking_the_chain():
+    rng = np.random.default_rng(0)
+    for n_candidates in (0, 1, 2, 7, 64, 200):
+        offsets = np.sort(rng.choice(n_candidates + 2, n_candidates, replace=False))
+        successors = offsets + rng.integers(1, 3, n_candidates)
+        following, walked, place = dict(zip(offsets, successors)), [], 1
+        while place in following:
+            walked, place = [*walked, place], following[place]
+        assert offsets[warc.reached_from(1, offsets, successors)].tolist() == walked
+
+
+def test_only_marked_records_are_read_also_from_a_small_file(spark, tmp_path, monkeypatch):
+    (tmp_path / "small.warc").write_bytes(record(1, b"a") + record(2, b"b"))
+    monkeypatch.setattr(warc, "reached_from", lambda entry, offsets, successors: offsets == entry)
+    assert rows(warc.read_warc(spark, str(tmp_path)), "record_type") == [("response",), (warc.UNREADABLE,)]
+
+
+def test_the_index_of_a_damaged_archive_is_refused(spark, tmp_path):
+    (tmp_path / "cut.warc").write_bytes(record(1, b"a") + record(2, b"b")[:-9])
+    with pytest.raises(SparkRuntimeException, match="cut.warc is damaged"):
+        warc.page_index(warc.read_warc(spark, str(tmp_path)))
+
+
+def test_a_very_long_url_loses_no_page(spark, tmp_path):
+    pages = [(n, "http://a/" + "x" * (2 << 20) * (n == 3), f"page {n}") for n in range(8)]
+    table(spark, "page_id long, url string, html string", pages).coalesce(1).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = [(n, len(html), hashlib.sha1(html.encode()).hexdigest(), "response", None) for n, _, html in pages]
+    assert rows(queries.archived_pages(spark, str(tmp_path))) == expected
+
+
+def test_another_parser_reads_the_archives_of_a_folder_with_an_odd_name(spark, tmp_path):
+    pages = [(n, f"http://a/{n}", "é" * 600 if n < 2 else "small") for n in range(3)]
+    warc.write_warc(table(spark, "page_id long, url string, html string", pages), str(tmp_path / "é 100%"))
+    found = {}
+    for path in (tmp_path / "é 100%").glob("part-*"):
+        with gzip.open(path) as stream:
+            while stream.readline() == b"WARC/1.1\r\n":
+                fields = http.client.parse_headers(stream)
+                body = stream.read(int(fields["Content-Length"])).split(b"\r\n\r\n", 1)[1]
+                found[fields["WARC-Target-URI"]] = fields["WARC-Type"], body.decode(), stream.read(4)
+    kinds = [("revisit", ""), ("response", "é" * 600), ("response", "small")]
+    assert found == {url: (*kind, b"\r\n\r\n") for (_, url, _), kind in zip(pages, kinds)}
+
+
+def test_a_path_without_a_scheme_means_the_default_filesystem(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.defaultFS", "viewfs://shared/")
+    session.conf.set("fs.viewfs.mounttable.shared.link./corpus", tmp_path.as_uri())
+    assert qualified(session, "/corpus/archives") == "viewfs://shared/corpus/archives"
