@@ -131,6 +131,18 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Pieces:
     return Pieces.of(words, np.flatnonzero(begins), offsets)
 
 
+def split_runs(texts: pa.Array, kinds: np.ndarray) -> Pieces:
+    """The longest runs of bytes of one kind, given the kind of every byte. Those of kind 0 are left out."""
+    data, offsets = flatten(texts)
+    begins = np.ones(len(data), bool)
+    begins[1:] = kinds[1:] != kinds[:-1]
+    begins[offsets[offsets < len(data)]] = True
+    inside = kinds > 0
+    letters = data[inside]
+    runs = binary_array(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
+    return Pieces.of(runs, np.flatnonzero(begins & inside), offsets)
+
+
 def gram_hashes(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every ``size`` consecutive values within a row, as a ragged array."""
     counts = np.maximum(np.diff(offsets) - size + 1, 0)

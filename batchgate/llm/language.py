@@ -1,14 +1,14 @@
 """Language identification, also of the spans of mixed-language text.
 
-A word's script rules out the languages that are not written in it. The others get a naive Bayes
-score from the word's character n-grams. The Viterbi algorithm then labels all words of a text so
-that their scores, less a penalty for each change of language, sum to the most.
+A word is a run of letters of one script. That script rules out the languages that are not written in it.
+The others get a naive Bayes score from the word's character n-grams. The Viterbi algorithm then labels
+all words of a text so that their scores, less a penalty for each change of language, sum to the most.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -53,7 +53,10 @@ SCRIPTS = {
 }
 
 _N_SCRIPTS = len(SCRIPTS) + 1
-_WORD_BYTES = arrays.byte_class(rb"[A-Za-z\x80-\xFF]")
+_ASCII_LETTERS = arrays.byte_class(rb"[A-Za-z]")
+_MARK = _N_SCRIPTS + 1
+_COUNTED_AT_ONCE = 32
+_SCORED_AT_ONCE = 1 << 18
 _GAP = ord(" ")
 _LONGEST_GRAM = 4
 _MIN_SCRIPT_SHARE = 0.02
@@ -65,39 +68,47 @@ _SCHEMA = "lang_pred string, score double, spans array<struct<lang: string, star
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the log probability of each hashed n-gram and whether it uses each script."""
+    """Which languages use each hashed n-gram and each script.
+
+    N-gram ``f`` has the entries from ``offsets[f]`` up to ``offsets[f + 1]``. Each names one of its ``users``, and
+    in ``lifts`` how much higher its log probability is there than in a language that never showed it.
+    """
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    offsets: np.ndarray
+    users: np.ndarray
+    lifts: np.ndarray
     uses_script: np.ndarray
 
 
 def train(
-    docs: DataFrame,
-    *,
-    text_col: str = "text",
-    lang_col: str = "lang",
-    n_features: int = 1 << 17,
-    max_languages: int = 256,
+    docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", n_features: int = 1 << 17
 ) -> LanguageModel:
     """Count the n-grams of all rows that have a label; repeated rows count again.
 
-    The model has at most ``max_languages * n_features`` numbers, whatever the size of the table.
-    More labels than that are an error, and no labels give a model without languages.
+    There may be any number of labels. The model holds only the n-grams that each has shown, which are at most
+    ``n_features`` whatever the size of the table. No labels, as in an empty table, give a model without languages.
     """
     labelled = docs.select(utf8(text_col).alias("text"), column(lang_col).cast("string").alias("lang")).dropna()
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
-    if len(languages) > max_languages:
-        raise ValueError(f"{lang_col} has more than {max_languages} values")
-    partial_counts = per_partition(labelled, partial(_count, languages, n_features), "slot int, n double")
-    totals = partial_counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), n_features + _N_SCRIPTS))
-    counts.flat[totals["slot"].to_numpy()] = totals["n"].to_numpy()
-    grams, scripts = (part / np.maximum(part.sum(1, keepdims=True), 1) for part in np.hsplit(counts, [n_features]))
+    partial_counts = per_partition(labelled, partial(_count, n_features), "lang string, slot int, n double")
+    totals = partial_counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
+    totals = totals.sort_by([("slot", "ascending"), ("lang", "ascending")])
+    languages = totals["lang"].unique().sort()
+    user, slot, n = (values.to_numpy() for values in (pc.index_in(totals["lang"], languages), *totals.columns[1:]))
+
+    is_gram, scripts = slot < n_features, np.zeros((len(languages), _N_SCRIPTS))
+    scripts[user[~is_gram], slot[~is_gram] - n_features] = n[~is_gram]
+    user, slot, n = user[is_gram], slot[is_gram], n[is_gram]
+    probability = n / np.bincount(user, n)[user]
     # Smoothing towards the mean language leaves an n-gram that nobody has seen neutral.
-    background = grams.sum(0) / max(len(languages), 1) + 1e-9
-    smoothed = (1 - _BACKGROUND_WEIGHT) * grams + _BACKGROUND_WEIGHT * background
-    return LanguageModel(tuple(languages), np.log(smoothed).astype(np.float32), scripts >= _MIN_SCRIPT_SHARE)
+    background = np.bincount(slot, probability)[slot] / max(len(languages), 1)
+    return LanguageModel(
+        languages=tuple(languages.to_pylist()),
+        offsets=slot.searchsorted(np.arange(n_features + 1)),
+        users=user,
+        lifts=np.log1p((1 / _BACKGROUND_WEIGHT - 1) * probability / background).astype(np.float32),
+        uses_script=scripts >= _MIN_SCRIPT_SHARE * np.maximum(scripts.sum(1, keepdims=True), 1),
+    )
 
 
 def identify(
@@ -111,7 +122,8 @@ def identify(
     spans are in that language. So text in a script that no language uses scores 0.
 
     Null text, text without a letter and a model without languages give ``und``, 0 and no spans.
-    Repeated rows get equal results.
+    Repeated rows get equal results. A text of any length is labelled whole, in memory for its words times
+    the languages. An empty table stays empty. The three columns replace any of the same name.
     """
     slice_bytes = 4 * SLICE_BYTES // max(len(model.languages), 4)
     kernel = partial(_identify, model, switch_penalty)
@@ -160,17 +172,41 @@ def _path_totals(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.
     return totals
 
 
+def _split_words(texts: pa.Array) -> arrays.Pieces:
+    """The longest runs of letters of one script, with the marks that follow them."""
+    data, offsets = arrays.flatten(texts)
+    kinds, beyond_ascii = _ASCII_LETTERS.take(data).view(np.uint8), np.flatnonzero(data >= 0x80)
+    kind, n_bytes = _of_each_character(data[beyond_ascii].tobytes().decode(errors="surrogateescape"), _kind_and_size)
+    kinds[beyond_ascii] = np.repeat(kind, n_bytes)
+    marks = beyond_ascii[kinds[beyond_ascii] == _MARK]
+    firsts = arrays.run_starts(marks - np.arange(len(marks)) + arrays.row_of(offsets, marks))
+    carried = np.where(np.isin(marks[firsts], offsets), 0, kinds[marks[firsts] - 1])
+    kinds[marks] = np.repeat(carried, np.diff(firsts, append=len(marks)))
+    return arrays.split_runs(texts, kinds)
+
+
+def _kind_and_size(character: str) -> tuple[int, int]:
+    """A letter's script from 1, ``_MARK`` or else 0, and its number of bytes."""
+    kind = _MARK if unicodedata.category(character).startswith("M") else _traits(character)[1] + 1
+    return kind, len(character.encode(errors="surrogateescape"))
+
+
+def _of_each_character(text: str, describe: Callable[[str], tuple[int, int]]) -> np.ndarray:
+    """Two rows with what ``describe`` says of each character. It is asked once for each distinct one."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    present = np.flatnonzero(np.bincount(points))
+    table = np.zeros((2, points.max(initial=0) + 1), np.int32)
+    table[:, present] = np.array([describe(chr(point)) for point in present]).T
+    return table.take(points, axis=1)
+
+
 class _Spelling:
     """The letters, script and n-grams of some words."""
 
     def __init__(self, words: pa.Array):
         text = b" ".join([b"", *arrays.as_bytes(words), b""]).decode(errors="replace")
-        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        present = np.flatnonzero(np.bincount(points))
-        traits = np.zeros((2, present[-1] + 1), np.int32)
-        traits[:, present] = np.array([_traits(chr(point)) for point in present]).T
-        self._folded, script = traits.take(points, axis=1)
-        self._word = np.cumsum(points == _GAP) - 1
+        self._folded, script = _of_each_character(text, _traits)
+        self._word = np.cumsum(np.frombuffer(text.encode("utf-32-le"), np.uint32) == _GAP) - 1
         is_letter = script >= 0
         owner = self._word[is_letter]
         self.n_letters = np.bincount(owner, minlength=len(words))
@@ -198,29 +234,46 @@ def _traits(character: str) -> tuple[int, int]:
     return ord(character.lower()[0]), next(scripts, len(SCRIPTS))
 
 
-def _count(languages: list[str], n_features: int, batches: Batches) -> Iterator[Columns]:
-    counts = np.zeros((len(languages), n_features + _N_SCRIPTS))
+def _count(n_features: int, batches: Batches) -> Iterator[Columns]:
+    """Counts are dense while they grow, so a task hands them on before it holds too many languages."""
+    counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
-            texts, slots = batch["text"].filter(pc.equal(batch["lang"], language)), counts[languages.index(language)]
+            if language not in counts:
+                if len(counts) == _COUNTED_AT_ONCE:
+                    yield _nonzero(*counts.popitem())
+                counts[language] = np.zeros(n_features + _N_SCRIPTS)
+            texts, slots = batch["text"].filter(pc.equal(batch["lang"], language)), counts[language]
             for rows in arrays.slices(arrays.flatten(texts)[1], SLICE_BYTES):
-                words = arrays.split_words(texts[rows], _WORD_BYTES)
+                words = _split_words(texts[rows])
                 spelling, uses = _Spelling(words.distinct), np.bincount(words.codes)
                 for word, feature in spelling.grams(n_features):
                     slots[:n_features] += np.bincount(feature, uses[word], n_features)
                 slots[n_features:] += np.bincount(spelling.script, uses * spelling.n_letters, _N_SCRIPTS)
-    used = np.flatnonzero(counts)
-    yield used, counts.flat[used]
+    yield from (_nonzero(language, slots) for language, slots in counts.items())
+
+
+def _nonzero(language: str, slots: np.ndarray) -> Columns:
+    used = np.flatnonzero(slots)
+    return pa.repeat(language, len(used)), used, slots[used]
+
+
+def _gram_scores(model: LanguageModel, spelling: _Spelling) -> np.ndarray:
+    """For each language and word, the sum of the lifts of the word's n-grams."""
+    n_languages = len(model.languages)
+    scores, step = np.zeros(len(spelling.script) * n_languages, np.float32), max(_SCORED_AT_ONCE // n_languages, 1)
+    for words, features in spelling.grams(len(model.offsets) - 1):
+        for start in range(0, len(words), step):
+            word, feature = words[start : start + step], features[start : start + step]
+            n_users = model.offsets[feature + 1] - model.offsets[feature]
+            entries = arrays.ranges(model.offsets[feature], n_users)
+            np.add.at(scores, np.repeat(word * n_languages, n_users) + model.users[entries], model.lifts[entries])
+    return scores.reshape(-1, n_languages).T.copy()
 
 
 def _word_scores(model: LanguageModel, spelling: _Spelling, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """For each language and word, its score relative to the best, and whether its script allows it."""
-    possible = model.uses_script[:, spelling.script] & (spelling.n_letters > 0)
-    scores = np.zeros(possible.shape, np.float32)
-    candidates = np.flatnonzero(possible.any(1))
-    for word, feature in spelling.grams(model.log_probabilities.shape[1]):
-        for language in candidates:
-            scores[language] += np.bincount(word, model.log_probabilities[language][feature], scores.shape[1])
+    possible, scores = model.uses_script[:, spelling.script] & (spelling.n_letters > 0), _gram_scores(model, spelling)
     best = np.where(possible, scores, -np.inf).max(0)
     # Every letter was scored once for each length of n-gram.
     relative = np.clip((scores - best) / _LONGEST_GRAM, -_MAX_WORD_EVIDENCE, 0)
@@ -229,7 +282,7 @@ def _word_scores(model: LanguageModel, spelling: _Spelling, penalty: float) -> t
 
 
 def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> Columns:
-    words = arrays.split_words(texts, _WORD_BYTES)
+    words = _split_words(texts)
     if not model.languages or not len(words.codes):
         return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
     spelling = _Spelling(words.distinct)

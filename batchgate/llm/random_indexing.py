@@ -102,15 +102,7 @@ def context_vectors(docs: DataFrame, index: RandomIndex, *, text_col: str = "tex
 
 def split_words(texts: pa.Array) -> arrays.Pieces:
     """The longest runs of letters and digits, and those of punctuation."""
-    data, offsets = arrays.flatten(texts)
-    kinds = _BYTE_KINDS.take(data)
-    begins = np.ones(len(data), bool)
-    begins[1:] = kinds[1:] != kinds[:-1]
-    begins[offsets[offsets < len(data)]] = True
-    inside = kinds > 0
-    letters = data[inside]
-    words = arrays.binary_array(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
-    return arrays.Pieces.of(words, np.flatnonzero(begins & inside), offsets)
+    return arrays.split_runs(texts, _BYTE_KINDS.take(arrays.flatten(texts)[0]))
 
 
 def _sum_contexts(index: RandomIndex, batches: Batches) -> Iterator[Columns]:

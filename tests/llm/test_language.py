@@ -1,7 +1,10 @@
 import itertools
 import random
+import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from batchgate.llm import arrays, language, queries
@@ -73,6 +76,32 @@ def test_without_labels_everything_is_undetermined(spark):
     assert language.identify(docs, language.train(docs)).first().lang_pred == "und"
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 1"):
-        language.train(table(spark, "text string, lang string", [("a", "x"), ("b", "y")]), max_languages=1)
+def reported(spark, folder, docs: list[dict]) -> dict:
+    folder.mkdir()
+    pq.write_table(pa.Table.from_pylist(docs), folder / "documents.parquet")
+    return {row.doc_id: row for row in queries.document_languages(spark, str(folder)).collect()}
+
+
+def test_a_thousand_languages_are_learned_and_held_out_labels_are_not(spark, tmp_path):
+    rng = random.Random(5)
+    docs = [{"doc_id": n, "text": prose(rng, 6), "lang": f"l{n}"} for n in range(1400)]
+    found = reported(spark, tmp_path / "given", docs)
+    assert all(row.held_out == (zlib.crc32(str(n).encode()) % 4 == 2) for n, row in found.items())
+    assert all((row.lang_pred == f"l{n}") != row.held_out for n, row in found.items())
+    assert len({row.lang_pred for row in found.values()}) > 1000
+    relabelled = [doc | {"lang": "other"} if found[doc["doc_id"]].held_out else doc for doc in docs]
+    assert reported(spark, tmp_path / "relabelled", relabelled) == found
+
+
+def test_scripts_without_spaces_are_cut_from_their_neighbours(spark):
+    chinese, hindi = "中文没有空格，" * 80, "हिन्दी भाषा"
+    labelled = [("the phone is new", "en"), (chinese, "zh"), (hindi, "hi")]
+    model = language.train(table(spark, "text string, lang string", labelled))
+    row = language.identify(documents(spark, [f"iPhone{chinese}{hindi}"]), model).first()
+    ends = 6 + len(chinese), len(row.text)
+    assert row.lang_pred == "zh" and list(map(tuple, row.spans)) == [("en", 0, 6), ("zh", 6, ends[0]), ("hi", *ends)]
+
+
+def test_ties_go_to_the_first_language_by_name(spark):
+    docs = table(spark, "text string, lang string", [("same words", "y"), ("same words", "x")])
+    assert tuple(language.identify(docs, language.train(docs)).select("lang_pred", "score").first()) == ("x", 0.5)
