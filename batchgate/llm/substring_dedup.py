@@ -8,12 +8,15 @@ mostly share their anchor and travel together as one snippet.
 1. Anchors alone are shuffled, to find those that several documents have.
 2. Only their snippets are cut from the texts and shuffled.
 3. Their suffixes are sorted, and a window goes if its longest previous factor covers it.
+
+Equal snippets would lie side by side in every suffix order. So they enter it as two, their earliest and their
+latest, and the factors of the latest hold for all but the earliest.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -61,8 +64,9 @@ def dedup_substrings(
     stays, and so do repeats within one document. A span may cut a character, hence the binary result.
 
     Null text is empty. A row without an id stays whole and affects no other. Rows that share an id are
-    judged each by its own text, and never against each other. An anchor with more than ``max_group``
-    snippets is settled window by window in an aggregate, which never changes the result.
+    judged each by its own text, and never against each other. Long texts are cut into snippets like any other. An
+    empty table stays empty, and the two columns replace any of the same name. The suffixes of an anchor with more
+    than ``max_group`` snippets are sorted in many tasks, which never changes the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -175,56 +179,65 @@ def _repeated_ranges(snippets: DataFrame, min_bytes: int, max_group: int, store:
     calm = snippets.join(crowded, "anchor", "anti")
     shares = (calm.where(F.pmod("anchor", _SORT_ROUNDS) == n) for n in range(_SORT_ROUNDS))
     by_anchor = (share.repartition("anchor").sortWithinPartitions("anchor") for share in shares)
-    swept = [store(per_partition(share, partial(_sweep, min_bytes), _RANGES)) for share in by_anchor]
-    ranges = reduce(DataFrame.union, swept)
-    if crowded.isEmpty():
-        return ranges
-    whole, firsts = _split_by_first(snippets.join(crowded, "anchor", "semi"))
-    windows = firsts.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("snippet") - min_bytes))).selectExpr(
-        "doc_id", "variant", "start + shift AS start", f"substring(snippet, shift + 1, {min_bytes}) AS snippet"
-    )
-    return ranges.union(whole).union(_split_by_first(store(windows))[0])
-
-
-def _split_by_first(snippets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ranges of the snippets that an earlier document has in full, and the other snippets."""
+    swept = [store(per_partition(share, partial(_sweep, min_bytes, _whole_anchors), _RANGES)) for share in by_anchor]
+    if not crowded.isEmpty():
+        dated = _dated(snippets.join(crowded, "anchor", "semi"))
+        shifts = F.explode(F.sequence(F.lit(0), F.length("snippet") - min_bytes))
+        windows = dated.where("doc_id = first").withColumn("shift", shifts).selectExpr(
+            "doc_id", "variant", "start + shift AS start", f"substring(snippet, shift + 1, {min_bytes}) AS snippet"
+        )
+        scattered = dated.where("doc_id > first").union(_dated(store(windows)))
+        swept.append(per_partition(scattered, partial(_sweep, min_bytes, _any_rows), _RANGES))
+    return reduce(DataFrame.union, swept)
+
+
+def _dated(snippets: DataFrame) -> DataFrame:
+    """Snippets with the ``first`` document that has each, so that any task can put that one's into its suffix order."""
     firsts = snippets.groupBy("snippet").agg(F.min("doc_id").alias("first"))
-    dated = snippets.join(summary_side(firsts), "snippet")
-    later = dated.where("doc_id > first").selectExpr("doc_id", "variant", "start", "start + length(snippet) AS end")
-    return later, dated.where("doc_id = first")
+    return snippets.join(summary_side(firsts), "snippet").select("doc_id", "variant", "start", "snippet", "first")
 
 
-def _sweep(min_bytes: int, batches: Batches) -> Iterator[Columns]:
-    """Equal snippets would lie side by side in every suffix order, so only those of their first document are sorted."""
-    for group in _whole_anchors(batches, min_bytes):
-        ids, codes = group["doc_id"].to_numpy(), group["snippet"].dictionary_encode().indices.to_numpy()
-        first_ids = np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(first_ids, codes, ids)
-        is_later = ids > first_ids[codes]
-        later = group.filter(is_later)
-        start = later["start"].to_numpy()
-        yield later["doc_id"], later["variant"], start, start + np.diff(arrays.flatten(later["snippet"])[1])
-        yield _covered_by_previous_factors(group.filter(~is_later), min_bytes)
+def _sweep(min_bytes: int, regroup: Callable[[Batches, int], Batches], batches: Batches) -> Iterator[Columns]:
+    for group in regroup(batches, min_bytes):
+        yield _covered_by_previous_factors(group, min_bytes)
 
 
 def _covered_by_previous_factors(snippets: pa.RecordBatch, min_bytes: int) -> Columns:
     """The runs of windows whose longest previous factor among these snippets is the whole window."""
-    data, offsets = arrays.flatten(snippets["snippet"])
-    ids, n_windows = snippets["doc_id"].to_numpy(), np.diff(offsets) - min_bytes + 1
+    ids, encoded = snippets["doc_id"].to_numpy(), snippets["snippet"].dictionary_encode()
+    codes, n_distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
+    earliest, latest = np.full(n_distinct, ids.max()), np.full(n_distinct, ids.min())
+    np.minimum.at(earliest, codes, snippets["first"].to_numpy())
+    np.maximum.at(latest, codes, ids)
+    recurring = np.flatnonzero(latest > earliest)
+    entered = encoded.dictionary.take(np.append(np.arange(n_distinct), recurring))
+    entry, start, end = _repeated_runs(entered, np.append(earliest, latest[recurring]), min_bytes)
+
+    stands_for = np.where(ids > earliest[codes], n_distinct + recurring.searchsorted(codes), codes)
+    bounds = entry.searchsorted(np.arange(len(entered) + 1))
+    n_runs = np.diff(bounds)[stands_for]
+    row, run = np.repeat(np.arange(len(ids)), n_runs), arrays.ranges(bounds[stands_for], n_runs)
+    origin = snippets["start"].to_numpy()[row]
+    return ids[row], snippets["variant"].take(row), origin + start[run], origin + end[run]
+
+
+def _repeated_runs(snippets: pa.Array, times: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """The snippet, first byte and end of each run of windows that a snippet of an earlier time has too."""
+    data, offsets = arrays.flatten(snippets)
+    n_windows = np.diff(offsets) - min_bytes + 1
     starts = arrays.ranges(offsets[:-1], n_windows)
-    repeated = starts[longest_previous_factors(data, starts, np.repeat(ids, n_windows), min_bytes) == min_bytes]
+    repeated = starts[longest_previous_factors(data, starts, np.repeat(times, n_windows), min_bytes) == min_bytes]
     snippet = arrays.row_of(offsets, repeated)
     firsts = arrays.run_starts(repeated - np.arange(len(repeated)) + snippet)
-    snippet, n_repeated = snippet[firsts], np.diff(firsts, append=len(repeated))
-    start = snippets["start"].to_numpy()[snippet] + repeated[firsts] - offsets[snippet]
-    return ids[snippet], snippets["variant"].take(snippet), start, start + n_repeated + min_bytes - 1
+    start = repeated[firsts] - offsets[snippet[firsts]]
+    return snippet[firsts], start, start + np.diff(firsts, append=len(repeated)) + min_bytes - 1
 
 
-def _whole_anchors(batches: Batches, min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _whole_anchors(batches: Batches, min_bytes: int) -> Batches:
     """Regroup rows that are sorted by anchor into small batches that part no anchor's rows."""
     waiting = []
     for batch in batches:
-        batch = pa.concat_batches([*waiting, batch])
+        batch = pa.concat_batches([*waiting, batch.append_column("first", batch["doc_id"])])
         firsts = arrays.run_starts(batch["anchor"].to_numpy())
         windows_before = arrays.flatten(batch["snippet"])[1][firsts] - firsts * (min_bytes - 1)
         for anchors in arrays.slices(windows_before, _SORTED_AT_ONCE):
@@ -233,6 +246,13 @@ def _whole_anchors(batches: Batches, min_bytes: int) -> Iterator[pa.RecordBatch]
     yield from waiting
 
 
+def _any_rows(batches: Batches, min_bytes: int) -> Batches:
+    """Cut rows that know their ``first`` document into small batches, anywhere."""
+    for batch in batches:
+        windows_before = arrays.flatten(batch["snippet"])[1] - np.arange(len(batch) + 1) * (min_bytes - 1)
+        yield from (batch[rows] for rows in arrays.slices(windows_before, _SORTED_AT_ONCE))
+
+
 def _cut(texts: pa.Array, ranges: pa.Array) -> Columns:
     """Merge each text's ranges, given as start and end in one number, and take them out."""
     data, offsets = arrays.flatten(texts)

@@ -65,3 +65,11 @@ def test_odd_ids_long_texts_and_clashing_columns(spark):
     expected = [(-1, a), (-1, a), (None, a), (None, b), (2, "1"), (2, b), (2, b + "2"), (3, long_text), (4, "")]
     assert rows(found.selectExpr("doc_id", "string(kept_bytes)")) == rows(with_ids(spark, expected))
     assert rows(found.select("ranges", "_ranges").distinct()) == [("mine", "mine")]
+
+
+@pytest.mark.parametrize("max_group", [2, 10_000])
+def test_nothing_goes_but_what_a_previous_factor_covers(spark, monkeypatch, max_group):
+    passage = prose(random.Random(0), 40)
+    docs = documents(spark, [passage, passage, *(f"{n} {passage} {n}" for n in range(6))])
+    monkeypatch.setattr(substring_dedup, "longest_previous_factors", lambda data, starts, times, depth: 0 * starts)
+    assert rows(dedup_substrings(docs, max_group=max_group), "removed_spans") == [([],)] * 8
