@@ -4,16 +4,18 @@ Near repeats are found by a segment-partition edit join. A line is indexed under
 there may be edits, so a line that is close to it holds at least one of them intact and almost in place.
 Lines probe the index with the few substrings that their length allows, and each match is verified.
 
-Only hashes are shuffled until the lines that share a segment with another are known. A segment that
-too many lines share is cut out of them, and the join is repeated on what remains. So a probe never
-meets more than ``max_bucket`` lines, and no pairs are written.
+Only hashes are shuffled until the lines that share a segment with another are known. Where too many lines
+share one, they mostly follow a template. Its beginning and end are stripped off, which changes no distance,
+and the join is repeated on what remains. The few lines that stray from the template are compared with the
+others directly. Without a template, the segment itself is cut out. So a probe never meets much more than
+``max_bucket`` lines, and no pairs are written.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchgate.functions.sql import quote
@@ -43,6 +45,7 @@ def dedup_lines(
     Null text stays null and has no lines. A row without an id stays as it is and affects no other.
     Rows that repeat id and text are one document, and all get its result. Different texts under one
     id are ordered by their hash. ``max_bucket`` bounds the work of a probe and never changes the result.
+    Lines and texts may have any length. An empty table stays empty, and the two columns replace any of the same name.
     """
     keyed = docs.select(*document_key(id_col, text_col), column(text_col).alias("text")).where("doc_id IS NOT NULL")
     with scratch_tables(docs.sparkSession, "lines") as store:
@@ -133,14 +136,68 @@ def _near_repeats(lines: DataFrame, max_edits: int, max_bucket: int, store: Stor
         entries = pending.selectExpr("*", f"inline({_probes('rest', 'scope', max_edits)})")
         entries = entries.withColumn("indexed", F.col("indexed") & F.col("own"))
         # Lines that have no segment left to cut out are nearly all close, so their probes end at once.
-        crowded = store(entries.where("indexed AND width > 0").groupBy("key").count().where(f"count > {max_bucket}"))
-        calm = entries.join(crowded, "key", "anti").select(*carried, "key", "indexed")
-        found.append(store(_verified(calm, max_edits)))
+        in_index = entries.where("indexed AND width > 0").groupBy("key")
+        crowded = store(in_index.count().where(f"count > {max_bucket}").drop("count"))
+        calm = entries.join(crowded, "key", "anti").selectExpr(*carried, "key", "indexed", "true AS probes")
         if crowded.isEmpty():
-            return found
-        rest = F.expr("concat(left(rest, start), substring(rest, start + width + 1)) AS rest")
-        remainders = entries.join(crowded, "key", "semi").groupBy(*carried, rest, F.col("key").alias("scope"))
-        pending = store(remainders.agg(F.max("indexed").alias("indexed")))
+            return [*found, store(_verified(calm, max_edits))]
+        members = store(_with_templates(store(entries.join(crowded, "key", "semi")), max_bucket // 4))
+        found.append(store(_verified(calm.union(_stray_meetings(members, carried, max_bucket)), max_edits)))
+        pending = store(_shortened(members, carried))
+
+
+def _with_templates(members: DataFrame, max_strays: int) -> DataFrame:
+    """The members of crowded buckets, with the lengths of the ``head`` and ``tail`` that nearly all of them share.
+
+    Up to ``max_strays`` may differ in each, and are a ``stray``. A bucket ``has_template`` if these two are at least
+    as long as its segment. ``n_members`` is its size.
+    """
+    by_lot = F.min(F.struct(F.xxhash64(*_PLACE), "rest"))["rest"]
+    models = members.groupBy("key").agg(by_lot.alias("model"), F.count("*").alias("n_members"))
+    compared = (
+        members.join(summary_side(models), "key")
+        .selectExpr("*", f"{_shared_chars('left', 'least(length(rest), length(model))')} AS own_head")
+        .selectExpr("*", f"{_shared_chars('right', 'least(length(rest), length(model)) - own_head')} AS own_tail")
+        .drop("model")
+    )
+    ends = compared.selectExpr("key", "stack(2, true, own_head, false, own_tail) AS (is_head, chars)")
+    shortest = ends.withColumn("rank", F.row_number().over(Window.partitionBy("key", "is_head").orderBy("chars")))
+    templates = shortest.where(f"rank = {max_strays + 1}").groupBy("key").agg(
+        F.expr("max(if(is_head, chars, NULL)) AS head"), F.expr("max(if(is_head, NULL, chars)) AS tail")
+    )
+    return compared.join(summary_side(templates), "key").selectExpr(
+        "*", "head + tail >= width AS has_template", "has_template AND (own_head < head OR own_tail < tail) AS stray"
+    )
+
+
+def _shared_chars(side: str, limit: str) -> str:
+    """SQL for how many characters, up to ``limit``, ``rest`` and ``model`` share at one side. Found by bisection."""
+    longer = "(n + shiftleft(1, power))"
+    is_shared = f"{longer} <= most AND {side}(rest, {longer}) = {side}(model, {longer})"
+    powers = "sequence(length(bin(most)) - 1, 0, -1)"
+    return let("most", limit, f"aggregate({powers}, 0, (n, power) -> if({is_shared}, {longer}, n))")
+
+
+def _stray_meetings(members: DataFrame, carried: list[str], max_bucket: int) -> DataFrame:
+    """Entries by which each stray meets all of its bucket. All probe the strays, which probe the rest in pieces."""
+    members = members.join(summary_side(members.where("stray").select("key").distinct()), "key", "semi")
+    n_pieces = f"ceil(n_members / {max_bucket})"
+    pieces = f"if(stray, sequence(1L, {n_pieces}), array(pmod(xxhash64({', '.join(_PLACE)}), {n_pieces}) + 1))"
+    return members.selectExpr("*", f"explode(array_append({pieces}, 0L)) AS piece").selectExpr(
+        *carried, "xxhash64(key, piece) AS key", "stray = (piece = 0) AS indexed", "stray OR piece = 0 AS probes"
+    )
+
+
+def _shortened(members: DataFrame, carried: list[str]) -> DataFrame:
+    """What remains of the lines to be joined. Buckets that strip the same template merge into one scope."""
+    stripped = "substring(rest, head + 1, length(rest) - head - tail)"
+    cut = "concat(left(rest, start), substring(rest, start + width + 1))"
+    remainders = members.where("NOT stray").groupBy(
+        *carried,
+        F.expr(f"if(has_template, {stripped}, {cut}) AS rest"),
+        F.expr("if(has_template, xxhash64(head, left(rest, head), right(rest, tail)), key) AS scope"),
+    )
+    return remainders.agg(F.max("indexed").alias("indexed"))
 
 
 def _verified(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -152,4 +209,4 @@ def _verified(entries: DataFrame, max_edits: int) -> DataFrame:
         WHEN (doc_id, variant, line_no) <= (other_doc_id AS doc_id, other_variant AS variant, other_line_no AS line_no)
             THEN false
         ELSE {within_edits("line", "other_line", max_edits)} END"""
-    return entries.join(unbounded_side(index), F.expr(is_match), "semi").select(*_PLACE)
+    return entries.where("probes").join(unbounded_side(index), F.expr(is_match), "semi").select(*_PLACE)

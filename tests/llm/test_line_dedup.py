@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from batchgate.llm import line_dedup
 from batchgate.llm.edit_distance import PARITY_FLIPS_PER_EDIT, pair_parity, within_edits
 from batchgate.llm.line_dedup import dedup_lines
 from tests.llm.corpus import (
@@ -67,3 +68,30 @@ def test_odd_ids_long_texts_and_clashing_columns(spark):
     assert "Python" not in physical_plan(found) and rows(found.select("numbers").distinct()) == [("mine",)]
     expected = [(1, "a\nb"), (1, "a\nb"), (None, "a\nc"), (2, "c"), (2, "d"), (3, long_line), (4, "e"), (5, "f\n")]
     assert rows(found, "doc_id", "text") == rows(with_ids(spark, expected))
+
+
+def test_templated_lines_with_strays_match_brute_force(spark):
+    rng = random.Random(0)
+    templates = ["Sent from my phone, ticket {} is open", "{} was sent from my phone, ticket"]
+    lines = [rng.choice(templates).format("".join(rng.choices("0123456789", k=5))) for _ in range(130)]
+    lines += [edited(rng, rng.choice(lines), rng.randint(1, 3)) for _ in range(16)]
+    rng.shuffle(lines)
+    found = dedup_lines(documents(spark, lines), max_bucket=40)
+    assert rows(found, "doc_id", "text", "n_lines", "removed_lines") == brute_force(lines, 2, 20)
+
+
+@pytest.mark.parametrize("n_chars", [300, 3000])
+def test_a_long_template_is_stripped_in_one_step(spark, monkeypatch, n_chars):
+    rng, sizes, shortened = random.Random(1), [], line_dedup._shortened
+    template = prose(rng, n_chars)[:n_chars]
+    lines = [template + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(3000)]
+    lines += [edited(rng, line, 2) for line in lines[:40]]
+
+    def counted(*arguments):
+        sizes.append((pending := shortened(*arguments)).count())
+        return pending
+
+    monkeypatch.setattr(line_dedup, "_shortened", counted)
+    removed = dedup_lines(documents(spark, lines)).where("size(removed_lines) > 0")
+    assert {n for (n,) in rows(removed, "doc_id")} >= set(range(3000, 3040)) and removed.count() < 45
+    assert len(sizes) == 1 and sizes[0] <= 2 * len(lines)
