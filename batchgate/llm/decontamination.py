@@ -8,21 +8,25 @@ narrowed by a hash of their other words and then compared word by word.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.llm import arrays
-from batchgate.llm.frames import Columns, column, free_name, keep, packed, per_row, unpacked, utf8, with_fields
+from batchgate.llm.files import create_folder, map_object, publish_object, qualified
+from batchgate.llm.frames import Columns, column, packed, per_row, unpacked, utf8, with_fields
+from batchgate.runtime.workspace import new_folder
 
 _BLOCK_WORDS = 2
 _LANE_WORDS = 256
-_SCHEMA = "n_words long, hit_words array<int>, item_ids array<string>"
+_SCHEMA = "n_words long, hit_words array<int>, item_ids array<string>, contaminated boolean"
 
 
 def find_leaks(
@@ -43,30 +47,24 @@ def find_leaks(
 
     Null or wordless documents are clean, and such items match nothing. An item without an id hits
     words but is not listed. Repeated items count once, and repeated documents get equal results.
+    Texts of any length are searched whole. An empty table stays empty, and an empty benchmark finds nothing.
+    The four columns replace any of the same name.
 
-    Tasks hold about ``shard_bytes`` of the benchmark at a time, and each further shard takes one more
-    pass over the documents.
+    The documents are read once, whatever the size of the benchmark. Tasks compile it in shards of about
+    ``shard_bytes`` into files, which the workers of each executor map into memory together.
     """
     items = benchmark.select(column(item_id_col).cast("string").alias("id"), utf8(item_text_col).alias("text"))
     items = items.distinct()
     size = items.agg(F.sum(F.length("text") + F.coalesce(F.octet_length("id"), F.lit(0)))).first()[0]
     n_shards = max(math.ceil((size or 0) / shard_bytes), 1)
-    found = free_name(docs, "_found")
-    for shard in range(n_shards):
-        patterns = _Benchmark(items.where(F.pmod(F.xxhash64("id", "text"), n_shards) == shard).toArrow(), window_words)
-        new = per_row(partial(_search, patterns), _SCHEMA, utf8(text_col))
-        if shard == 0:
-            docs = docs.withColumn(found, F.array(new))
-        else:
-            docs = keep(docs, "leaks").withColumn(found, F.array_append(found, new))
-    hits, ids = (F.sort_array(F.array_distinct(F.flatten(F.col(found)[name]))) for name in ("hit_words", "item_ids"))
-    fields = F.struct(
-        F.col(found)[0]["n_words"].alias("n_words"),
-        hits.alias("hit_words"),
-        ids.alias("item_ids"),
-        (F.size(hits) > 0).alias("contaminated"),
-    )
-    return with_fields(docs, fields).drop(found)
+    folder = qualified(docs.sparkSession, new_folder(docs.sparkSession, "benchmark"))
+    create_folder(folder)
+    shards = items.groupBy(F.pmod(F.xxhash64("id", "text"), n_shards))
+    compiled = shards.applyInArrow(lambda shard: _compile(shard, window_words, folder), "name string")
+    names = [row.name for row in compiled.collect()]
+    for name in names:
+        docs.sparkSession.sparkContext.addFile(f"{folder}/{name}")
+    return with_fields(docs, per_row(partial(_search, names), _SCHEMA, utf8(text_col)))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", **options) -> DataFrame:
@@ -168,17 +166,27 @@ class _Benchmark:
             yield hits, np.repeat(text, n_items), items[arrays.ranges(offsets[patterns], n_items)]
 
 
-def _search(benchmark: _Benchmark, texts: pa.Array) -> Columns:
+def _compile(items: pa.Table, window_words: int, folder: str) -> pa.Table:
+    name = f"{uuid.uuid4().hex}.patterns"
+    publish_object(_Benchmark(items, window_words), folder, name)
+    return pa.table({"name": [name]})
+
+
+def _search(shards: Sequence[str], texts: pa.Array) -> Columns:
     words = arrays.split_words(texts, arrays.ALPHANUMERIC).lowered()
-    n_items, named = max(len(benchmark.item_ids), 1), benchmark.item_ids.is_valid().to_numpy(zero_copy_only=False)
-    is_hit, pairs = np.zeros(len(words.codes), bool), [np.zeros(0, np.int64)]
-    for hits, text, item in benchmark.occurrences(words):
-        is_hit[hits] = True
-        pairs.append((text * n_items + item)[named[item]])
+    is_hit, item_ids = np.zeros(len(words.codes), bool), [set() for _ in range(len(texts))]
+    for name in shards:
+        benchmark = map_object(SparkFiles.get(name))
+        for hits, text, item in benchmark.occurrences(words):
+            is_hit[hits] = True
+            item, text = np.divmod(np.unique(item * len(texts) + text), len(texts))
+            for row, item_id in zip(text.tolist(), benchmark.item_ids.take(item).to_pylist()):
+                item_ids[row].add(item_id)
     hits = np.flatnonzero(is_hit)
-    text, item = np.divmod(np.unique(np.concatenate(pairs)), n_items)
+    hit_offsets = hits.searchsorted(words.offsets)
     return (
         np.diff(words.offsets),
-        arrays.list_array(hits - words.offsets[arrays.row_of(words.offsets, hits)], hits.searchsorted(words.offsets)),
-        arrays.list_array(benchmark.item_ids.take(item), text.searchsorted(np.arange(len(texts) + 1))),
+        arrays.list_array(hits - words.offsets[arrays.row_of(words.offsets, hits)], hit_offsets),
+        [sorted(ids - {None}) for ids in item_ids],
+        np.diff(hit_offsets) > 0,
     )

@@ -5,7 +5,7 @@ import pytest
 
 from batchgate.llm.decontamination import WuManber, decontaminate, find_leaks
 from tests.llm.corpus import ODD_TEXTS, alphanumeric_words, documents, with_clashing_columns, with_ids
-from tests.support import rows, table
+from tests.support import physical_plan, rows, table
 
 ITEMS = "item_id long, text string"
 
@@ -46,6 +46,7 @@ def test_matches_brute_force(spark, shard_bytes):
     leaks = find_leaks(documents(spark, texts), table(spark, ITEMS, items), window_words=5, shard_bytes=shard_bytes)
     expected = [(n, *brute_force(text, items, 5)) for n, text in enumerate(texts)]
     assert rows(leaks, "doc_id", "n_words", "hit_words", "item_ids", "contaminated") == expected
+    assert not leaks.inputFiles() and physical_plan(leaks).count("ArrowEvalPython") == 1
 
 
 def test_clean_rows_pass_unchanged(spark):
