@@ -89,7 +89,8 @@ def encode(docs: DataFrame, tokenizer: ByteBPE, *, text_col: str = "text") -> Da
     """Add ``token_ids`` and ``n_tokens`` for each row's whole text.
 
     Null text is empty and has no tokens. The string of a special token becomes that token, and none
-    is added. Bytes that are not UTF-8 become U+FFFD. Repeated rows get equal results.
+    is added. Bytes that are not UTF-8 become U+FFFD. Repeated rows get equal results. Texts and words of
+    any length are encoded whole. An empty table stays empty, and the two columns replace any of the same name.
     """
     return with_fields(docs, per_row(_Codec(tokenizer).encode, "token_ids binary, n_tokens long", utf8(text_col)))
 

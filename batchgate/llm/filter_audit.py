@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.sql import quote
-from batchgate.llm.frames import column, free_name, keep, utf8
+from batchgate.llm.frames import column, keep, utf8
 from batchgate.llm.joins import unbounded_side
 
 COUNTS = ("kept", "removed", "redundant", "unique_fails")

@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from batchgate.llm import arrays
 from batchgate.llm.frames import column, keep, scratch_tables
 from batchgate.llm.joins import unbounded_side
 

@@ -44,7 +44,8 @@ def scan(
     ``max_drift`` words may be added or dropped at any one place.
 
     Null or empty text has no words and no findings. Each row is judged by its own text, also if its id
-    is null or repeated.
+    is null or repeated, and however long it is. An empty table stays empty, and the two columns replace any of
+    the same name.
     """
     words = _words(pa.array([template.text.encode() for template in templates], pa.binary()))
     lengths = np.diff(words.offsets)

@@ -159,7 +159,8 @@ def near_duplicates(
     ``component_id`` is the smallest id that the document reaches through links, and that document is
     kept. Null or wordless text is linked with nothing. So is a row without an id: it is kept, with a null
     component. Rows that share an id are one document with the links of all its texts.
-    ``tile_shingles`` bounds what one task compares at a time, and never changes the result.
+    ``tile_shingles`` bounds what one task compares at a time, and never changes the result. Texts of any length
+    are shingled whole. An empty table gives no rows, and other columns are ignored.
     """
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text"))
     with scratch_tables(docs.sparkSession, "near-duplicates") as store:
@@ -177,10 +178,21 @@ def near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: MinHash = MinHash(), *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    similarity: MinHash = MinHash(),
+    *,
+    former_texts: DataFrame | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, unchanged. Of rows that share an id, the least text stays once."""
-    verdicts = near_duplicates(docs, similarity, id_col=id_col, text_col=text_col)
+    """The rows that ``near_duplicates`` keeps, unchanged. Of rows that share an id, the least text stays once.
+
+    ``former_texts`` has ids of ``docs`` with texts that they had before some cleaning. These link them too.
+    """
+    texts = docs.select(column(id_col), column(text_col))
+    if former_texts is not None:
+        texts = texts.union(former_texts.select(column(id_col), column(text_col)))
+    verdicts = near_duplicates(texts, similarity, id_col=id_col, text_col=text_col)
     kept_id, rank = free_name(docs, "_kept_id"), free_name(docs, "_rank")
     kept = verdicts.where("kept").select(F.col("doc_id").alias(kept_id))
     by_text = Window.partitionBy(column(id_col)).orderBy(column(text_col).asc_nulls_last())

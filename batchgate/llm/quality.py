@@ -85,7 +85,8 @@ def learn_rules(
 def apply_rules(docs: DataFrame, rules: DecisionList, *, text_col: str = "text") -> DataFrame:
     """Add what ``measure`` adds, ``rejected_by`` (``base``, a rule's wording or null) and ``kept``.
 
-    Each row is judged by its own text, so repeated rows get equal results.
+    Each row is judged by its own whole text, however long, so repeated rows get equal results. Null text has no
+    words and fails the base rule. An empty table stays empty, and added columns replace any of the same name.
     """
     reason = F.expr(f"if(base_failed, 'base', {rules.first_rule_sql()})")
     return measure(docs, text_col=text_col).withColumns({"rejected_by": reason, "kept": reason.isNull()})

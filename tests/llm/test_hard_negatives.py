@@ -63,7 +63,8 @@ def test_nothing_to_mine(spark, vectors):
 
 def test_windows_include_their_bounds_and_close_when_full():
     scores = {1: 91, 2: 90, 3: 45, 4: 45, 5: 30, 6: 15, 7: 14}
-    keys = [pack_key(0, 100, 8, False), pack_key(0, 50, 9, False), *(pack_key(0, s, n, True) for n, s in scores.items())]
+    keys = [pack_key(0, 100, 8, False), pack_key(0, 50, 9, False)]
+    keys += [pack_key(0, score, row_id, True) for row_id, score in scores.items()]
     emitted = stream_negatives(Mining(n_negatives=3), sorted([*keys, pack_key(1, 40, 2, True)]))
     assert sorted(row[1:4] for row in emitted) == [(8, 1, 2), (8, 2, 3), (8, 3, 4), (9, 1, 3), (9, 2, 4), (9, 3, 5)]
     assert [row[3] for row in stream_negatives(Mining(), sorted(keys)) if row[1] == 9] == [3, 4, 5, 6]

@@ -1,7 +1,9 @@
 import random
+from pathlib import Path
 
 import corpus_pipeline
 from batchgate.llm.frames import keep
+from batchgate.runtime.workspace import shared_root
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import rows, table
 
@@ -27,6 +29,7 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     docs = table(spark, DOCUMENTS, [*listed, listed[0]])
     docs = with_clashing_columns(docs, "score", "kept", "n_lines", "contaminated")
     table(spark, "item_id long, text string", [(1, question)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     columns, left = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = keep(stage(spark, docs, str(tmp_path)), name)
@@ -44,14 +47,29 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert rows(encoded.selectExpr("lang", "score", "lossless", "n_tokens > 0")) == [("xx", "mine", True, True)] * 3
 
 
+def test_a_near_copy_goes_although_line_dedup_has_cut_what_it_shared(spark, tmp_path):
+    rng = random.Random(1)
+    lines = [prose(rng, 20) for _ in range(40)]
+    near_copy, quoting = [*lines[:38], prose(rng, 20)], [*lines[:5], *(prose(rng, 20) for _ in range(30))]
+    texts = ["\n".join(parts) for parts in (lines, near_copy, quoting)]
+    docs = table(spark, DOCUMENTS, enumerate(texts))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    shortened = keep(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)), "lines")
+    assert rows(shortened, "doc_id", "text")[1] == (1, near_copy[-1])
+    assert rows(corpus_pipeline.keep_one_of_each_group(spark, shortened, str(tmp_path)), "doc_id") == [(0,), (2,)]
+
+
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = table(spark, DOCUMENTS, [{"doc_id": 1, "text": "words"}, {"doc_id": 2, "text": "123"}, {"doc_id": 3}])
     assert rows(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(1,)]
 
 
-def test_most_documents_come_through(spark, odd_corpus):
+def test_most_documents_come_through_and_no_superseded_table_stays(spark, odd_corpus):
+    shared = Path(shared_root(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
     encoded = corpus_pipeline.run(spark, odd_corpus).collect()
     assert 150 <= len(encoded) == len({row.doc_id for row in encoded}) <= 210 and all(row.lossless for row in encoded)
+    assert sorted(path.name.split("-")[0] for path in set(shared.iterdir()) - before) == ["benchmark", "corpus"]
 
 
 def test_empty_tables(spark, empty_corpus):

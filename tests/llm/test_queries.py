@@ -1,10 +1,14 @@
 import hashlib
+import re
+from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from batchgate.llm import queries, queries_sql
-from tests.llm import test_near_dedup, test_substring_dedup
+from tests.llm import test_decontamination, test_line_dedup, test_near_dedup, test_substring_dedup
+from tests.llm.corpus import alphanumeric_words, spaced_words
 from tests.support import assert_matches_sql, rows
 
 REPORTS = [
@@ -57,3 +61,45 @@ def test_repeated_passages(spark, odd_corpus):
         n_bytes = len((texts[n] or "").encode())
         expected.append((ids[n], n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert rows(queries.repeated_passages(spark, odd_corpus)) == expected
+
+
+def test_license_names_equal_a_plain_search(spark, odd_corpus):
+    names, expected = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}, []
+    for doc_id, text in zip(*ids_and_texts(odd_corpus)):
+        words = alphanumeric_words(text)
+        grams = ((start, " ".join(words[start:end])) for start in range(len(words)) for end in (start + 2, start + 3))
+        found = {start: names[gram] for start, gram in grams if gram in names}
+        places = min(found, default=None), max(found, default=None)
+        expected.append((doc_id, len(words), len(found), *places, ",".join(sorted(set(found.values())))))
+    assert rows(queries.license_report(spark, odd_corpus).drop("labels", "score")) == expected
+
+
+def test_benchmark_leaks_equal_a_plain_search(spark, odd_corpus):
+    items = [(item["item_id"], item["text"]) for item in pq.read_table(f"{odd_corpus}/benchmark.parquet").to_pylist()]
+    expected = []
+    for doc_id, text in zip(*ids_and_texts(odd_corpus)):
+        n_words, hits, ids, is_hit = test_decontamination.brute_force(text, items, 10)
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        expected.append((doc_id, n_words, len(hits), len(ids), digest, is_hit))
+    assert rows(queries.benchmark_leaks(spark, odd_corpus)) == expected
+
+
+def test_quality_verdicts_equal_plain_counts(spark, odd_corpus):
+    expected = []
+    for doc_id, text in zip(*ids_and_texts(odd_corpus)):
+        words, lines = spaced_words(text), list(filter(spaced_words, (text or "").split("\n")))
+        windows = list(zip(words, words[1:], words[2:]))
+        uses = Counter(windows)
+        repeats = len({start + n for start, window in enumerate(windows) if uses[window] > 1 for n in range(3)})
+        counts = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len({*lines})
+        expected.append((doc_id, *counts, repeats, len(words) < 50 or 100 * repeats > 50 * len(words)))
+    verdicts = queries.quality_verdicts(spark, odd_corpus).collect()
+    assert sorted(row[:7] for row in verdicts) == expected and not any(row.kept and row.base_failed for row in verdicts)
+
+
+def test_deduplicated_lines_equal_all_comparisons(spark, tmp_path):
+    footer = "Subscribe to our newsletter today"
+    texts = [f"first\n{footer}", None, f"{footer}!!\n\nfirst\nfirs", f"{footer} now\n", "", f"é{footer[1:]}"]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    found = queries.deduplicated_lines(spark, str(tmp_path))
+    assert rows(found, "doc_id", "text", "n_lines", "removed_lines") == test_line_dedup.brute_force(texts, 2, 20)
