@@ -1,7 +1,8 @@
 """From raw documents to token ids: language ID, line dedup, near dedup, decontamination and BPE.
 
 Every stage takes ``(spark, docs, data_dir)``. All but the last return the columns that they were given,
-and an empty table passes through all of them. ``data_dir`` holds ``documents`` and ``benchmark``.
+whatever their names. An empty table passes through all of them, and texts of any length are taken whole.
+``data_dir`` holds ``documents`` and ``benchmark``.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from batchgate.llm import bpe, language
 from batchgate.llm.decontamination import decontaminate
 from batchgate.llm.files import tokenizer_file
-from batchgate.llm.frames import keep, packed, unpacked
+from batchgate.llm.frames import packed, unpacked, write_table
+from batchgate.llm.joins import unbounded_side
 from batchgate.llm.line_dedup import dedup_lines
 from batchgate.llm.near_dedup import drop_near_duplicates
 from batchgate.llm.queries import BYTE_TOKENIZER
+from batchgate.runtime.workspace import freeing_checkpoints, new_folder, scratch_folder
 from batchgate.sources.tables import load_table
 
 MIN_LANGUAGE_SCORE = 0.4
@@ -47,9 +50,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents that are linked by sharing 80% of their five-word shingles, keep the smallest id once.
 
-    Documents without words or without an id stay.
+    Line dedup has cut from a near copy most of what it shared, and left the rest. So a document that lost lines
+    is linked by its text in ``documents`` as well. Documents without words or without an id stay.
     """
-    return drop_near_duplicates(docs)
+    delivered = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    both = docs.selectExpr("doc_id", "text AS rest").join(unbounded_side(delivered), "doc_id")
+    lost_lines = r"rest != text AND size(array_except(split(rest, '\n'), split(text, '\n'))) = 0"
+    with scratch_folder(spark, "uncut") as folder:
+        return drop_near_duplicates(docs, former_texts=write_table(both.where(lost_lines).drop("rest"), folder))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -76,8 +84,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next."""
-    docs = load_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = keep(stage(spark, docs, data_dir), name)
-    return docs
+    """Apply the stages to ``documents``. Each result is written as Parquet, read by the next, and then removed."""
+    return _run_into(new_folder(spark, "corpus"), STAGES, spark, data_dir)
+
+
+def _run_into(folder: str, stages: list, spark: SparkSession, data_dir: str) -> DataFrame:
+    *earlier, (name, stage) = stages
+    with scratch_folder(spark, f"before-{name}") as before, freeing_checkpoints(spark):
+        docs = _run_into(before, earlier, spark, data_dir) if earlier else load_table(spark, data_dir, "documents")
+        return write_table(stage(spark, docs, data_dir), folder)
