@@ -56,7 +56,7 @@ _N_SCRIPTS = len(SCRIPTS) + 1
 _ASCII_LETTERS = arrays.byte_class(rb"[A-Za-z]")
 _MARK = _N_SCRIPTS + 1
 _COUNTED_AT_ONCE = 32
-_SCORED_AT_ONCE = 1 << 18
+_SCORED_AT_ONCE = 1 << 15
 _GAP = ord(" ")
 _LONGEST_GRAM = 4
 _MIN_SCRIPT_SHARE = 0.02
@@ -265,9 +265,12 @@ def _gram_scores(model: LanguageModel, spelling: _Spelling) -> np.ndarray:
     for words, features in spelling.grams(len(model.offsets) - 1):
         for start in range(0, len(words), step):
             word, feature = words[start : start + step], features[start : start + step]
-            n_users = model.offsets[feature + 1] - model.offsets[feature]
-            entries = arrays.ranges(model.offsets[feature], n_users)
-            np.add.at(scores, np.repeat(word * n_languages, n_users) + model.users[entries], model.lifts[entries])
+            first = model.offsets.take(feature)
+            n_users = model.offsets[1:].take(feature) - first
+            entries = arrays.ranges(first, n_users)
+            cells = np.repeat((word - word[0]) * n_languages, n_users) + model.users.take(entries)
+            sums = np.bincount(cells, model.lifts.take(entries))
+            scores[word[0] * n_languages :][: len(sums)] += sums
     return scores.reshape(-1, n_languages).T.copy()
 
 
