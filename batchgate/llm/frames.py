@@ -124,13 +124,16 @@ def document_key(id_col: str, text_col: str) -> list[Column]:
     return [column(id_col).cast("long").alias("doc_id"), F.hash(column(text_col)).alias("variant")]
 
 
-def attach(docs: DataFrame, findings: DataFrame, value: str, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+def attach(
+    docs: DataFrame, findings: DataFrame, value: str, id_col: str, text_col: str, side: Store = unbounded_side
+) -> tuple[DataFrame, str]:
     """``docs`` with the ``value`` column of ``findings``, which has at most one row per ``document_key``.
 
     The column is null for other documents. It gets a name that ``docs`` does not use, which is returned.
+    ``side`` makes the findings ready to be joined.
     """
     names = [free_name(docs, f"_{name}") for name in ("doc_id", "variant", value)]
-    found = unbounded_side(findings.select("doc_id", "variant", value).toDF(*names))
+    found = side(findings.select("doc_id", "variant", value).toDF(*names))
     doc_id, variant = document_key(id_col, text_col)
     joined = docs.join(found, doc_id.eqNullSafe(F.col(names[0])) & (variant == F.col(names[1])), "left")
     return joined.drop(*names[:2]), names[2]

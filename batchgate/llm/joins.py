@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from batchgate.operators.lookup import Lookup
+
 
 def summary_side(aggregate: DataFrame) -> DataFrame:
     """An aggregate, made ready to be joined back to its rows on its own keys.
@@ -19,3 +21,9 @@ def unbounded_side(table: DataFrame) -> DataFrame:
     Spark would go by the size of its compressed files, which can be a twentieth of its size in memory.
     """
     return table.hint("merge")
+
+
+def measured_side(table: DataFrame) -> DataFrame:
+    """A join's side that is usually small. It is stored and measured, and broadcast only if a ``Lookup`` would be."""
+    measured = Lookup(table, on=[])
+    return measured.table.hint("broadcast") if measured.fits_broadcast else unbounded_side(measured.table)

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchgate.llm import arrays
-from batchgate.llm.frames import Columns, attach, document_key, keep, per_row, utf8, with_fields
+from batchgate.llm.frames import Columns, attach, document_key, per_row, utf8, with_fields
+from batchgate.llm.joins import measured_side
 from batchgate.llm.license_texts import TEMPLATES, Template
 
 GRAM_WORDS = 3
@@ -61,7 +62,7 @@ def scan(
         .select("doc_id", "variant", F.posexplode("hashes").alias("place", "gram"))
     )
     votes = grams.join(F.broadcast(index) if lengths.sum() <= MAX_BROADCAST_WORDS else index, "gram")
-    docs, spans = attach(docs, keep(_candidate_spans(votes, max_drift), "licenses"), "spans", id_col, text_col)
+    docs, spans = attach(docs, _candidate_spans(votes, max_drift), "spans", id_col, text_col, measured_side)
     verified = per_row(partial(_verify, tuple(templates)), _SCHEMA, utf8(text_col), F.col(spans))
     return with_fields(docs, verified).drop(spans)
 
