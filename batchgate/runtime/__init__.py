@@ -1 +1 @@
-"""What all layers need from a session: shared scratch space, concurrent actions, table layouts."""
+"""What all layers need from a session: shared scratch space, leases, concurrent actions, table layouts."""
