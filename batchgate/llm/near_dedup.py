@@ -213,7 +213,8 @@ def _links(signed: DataFrame, texts: DataFrame, similarity: MinHash, tile_shingl
     entries = signed.select("doc_id", F.explode("bands").alias("bucket"))
     # A leader by lot gives the members of a large group a different partner in each of their buckets.
     leader = F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("other_doc_id")
-    leaders = entries.groupBy("bucket").agg(leader, F.count("*").alias("n")).where("n > 1").drop("n")
+    is_shared = (F.min("doc_id") != F.max("doc_id")).alias("shared")
+    leaders = entries.groupBy("bucket").agg(leader, is_shared).where("shared").drop("shared")
     members = store(entries.join(summary_side(leaders), "bucket"))
     involved = unbounded_side(members.select("doc_id").distinct())
     signed, texts = (store(table.join(involved, "doc_id", "semi")) for table in (signed, texts))
