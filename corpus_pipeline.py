@@ -54,10 +54,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     is linked by its text in ``documents`` as well. Documents without words or without an id stay.
     """
     delivered = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    both = docs.selectExpr("doc_id", "text AS rest").join(unbounded_side(delivered), "doc_id")
-    lost_lines = r"rest != text AND size(array_except(split(rest, '\n'), split(text, '\n'))) = 0"
+    hashes = r"transform(split(text, '\n'), line -> xxhash64(line))"
+    before, after = delivered.selectExpr("doc_id", f"{hashes} AS lines"), docs.selectExpr("doc_id", f"{hashes} AS rest")
+    lost_lines = "size(rest) < size(lines) AND size(array_except(rest, lines)) = 0"
+    shortened = after.join(unbounded_side(before), "doc_id").where(lost_lines).select("doc_id")
     with scratch_folder(spark, "uncut") as folder:
-        return drop_near_duplicates(docs, former_texts=write_table(both.where(lost_lines).drop("rest"), folder))
+        uncut = write_table(delivered.join(unbounded_side(shortened), "doc_id", "semi"), folder)
+        return drop_near_duplicates(docs, former_texts=uncut)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
