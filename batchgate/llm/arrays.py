@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -168,9 +169,10 @@ class PieceCache:
         if self._used > self._max_bytes:
             self._known, self._used = {}, 0
         distinct = as_bytes(pieces.distinct)
-        missing = [piece for piece in distinct if piece not in self._known]
+        table = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        missing = distinct[np.asarray(table.is_null())].tolist()
         converted = self._convert(missing)
         self._known.update(zip(missing, converted))
         self._used += self._ENTRY_BYTES * len(missing) + sum(map(len, missing)) + sum(map(len, converted))
-        table = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
+        table = pc.replace_with_mask(table, table.is_null(), pa.array(converted, pa.large_binary()))
         return concatenate(table, pieces.codes, pieces.offsets)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
-import re
 import struct
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from batchgate.llm.files import open_file
 from batchgate.llm.frames import Columns, per_row, utf8, with_fields
 
 # Printable ASCII and the Latin letters up to U+023F, on which all regular expression engines agree.
-_PLAIN_WORD = rb"(?:[!-~]|[\xC3-\xC8][\x80-\xBF])+"
+_PLAIN_WORD = r"\A(?:[!-~]|[\xC3-\xC8][\x80-\xBF])+\z"
 
 
 def tokenize(
@@ -89,8 +89,7 @@ class _PlainWords:
         self._byte_ids = np.array([[ids[byte + end] for byte in byte_alphabet()] for end in ("", suffix)], np.int32)
         self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| ")
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        added = b"".join(b"(?!.*%s)" % re.escape(token["content"].encode()) for token in spec["added_tokens"])
-        self._plain = re.compile(added + _PLAIN_WORD)
+        self._added = [token["content"] for token in spec["added_tokens"]]
 
     @staticmethod
     def suits(spec: dict) -> bool:
@@ -107,10 +106,14 @@ class _PlainWords:
         )
 
     def accepts(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(bool, map(self._plain.fullmatch, words)), bool, len(words))
+        texts = pa.array(words, pa.large_binary())
+        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD)
+        for token in self._added:
+            is_plain = pc.and_not(is_plain, pc.match_substring(texts, token))
+        return np.asarray(is_plain)
 
     def encode(self, words: np.ndarray) -> np.ndarray:
-        pieces = self._pieces.findall(f" {self._normalize(b' '.join(words).decode())} ")
+        pieces = self._pieces.findall(f" {self._normalize(b' '.join(words).decode())} ", concurrent=False)
         data, offsets = arrays.flatten(pa.array(pieces, pa.large_string()).cast(pa.large_binary()))
         symbols, last = self._byte_ids[0, data], offsets[1:] - 1
         symbols[last] = self._byte_ids[1, data[last]]
