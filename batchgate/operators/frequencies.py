@@ -67,13 +67,12 @@ def _tally(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.groupBy(*quoted(by), "field_name").agg(*map(F.expr, tallies))
 
 
-def count_distinct_values(df: DataFrame, fields: Iterable[str | Operand], by: Sequence[str] = ()) -> DataFrame:
-    """The result of :func:`frequency_statistics` when the counts themselves are not needed.
+def count_keys(df: DataFrame, operands: Sequence[Operand], by: Sequence[str] = ()) -> DataFrame:
+    """Exact counts, ``n_rows``, of each value of a table or stream, under a compact key instead of the value.
 
-    Values keep their types instead of becoming text: the fields of one type share a grouping
-    column, its slot. Long text travels as a digest.
+    The key is all other columns: ``by``, ``field_name``, ``_present`` (false for nulls) and the slots. Values keep
+    their types instead of becoming text, so the fields of one type share a slot. Long text travels as a digest.
     """
-    operands = [Operand.of(field) for field in fields]
     values = df.selectExpr(*quoted(by), *(f"{operand.sql} AS _value{i}" for i, operand in enumerate(operands)))
     types = [field.dataType for field in values.schema.fields[len(by) :]]
     slots = [f"_slot{types.index(data_type)}" for data_type in types]
@@ -84,15 +83,32 @@ def count_distinct_values(df: DataFrame, fields: Iterable[str | Operand], by: Se
     )
     keyed = values.selectExpr(*quoted(by), cells)
     counts = keyed.groupBy(*quoted(keyed.columns)).agg(F.expr("count(1) AS n_rows"))
-    names = array_of(literal(operand.name) for operand in operands)
-    counts = counts.selectExpr(*quoted(by), f"{names}[_field] AS field_name", "_present", "n_rows")
+    field_name = f"{_names_of(operands)}[_field] AS field_name"
+    return counts.selectExpr(*quoted(by), field_name, "_present", *typed_nulls, "n_rows")
+
+
+def count_distinct_values(df: DataFrame, fields: Iterable[str | Operand], by: Sequence[str] = ()) -> DataFrame:
+    """The result of :func:`frequency_statistics` when the values themselves are not needed."""
+    operands = [Operand.of(field) for field in fields]
+    counts = count_keys(df, operands, by).select(*quoted(by), "field_name", "_present", "n_rows")
     if not by:
         # Like any aggregate of a whole table, this has its rows also when the table has none.
-        zeros = [f"explode({names}) AS field_name", "FALSE AS _present", "0L AS n_rows"]
+        zeros = [f"explode({_names_of(operands)}) AS field_name", "FALSE AS _present", "0L AS n_rows"]
         counts = counts.unionByName(df.sparkSession.range(0, 1, 1, 1).selectExpr(*zeros))
     return _tally(counts, by)
 
 
+def repeated_keys(df: DataFrame, operands: Sequence[Operand], by: Sequence[str] = ()) -> DataFrame:
+    """``field_name``, ``value_key`` and ``n_rows`` of the non-null values that a group has more than once."""
+    counts = count_keys(df, operands, by).where("_present AND n_rows > 1")
+    slots = counts.drop(*by, "field_name", "_present", "n_rows").columns
+    return counts.select(*quoted(by), "field_name", F.struct(*slots).alias("value_key"), "n_rows")
+
+
+def _names_of(operands: Sequence[Operand]) -> str:
+    return array_of(literal(operand.name) for operand in operands)
+
+
 def _as_key(value: str, data_type: DataType) -> str:
     if not isinstance(data_type, StringType):
         return value

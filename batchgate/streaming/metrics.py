@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchgate.functions.sql import literal, quoted
+from batchgate.functions.sql import quoted
 from batchgate.operators.checks import Check, Verification, metrics_of
+from batchgate.operators.frequencies import repeated_keys
 from batchgate.operators.metrics import Metric, metric_columns, size, wanted_by
 from batchgate.operators.statistics import Operand, split_wanted
 from batchgate.operators.summaries import combine, scalar_aggregate
@@ -21,8 +22,8 @@ from batchgate.streaming.micro_batches import UpdateLog, start
 class LiveMetrics:
     """Named metrics and checks of each group in ``by``, with results under ``path``.
 
-    Spark's state store holds each group's running statistics, and the count of each value where
-    a metric needs that. A micro-batch touches only the groups and values that it has rows for,
+    One state store holds each group's running statistics. Where a metric needs it, a second holds one
+    number for each value, its count. A micro-batch touches only the groups and values that it has rows for,
     and writes their new totals to a log that is compacted as it grows. Of the values, only repeated
     ones are logged: with the number of non-null rows they determine uniqueness and the distinct count.
     """
@@ -36,10 +37,9 @@ class LiveMetrics:
         """Follow a stream of typed rows."""
         scalars, counted = self._wanted()
         operands, aggregate = scalar_aggregate(rows, scalars)
+        totals = operands.groupBy(*quoted(self.by)).agg(F.expr(f"inline({aggregate})"))
         if counted:
-            totals = self._with_value_counts(operands, aggregate, counted)
-        else:
-            totals = operands.groupBy(*quoted(self.by)).agg(F.expr(f"inline({aggregate})"))
+            totals = totals.unionByName(repeated_keys(rows, counted, self.by), allowMissingColumns=True)
 
         def handle(changed: DataFrame, epoch: int) -> None:
             self._log(changed.sparkSession).write(changed, epoch)
@@ -52,8 +52,8 @@ class LiveMetrics:
         if not counted:
             return log
 
-        totals = log.where("counted_field IS NULL").drop("counted_field", "counted_value")
-        repeats = log.where("counted_field IS NOT NULL").groupBy(*quoted(self.by), "field_name").agg(
+        totals = log.where("value_key IS NULL").drop("value_key")
+        repeats = log.where("value_key IS NOT NULL").groupBy(*quoted(self.by), "field_name").agg(
             F.expr("sum(n_rows) AS _repeated_rows"), F.expr("count(1) AS _repeated_values")
         )
         once = "n_present - coalesce(_repeated_rows, 0)"
@@ -78,24 +78,6 @@ class LiveMetrics:
             scalars[operand] |= {"n_rows", "n_present"}
         return scalars, counted
 
-    def _with_value_counts(self, operands: DataFrame, aggregate: str, counted: Sequence[Operand]) -> DataFrame:
-        """Groups and their values in one aggregation, as a stream may have only one.
-
-        A group's own rows have no ``counted_field``.
-        """
-        keys = [f"_counted{i}" for i in range(len(counted))]
-        keyed = operands.selectExpr("*", *(f"{o.sql} AS {key}" for o, key in zip(counted, keys)))
-        by = quoted(self.by)
-        levels = keyed.groupingSets([by, *([*by, key] for key in keys)], *by, *keys)
-        cases = " ".join(f"WHEN grouping({key}) = 0 THEN {literal(o.name)}" for o, key in zip(counted, keys))
-        field = f"CASE {cases} END"
-        totals = levels.agg(
-            F.expr(f"{field} AS counted_field"),
-            F.expr(f"if({field} IS NULL OR count(1) > 1, {aggregate}, NULL) AS _totals"),
-        )
-        rows = totals.selectExpr(*by, "counted_field", f"struct({', '.join(keys)}) AS counted_value", "inline(_totals)")
-        return rows.where("counted_field IS NULL OR (counted_field = field_name AND n_present > 1)")
-
     def _log(self, spark: SparkSession) -> UpdateLog:
-        of_value = ["counted_field", "counted_value"] if self._wanted()[1] else []
+        of_value = ["value_key"] if self._wanted()[1] else []
         return UpdateLog(spark, f"{self.path}/totals", [*self.by, "field_name", *of_value])

@@ -111,6 +111,20 @@ def test_live_metrics_equal_those_of_all_rows(spark, tmp_path):
     assert rows(live.current(spark)) == rows(direct) == [(0.2, 2)]
 
 
+def test_the_state_holds_only_a_count_and_a_short_key_for_each_value(spark, tmp_path):
+    def line(invoice):
+        return 1, "a", invoice, "2018-01-01", Decimal(1), 1
+
+    long = "x" * 5000
+    waves = [[line(f"{long}1"), line(f"{long}2"), line("")], [line(f"{long}1")]]
+    run(spark, tmp_path, TYPED, waves, lambda stream: live_sales.start_daily_checks(stream, str(tmp_path)))
+    assert rows(live_sales.read_daily_checks(spark, str(tmp_path)), "n_rows", "invoice_uniqueness") == [(4, 0.5)]
+    stores = (spark.read.load(str(tmp_path / "checkpoint"), "statestore", operatorId=n).collect() for n in (0, 1))
+    days, values = sorted(stores, key=len)
+    assert len(days) == 1 and sorted(tuple(row.value) for row in values) == [(1,), (1,), (2,)]
+    assert all(len(str(tuple(row.key))) < 200 for row in values)
+
+
 def test_repeats_are_found_within_and_across_micro_batches(spark, tmp_path):
     alerts = RepeatAlerts("key", str(tmp_path))
     waves = [[(1, "a"), (1, "a"), (1, "b"), (1, "b"), (1, None), (2, "a")], [(3, "a"), (3, "a"), (4, "a"), (4, None)]]
