@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -23,10 +22,6 @@ SLICE_BYTES = 4 << 20
 _ROWS_AT_ONCE = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_cleanup_lock = threading.Lock()
-# For each session that is writing: how many writes are under way, and its own setting.
-_cleanup_users: dict[SparkSession, tuple[int, str]] = {}
-
 Columns = Sequence[pa.Array | np.ndarray | list]
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
@@ -156,23 +151,16 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write to a new path and read back. The table survives lost executors, so its shuffle files can go at once."""
-    with _freeing_shuffles(df.sparkSession):
-        df.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    _freeing_shuffles(df).write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark has this setting only for whole sessions. Of writes that overlap, the last to end puts it back."""
-    with _cleanup_lock:
-        n_users, before = _cleanup_users.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
-        _cleanup_users[spark] = n_users + 1, before
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        with _cleanup_lock:
-            if (n_users := _cleanup_users.pop(spark)[0] - 1) > 0:
-                _cleanup_users[spark] = n_users, before
-            else:
-                spark.conf.set(_SHUFFLE_CLEANUP, before)
+def _freeing_shuffles(df: DataFrame) -> DataFrame:
+    """Spark has this setting only for whole sessions, so the plan moves to a copy of the caller's.
+
+    The copy has the caller's other settings, and shares its cached tables and Python workers.
+    """
+    spark = df.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    copy.conf().set(_SHUFFLE_CLEANUP, "true")
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(copy, df._jdf.logicalPlan()), spark)

@@ -1,10 +1,38 @@
-from batchgate.llm.frames import keep
+import os
+
+from pyspark.sql import DataFrameWriter
+
+from batchgate.llm.frames import keep, per_partition
 from batchgate.runtime.concurrency import together
+from tests.support import rows
+
 
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def test_no_write_changes_the_callers_session_even_while_it_runs(spark, monkeypatch):
+    before, seen, write = spark.conf.getAll, [], DataFrameWriter.parquet
 
+    def look_and_write(writer, *args, **options):
+        seen.append(spark.conf.getAll)
+        write(writer, *args, **options)
 
-def test_overlapping_writes_leave_the_session_as_it_was(spark):
-    before = spark.conf.get(CLEANUP)
+    monkeypatch.setattr(DataFrameWriter, "parquet", look_and_write)
     writes = (lambda size=size: keep(spark.range(size).repartition(2), "rows").count() for size in (1, 10**6, 10))
-    assert together(spark, *writes) == [1, 10**6, 10] and spark.conf.get(CLEANUP) == before
+    assert together(spark, *writes) == [1, 10**6, 10]
+    assert seen == [before] * 3 and spark.conf.getAll == before
+
+
+def test_a_write_follows_the_callers_settings_and_frees_its_shuffles(spark):
+    session, blocks = spark.newSession(), spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+
+    def shuffle_files() -> set[str]:
+        return {path for path in blocks.getAllFiles().mkString("\n").splitlines() if "/shuffle_" in path}
+
+    before = shuffle_files()
+    assert len(keep(session.range(1000).repartition("id"), "rows").inputFiles()) == 3
+    assert shuffle_files() <= before
+
+
+def test_writes_start_no_python_workers_of_their_own(spark):
+    daemons = per_partition(spark.range(0, 1, 1, 1), lambda batches: ([[os.getppid()]] for _ in batches), "pid long")
+    assert rows(keep(daemons, "rows")) == rows(keep(daemons, "rows")) == rows(daemons)
