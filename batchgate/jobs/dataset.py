@@ -38,6 +38,7 @@ HISTORY_SCHEMA = (
     "metric_value double, accepted boolean, saved_at timestamp"
 )
 _BATCH_SERIES = Series(("field_name", "metric_name", "detail"), BATCH, span=f"{BATCH} DIV 10000")
+_COMMITS_PER_TASK = 32
 
 
 class DeliveryBlocked(RuntimeError):
@@ -122,7 +123,11 @@ class Dataset:
 
     def runs(self) -> DataFrame:
         """One row for each time that a delivery was judged or withdrawn."""
-        return self._logs(range(1, self._commits.last_number() + 1))
+        return self._logs(range(1, self._commits.last_number() + 1)).coalesce(self.n_log_tasks())
+
+    def n_log_tasks(self) -> int:
+        """How many tasks should read a table to which each commit adds one small file."""
+        return self._commits.last_number() // _COMMITS_PER_TASK + 1
 
     def committed_with(self, token: str) -> DataFrame | None:
         """The log of the last run that had a token, if it had this one."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -27,7 +27,7 @@ from batchgate.operators.summaries import combine, summarize
 from batchgate.plans.plan import QualityPlan
 from batchgate.runtime.concurrency import together
 from batchgate.runtime.frames import collected, empty_table, union_all
-from batchgate.runtime.workspace import materialize_summary, scratch_folder, stage, stage_counting
+from batchgate.runtime.workspace import materialize_summary, scratch_folder, stage_counting
 from batchgate.sources.state_store import BATCH
 
 SAMPLE_SIZE = 10
@@ -44,6 +44,7 @@ class Inspection:
     rows: typed and cleaned. Those of a stopped delivery are there too, and may be invalid.
     statistics: those of the checked deliveries; ``None`` if all were stopped.
     counts: their value counts, if anything needs them.
+    n_state_values: how many of those belong to the state.
     """
 
     plan: QualityPlan
@@ -51,6 +52,7 @@ class Inspection:
     rows: DataFrame
     statistics: DataFrame | None = None
     counts: DataFrame | None = None
+    n_state_values: int = 0
 
     @cached_property
     def verification(self) -> Verification:
@@ -63,6 +65,11 @@ class Inspection:
         """The state that the plan keeps, for each checked delivery."""
         return State(self.statistics, self.counts).only(self.plan.state_needs)
 
+    def estimate_state_values(self, batches: Collection[int]) -> int:
+        """About how many value counts the state has for some of the checked deliveries, by their share of the rows."""
+        sizes = dict(self.arrivals.where(IS_CHECKED).select(BATCH, "n_rows").collect())
+        return self.n_state_values * sum(sizes[batch] for batch in batches) // max(sum(sizes.values()), 1)
+
     def report_profiles(self, dataset: Dataset) -> None:
         """Write column profiles and the constraints that they suggest, if the plan asks for it."""
         if not self.plan.profile:
@@ -141,14 +148,15 @@ def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | N
         WHEN _before = fingerprint THEN {literal(ALREADY_PUBLISHED)}
         WHEN _before IS NOT NULL THEN 'changed_after_publishing'
         WHEN n_invalid > 0 THEN 'invalid_rows' END"""
-    known = arrivals.join(published.selectExpr(BATCH, "fingerprint AS _before", "withdrawn_in"), BATCH, "left")
+    before = published.selectExpr(BATCH, "fingerprint AS _before", "withdrawn_in")
+    known = arrivals.join(before.hint("merge"), BATCH, "left")
     return known.selectExpr("*", f"{stopped_by} AS stopped_by").drop("_before", "withdrawn_in")
 
 
-def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[DataFrame, DataFrame | None]:
+def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[DataFrame, DataFrame | None, int]:
     """Statistics and value counts for checks, metrics, state and profile alike, in two scans.
 
-    The profile adds only the counts that its sketches cannot rule out as useless.
+    The profile adds only the counts that its sketches cannot rule out as useless. Their write tallies the state's.
     """
     wanted = mergeable(wanted_by([*plan.delivery_metrics, *plan.dataset_metrics]))
     types = profiling.field_types(rows, fields=plan.contract.names)
@@ -164,6 +172,8 @@ def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[Data
     elif counted:
         counts = count_values(rows, counted, [BATCH])
     else:
-        return summary, None
-    counts = stage(counts, counts_path)
-    return materialize_summary(combine([summary, frequency_statistics(counts, [BATCH]).coalesce(1)], [BATCH])), counts
+        return summary, None, 0
+    in_state = (f"field_name = {literal(operand.name)}" for operand in split_wanted(plan.state_needs)[1])
+    counts, n_state_values = stage_counting(counts, counts_path, " OR ".join(in_state) or "FALSE")
+    statistics = combine([summary, frequency_statistics(counts, [BATCH]).coalesce(1)], [BATCH])
+    return materialize_summary(statistics), counts, n_state_values

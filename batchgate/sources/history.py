@@ -28,9 +28,13 @@ class MetricHistory:
     series: Series
     period: str = "year(batch_time) * 100 + month(batch_time)"
 
-    def load(self) -> DataFrame:
-        """One row per stored point; none if nothing was saved yet. Filters on a point's key reach the scan."""
-        return self.series.latest_saves(self._stored().drop("period"))
+    def load(self, max_tasks: int | None = None) -> DataFrame:
+        """One row per stored point; none if nothing was saved yet. Filters on a point's key reach the scan.
+
+        A caller that knows how short the history is can give ``max_tasks``. A single task needs no shuffle.
+        """
+        saves = self._stored().drop("period")
+        return self.series.latest_saves(saves if max_tasks is None else saves.coalesce(max_tasks))
 
     def save(self, saves: DataFrame) -> None:
         """Add saves to the table. Their order and grouping do not matter, nor do repeats."""

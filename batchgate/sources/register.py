@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.runtime.frames import local_table
+from batchgate.functions.sql import literal
+from batchgate.runtime.frames import local_table, union_all
 from batchgate.sources.tables import append_table, read_table
 
 _SCHEMA = "source string, batch_id bigint"
@@ -31,12 +32,10 @@ class DeliveryRegister:
         New sources that ask for none get numbers above all that were ever used, in order of name. These
         are stored before they are used, so that a run which is repeated after a failure gets the same.
         """
-        known = dict(self._known().join(self._table(sources), "source", "left_semi").collect())
+        known, last = self._look_up(sources)
         new = {source: asked for source, asked in sorted(sources.items()) if source not in known}
         if None in new.values():
-            used = self._known().select("batch_id").union(self.used_elsewhere.select("batch_id"))
-            last = [row.batch_id for row in used.orderBy("batch_id", ascending=False).take(1)]
-            free = itertools.count(max(number or 0 for number in (*last, *new.values())) + 1)
+            free = itertools.count(max(number or 0 for number in (last, *new.values())) + 1)
             new = {source: next(free) if asked is None else asked for source, asked in new.items()}
         if new:
             append_table(self._table(new).coalesce(1), self.path)
@@ -48,6 +47,15 @@ class DeliveryRegister:
         others = self._known().join(given, "batch_id", "left_semi").join(given, "source", "left_anti")
         return {row.batch_id for row in others.select("batch_id").distinct().collect()}
 
+    def _look_up(self, sources: Iterable[str]) -> tuple[dict[str, int], int | None]:
+        """The numbers that these sources have already, and the highest that was ever used, in one Spark job."""
+        register = self._known()
+        found = register.where(f"source IN ({', '.join(map(literal, [None, *sources]))})")
+        used = register.select("batch_id").union(self.used_elsewhere.select("batch_id"))
+        numbers = dict(union_all([found, used.orderBy("batch_id", ascending=False).limit(1)]).collect())
+        last = numbers.pop(None, None)
+        return numbers, last
+
     def _known(self) -> DataFrame:
         return read_table(self.spark, self.path, _SCHEMA)
 
