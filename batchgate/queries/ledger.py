@@ -9,6 +9,7 @@ from batchgate.functions.sql import literal
 from batchgate.jobs.dataset import Dataset
 from batchgate.jobs.deliveries import Deliveries
 from batchgate.jobs.incremental import read_output, run_incremental
+from batchgate.jobs.key_index import KeyIndex
 from batchgate.jobs.ledger import backfill_legacy, repair_rejects, upsert_sales
 from batchgate.operators.imputation import predict_count
 from batchgate.plans.sales import BACKFILL_PLAN, FIELDS, INCREMENTAL_CONTRACT, LITRES_PER_GALLON, REPAIRS
@@ -47,6 +48,23 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_sales(load_table(spark, data_dir, "sales_feed"), folder)
 
 
+def key_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the ledger's invoice numbers, then count those of each delivery that the ledger or an earlier one had.
+
+    The totals describe all invoice numbers received up to and including the delivery.
+    """
+    index = KeyIndex(spark, new_folder(spark, "invoice-index"), "invoice_no")
+    index.seed(load_table(spark, data_dir, "sales_ledger"))
+    index.screen(load_table(spark, data_dir, "sales_feed"))
+    return index.findings().selectExpr(
+        "batch_id",
+        "batch_present AS n_numbered_rows",
+        "n_seen_before",
+        "n_distinct AS total_invoices",
+        "try_divide(n_once, n_present) AS total_uniqueness",
+    )
+
+
 def learned_bottles_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted bottle counts for the rows that lack one, and for the newest load as a test."""
     ledger = load_table(spark, data_dir, "sales_ledger")

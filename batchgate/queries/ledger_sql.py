@@ -48,3 +48,16 @@ WITH latest AS (
 SELECT CASE WHEN EXISTS (SELECT 1 FROM sales_ledger l WHERE l.invoice_no = latest.invoice_no) THEN 'updated'
     ELSE 'inserted' END AS origin, {NINE} FROM latest
 UNION ALL SELECT 'kept', {NINE} FROM sales_ledger ANTI JOIN latest USING (invoice_no)"""
+
+SCREENED_INVOICES = f"""
+WITH received AS (
+    SELECT batch_id, invoice_no FROM sales_feed UNION ALL SELECT NULL, invoice_no FROM sales_ledger
+),
+so_far AS (
+    SELECT b.batch_id, count(invoice_no) AS n, count(invoice_no) FILTER (r.batch_id = b.batch_id) AS own
+    FROM (SELECT DISTINCT batch_id FROM sales_feed) b JOIN received r ON coalesce(r.batch_id <= b.batch_id, true)
+    GROUP BY b.batch_id, invoice_no
+)
+SELECT batch_id, sum(own)::BIGINT AS n_numbered_rows, {count_if("own > 0 AND n > own")} AS n_seen_before,
+    {count_if("n > 0")} AS total_invoices, {count_if("n = 1")} / nullif(sum(n), 0) AS total_uniqueness
+FROM so_far GROUP BY batch_id"""

@@ -86,6 +86,7 @@ EXPECTED = {
     ledger.legacy_admission_job: ledger_sql.LEGACY_ADMISSION_OUTCOMES,
     ledger.reject_repair: ledger_sql.REPAIRED_REJECTS,
     ledger.ledger_upsert: ledger_sql.UPSERTED_LEDGER,
+    ledger.key_state_job: ledger_sql.SCREENED_INVOICES,
 }
 
 # Queries that choose another plan when a table is too large to broadcast or a key is hot.
@@ -109,6 +110,7 @@ EMPTY_MATTERS = [
     history.history_save,
     history.anomaly_gate_replay,
     states.state_replace_batch,
+    ledger.key_state_job,
 ]
 
 
