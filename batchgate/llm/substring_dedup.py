@@ -85,10 +85,12 @@ def _shared_sites(texts: DataFrame, min_bytes: int) -> DataFrame:
     """The runs of windows whose anchor another document has too.
 
     They are shuffled as one row of lists for each batch and bucket, which costs a fraction of single rows.
+    Each bucket has a task of its own. Dealt by hash, several would meet in one, and more in a larger corpus.
     """
     n_buckets = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / _TEXT_BYTES_PER_BUCKET)
     lists = per_partition(texts.select("doc_id", "text"), partial(_deal_sites, min_bytes, n_buckets), _SITE_LISTS)
-    return lists.groupBy("bucket").applyInArrow(_keep_shared, "anchor int, doc_id long, start int, n_windows tinyint")
+    by_bucket = lists.repartitionById(n_buckets, F.col("bucket")).groupBy("bucket")
+    return by_bucket.applyInArrow(_keep_shared, "anchor int, doc_id long, start int, n_windows tinyint")
 
 
 def _anchor_runs(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:

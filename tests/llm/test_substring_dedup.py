@@ -10,7 +10,7 @@ from batchgate.llm import substring_dedup
 from batchgate.llm.substring_dedup import dedup_substrings
 from batchgate.llm.suffix_array import longest_previous_factors, previous_smaller
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, with_ids
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 def brute_force(texts, size):
@@ -73,3 +73,12 @@ def test_nothing_goes_but_what_a_previous_factor_covers(spark, monkeypatch, max_
     docs = documents(spark, [passage, passage, *(f"{n} {passage} {n}" for n in range(6))])
     monkeypatch.setattr(substring_dedup, "longest_previous_factors", lambda data, starts, times, depth: 0 * starts)
     assert rows(dedup_substrings(docs, max_group=max_group), "removed_spans") == [([],)] * 8
+
+
+def test_each_bucket_of_anchors_has_its_own_task_after_one_shuffle(spark, monkeypatch):
+    rng = random.Random(0)
+    texts = [prose(rng, 200).encode()[:500].decode() for _ in range(20)] * 2
+    monkeypatch.setattr(substring_dedup, "_TEXT_BYTES_PER_BUCKET", 1000)
+    sites = substring_dedup._shared_sites(documents(spark, texts).selectExpr("doc_id", "binary(text) AS text"), 50)
+    assert physical_plan(sites).count("Exchange") == 1 + physical_plan(documents(spark, texts)).count("Exchange")
+    assert len(set(rows(sites.selectExpr("spark_partition_id()")))) == 20
