@@ -9,6 +9,9 @@ share one, they mostly follow a template. Its beginning and end are stripped off
 and the join is repeated on what remains. The few lines that stray from the template are compared with the
 others directly. Without a template, the segment itself is cut out. So a probe never meets much more than
 ``max_bucket`` lines, and no pairs are written.
+
+The numbers of the lines to fetch, and later to remove, are broadcast to the texts if they measure small.
+Only otherwise are whole texts shuffled to meet them.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 from batchgate.functions.sql import quote
 from batchgate.llm.edit_distance import PARITY_FLIPS_PER_EDIT, pair_parity, within_edits
 from batchgate.llm.frames import Store, attach, column, document_key, keep, let, scratch_tables, with_fields
-from batchgate.llm.joins import summary_side, unbounded_side
+from batchgate.llm.joins import measured_side, summary_side, unbounded_side
+from batchgate.runtime.workspace import freeing_checkpoints
 
 _PLACE = ["doc_id", "variant", "line_no"]
 _HAS_WORD = r"'[^\\x20\\x09-\\x0D]'"
@@ -52,10 +56,11 @@ def dedup_lines(
         lines = store(_hashed_lines(keyed, max_edits, min_fuzzy_chars))
         repeats = store(_exact_repeats(lines))
         sharing = store(_sharing_a_segment(lines).join(unbounded_side(repeats), _PLACE, "anti"))
-        suspects = store(_with_text(sharing, keyed))
+        with freeing_checkpoints(docs.sparkSession):
+            suspects = store(_with_text(sharing, keyed))
         places = reduce(DataFrame.union, _near_repeats(suspects, max_edits, max_bucket, store), repeats)
         removed = keep(places.groupBy("doc_id", "variant").agg(F.collect_set("line_no").alias("numbers")), "lines")
-    docs, numbers = attach(docs, removed, "numbers", id_col, text_col)
+    docs, numbers = attach(docs, removed, "numbers", id_col, text_col, measured_side)
     text = quote(text_col)
     rest = f"array_join(transform(array_except(sequence(0, size(lines) - 1), {numbers}), n -> lines[n]), '\\n')"
     fields = F.struct(
@@ -123,7 +128,7 @@ def _sharing_a_segment(lines: DataFrame) -> DataFrame:
 def _with_text(places: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = places.groupBy("doc_id", "variant").agg(F.collect_set("line_no").alias("numbers"))
     picked = let("lines", _split("text"), "transform(numbers, n -> named_struct('line_no', n, 'line', get(lines, n)))")
-    located = docs.join(unbounded_side(wanted), ["doc_id", "variant"])
+    located = docs.join(measured_side(wanted), ["doc_id", "variant"])
     lines = located.selectExpr("doc_id", "variant", f"inline({picked})")
     return lines.selectExpr(*_PLACE, "line", "length(line) AS n_chars", f"{pair_parity('line')} AS parity")
 

@@ -5,6 +5,7 @@ import pytest
 from batchgate.llm import line_dedup
 from batchgate.llm.edit_distance import PARITY_FLIPS_PER_EDIT, pair_parity, within_edits
 from batchgate.llm.line_dedup import dedup_lines
+from batchgate.operators import lookup
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -95,3 +96,14 @@ def test_a_long_template_is_stripped_in_one_step(spark, monkeypatch, n_chars):
     removed = dedup_lines(documents(spark, lines)).where("size(removed_lines) > 0")
     assert {n for (n,) in rows(removed, "doc_id")} >= set(range(3000, 3040)) and removed.count() < 45
     assert len(sizes) == 1 and sizes[0] <= 2 * len(lines)
+
+
+@pytest.mark.parametrize("max_bytes, join", [(1 << 20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_texts_are_shuffled_to_their_line_numbers_only_if_those_measure_large(spark, monkeypatch, max_bytes, join):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_bytes)
+    rng = random.Random(2)
+    a, b = prose(rng, 9), prose(rng, 9)
+    texts = [f"{a}\n{b}", f"new\n{edited(rng, a, 1)}\n{b}", None, prose(rng, 9)]
+    found = dedup_lines(documents(spark, texts))
+    assert physical_plan(found).count("Join") == 1 and join in physical_plan(found)
+    assert rows(found, "doc_id", "text", "n_lines", "removed_lines") == brute_force(texts, 2, 20)
