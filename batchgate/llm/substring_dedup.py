@@ -8,6 +8,7 @@ mostly share their anchor and travel together as one snippet.
 1. Anchors alone are shuffled, to find those that several documents have.
 2. Only their snippets are cut from the texts and shuffled.
 3. Their suffixes are sorted, and a window goes if its longest previous factor covers it.
+4. The windows are merged into spans. If these measure small they are broadcast, so texts are not shuffled again.
 
 Equal snippets would lie side by side in every suffix order. So they enter it as two, their earliest and their
 latest, and the factors of the latest hold for all but the earliest.
@@ -39,7 +40,7 @@ from batchgate.llm.frames import (
     utf8,
     with_fields,
 )
-from batchgate.llm.joins import summary_side, unbounded_side
+from batchgate.llm.joins import measured_side, summary_side, unbounded_side
 from batchgate.llm.suffix_array import longest_previous_factors
 
 _MAX_SNIPPET_WINDOWS = 64
@@ -51,6 +52,8 @@ _SORT_ROUNDS = 2
 _SITE = ("anchor", "doc_id", "start", "n_windows")
 _SITE_LISTS = "bucket int, anchor array<long>, doc_id array<long>, start array<int>, n_windows array<tinyint>"
 _RANGES = "doc_id long, variant int, start int, end int"
+_SPANS = "doc_id long, variant int, spans binary"
+_SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
 _RESULT = "kept_bytes binary, removed_spans array<struct<start: int, end: int>>"
 
 
@@ -76,9 +79,9 @@ def dedup_substrings(
             snippets = store(_snippets(texts, store_briefly(_shared_sites(texts, min_bytes)), min_bytes))
         ranges = _repeated_ranges(snippets, min_bytes, max_group, store)
         bounds = F.collect_list(F.expr("shiftleft(bigint(start), 32) | end")).alias("ranges")
-        removed = keep(ranges.groupBy("doc_id", "variant").agg(bounds), "substrings")
-    docs, ranges = attach(docs, removed, "ranges", id_col, text_col)
-    return with_fields(docs, per_row(_cut, _RESULT, utf8(text_col), F.col(ranges))).drop(ranges)
+        removed = keep(per_partition(ranges.groupBy("doc_id", "variant").agg(bounds), _merged, _SPANS), "substrings")
+    docs, spans = attach(docs, removed, "spans", id_col, text_col, measured_side)
+    return with_fields(docs, per_row(_cut, _RESULT, utf8(text_col), utf8(spans))).drop(spans)
 
 
 def _shared_sites(texts: DataFrame, min_bytes: int) -> DataFrame:
@@ -255,22 +258,32 @@ def _any_rows(batches: Batches, min_bytes: int) -> Batches:
         yield from (batch[rows] for rows in arrays.slices(windows_before, _SORTED_AT_ONCE))
 
 
-def _cut(texts: pa.Array, ranges: pa.Array) -> Columns:
-    """Merge each text's ranges, given as start and end in one number, and take them out."""
+def _merged(batches: Batches) -> Iterator[Columns]:
+    """Each document's ranges, given as start and end in one number, as packed spans that do not touch."""
+    for batch in batches:
+        bounds = batch["ranges"].flatten().to_numpy()
+        row = np.repeat(np.arange(len(batch)), batch["ranges"].value_lengths().to_numpy())
+        # Each row has positions of its own, so one sort and one running maximum serve all.
+        origin = row << 32
+        order = (origin + (bounds >> 32)).argsort()
+        starts = origin + (bounds[order] >> 32)
+        reach = np.maximum.accumulate(origin + (bounds[order] & 0xFFFFFFFF))
+        opens = np.flatnonzero(starts > np.append(-1, reach[:-1]))
+        spans = np.empty(len(opens), _SPAN)
+        spans["start"] = starts[opens] - origin[opens]
+        spans["end"] = reach[np.append(opens, len(reach))[1:] - 1] - origin[opens]
+        offsets = row[opens].searchsorted(np.arange(len(batch) + 1))
+        yield batch["doc_id"], batch["variant"], arrays.binary_array(spans.view(np.int64), offsets)
+
+
+def _cut(texts: pa.Array, packed_spans: pa.Array) -> Columns:
+    """Each text without its spans, and the spans as a list."""
     data, offsets = arrays.flatten(texts)
-    bounds = ranges.flatten().to_numpy()
-    text = np.repeat(np.arange(len(texts)), ranges.value_lengths().fill_null(0).to_numpy())
-    # One spare position after each text keeps the ranges of neighbouring texts from touching.
-    origin = offsets[text] + text
-    order = (origin + (bounds >> 32)).argsort()
-    starts = (origin + (bounds >> 32))[order]
-    reach = np.maximum.accumulate((origin + (bounds & 0xFFFFFFFF))[order])
-    opens = np.flatnonzero(starts > np.append(-1, reach[:-1]))
-    text, origin = text[opens], origin[opens]
-    starts, ends = starts[opens] - origin, reach[np.append(opens, len(reach))[1:] - 1] - origin
+    packed, packed_offsets = arrays.flatten(packed_spans)
+    spans, span_offsets = packed.view(_SPAN), packed_offsets // _SPAN.itemsize
+    starts, ends = spans["start"].copy(), spans["end"].copy()
     is_kept = np.ones(len(data), bool)
-    is_kept[arrays.ranges(offsets[text] + starts, ends - starts)] = False
-    span_offsets = text.searchsorted(np.arange(len(texts) + 1))
+    is_kept[arrays.ranges(np.repeat(offsets[:-1], np.diff(span_offsets)) + starts, ends - starts)] = False
     return (
         arrays.binary_array(data[is_kept], offsets - arrays.cumulative(ends - starts)[span_offsets]),
         arrays.list_array(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), span_offsets),

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from batchgate.llm import substring_dedup
 from batchgate.llm.substring_dedup import dedup_substrings
 from batchgate.llm.suffix_array import longest_previous_factors, previous_smaller
+from batchgate.operators import lookup
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, with_ids
 from tests.support import physical_plan, rows
 
@@ -61,10 +62,10 @@ def test_odd_ids_long_texts_and_clashing_columns(spark):
     rng = random.Random(1)
     a, b, long_text = prose(rng, 30), prose(rng, 30), prose(rng, 150_000)
     pairs = [(-1, a), (-1, a), (None, a), (None, b), (2, a + "1"), (2, b), (2, b + "2"), (3, long_text), (4, long_text)]
-    found = dedup_substrings(with_clashing_columns(with_ids(spark, pairs), "ranges", "_ranges", "kept_bytes"))
+    found = dedup_substrings(with_clashing_columns(with_ids(spark, pairs), "spans", "_spans", "kept_bytes"))
     expected = [(-1, a), (-1, a), (None, a), (None, b), (2, "1"), (2, b), (2, b + "2"), (3, long_text), (4, "")]
     assert rows(found.selectExpr("doc_id", "string(kept_bytes)")) == rows(with_ids(spark, expected))
-    assert rows(found.select("ranges", "_ranges").distinct()) == [("mine", "mine")]
+    assert rows(found.select("spans", "_spans").distinct()) == [("mine", "mine")]
 
 
 @pytest.mark.parametrize("max_group", [2, 10_000])
@@ -82,3 +83,14 @@ def test_each_bucket_of_anchors_has_its_own_task_after_one_shuffle(spark, monkey
     sites = substring_dedup._shared_sites(documents(spark, texts).selectExpr("doc_id", "binary(text) AS text"), 50)
     assert physical_plan(sites).count("Exchange") == 1 + physical_plan(documents(spark, texts)).count("Exchange")
     assert len(set(rows(sites.selectExpr("spark_partition_id()")))) == 20
+
+
+@pytest.mark.parametrize("max_bytes, join", [(1 << 20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_texts_are_shuffled_to_their_spans_only_if_those_measure_large(spark, monkeypatch, max_bytes, join):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_bytes)
+    rng = random.Random(2)
+    a, b = prose(rng, 30), prose(rng, 30)
+    texts = [a, b, f"{a}{b}", f"{b} between {a}", None, prose(rng, 30)]
+    found = dedup_substrings(documents(spark, texts))
+    assert physical_plan(found).count("Join") == 1 and join in physical_plan(found)
+    assert rows(found, "doc_id", "kept_bytes", "removed_spans") == brute_force(texts, 50)
