@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from batchgate.jobs.admission import admission_job
+from batchgate.jobs.adoption import adopt
 from batchgate.jobs.convert import convert_job, trace_job
 from batchgate.jobs.dataset import Dataset, DeliveryBlocked, logger
 from batchgate.jobs.decision import IncompleteState
@@ -21,6 +22,7 @@ from batchgate.jobs.versions import withdraw
 from batchgate.operators.contract import MissingColumns
 from batchgate.plans.sales import INCREMENTAL_PLAN, STRICT_INCREMENTAL_PLAN
 from batchgate.runtime.lease import WriterRefused
+from batchgate.sources.ownership import ForeignOutput
 from batchgate.streaming.deliveries import Markers, start_delivery_stream
 from batchgate.streaming.multipart import start_multipart_stream
 
@@ -34,6 +36,7 @@ JOBS = {
     "stream": "the same for each new file in a folder, setting blocked ones aside",
     "multipart": "the same for deliveries that arrive as numbered lines in Parquet parts",
     "withdraw": "take published deliveries out of the output again",
+    "adopt": "publish the batch_id=N folders that the output has already, without copying them",
 }
 
 
@@ -44,6 +47,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         if name == "withdraw":
             command.add_argument("input", type=_batch_ids, metavar="batch_ids", help="their numbers, such as 4,7")
+        elif name == "adopt":
+            command.add_argument("--take-over", action="store_true", help="also if the output is another dataset's")
+            command.set_defaults(input=None)
         else:
             command.add_argument("input", help="a delivered file, or a folder of them")
         command.add_argument("output", help="the Parquet table")
@@ -52,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--job-name", default=name, help="recorded in the run log")
         if name in ("snapshot", "incremental"):
             command.add_argument("--batch-id", type=int, help="the delivery's number; by default the next free one")
-        if name in ("incremental", "admit", "uploads", "stream", "multipart", "withdraw"):
+        if name in ("incremental", "admit", "uploads", "stream", "multipart", "withdraw", "adopt"):
             command.add_argument("--strict", action="store_true", help="refuse invoice numbers published before")
             command.add_argument("--rebuild-state", action="store_true", help="first summarise the output anew")
         if name in ("snapshot", "incremental", "uploads", "stream"):
@@ -104,7 +110,9 @@ def main(argv: Sequence[str] | None = None) -> int:
                 start_multipart_stream(spark, *paths, plan, args.every, args.patience).awaitTermination()
             case "withdraw":
                 withdraw(dataset, args.input, plan)
-    except (DeliveryBlocked, MissingColumns, IncompleteState, WriterRefused) as refusal:
+            case "adopt":
+                adopt(dataset, plan, args.take_over)
+    except (DeliveryBlocked, MissingColumns, IncompleteState, WriterRefused, ForeignOutput) as refusal:
         logger.error("%s", refusal)
         return 1
     return 0

@@ -29,7 +29,7 @@ def admission_job(
     Raises :class:`~batchgate.jobs.dataset.DeliveryBlocked` if any file was refused.
     """
     text = with_blocks(read_text(spark, input_path, recursiveFileLookup=True))
-    with Dataset(spark, output_path, metrics_path).writing() as dataset, scan_csv(text) as scan:
+    with Dataset(spark, output_path, metrics_path).appending() as dataset, scan_csv(text) as scan:
         numbers = dataset.register.number({file.identity: None for file in scan.files})
         listed = [(file.uri, numbers[file.identity]) for file in scan.files]
         file_ids = Lookup(local_table(spark, "uri string, file_id bigint", listed), ["uri"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.functions.sql import SO_FAR, literal, over
 from batchgate.operators.series import Series
-from batchgate.runtime.frames import collected, conform, empty_table
+from batchgate.runtime.frames import collected, conform
 from batchgate.runtime.lease import Lease
 from batchgate.sources.commits import CommitLog
 from batchgate.sources.history import MetricHistory
+from batchgate.sources.ownership import Ownership
 from batchgate.sources.register import DeliveryRegister
+from batchgate.sources.segments import Segment, SegmentedLog
 from batchgate.sources.state_store import BATCH, StatePointer, StateStore
-from batchgate.sources.tables import overwrite_table, write_report
+from batchgate.sources.tables import write_report
 
 logger = logging.getLogger("batchgate")
 
@@ -51,7 +53,7 @@ class DeliveryBlocked(RuntimeError):
 
 @dataclass(frozen=True)
 class Manifest:
-    """What a commit makes visible: the run logs up to its own, the versions in them, and a merged state.
+    """What a commit makes visible: the segments of the run log, the versions in them, and a merged state.
 
     ``token`` is the last one that any run was committed with, and ``token_commit_no`` that run's commit.
     """
@@ -61,6 +63,7 @@ class Manifest:
     state: StatePointer = field(default_factory=StatePointer)
     token: str | None = None
     token_commit_no: int = 0
+    log: tuple[Segment, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -93,6 +96,21 @@ class Dataset:
         with self._commits.lease() as lease:
             yield replace(self, lease=lease)
 
+    @contextmanager
+    def appending(self) -> Iterator[Dataset]:
+        """:meth:`writing` for jobs that add deliveries. They stop before storing anything if the output is foreign."""
+        with self.writing() as dataset:
+            dataset.verify_output()
+            yield dataset
+
+    @property
+    def ownership(self) -> Ownership:
+        return Ownership(self.spark, self.output_path, self.metrics_path)
+
+    def verify_output(self) -> None:
+        """Raise :class:`~batchgate.sources.ownership.ForeignOutput` if deliveries must not be added to the output."""
+        self.ownership.verify(has_published=self.manifest().version_no > 0)
+
     @property
     def states(self) -> StateStore:
         return StateStore(self.spark, f"{self.metrics_path}/state")
@@ -119,11 +137,12 @@ class Dataset:
         if not (number := self._commits.last_number()):
             return Manifest()
         stored = self._commits.read(number)
-        return Manifest(**stored | {"state": StatePointer(**stored["state"])})
+        log = tuple(Segment(*segment) for segment in stored["log"])
+        return Manifest(**stored | {"state": StatePointer(**stored["state"]), "log": log})
 
     def runs(self) -> DataFrame:
         """One row for each time that a delivery was judged or withdrawn."""
-        return self._logs(range(1, self._commits.last_number() + 1)).coalesce(self.n_log_tasks())
+        return self._log(self.manifest()).read().drop("commit_no").coalesce(1)
 
     def n_log_tasks(self) -> int:
         """How many tasks should read a table to which each commit adds one small file."""
@@ -132,7 +151,9 @@ class Dataset:
     def committed_with(self, token: str) -> DataFrame | None:
         """The log of the last run that had a token, if it had this one."""
         manifest = self.manifest()
-        return self._logs([manifest.token_commit_no]) if token == manifest.token else None
+        if token != manifest.token:
+            return None
+        return self._log(manifest).read().where(f"commit_no = {manifest.token_commit_no}").drop("commit_no")
 
     def versions(self) -> DataFrame:
         """The run log's rows that published or withdrew a delivery."""
@@ -173,20 +194,16 @@ class Dataset:
         if token is not None:
             manifest = replace(manifest, token=token, token_commit_no=manifest.commit_no)
         self.lease.confirm()
-        overwrite_table(news.coalesce(1), self._log_folder(manifest.commit_no))
-        self._commits.add(manifest.commit_no, asdict(manifest), self.lease)
+        log = self._log(last).append(news.selectExpr("*", f"bigint({manifest.commit_no}) AS commit_no"))
+        self._commits.add(manifest.commit_no, asdict(replace(manifest, log=log.segments)), self.lease)
         return complete
 
     @property
     def _commits(self) -> CommitLog:
         return CommitLog(self.spark, f"{self.metrics_path}/commits")
 
-    def _logs(self, commit_nos: Iterable[int]) -> DataFrame:
-        folders = [self._log_folder(commit_no) for commit_no in commit_nos]
-        return self.spark.read.schema(RUN_SCHEMA).parquet(*folders) if folders else empty_table(self.spark, RUN_SCHEMA)
-
-    def _log_folder(self, commit_no: int) -> str:
-        return f"{self.metrics_path}/runs/{commit_no:010d}"
+    def _log(self, manifest: Manifest) -> SegmentedLog:
+        return SegmentedLog(self.spark, f"{self.metrics_path}/runs", f"{RUN_SCHEMA}, commit_no bigint", manifest.log)
 
 
 def report_blocked(runs: DataFrame) -> int:

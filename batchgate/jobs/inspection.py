@@ -45,6 +45,7 @@ class Inspection:
     statistics: those of the checked deliveries; ``None`` if all were stopped.
     counts: their value counts, if anything needs them.
     n_state_values: how many of those belong to the state.
+    in_output: the rows lie in the dataset's output already.
     """
 
     plan: QualityPlan
@@ -53,6 +54,7 @@ class Inspection:
     statistics: DataFrame | None = None
     counts: DataFrame | None = None
     n_state_values: int = 0
+    in_output: bool = False
 
     @cached_property
     def verification(self) -> Verification:
@@ -124,6 +126,18 @@ def inspect(deliveries: Deliveries, plan: QualityPlan, published: DataFrame | No
         yield Inspection(plan, arrivals, rows, *measured)
 
 
+@contextmanager
+def inspect_output(rows: DataFrame, plan: QualityPlan) -> Iterator[Inspection]:
+    """Inspect the typed batches of an output where they lie. They are not validated, cleaned or copied."""
+    content = row_hash(sorted(plan.contract.names))
+    as_text = Deliveries.of_typed(rows, plan.contract).rows
+    hashed = as_text.selectExpr(BATCH, f"{content} AS _hash", "string(NULL) AS _fault")
+    arrivals = collected(_row_gate(hashed, ids=None, published=None, has_invalid=False))
+    with scratch_folder(rows.sparkSession, "inspection") as folder:
+        measured = () if arrivals.isEmpty() else _measure(rows, plan, f"{folder}/counts")
+        yield Inspection(plan, arrivals, rows, *measured, in_output=True)
+
+
 def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | None, has_invalid: bool) -> DataFrame:
     """Per delivery: its rows and their fingerprint, its invalid rows with a sample, and what stops it."""
     sizes = staged.groupBy(BATCH).agg(

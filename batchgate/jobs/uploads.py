@@ -39,7 +39,7 @@ def upload_job(
     Raises :class:`~batchgate.jobs.dataset.DeliveryBlocked` at the end if any was blocked or changed.
     """
     text = with_blocks(read_text(spark, input_path))
-    with Dataset(spark, output_path, metrics_path).writing() as dataset, scan_csv(text, multi_line) as scan:
+    with Dataset(spark, output_path, metrics_path).appending() as dataset, scan_csv(text, multi_line) as scan:
         return fail_if_blocked(union_all([empty_table(spark, RUN_SCHEMA), *_run_in_turns(scan, plan, dataset)]))
 
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from batchgate.operators.anomalies import AnomalyCheck, BaselineCheck
-from batchgate.operators.checks import Check, metrics_of
+from batchgate.operators.checks import WARNING, Check, metrics_of
 from batchgate.operators.contract import RowContract
 from batchgate.operators.metrics import Metric, size, wanted_by
 from batchgate.operators.state import mergeable
@@ -38,6 +38,12 @@ class QualityPlan:
     cumulative_metrics: tuple[Metric, ...] = ()
     baseline_checks: tuple[BaselineCheck, ...] = ()
 
+    def only_warning(self) -> QualityPlan:
+        """The same plan with checks that report their failures but block nothing."""
+        gates = ("checks", "anomaly_checks", "cumulative_checks", "baseline_checks")
+        lowered = {gate: tuple(replace(check, level=WARNING) for check in getattr(self, gate)) for gate in gates}
+        return replace(self, **lowered)
+
     @property
     def delivery_metrics(self) -> list[Metric]:
         """All metrics that are computed on a delivery alone."""

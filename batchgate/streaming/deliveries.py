@@ -67,7 +67,7 @@ def start_delivery_stream(
 
     def handle(arrived: DataFrame, epoch: int) -> None:
         session = arrived.sparkSession
-        with Dataset(session, output_path, metrics_path).writing() as dataset, freeing_checkpoints(session):
+        with Dataset(session, output_path, metrics_path).appending() as dataset, freeing_checkpoints(session):
             lines, refused = (arrived, {}) if markers is None else _due_lines(arrived, epoch, markers, dataset)
             if lines is not None:
                 with scan_csv(lines, multi_line) as scan:

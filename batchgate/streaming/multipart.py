@@ -60,7 +60,7 @@ def start_multipart_stream(
         pieces = arrived.groupBy(BATCH, "uri").agg(
             F.expr("count(line_no) AS n_units"), F.expr("max(n_lines) AS n_promised")
         )
-        with Dataset(session, output_path, metrics_path).writing() as dataset, freeing_checkpoints(session):
+        with Dataset(session, output_path, metrics_path).appending() as dataset, freeing_checkpoints(session):
             room = WaitingRoom(session, f"{metrics_path}/waiting", patience)
             pieces = room.take_in(pieces, epoch, dataset.runs(), _count_distinct_lines)
             if not (due := pieces.where(F.col("status").isin(COMPLETE, INCOMPLETE))).isEmpty():
