@@ -138,6 +138,14 @@ def inspect_output(rows: DataFrame, plan: QualityPlan) -> Iterator[Inspection]:
         yield Inspection(plan, arrivals, rows, *measured, in_output=True)
 
 
+def _narrowed(summary: DataFrame, is_lone: bool) -> DataFrame:
+    """A lone delivery's summary in one partition, which spares it further shuffles. A backlog's stays spread.
+
+    Coalescing that would leave the sorts and aggregates of all its shuffle partitions to one task.
+    """
+    return summary.coalesce(1) if is_lone else summary
+
+
 def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | None, has_invalid: bool) -> DataFrame:
     """Per delivery: its rows and their fingerprint, its invalid rows with a sample, and what stops it."""
     sizes = staged.groupBy(BATCH).agg(
@@ -150,7 +158,8 @@ def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | N
         .selectExpr(BATCH, "_fault", f"row_number() {over([BATCH], ['_fault'])} AS _rank")
         .where(f"_rank <= {SAMPLE_SIZE}")
     )
-    arrivals = union_all([sizes, samples, ids]).coalesce(1).groupBy(BATCH).agg(
+    is_lone = ids is not None and len(ids.take(2)) <= 1
+    arrivals = _narrowed(union_all([sizes, samples, ids]), is_lone).groupBy(BATCH).agg(
         F.expr("coalesce(max(n_rows), 0) AS n_rows"),
         F.expr("coalesce(max(n_invalid), 0) AS n_invalid"),
         F.expr(f"coalesce(max(fingerprint), {literal(NO_ROWS)}) AS fingerprint"),

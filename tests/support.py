@@ -96,6 +96,33 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def coalesces_a_shuffle(df: DataFrame) -> bool:
+    """Whether the plan has one task work through all partitions of a shuffle."""
+
+    def search(node, in_one_task: bool) -> bool:
+        if node.nodeName() == "Exchange":
+            if in_one_task and node.numPartitions() > 1:
+                return True
+            in_one_task = False
+        children, in_one_task = node.children(), in_one_task or node.nodeName() == "Coalesce"
+        return any(search(children.apply(i), in_one_task) for i in range(children.size()))
+
+    plan = df._jdf.queryExecution().executedPlan()
+    return search(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, False)
+
+
+def record_calls(monkeypatch: pytest.MonkeyPatch, owner, name: str) -> list:
+    """The first argument of each later call of a function, which works as before."""
+    calls, function = [], getattr(owner, name)
+
+    def recording(first, *others, **options):
+        calls.append(first)
+        return function(first, *others, **options)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls
+
+
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP", "array<string>": "VARCHAR[]"}
 
 
