@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from batchgate.jobs import inspection
 from batchgate.jobs.incremental import read_published
 from batchgate.plans.sales import SALES
 from batchgate.streaming import multipart
@@ -16,7 +17,7 @@ from batchgate.streaming.quarantine import quarantined_lines
 from batchgate.streaming.waiting import PIECE_SCHEMA, WaitingRoom
 from tests.deliveries import deliver, sales
 from tests.odd_tables import HEADER
-from tests.support import rows, table
+from tests.support import coalesces_a_shuffle, record_calls, rows, table
 from tests.test_jobs import QUICK_PLAN
 from tests.test_streaming import forget_last_commit
 
@@ -133,3 +134,10 @@ def test_the_quarantine_gives_back_every_byte_of_a_refused_file(spark, dataset,
     kept = rows(quarantined_lines(dataset), "batch_id", "line_no", "line_text")
     for batch, path in enumerate(files, 1):
         assert "".join(f"{text}\n" for number, _, text in kept if number == batch).encode() == Path(path).read_bytes()
+
+
+def test_deliveries_that_are_due_together_are_tallied_by_many_tasks(send, monkeypatch):
+    summaries = record_calls(monkeypatch, inspection, "collected")
+    parts = [[*lines_of(file_id, HEADER, "only,two"), marker(file_id, 2)] for file_id in (1, 2)]
+    assert send(*parts) == [(1, "invalid_rows"), (2, "invalid_rows")]
+    assert summaries and not any(map(coalesces_a_shuffle, summaries))
