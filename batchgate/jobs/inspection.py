@@ -27,7 +27,7 @@ from batchgate.operators.summaries import combine, summarize
 from batchgate.plans.plan import QualityPlan
 from batchgate.runtime.concurrency import together
 from batchgate.runtime.frames import collected, empty_table, union_all
-from batchgate.runtime.workspace import materialize_summary, scratch_folder, stage_counting
+from batchgate.runtime.workspace import materialize, materialize_summary, scratch_folder, stage_counting
 from batchgate.sources.state_store import BATCH
 
 SAMPLE_SIZE = 10
@@ -78,7 +78,8 @@ class Inspection:
             return
         types = profiling.field_types(self.rows, fields=self.plan.contract.names)
         profiles = profiling.profile_from(self.statistics, types, [*_PROFILE_MEASURES, "n_distinct"], [BATCH])
-        histograms = profiling.histograms(self.counts, [BATCH]).coalesce(1)
+        is_lone = _is_lone(self.arrivals.where(IS_CHECKED))
+        histograms = _narrowed(profiling.histograms(self.counts, [BATCH]), is_lone)
         profiles = materialize_summary(profiling.with_histograms(profiles, histograms, [BATCH]))
         together(
             dataset.spark,
@@ -122,7 +123,7 @@ def inspect(deliveries: Deliveries, plan: QualityPlan, published: DataFrame | No
         arrivals = collected(union_all([gated, deliveries.refused]))
         checked = IdSet(arrivals.where(IS_CHECKED).select(BATCH))
         rows = staged.drop("_fault", "_hash")
-        measured = _measure(checked.matching(rows), plan, f"{folder}/counts") if checked else ()
+        measured = _measure(checked.matching(rows), plan, f"{folder}/counts", len(checked) == 1) if checked else ()
         yield Inspection(plan, arrivals, rows, *measured)
 
 
@@ -134,10 +135,14 @@ def inspect_output(rows: DataFrame, plan: QualityPlan) -> Iterator[Inspection]:
     hashed = as_text.selectExpr(BATCH, f"{content} AS _hash", "string(NULL) AS _fault")
     arrivals = collected(_row_gate(hashed, ids=None, published=None, has_invalid=False))
     with scratch_folder(rows.sparkSession, "inspection") as folder:
-        measured = () if arrivals.isEmpty() else _measure(rows, plan, f"{folder}/counts")
+        measured = () if arrivals.isEmpty() else _measure(rows, plan, f"{folder}/counts", _is_lone(arrivals))
         yield Inspection(plan, arrivals, rows, *measured, in_output=True)
 
 
+def _is_lone(deliveries: DataFrame) -> bool:
+    return len(deliveries.select(BATCH).take(2)) <= 1
+
+
 def _narrowed(summary: DataFrame, is_lone: bool) -> DataFrame:
     """A lone delivery's summary in one partition, which spares it further shuffles. A backlog's stays spread.
 
@@ -158,7 +163,7 @@ def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | N
         .selectExpr(BATCH, "_fault", f"row_number() {over([BATCH], ['_fault'])} AS _rank")
         .where(f"_rank <= {SAMPLE_SIZE}")
     )
-    is_lone = ids is not None and len(ids.take(2)) <= 1
+    is_lone = ids is not None and _is_lone(ids)
     arrivals = _narrowed(union_all([sizes, samples, ids]), is_lone).groupBy(BATCH).agg(
         F.expr("coalesce(max(n_rows), 0) AS n_rows"),
         F.expr("coalesce(max(n_invalid), 0) AS n_invalid"),
@@ -176,7 +181,9 @@ def _row_gate(staged: DataFrame, ids: DataFrame | None, published: DataFrame | N
     return known.selectExpr("*", f"{stopped_by} AS stopped_by").drop("_before", "withdrawn_in")
 
 
-def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[DataFrame, DataFrame | None, int]:
+def _measure(
+    rows: DataFrame, plan: QualityPlan, counts_path: str, is_lone: bool
+) -> tuple[DataFrame, DataFrame | None, int]:
     """Statistics and value counts for checks, metrics, state and profile alike, in two scans.
 
     The profile adds only the counts that its sketches cannot rule out as useless. Their write tallies the state's.
@@ -187,7 +194,7 @@ def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[Data
         for operand, names in profiling.profile_needs(types, _PROFILE_MEASURES, read_numbers=True).items():
             wanted[operand] = {*names, *wanted.pop(Operand.of(operand.name), ())}
     scalars, counted = split_wanted(wanted)
-    summary = materialize_summary(summarize(rows, scalars, [BATCH]))
+    summary = _narrowed(materialize(summarize(rows, scalars, [BATCH])), is_lone)
     if plan.profile:
         estimates = profiling.profile_from(summary, types, ["n_rows", "n_present", "approx_distinct"], [BATCH])
         shortlist = collected(worth_counting(estimates, [BATCH]))
@@ -195,8 +202,8 @@ def _measure(rows: DataFrame, plan: QualityPlan, counts_path: str) -> tuple[Data
     elif counted:
         counts = count_values(rows, counted, [BATCH])
     else:
-        return summary, None, 0
+        return summary.coalesce(1), None, 0
     in_state = (f"field_name = {literal(operand.name)}" for operand in split_wanted(plan.state_needs)[1])
     counts, n_state_values = stage_counting(counts, counts_path, " OR ".join(in_state) or "FALSE")
-    statistics = combine([summary, frequency_statistics(counts, [BATCH]).coalesce(1)], [BATCH])
+    statistics = combine([summary, _narrowed(frequency_statistics(counts, [BATCH]), is_lone)], [BATCH])
     return materialize_summary(statistics), counts, n_state_values

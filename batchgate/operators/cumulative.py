@@ -15,6 +15,7 @@ from batchgate.functions.sql import BEFORE, SO_FAR, over, quote
 from batchgate.operators.state import HISTOGRAM, MERGED_BY, MOMENTS, State
 from batchgate.runtime.frames import union_all
 
+BATCHES_PER_SWEEP = 256
 _VALUE = ("field_name", "field_value")
 # How two values merge, for each aggregate that merges many.
 _MERGE_TWO = {
@@ -69,13 +70,23 @@ def running_scalars(states: DataFrame, order: str, lasting: str = "TRUE") -> Dat
 def running_histograms(states: DataFrame, order: str, lasting: str = "TRUE") -> DataFrame:
     """The states' histograms merged up to and including each batch.
 
-    They are folded in one sweep for each field. A window would merge all earlier ones anew for every batch.
+    They are folded in sweeps, each of which starts from the sum of those before it. A window would merge all earlier
+    ones anew for every batch, and a single sweep would hold the histograms of all batches in one row.
     """
-    steps = f"sort_array(collect_list(struct({quote(order)}, {lasting} AS lasts, {HISTOGRAM} AS own)))"
-    by_field = states.where(f"{HISTOGRAM} IS NOT NULL").groupBy("field_name").agg(F.expr(f"{steps} AS step"))
+    steps = states.where(f"{HISTOGRAM} IS NOT NULL").selectExpr(
+        "field_name",
+        f"struct({quote(order)}, {lasting} AS lasts, {HISTOGRAM} AS own) AS step",
+        f"(row_number() {over(['field_name'], [order])} - 1) DIV {BATCHES_PER_SWEEP} AS _sweep",
+    )
+    grouped = steps.groupBy("field_name", "_sweep").agg(F.expr("sort_array(collect_list(step)) AS step"))
+    added = log_histogram.merged("filter(step, next -> next.lasts).own")
+    # Only a full sweep can be followed by another.
+    sweeps = grouped.selectExpr("*", f"if(size(step) = {BATCHES_PER_SWEEP}, {added}, NULL) AS _added").selectExpr(
+        "field_name", "step", f"collect_list(_added) {over(['field_name'], ['_sweep'], BEFORE)} AS _before"
+    )
     grown = log_histogram.merged(f"array(element_at(sums, -1), if(next.lasts, next.own, {log_histogram.EMPTY}))")
-    sums = f"aggregate(step, array({log_histogram.EMPTY}), (sums, next) -> concat(sums, array({grown})))"
-    pairs = by_field.selectExpr("*", f"{sums} AS earlier").selectExpr("field_name", "inline(arrays_zip(step, earlier))")
+    sums = f"aggregate(step, array({log_histogram.merged('_before')}), (sums, next) -> concat(sums, array({grown})))"
+    pairs = sweeps.selectExpr("*", f"{sums} AS earlier").selectExpr("field_name", "inline(arrays_zip(step, earlier))")
     return pairs.where(f"step.{quote(order)} IS NOT NULL").selectExpr(
         f"step.{quote(order)}", "field_name", f"{log_histogram.merged('array(earlier, step.own)')} AS {HISTOGRAM}"
     )

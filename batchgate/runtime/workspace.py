@@ -36,8 +36,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_summary(aggregate: DataFrame) -> DataFrame:
-    """:func:`materialize` for a few rows per batch. They lie in one partition, so nothing has to shuffle them again."""
-    return materialize(aggregate.coalesce(1)).coalesce(1)
+    """:func:`materialize` for a few rows per batch. They are read as one partition, so nothing shuffles them again."""
+    return materialize(aggregate).coalesce(1)
 
 
 @contextmanager

@@ -4,12 +4,15 @@ from dataclasses import replace
 
 import pytest
 
+from batchgate.functions import log_histogram
 from batchgate.jobs import inspection
+from batchgate.jobs.admission import admission_job
 from batchgate.jobs.dataset import DeliveryBlocked
 from batchgate.jobs.uploads import upload_job
+from batchgate.operators import cumulative
 from batchgate.plans.sales import INCREMENTAL_PLAN
-from tests.deliveries import deliver, sales
-from tests.support import coalesces_a_shuffle, record_calls, rows
+from tests.deliveries import deliver, read_report, sales
+from tests.support import coalesces_a_shuffle, record_calls, rows, table
 
 PLAIN_PLAN = replace(INCREMENTAL_PLAN, checks=(), metrics=(), profile=False, anomaly_checks=(), cumulative_metrics=())
 
@@ -29,3 +32,24 @@ def test_uploads_are_tallied_and_sampled_by_many_tasks(spark, dataset, tmp_path,
         (2, 2, "invalid_rows", 3),
     ]
     assert summaries and not any(map(coalesces_a_shuffle, summaries))
+
+
+def test_admitted_files_are_measured_and_profiled_by_many_tasks(spark, dataset, tmp_path, monkeypatch):
+    for number in range(3):
+        deliver(tmp_path / "in" / f"{number}.csv", sales(10 * number, 2))
+    stored = record_calls(monkeypatch, type(spark.range(0)), "checkpoint")
+    runs = admission_job(spark, str(tmp_path / "in"), dataset.output_path, dataset.metrics_path)
+    assert rows(runs, "outcome", "n_rows") == [("published", 2)] * 3
+    assert len(read_report(dataset.metrics_path, "profiles")) == 3 * len(INCREMENTAL_PLAN.contract.names)
+    summaries = [df for df in stored if {"distinct_sketch", "histogram"} & set(df.columns)]
+    assert len(summaries) == 3 and not any(map(coalesces_a_shuffle, summaries))
+
+
+def test_running_histograms_carry_over_from_sweep_to_sweep(spark, monkeypatch):
+    monkeypatch.setattr(cumulative, "BATCHES_PER_SWEEP", 2)
+    counts = {None: 1, 1: 2, 2: 4, 3: 8, 4: 16, 5: 32, 6: 64}
+    listed = [(batch, "amount", [{"bucket": 7, "n": n}]) for batch, n in counts.items()]
+    states = table(spark, f"batch_id bigint, field_name string, log_histogram {log_histogram.TYPE}", listed)
+    running = cumulative.running_histograms(states, "batch_id", "NOT batch_id <=> 3")
+    totals = [(1, [3]), (2, [7]), (3, [15]), (4, [23]), (5, [55]), (6, [119])]
+    assert rows(running, "batch_id", "log_histogram.n") == totals
