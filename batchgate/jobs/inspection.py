@@ -18,7 +18,7 @@ from batchgate.operators import profiling
 from batchgate.operators.checks import Verification
 from batchgate.operators.cleaning import clean
 from batchgate.operators.frequencies import count_values, frequency_statistics
-from batchgate.operators.lookup import IdSet
+from batchgate.operators.lookup import IdSet, Lookup
 from batchgate.operators.metrics import wanted_by
 from batchgate.operators.state import State, mergeable
 from batchgate.operators.statistics import Operand, split_wanted
@@ -79,7 +79,7 @@ class Inspection:
         types = profiling.field_types(self.rows, fields=self.plan.contract.names)
         profiles = profiling.profile_from(self.statistics, types, [*_PROFILE_MEASURES, "n_distinct"], [BATCH])
         is_lone = _is_lone(self.arrivals.where(IS_CHECKED))
-        histograms = _narrowed(profiling.histograms(self.counts, [BATCH]), is_lone)
+        histograms = _narrowed(profiling.histograms(self.counts if is_lone else self._few_counts(), [BATCH]), is_lone)
         profiles = materialize_summary(profiling.with_histograms(profiles, histograms, [BATCH]))
         together(
             dataset.spark,
@@ -87,6 +87,11 @@ class Inspection:
             lambda: dataset.report("suggestions", suggest(profiles, by=[BATCH])),
         )
 
+    def _few_counts(self) -> DataFrame:
+        """The counts of the fields that have a histogram, so that those of keys are not sorted to find that out."""
+        few = self.statistics.where(f"n_distinct <= {profiling.MAX_HISTOGRAM_VALUES}").select(BATCH, "field_name")
+        return Lookup(collected(few), few.columns).matching(self.counts)
+
     def outcomes(self, results: DataFrame | None) -> DataFrame:
         """One row per delivery with its ``outcome``, given the results of all its gates."""
         no_results = empty_table(self.arrivals.sparkSession, f"{BATCH} bigint, {RESULT_SCHEMA}")
@@ -198,7 +203,8 @@ def _measure(
     if plan.profile:
         estimates = profiling.profile_from(summary, types, ["n_rows", "n_present", "approx_distinct"], [BATCH])
         shortlist = collected(worth_counting(estimates, [BATCH]))
-        counts = count_for_suggestions(rows, shortlist, list(types), [BATCH], also=counted)
+        listed = {name for (names,) in shortlist.select("_fields").collect() for name in names}
+        counts = count_for_suggestions(rows, shortlist, [name for name in types if name in listed], [BATCH], counted)
     elif counted:
         counts = count_values(rows, counted, [BATCH])
     else:

@@ -8,10 +8,11 @@ from batchgate.functions import log_histogram
 from batchgate.jobs import inspection
 from batchgate.jobs.admission import admission_job
 from batchgate.jobs.dataset import DeliveryBlocked
+from batchgate.jobs.deliveries import read_deliveries
 from batchgate.jobs.uploads import upload_job
-from batchgate.operators import cumulative
+from batchgate.operators import cumulative, profiling
 from batchgate.plans.sales import INCREMENTAL_PLAN
-from tests.deliveries import deliver, read_report, sales
+from tests.deliveries import deliver, deliver_backlog, read_report, sales
 from tests.support import coalesces_a_shuffle, record_calls, rows, table
 
 PLAIN_PLAN = replace(INCREMENTAL_PLAN, checks=(), metrics=(), profile=False, anomaly_checks=(), cumulative_metrics=())
@@ -53,3 +54,16 @@ def test_running_histograms_carry_over_from_sweep_to_sweep(spark, monkeypatch):
     running = cumulative.running_histograms(states, "batch_id", "NOT batch_id <=> 3")
     totals = [(1, [3]), (2, [7]), (3, [15]), (4, [23]), (5, [55]), (6, [119])]
     assert rows(running, "batch_id", "log_histogram.n") == totals
+
+
+def test_only_the_counts_of_fields_with_a_histogram_are_ranked(dataset, tmp_path, monkeypatch):
+    path = deliver_backlog(tmp_path / "in", {1: sales(0, 100), 2: sales(100, 101)})
+    ranked = record_calls(monkeypatch, profiling, "histograms")
+    with (
+        read_deliveries(dataset, path, INCREMENTAL_PLAN.contract) as deliveries,
+        inspection.inspect(deliveries, INCREMENTAL_PLAN) as inspected,
+    ):
+        inspected.report_profiles(dataset)
+        assert rows(ranked[0].where("field_name = 'invoice_no'").groupBy("batch_id").count()) == [(1, 100)]
+    invoices = [row for row in read_report(dataset.metrics_path, "profiles") if row["field_name"] == "invoice_no"]
+    assert {row["batch_id"]: len(row["histogram"] or ()) for row in invoices} == {1: 100, 2: 0}
