@@ -83,3 +83,12 @@ def test_the_strict_job_neither_reads_nor_rewrites_the_counts_of_other_keys(data
     totals = {(metric["field_name"], metric["metric_name"]): metric["metric_value"] for metric in report}
     assert (totals["*", "Size"], totals["invoice_no", "Uniqueness"]) == (302, 1)
     assert totals["store_name", "CountDistinct"] == 2
+
+
+def test_a_run_is_not_probed_for_about_as_many_values_as_it_has(spark, tmp_path, small_buckets):
+    runs = CountRuns(spark, str(tmp_path)).add(keys(spark, 0, 100), 100)
+    assert rows(runs.rows_for(keys(spark, 95, 10))) == rows(keys(spark, 95, 5))
+    filters = list(tmp_path.glob("slot-0/filters/*/*.parquet"))
+    for part in filters:
+        part.write_bytes(b"made unreadable")
+    assert filters and rows(runs.rows_for(keys(spark, 50, 100))) == rows(keys(spark, 0, 100))
