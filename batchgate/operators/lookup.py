@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructField, StructType
 
 from batchgate.functions.sql import literal, quote, quoted
 from batchgate.operators.skew import HotKeys
@@ -23,18 +23,25 @@ class Lookup:
     If it is no larger than ``MAX_BROADCAST_BYTES`` it is broadcast and the rows are not
     shuffled at all. Otherwise both sides are shuffled, with hot keys salted. Null keys match
     each other, as they do in a ``groupBy``.
+
+    A key of one whole number that is never null is broadcast as a map of just the size that it needs. Any other
+    takes at least a page of Spark's memory, up to 64 MiB, which a task is charged for each partition that it joins.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
         self.on = list(on)
         row_bytes = " + ".join(["32L", *map(_bytes_of, table.schema)])
+        is_number = _has_whole_number_key(table, self.on)
         if table.isLocal():
-            self.table, sizes = table, [row[0] for row in table.selectExpr(row_bytes).collect()]
-            self.n_rows, n_bytes = len(sizes), sum(sizes)
+            self.table, sizes = table, table.selectExpr(row_bytes, is_number).collect()
+            self.n_rows, n_bytes, n_numbers = len(sizes), sum(row[0] for row in sizes), sum(row[1] for row in sizes)
         else:
             self.table = materialize(table)
-            self.n_rows, n_bytes = self.table.selectExpr("count(1)", f"coalesce(sum({row_bytes}), 0)").first()
+            totals = "count(1)", f"coalesce(sum({row_bytes}), 0)", f"count_if({is_number})"
+            self.n_rows, n_bytes, n_numbers = self.table.selectExpr(*totals).first()
         self.fits_broadcast: bool = n_bytes <= MAX_BROADCAST_BYTES
+        # Without null keys both find the same rows, but Spark makes two keys out of a null-safe one.
+        self._equals = "=" if self.fits_broadcast and 0 < n_numbers == self.n_rows else "<=>"
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """The rows with the table's other columns; ``how="inner"`` drops unmatched rows."""
@@ -55,7 +62,7 @@ class Lookup:
             *(f"cast({quote(name)} AS {types[name]}) AS {key}" for name, key in zip(self.on, keys)),
             *quoted(column for column in table.columns if column not in self.on),
         )
-        condition = " AND ".join(f"{name} <=> {key}" for name, key in zip(quoted(self.on), keys))
+        condition = " AND ".join(f"{name} {self._equals} {key}" for name, key in zip(quoted(self.on), keys))
         if self.fits_broadcast:
             return rows.join(F.broadcast(table), F.expr(condition), how).drop(*keys)
 
@@ -111,6 +118,12 @@ class IdSet:
         return inside.withColumn(name, F.lit(True)).union(outside.withColumn(name, F.lit(False)))
 
 
+def _has_whole_number_key(table: DataFrame, on: Sequence[str]) -> str:
+    """SQL for whether a row's key is a single whole number."""
+    types = [field.dataType for field in table.select(*quoted(on)).schema]
+    return f"{quote(on[0])} IS NOT NULL" if len(types) == 1 and isinstance(types[0], IntegralType) else "FALSE"
+
+
 def _bytes_of(field: StructField) -> str:
     column = quote(field.name)
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):

@@ -111,6 +111,22 @@ def coalesces_a_shuffle(df: DataFrame) -> bool:
     return search(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, False)
 
 
+def broadcast_sizes(df: DataFrame) -> list[int]:
+    """The bytes of memory that each broadcast table took when the DataFrame was computed."""
+
+    def search(node) -> list[int]:
+        if node.nodeName() == "BroadcastQueryStage":
+            return [int(str(node.getRuntimeStatistics().sizeInBytes()))]
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return search(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return search(node.plan())
+        children = node.children()
+        return [size for i in range(children.size()) for size in search(children.apply(i))]
+
+    return search(df._jdf.queryExecution().executedPlan())
+
+
 def record_calls(monkeypatch: pytest.MonkeyPatch, owner, name: str) -> list:
     """The first argument of each later call of a function, which works as before."""
     calls, function = [], getattr(owner, name)

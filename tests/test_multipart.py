@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from batchgate.jobs import inspection
+from batchgate.jobs import decision, inspection
 from batchgate.jobs.incremental import read_published
+from batchgate.operators import lookup
 from batchgate.plans.sales import SALES
 from batchgate.streaming import multipart
 from batchgate.streaming.deliveries import Markers, start_delivery_stream
@@ -17,7 +18,7 @@ from batchgate.streaming.quarantine import quarantined_lines
 from batchgate.streaming.waiting import PIECE_SCHEMA, WaitingRoom
 from tests.deliveries import deliver, sales
 from tests.odd_tables import HEADER
-from tests.support import coalesces_a_shuffle, record_calls, rows, table
+from tests.support import broadcast_sizes, coalesces_a_shuffle, record_calls, rows, table
 from tests.test_jobs import QUICK_PLAN
 from tests.test_streaming import forget_last_commit
 
@@ -141,3 +142,12 @@ def test_deliveries_that_are_due_together_are_tallied_by_many_tasks(send, monkey
     parts = [[*lines_of(file_id, HEADER, "only,two"), marker(file_id, 2)] for file_id in (1, 2)]
     assert send(*parts) == [(1, "invalid_rows"), (2, "invalid_rows")]
     assert summaries and not any(map(coalesces_a_shuffle, summaries))
+
+
+def test_deliveries_too_many_to_list_are_judged_with_small_broadcasts(send, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_LISTED_IDS", 1)
+    running = record_calls(monkeypatch, decision, "materialize_summary")
+    parts = [[*lines_of(file_id, HEADER, *sale_lines(2)), marker(file_id, 3)] for file_id in (1, 10**10)]
+    assert send(*parts) == [(1, "published"), (10**10, "published")]
+    sizes = [size for statistics in running for size in broadcast_sizes(statistics)]
+    assert sizes and max(sizes) < 2 * 1024 * 1024

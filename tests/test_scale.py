@@ -8,7 +8,7 @@ import pytest
 from batchgate.operators.lookup import IdSet, Lookup
 from batchgate.runtime import workspace
 from batchgate.runtime.concurrency import together
-from tests.support import physical_plan, rows, table
+from tests.support import broadcast_sizes, physical_plan, rows, table
 
 
 @pytest.fixture
@@ -38,6 +38,21 @@ def test_salted_joins_give_the_rows_of_broadcast_joins(skewed, facts, request):
     assert joins(large, skewed) == expected
 
 
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_whole_number_keys_make_a_small_broadcast_and_find_the_same_rows(spark, is_stored):
+    facts = table(spark, "k bigint, fact string", [(-1, "a"), (0, "b"), (0, "c"), (10**12, "d")])
+    keys = table(spark, "k bigint", [(None,), (-1,), (0,), (7,), (10**12,)])
+    lookup = Lookup(facts.repartition(2) if is_stored else facts, ["k"])
+    attached, matching, others = map(set, joins(lookup, keys))
+    assert attached == {(None, None), (-1, "a"), (0, "b"), (0, "c"), (7, None), (10**12, "d")}
+    assert (matching, others) == ({(-1,), (0,), (10**12,)}, {(None,), (7,)})
+
+    joined = lookup.attach(keys)
+    assert len(joined.collect()) == 6
+    (n_bytes,) = broadcast_sizes(joined)
+    assert n_bytes < 2 * 1024 * 1024
+
+
 def test_copies_of_a_hot_key_are_spread_over_tasks(spark, skewed, facts, at_scale):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
